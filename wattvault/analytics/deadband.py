@@ -1,58 +1,134 @@
-"""Deadband compression: keep only the readings that moved noticeably since the last kept one."""
+"""Deadband compression: keep only the readings that moved noticeably since the last kept one.
+
+Each decision depends on the last kept value, the anchor, so a signal's day looks like work for one
+task. A crowded day is still split. Whatever the anchor before a slice, the first reading kept in it
+is a new high or low of the slice, and everything after that follows. So each slice works out where
+its few possible starts lead, those short tables are chained, and then every slice knows its anchor.
+"""
 
 import math
-from collections.abc import Iterator
+from bisect import insort
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY
-from wattvault.operators.readings import READING, READING_ORDER, distinct_readings
+from wattvault.operators.readings import READING_ORDER, distinct_readings
+from wattvault.operators.slices import SLICE, reading_slicing
+from wattvault.runtime import materialize
 
-_THINNED = "num_sign bigint, time int, mcs int, data float, stands_for bigint"
+_SIGNAL_DAY = ["num_sign", "day"]
+_CONTEXT = f"num_sign bigint, {SLICE} bigint, band double, anchor double, tail bigint"
+# Every value is further from this anchor than any band, so a day's first reading is kept.
+_NO_ANCHOR = math.inf
 
 
 def thin_out(history: DataFrame, bands: int = 20) -> DataFrame:
     """Per signal and UTC day, the first reading and each that leaves the band of the last kept.
 
     The band is the day's range of values divided by ``bands``. ``stands_for`` counts a kept reading
-    and those dropped after it. Each decision depends on the one before, so a signal's day is sorted
-    by Spark and streamed past the rule in batches.
+    and those dropped after it.
     """
-    day = Window.partitionBy("num_sign", "day").orderBy(*READING_ORDER)
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    value = F.col("data").cast("double")
-    band = (F.max(value).over(whole_day) - F.min(value).over(whole_day)) / bands
-    # No distance is negative, so a negative band keeps the day's first reading.
-    band = F.when(F.lag("time").over(day).isNull(), -1.0).otherwise(band)
+
+    @F.pandas_udf("array<bigint>")
+    def weigh(values: pd.Series, band: pd.Series, anchor: pd.Series, tail: pd.Series) -> pd.Series:
+        return pd.Series(list(map(_stands_for, values, band, anchor, tail)), dtype=object)
+
+    slicing = reading_slicing(history)
+    in_order = F.sort_array(F.collect_list(F.struct(*READING_ORDER)))
+    slices = (
+        slicing.apply(distinct_readings(history))
+        .groupBy("num_sign", SLICE)
+        .agg(
+            *(in_order[name].alias(name) for name in READING_ORDER),
+            F.min("data").cast("double").alias("low"),
+            F.max("data").cast("double").alias("high"),
+        )
+    )
+    context = {
+        "band": (F.col("high") - F.col("low")) / bands,
+        "anchor": F.lit(_NO_ANCHOR),
+        "tail": F.lit(0),
+    }
+    if slicing.crowded_days is not None:
+        slices = materialize(slices, "slices")
+        slices = slices.join(_context_of_cut_days(slices, bands), ["num_sign", SLICE], "left")
+        context = {name: F.coalesce(name, of_whole_day) for name, of_whole_day in context.items()}
     return (
-        distinct_readings(history)
-        .withColumn("day", floor_to("time", DAY))
-        .withColumn("band", band)
-        .sortWithinPartitions("num_sign", "day", *READING_ORDER)
-        .select(*READING, "band")
-        .mapInPandas(_keep_moves, _THINNED)
+        slices.withColumn("stands_for", weigh("data", *context.values()))
+        .select("num_sign", F.inline(F.arrays_zip(*READING_ORDER, "stands_for")))
+        .where(F.col("stands_for") > 0)
     )
 
 
-def _keep_moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The last kept reading of a batch is held back, since it may stand for rows of the next."""
-    held, anchor = None, 0.0
-    for batch in batches:
-        positions = []
-        for position, (value, band) in enumerate(zip(batch["data"].tolist(), batch["band"].tolist())):
-            if math.fabs(value - anchor) > band:
-                positions.append(position)
-                anchor = value
-        leading, *stands_for = np.diff([0, *positions, len(batch)])
-        if held is not None:
-            held = held.assign(stands_for=held["stands_for"] + leading)
-        if positions:
-            kept = batch.iloc[positions][list(READING)].assign(stands_for=stands_for)
-            yield pd.concat([held, kept.iloc[:-1]])
-            held = kept.iloc[-1:]
-    if held is not None:
-        yield held
+def _stands_for(values: np.ndarray, band: float, anchor: float, tail: int) -> np.ndarray:
+    """0 for dropped readings. The last kept one also stands for ``tail`` readings after these."""
+    kept = []
+    for position, value in enumerate(values.tolist()):
+        if abs(value - anchor) > band:
+            kept.append(position)
+            anchor = value
+    weights = np.zeros(len(values), dtype=np.int64)
+    weights[kept] = np.diff([*kept, len(values) + tail])
+    return weights
+
+
+def _context_of_cut_days(slices: DataFrame, bands: int) -> DataFrame:
+    """The ``band``, ``anchor`` and ``tail`` of each slice that is only a part of its day."""
+
+    @F.pandas_udf("positions array<int>, starts array<double>, ends array<double>")
+    def outcomes(values: pd.Series, band: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_outcomes, values, band), columns=["positions", "starts", "ends"])
+
+    slices = slices.withColumn("day", floor_to(SLICE, DAY))
+    cut_days = (
+        slices.groupBy(_SIGNAL_DAY)
+        .agg(((F.max("high") - F.min("low")) / bands).alias("band"), F.count("*").alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    return (
+        slices.select(*_SIGNAL_DAY, SLICE)
+        .join(cut_days, _SIGNAL_DAY)
+        .join(slices.drop("day"), ["num_sign", SLICE])
+        .withColumn("outcomes", outcomes("data", "band"))
+        .select(*_SIGNAL_DAY, SLICE, "band", F.size("data").alias("length"), "outcomes.*")
+        .groupBy(_SIGNAL_DAY)
+        .applyInPandas(_chain, _CONTEXT)
+    )
+
+
+def _outcomes(values: np.ndarray, band: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The readings that could be a slice's first kept: their positions, values and last anchors.
+
+    All are followed in one pass. Those that come to keep the same reading merge, and the anchors
+    that a value displaces are always the lowest or the highest.
+    """
+    is_record = np.ones(len(values), dtype=bool)
+    is_record[1:] = values[1:] > np.maximum.accumulate(values)[:-1]
+    is_record[1:] |= values[1:] < np.minimum.accumulate(values)[:-1]
+    anchors, leads_to = [], np.arange(len(values))
+    for position, (value, is_kept) in enumerate(zip(values.tolist(), is_record.tolist())):
+        for side in (0, -1):
+            while anchors and abs(value - anchors[side][0]) > band:
+                leads_to[anchors.pop(side)[1]], is_kept = position, True
+        if is_kept:
+            insort(anchors, (value, position))
+    while not np.array_equal(leads_to, further := leads_to[leads_to]):
+        leads_to = further
+    exact = values.astype(np.float64)
+    return np.flatnonzero(is_record), exact[is_record], exact[leads_to[is_record]]
+
+
+def _chain(day: pd.DataFrame) -> pd.DataFrame:
+    day = day.sort_values(SLICE)
+    anchors, tails, anchor, last_keeper = [], [0] * len(day), _NO_ANCHOR, 0
+    for number, part in enumerate(day.itertuples()):
+        anchors.append(anchor)
+        moves = np.flatnonzero(np.abs(part.starts - anchor) > part.band)
+        tails[last_keeper] += int(part.positions[moves[0]] if moves.size else part.length)
+        if moves.size:
+            anchor, last_keeper = part.ends[moves[0]], number
+    return day[["num_sign", SLICE, "band"]].assign(anchor=anchors, tail=tails)

@@ -55,14 +55,13 @@ def observed_sequences(
     )
 
 
-def habits(sequences: DataFrame, min_support: int = 3, min_confidence: float = 0.25) -> DataFrame:
-    """The usual ``pattern`` that each kind of switching opens, if it has one.
+def recurring_patterns(sequences: DataFrame, min_support: int = 3) -> DataFrame:
+    """Each ``pattern`` of two or more steps with which ``min_support`` sequences begin.
 
-    A pattern has at least two steps, was seen ``min_support`` times and follows at least the share
-    ``min_confidence`` of its opening switchings. The longest such pattern wins, then the commonest.
+    ``confidence`` is the share of its first step's occurrences that went on that way, and
+    ``mean_seconds`` how long it took them.
     """
     openings = sequences.groupBy(_OPENING).agg(F.count("*").alias("openings"))
-    merit = F.struct(F.size("pattern"), "support", "pattern", "confidence", "mean_seconds")
     return (
         sequences.select(*_OPENING, "sequence", F.posexplode("delays").alias("last", "seconds"))
         .where(F.col("last") > 0)
@@ -71,16 +70,25 @@ def habits(sequences: DataFrame, min_support: int = 3, min_confidence: float = 0
         .where(F.col("support") >= min_support)
         .join(openings, _OPENING)
         .withColumn("confidence", F.col("support") / F.col("openings"))
-        .where(F.col("confidence") >= min_confidence)
-        .groupBy(_OPENING)
-        .agg(F.max(merit).alias("best"))
-        .select(*_OPENING, "best.pattern", "best.support", "best.confidence", "best.mean_seconds")
+        .drop("openings")
     )
 
 
-def check_against_habits(sequences: DataFrame, known: DataFrame) -> DataFrame:
-    """Each switching that usually opens a pattern, what was ``observed``, and if it ``departs``."""
-    return sequences.join(known, _OPENING).select(
+def check_against_patterns(
+    sequences: DataFrame, patterns: DataFrame, min_confidence: float = 0.5
+) -> DataFrame:
+    """Set each switching that can open a pattern against what was ``observed`` after it.
+
+    A pattern of at least ``min_confidence`` is a habit. The one to expect is the longest habit, or
+    else the commonest pattern. The ``verdict`` is ``follows`` if it came about, ``departs`` if a
+    habit was broken, and ``varies`` if there was none to break.
+    """
+    is_habit = F.col("confidence") >= min_confidence
+    facts = ["support", "pattern", "confidence", "mean_seconds"]
+    merit = F.struct(F.when(is_habit, F.size("pattern")).alias("habit_steps"), *facts)
+    expected = patterns.groupBy(_OPENING).agg(F.max(merit).alias("best"))
+    follows = _first_steps(F.size("pattern")) == F.col("pattern")
+    return sequences.join(expected.select(*_OPENING, "best.*"), _OPENING).select(
         PARAMETER,
         "num_sign",
         "time",
@@ -91,7 +99,7 @@ def check_against_habits(sequences: DataFrame, known: DataFrame) -> DataFrame:
         "confidence",
         "mean_seconds",
         F.array_join("sequence", " > ").alias("observed"),
-        (_first_steps(F.size("pattern")) != F.col("pattern")).alias("departs"),
+        F.when(follows, "follows").when(is_habit, "departs").otherwise("varies").alias("verdict"),
     )
 
 

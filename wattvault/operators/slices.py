@@ -5,6 +5,9 @@ on order therefore work inside slices, and then settle what crosses a cut from t
 slices' edges. The results do not depend on where the cuts are.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,44 +21,58 @@ SLICE = "_slice"
 _BROADCAST_ROWS = 100_000
 
 
-def slice_timeline(
-    rows: DataFrame, key: str = "num_sign", measured_on: DataFrame | None = None
-) -> DataFrame:
-    """Add ``SLICE``, a number that never falls as a key's ``time`` rises.
+@dataclass(frozen=True)
+class Slicing:
+    """A slice is a key's UTC day, or an equal part of a day with more rows than a task should hold.
 
-    A slice is a UTC day, or an equal part of one on which the key has more rows than a task should
-    hold. Finding those days runs a job over the key and time of ``measured_on``, which may be a
-    cheaper superset of ``rows``.
+    Attributes:
+        key: The column whose timelines are cut.
+        crowded_days: The slices' ``_width`` in seconds for each such key and ``_day``, if any.
     """
-    day = floor_to("time", DAY)
-    crowded = _crowded_days(rows if measured_on is None else measured_on, key)
-    if crowded is None:
-        return rows.withColumn(SLICE, day)
-    offset = floor_to(F.col("time") - F.col("_day"), F.coalesce("_width", F.lit(DAY)))
-    return (
-        rows.withColumn("_day", day)
-        .join(crowded, [key, "_day"], "left")
-        .select(*rows.columns, (F.col("_day") + offset).alias(SLICE))
-    )
+
+    key: str
+    crowded_days: DataFrame | None
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str = "num_sign") -> Self:
+        """Find the crowded days, by a job that reads only the key and the time."""
+        spark = rows.sparkSession
+        parts = F.ceil(F.count("*") / group_rows(spark))
+        span = seconds_between(F.min("time"), F.max("time")) + 1
+        crowded = (
+            rows.groupBy(key, floor_to("time", DAY).alias("_day"))
+            .agg(parts.alias("parts"), F.ceil(span / parts).alias("_width"))
+            .where(F.col("parts") > 1)
+            .drop("parts")
+        )
+        head = crowded.limit(_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows > _BROADCAST_ROWS:
+            return cls(key, crowded)
+        return cls(key, F.broadcast(spark.createDataFrame(head)) if head.num_rows else None)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the Unix time at which each row's slice starts."""
+        day = floor_to("time", DAY)
+        if self.crowded_days is None:
+            return rows.withColumn(SLICE, day)
+        offset = floor_to(F.col("time") - F.col("_day"), F.coalesce("_width", F.lit(DAY)))
+        return (
+            rows.withColumn("_day", day)
+            .join(self.crowded_days, [self.key, "_day"], "left")
+            .select(*rows.columns, (F.col("_day") + offset).alias(SLICE))
+        )
+
+
+def slice_timeline(rows: DataFrame, key: str = "num_sign") -> DataFrame:
+    """Measure and slice ``rows``, which should be cheap to read twice."""
+    return Slicing.measure(rows, key).apply(rows)
+
+
+def reading_slicing(rows: DataFrame) -> Slicing:
+    """A slicing for the readings among ``rows``, measured before the costlier removal of copies."""
+    return Slicing.measure(rows.where(is_reading()))
 
 
 def sliced_readings(rows: DataFrame) -> DataFrame:
     """The distinct readings among ``rows``, sliced."""
-    return slice_timeline(distinct_readings(rows), measured_on=rows.where(is_reading()))
-
-
-def _crowded_days(rows: DataFrame, key: str) -> DataFrame | None:
-    """The slice ``_width`` in seconds for each overfull key and ``_day``; None if there is none."""
-    spark = rows.sparkSession
-    parts = F.ceil(F.count("*") / group_rows(spark))
-    span = seconds_between(F.min("time"), F.max("time")) + 1
-    crowded = (
-        rows.groupBy(key, floor_to("time", DAY).alias("_day"))
-        .agg(parts.alias("parts"), F.ceil(span / parts).alias("_width"))
-        .where(F.col("parts") > 1)
-        .drop("parts")
-    )
-    head = crowded.limit(_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > _BROADCAST_ROWS:
-        return crowded
-    return F.broadcast(spark.createDataFrame(head)) if head.num_rows else None
+    return reading_slicing(rows).apply(distinct_readings(rows))

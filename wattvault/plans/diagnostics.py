@@ -73,5 +73,5 @@ def switching_patterns(spark: SparkSession, data_dir: str, output: str | None =
     tables = PlantTables(spark, data_dir)
     observed = switching_sequences.observed_sequences(tables.history(DISCRETE), tables.catalog())
     observed = materialize(observed, "sequences")
-    habits = stored(switching_sequences.habits(observed), output, "switching_habits")
-    return switching_sequences.check_against_habits(observed, habits)
+    patterns = stored(switching_sequences.recurring_patterns(observed), output, "patterns")
+    return switching_sequences.check_against_patterns(observed, patterns)

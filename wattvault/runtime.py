@@ -18,12 +18,17 @@ GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
 _DEFAULT_GROUP_ROWS = 1_000_000
 _CONCURRENT_JOBS = 4
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session with the library's preferred settings. Jobs are correct in any other, too."""
-    builder = SparkSession.builder.appName("wattvault").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **settings}
-    )
+    builder = SparkSession.builder.appName("wattvault").config(map=_SESSION_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

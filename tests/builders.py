@@ -60,7 +60,10 @@ def catalog(spark: SparkSession, *rows: dict) -> DataFrame:
 
 
 def staged(
-    spark: SparkSession, events: Iterable[dict], states: Iterable[dict] = (), family: Family = ANALOG
+    spark: SparkSession,
+    events: Iterable[dict],
+    states: Iterable[dict] = (),
+    family: Family = ANALOG,
 ) -> StagedReadings:
     event_rows = frame(spark, {**LOAD, **family.raw_reading}, events)
     state_rows = frame(spark, {**LOAD, **with_page(family.raw_reading)}, states)
@@ -94,6 +97,7 @@ def data_files(path: str, containing: str = "") -> set[Path]:
 def grouped_by_sql(sql: str, data_dir: str, keys: int = 1) -> dict[tuple, list[tuple]]:
     """The sorted rows of a statement, grouped by their first ``keys`` columns."""
     groups = defaultdict(list)
-    for row in sorted(tuple(row.values()) for row in run_sql(with_shared(sql), data_dir).to_pylist()):
+    records = run_sql(with_shared(sql), data_dir).to_pylist()
+    for row in sorted(tuple(record.values()) for record in records):
         groups[row[:keys]].append(row[keys:])
     return groups

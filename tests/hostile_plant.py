@@ -142,7 +142,8 @@ def _pause(rng: random.Random, time: int, busy: bool) -> int:
     to_midnight = DAY - time % DAY
     if min(to_midnight, DAY - to_midnight) < 60 or (busy and rng.random() < 0.9):
         return rng.choice([0, 0, 1, 1, 5, 10, 29, 30, 31, 59])
-    pause = rng.choice([150, 599, 600, 1500, 2000, HOUR - time % HOUR, HOUR, 2 * HOUR, 2 * HOUR + 1])
+    to_full_hour = HOUR - time % HOUR
+    pause = rng.choice([150, 599, 600, 1500, 2000, to_full_hour, HOUR, 2 * HOUR, 2 * HOUR + 1])
     return min(pause, to_midnight - 45) if rng.random() < 0.7 else pause
 
 

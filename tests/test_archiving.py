@@ -102,7 +102,8 @@ def test_strict_mode_fails_only_the_load_with_a_rejected_row(spark, archive):
 
 def test_loading_leaves_nothing_but_the_tables(spark, archive):
     archive_staged(staged(spark, [{}, {"time": None}]), archive)
-    assert {path.name for path in Path(archive.path).iterdir()} == {"readings", "quarantine", "ledger"}
+    folders = {path.name for path in Path(archive.path).iterdir()}
+    assert folders == {"readings", "quarantine", "ledger"}
 
 
 def test_one_subsystem_never_releases_another(spark, archive):
@@ -143,7 +144,7 @@ def test_resume_replaces_half_written_loads_and_survives_a_stop(spark, archive):
     archive.append(frame(spark, ANALOG.archived, [{"load_day": d} for d in (DAY_1, DAY_2, DAY_3)]))
     outcomes = zip((DAY_1, DAY_2, DAY_3), ("running", "failed", "success"))
     log = run_log(spark, *(("archive", 10, day, outcome) for day, outcome in outcomes))
-    rows = staged(spark, [{"load_day": day, "mcs": mcs} for day in (DAY_1, DAY_3) for mcs in (1, 2)])
+    rows = staged(spark, [{"load_day": d, "mcs": mcs} for d in (DAY_1, DAY_3) for mcs in (1, 2)])
 
     with stopped_before_completion():
         resume(rows, log, archive)

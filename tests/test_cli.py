@@ -1,4 +1,4 @@
-from tests.builders import DAY_1, DAY_2, values
+from tests.builders import DAY_1, DAY_2, data_files, values
 from tests.comparison import assert_same_rows
 from wattvault.cli import main
 from wattvault.model.loads import Load
@@ -25,7 +25,8 @@ def test_days_go_from_the_catalog_to_the_archive_and_out_of_staging(spark, small
     report = spark.read.parquet(f"{root}/report").select("sub_sys", "status")
     assert_same_rows(report, [(10, "waiting"), (16, "waiting"), (80, "waiting"), (85, "loaded")])
     assert Archive(spark, archive[1], DISCRETE).loads() == {Load(85, DAY_1), Load(85, DAY_2)}
-    assert StagingArea(spark, staging[1], DISCRETE).events.read().isEmpty()
+    area = StagingArea(spark, staging[1], DISCRETE)
+    assert area.staged_loads() == set() and data_files(area.events.path)
 
 
 def test_a_refused_load_fails_the_command(spark, hostile_plant, root, capsys):

@@ -44,7 +44,7 @@ def test_deadband_does_not_depend_on_how_days_are_cut(spark, hostile_plant, conf
     configure(GROUP_ROWS_SETTING, group_rows)
     sql = "SELECT num_sign, floor(time / 86400), time, mcs, data FROM analog_readings"
     days = grouped_by_sql(sql, hostile_plant, keys=2)
-    expected = [(signal, *kept) for (signal, _), day in days.items() for kept in plain_deadband(day)]
+    expected = [(key[0], *kept) for key, day in days.items() for kept in plain_deadband(day)]
     assert_same_rows(deadband_compression(spark, hostile_plant), expected)
 
 

@@ -29,7 +29,7 @@ from wattvault.model.schemas import ANALOG, CODE
 from wattvault.plans.maintenance import archive_redistribute
 from wattvault.sources.archive import Archive
 from wattvault.sources.partitioned import PartitionedTable
-from wattvault.sources.staging import StagingArea
+from wattvault.sources.staging import StagingCopy
 
 
 def archive_of(spark, root, rows):
@@ -65,6 +65,7 @@ def test_a_rewrite_that_stops_midway_loses_no_reading(spark, root):
     archive, _ = archive_of(spark, root, [{}, {}, {"mcs": 1}])
     with stopped_with_old_files_gone():
         deduplicate(archive)
+    assert archive.loads() == {Load(10, DAY_3)}
     deduplicate(archive)
     assert values(archive.read(), "mcs") == [0, 0, 1]
 
@@ -95,7 +96,8 @@ def test_upsert_moves_a_corrected_reading_to_its_new_load(spark, root):
     corrections = staged(spark, [*resent, {"load_day": DAY_2, "mcs": 7}, {"mcs": None}])
     result = upsert(corrections, archive).select("action", "load_day", "data")
 
-    assert_same_rows(result, [("updated", DAY_2, 1.0), ("inserted", DAY_2, 0.0), ("kept", DAY_3, 0.0)])
+    expected = [("updated", DAY_2, 1.0), ("inserted", DAY_2, 0.0), ("kept", DAY_3, 0.0)]
+    assert_same_rows(result, expected)
     assert values(archive.quarantine.read(), "reason") == ["no_identity"]
     assert untouched <= data_files(root)
 
@@ -129,11 +131,10 @@ def test_a_segment_depends_on_the_time_alone(spark, hostile_plant):
     assert_matches_sql(placed.drop("segment"), sql, hostile_plant)
 
 
-def test_cleanup_drops_verified_loads_and_keeps_their_rejects(spark, root):
-    area = StagingArea(spark, root, ANALOG)
+def test_cleanup_drops_verified_loads_and_keeps_their_rejects(spark):
     rows = [{}, {"time": None}, {"load_day": DAY_2}, {"load_day": DAY_3, "time": None}]
-    area.publish(staged(spark, rows, rows))
-    others = data_files(root, f"load_day={DAY_2}") | data_files(root, f"load_day={DAY_3}")
+    area = StagingCopy(staged(spark, rows, rows))
+    others = data_files(area.path, f"load_day={DAY_2}") | data_files(area.path, f"load_day={DAY_3}")
     archived = frame(spark, ANALOG.archived, [{}, {}, {"load_day": DAY_2, "mcs": 1}])
 
     assert_same_rows(

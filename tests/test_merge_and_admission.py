@@ -59,6 +59,6 @@ def test_stride_walks_through_ticks_and_signals(spark, signals, expected):
 
 def test_copies_of_one_row_each_take_a_position_in_several_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    sample = sample_by_position(staged(spark, [{}] * 203).events, ANALOG)
+    sample = sample_by_position(staged(spark, [{}] * 203).events.repartition(8), ANALOG)
     assert values(sample, "row_pos") == list(range(0, 203, 5))
     assert len(sample.inputFiles()) > 1

@@ -29,7 +29,8 @@ def test_the_grid_needs_no_join_and_no_python(spark, small_plant, explain):
 
 
 def test_the_merge_folds_copies_before_its_only_shuffle(spark, small_plant, explain):
-    steps = re.findall(r"^\(\d+\) (\w+)", explain(reading_steps.merge_analog(spark, small_plant)), re.M)
+    plan = explain(reading_steps.merge_analog(spark, small_plant))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert steps.count("Exchange") == 1
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 

@@ -35,7 +35,8 @@ def test_blocks_do_not_change_partners(tables):
 def test_a_long_shuffled_chain_and_a_crowd_are_one_group_each(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [(signal, f"C{i + step}") for i, signal in enumerate(chain) for step in (0, 1)]
-    links += [(signal, "crowd") for signal in range(1000, 1500)] + [(-1, ""), (-2, ""), (None, "C1")]
+    links += [(signal, "crowd") for signal in range(1000, 1500)]
+    links += [(-1, ""), (-2, ""), (None, "C1")]
     rows = ({"signal_indx": signal, "kks_id_param": name} for signal, name in links)
     groups = link_groups(catalog(spark, *rows)).drop("signal_indx")
     expected = [(0, 300, 301)] * 300 + [(1000, 500, 1)] * 500 + [(-1, 1, 0), (-2, 1, 0)]

@@ -61,9 +61,9 @@ def run_in_batches(spark, query, tables, split, folder: Path, root: str) -> None
 
 def test_lines_are_staged_or_quarantined_once(spark, tmp_path, root):
     run_in_batches(spark, streams.stream_csv_staging, ["analog_csv"], in_any_order, tmp_path, root)
-    quarantined = bad_lines(delivery_area(spark, root)).read().select("line_id", "csv_line", "reason")
+    quarantined = bad_lines(delivery_area(spark, root)).read().drop("sub_sys", "load_day")
     sql = "SELECT line_id, csv_line, reason FROM checked_lines WHERE reason IS NOT NULL"
-    assert_matches_sql(quarantined, with_shared(sql), tmp_path)
+    assert_matches_sql(quarantined.drop("bad_field"), with_shared(sql), tmp_path)
 
 
 @pytest.mark.parametrize(
@@ -74,7 +74,8 @@ def test_readings_are_archived_or_quarantined_once(spark, tmp_path, root, query,
     tables = [f"{family.name}_event", f"{family.name}_state"]
     run_in_batches(spark, query, tables, in_any_order, tmp_path, root)
     quarantined = Archive(spark, root, family).quarantine.read().select("load_day", "num_sign")
-    sql = f"SELECT load_day, num_sign FROM all_judged WHERE family = '{family.name}' AND NOT admitted"
+    is_rejected = f"family = '{family.name}' AND NOT admitted"
+    sql = f"SELECT load_day, num_sign FROM all_screened WHERE {is_rejected}"
     assert_matches_sql(quarantined, with_shared(sql), tmp_path)
 
 

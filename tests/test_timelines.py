@@ -39,8 +39,12 @@ def by_signal(readings):
 @given(reading_sets, st.integers(1, 12))
 def test_neighbours_and_positions(spark, readings, seconds):
     offsets = {"third_last": -3, "last": -1, "second_next": 2}
+
+    def time_at(rows, position):
+        return rows[position][1] if 0 <= position < len(rows) else None
+
     expected = [
-        (*row, i + 1, *(rows[i + o][1] if 0 <= i + o < len(rows) else None for o in offsets.values()))
+        (*row, i + 1, *(time_at(rows, i + offset) for offset in offsets.values()))
         for rows in by_signal(readings)
         for i, row in enumerate(rows)
     ]

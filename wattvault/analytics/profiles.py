@@ -43,8 +43,9 @@ def daily_profiles(history: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Add each profile's ``cluster_no`` by k-means."""
     profiles = materialize(profiles, "profiles")
-    count, differ = profiles.select(F.count("*"), F.min("profile") != F.max("profile")).first()
-    if not differ:
+    count, shapes = profiles.select(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    clusters = min(clusters, shapes)
+    if clusters < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     # The initial centres are sampled by position, so the layout must follow from the data alone.
     vectors = (

@@ -5,8 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattvault.model.schemas import Columns
-
 ColumnOrName = Column | str
 
 
@@ -15,11 +13,6 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def typed(columns: Columns) -> list[Column]:
-    """Select ``columns`` in their order, each cast to its type."""
-    return [F.col(name).cast(sql_type).alias(name) for name, sql_type in columns.items()]
-
-
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition holds, or null."""
     (condition, value), *others = cases

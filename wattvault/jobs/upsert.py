@@ -1,9 +1,10 @@
 """Merge late and corrected readings into the archive by signal and instant."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.model.loads import TimeWindow
+from wattvault.functions.times import day_number
+from wattvault.model.loads import DAY, TimeWindow
 from wattvault.model.schemas import Family
 from wattvault.operators.admission import rejection_reason, to_archive_rows
 from wattvault.operators.merge import StagedReadings, comparable
@@ -24,27 +25,21 @@ def upsert(staged: StagedReadings, archive: Archive, window: TimeWindow | None =
     family = archive.family
     no_identity = F.when(F.col("num_sign").isNull() | F.col("mcs").isNull(), "no_identity")
     reason = F.coalesce(rejection_reason(family, window), no_identity)
-    judged = comparable(staged.stacked(), family).withColumn("reason", reason)
-    rejected = judged.where(F.col("reason").isNotNull()).distinct()
-
-    archive.recover()
-    changes, _ = run_together(
+    checked = comparable(staged.stacked(), family).withColumn("reason", reason)
+    rejected = checked.where(F.col("reason").isNotNull()).distinct()
+    winners, _ = run_together(
         archive.spark,
-        lambda: _plan_changes(_winners(judged.where(F.col("reason").isNull()), family), archive),
+        lambda: materialize(_winners(checked.where(F.col("reason").isNull()), family), "winners"),
         lambda: archive.quarantine.replace(rejected, scope_of(staged.loads())),
     )
 
-    touched = F.inline(F.array_append("found_in", F.struct(*PARTITION_BY)))
-    scope = [partition.asDict() for partition in changes.select(touched).distinct().collect()]
-    survivors = archive.readings.read(scope).join(changes, IDENTITY, "left_anti")
-    archive.rewrite(survivors.unionByName(changes.drop("found_in")), scope)
-
-    action = F.when(F.size("found_in") > 0, "updated").otherwise("inserted")
-    return (
-        archive.read()
-        .join(changes.select(*IDENTITY, action.alias("action")), IDENTITY, "left")
-        .select(F.coalesce("action", F.lit("kept")).alias("action"), *family.archived)
-    )
+    archive.recover()
+    replaced = materialize(_places_of(winners, archive), "replaced")
+    touched = replaced.select(*PARTITION_BY).union(winners.select(*PARTITION_BY)).distinct()
+    scope = [partition.asDict() for partition in touched.collect()]
+    survivors = archive.readings.read(scope).join(replaced, IDENTITY, "left_anti")
+    archive.rewrite(survivors.unionByName(winners), scope)
+    return _with_action(archive.read(), winners, replaced).select("action", *family.archived)
 
 
 def _winners(readings: DataFrame, family: Family) -> DataFrame:
@@ -53,9 +48,26 @@ def _winners(readings: DataFrame, family: Family) -> DataFrame:
     return with_partitions(to_archive_rows(best.select(*IDENTITY, "best.*"), family))
 
 
-def _plan_changes(winners: DataFrame, archive: Archive) -> DataFrame:
-    """Give each winner ``found_in``, the partitions that hold rows it replaces."""
-    found = archive.read().groupBy(IDENTITY)
-    places = found.agg(F.collect_set(F.struct(*PARTITION_BY)).alias("found_in"))
-    changes = winners.join(places, IDENTITY, "left")
-    return materialize(changes.withColumn("found_in", F.coalesce("found_in", F.array())), "changes")
+def _places_of(winners: DataFrame, archive: Archive) -> DataFrame:
+    """Each identity among ``winners`` with every partition that holds a row of it already."""
+    candidates = archive.read().where(_on_days_of(winners))
+    found = candidates.join(winners, IDENTITY, "left_semi")
+    return found.select(*dict.fromkeys([*IDENTITY, *PARTITION_BY])).distinct()
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that keeps the rest of the history out of the join, and most of it unread."""
+    days = [day for (day,) in rows.select(day_number("time")).distinct().collect()]
+    if not days:
+        return F.lit(False)
+    in_span = F.col("time").between(min(days) * DAY, (max(days) + 1) * DAY - 1)
+    return in_span & day_number("time").isin(days)
+
+
+def _with_action(archived: DataFrame, winners: DataFrame, replaced: DataFrame) -> DataFrame:
+    new = winners.select(*IDENTITY, F.lit(False).alias("existed"))
+    old = replaced.select(*IDENTITY, F.lit(True).alias("existed"))
+    changed = new.union(old).groupBy(IDENTITY).agg(F.bool_or("existed").alias("existed"))
+    existed = F.col("existed")
+    action = F.when(existed, "updated").when(~existed, "inserted").otherwise("kept")
+    return archived.join(changed, IDENTITY, "left").withColumn("action", action)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.codes import is_overlong, trimmed
-from wattvault.functions.columns import first_match, typed
+from wattvault.functions.columns import first_match
 from wattvault.functions.numbers import overflows
 from wattvault.functions.times import wall_clock
 from wattvault.model.loads import TimeWindow
 from wattvault.model.schemas import CODE, Columns, Family
+from wattvault.operators.shaping import conform
 
 
 class Screened(NamedTuple):
@@ -40,19 +41,17 @@ def first_misfit(target: Columns) -> Column:
 
 def narrow(rows: DataFrame, target: Columns) -> Screened:
     """Cast to the ``target`` types. A row that does not fit is rejected with its ``bad_column``."""
-    judged = rows.withColumn("bad_column", first_misfit(target))
-    fitting = judged.where(F.col("bad_column").isNull()).drop("bad_column")
-    casts = {name: F.col(name).cast(sql_type) for name, sql_type in target.items()}
+    checked = rows.withColumn("bad_column", first_misfit(target))
+    fitting = checked.where(F.col("bad_column").isNull()).withColumn(CODE, trimmed())
     return Screened(
-        fitting.withColumns({**casts, CODE: trimmed()}),
-        judged.where(F.col("bad_column").isNotNull()),
+        conform(fitting, {**dict(rows.dtypes), **target}),
+        checked.where(F.col("bad_column").isNotNull()),
     )
 
 
-def to_archive_rows(readings: DataFrame, family: Family, zone: str = "UTC") -> DataFrame:
+def to_archive_rows(readings: DataFrame, family: Family) -> DataFrame:
     """Give readings that fit the archive its column order, its types and ``time_normal``."""
-    stamped = readings.withColumn("time_normal", wall_clock("time", zone))
-    return stamped.select(*typed(family.archived))
+    return conform(readings.withColumn("time_normal", wall_clock("time")), family.archived)
 
 
 def rejection_reason(family: Family, window: TimeWindow | None) -> Column:
@@ -63,8 +62,8 @@ def rejection_reason(family: Family, window: TimeWindow | None) -> Column:
 
 def screen(readings: DataFrame, family: Family, window: TimeWindow | None = None) -> Screened:
     """Split readings into archive rows and rejected rows with their ``reason``."""
-    judged = readings.withColumn("reason", rejection_reason(family, window))
+    checked = readings.withColumn("reason", rejection_reason(family, window))
     return Screened(
-        to_archive_rows(judged.where(F.col("reason").isNull()), family),
-        judged.where(F.col("reason").isNotNull()),
+        to_archive_rows(checked.where(F.col("reason").isNull()), family),
+        checked.where(F.col("reason").isNotNull()),
     )

@@ -10,8 +10,7 @@ from wattvault.jobs.upsert import upsert
 from wattvault.model.loads import DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, Family
 from wattvault.plans.common import for_both_families, output_folder, working_archive
-from wattvault.runtime import scratch_folder
-from wattvault.sources.staging import StagingArea
+from wattvault.sources.staging import StagingCopy
 from wattvault.sources.tables import PlantTables
 
 
@@ -50,11 +49,10 @@ def archive_redistribute(
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the staged loads all of whose admissible rows the archive holds."""
-    tables, root = PlantTables(spark, data_dir), scratch_folder(spark, "staging")
+    tables = PlantTables(spark, data_dir)
 
     def run(family: Family) -> DataFrame:
-        area = StagingArea(spark, root, family, family.raw_reading)
-        area.publish(tables.staged(family))
+        area = StagingCopy(tables.staged(family))
         return clean_up_staging(area, tables.history(family), DECLARED_WINDOW)
 
     return for_both_families(spark, run)

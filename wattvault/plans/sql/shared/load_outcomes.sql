@@ -3,4 +3,4 @@ SELECT family, sub_sys, load_day,
        count(*) FILTER (NOT admitted) AS rows_rejected,
        (min(time) FILTER (admitted))::INT AS first_time,
        (max(time) FILTER (admitted))::INT AS last_time
-FROM all_judged GROUP BY ALL
+FROM all_screened GROUP BY ALL

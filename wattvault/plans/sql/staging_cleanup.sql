@@ -1,7 +1,7 @@
 WITH missing AS (
     SELECT family, sub_sys, load_day, time, mcs, num_sign, data, code, bzone, isevnt, pr, bstate,
            bsrc, signal_code
-    FROM all_judged WHERE admitted
+    FROM all_screened WHERE admitted
     EXCEPT
     SELECT family, sub_sys, load_day, time, mcs, num_sign, data, code, bzone, isevnt, pr, bstate,
            bsrc, rtrim(kks_id_signal, ' ')

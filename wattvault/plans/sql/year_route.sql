@@ -1,3 +1,3 @@
 SELECT concat_ws('_', 'data', sub_sys, year(load_day)) AS archive_table,
        year(make_timestamp(time * 1000000))::INT AS reading_year, count(*) AS row_count
-FROM all_judged WHERE family = 'analog' AND fits GROUP BY ALL
+FROM all_screened WHERE family = 'analog' AND fits GROUP BY ALL

@@ -8,6 +8,7 @@ from wattvault.model.schemas import LOAD
 from wattvault.operators.admission import time_fault
 from wattvault.operators.merge import EVENT, STATE, StagedReadings, comparable
 from wattvault.operators.readings import is_reading
+from wattvault.runtime import materialize
 
 
 def outside_window(staged_rows: DataFrame, window: TimeWindow) -> DataFrame:
@@ -43,19 +44,16 @@ def side_overlap(staged: StagedReadings) -> DataFrame:
 def conflicting_values(staged: StagedReadings) -> DataFrame:
     """The instants at which a signal has several finite values, across all loads."""
     instant = ["sub_sys", "num_sign", "time", "mcs"]
-    versions = staged.stacked().where(is_reading()).groupBy(*instant, "data", "load_day").count()
+    rows = staged.stacked().where(is_reading())
     # Counting distinct values is costly and conflicts are rare, so they are found by range first.
-    conflicts = (
-        versions.groupBy(instant)
-        .agg(
-            F.min("data").alias("min_data"),
-            F.max("data").alias("max_data"),
-            F.sum("count").alias("row_count"),
-        )
-        .where(F.col("min_data") < F.col("max_data"))
+    ranges = rows.groupBy(instant).agg(
+        F.min("data").alias("min_data"),
+        F.max("data").alias("max_data"),
+        F.count("*").alias("row_count"),
     )
+    conflicts = materialize(ranges.where(F.col("min_data") < F.col("max_data")), "conflicts")
     return (
-        versions.join(conflicts, instant)
+        rows.join(conflicts, instant)
         .groupBy(conflicts.columns)
         .agg(
             F.count_distinct("data").alias("value_count"),

@@ -23,7 +23,7 @@ from wattvault.sources.partitioned import (
     scope_of,
     sql_text,
 )
-from wattvault.sources.rewriting import finish_rewrites, rewrite
+from wattvault.sources.rewriting import finish_rewrites, rewrite, unfinished_rewrites
 
 WriteMode = Literal["replace", "append"]
 
@@ -77,12 +77,12 @@ class Archive:
     def read(self, loads: Collection[Load] | None = None) -> DataFrame:
         """The rows of ``loads``, by default of all, except loads that are only half written."""
         stored = self.readings.read(None if loads is None else scope_of(loads))
-        return stored.where(~in_loads(self.ledger.loads(complete=False)))
+        return stored.where(~in_loads(self._half_written()))
 
     def loads(self) -> set[Load]:
         """The loads of which ``read`` returns rows."""
         stored = {_load_of(partition) for partition in self.readings.partitions()}
-        return stored - self.ledger.loads(complete=False)
+        return stored - self._half_written()
 
     def append(self, rows: DataFrame) -> None:
         """Add archive rows as they are, such as the history of another store."""
@@ -141,6 +141,11 @@ class Archive:
             self._declare_year(names[-1], list(of_table))
         return names
 
+    def _half_written(self) -> set[Load]:
+        scopes = unfinished_rewrites(self.readings).values()
+        rewritten = {_load_of(partition) for scope in scopes for partition in scope}
+        return rewritten | self.ledger.loads(complete=False)
+
     def _declare_year(self, name: str, loads: list[Load]) -> None:
         outer, inner = PARTITION_BY[:2], PARTITION_BY[2:]
         whole = self.readings

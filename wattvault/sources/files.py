@@ -19,17 +19,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._path = path
+        self.path = path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._hadoop_path(path).getFileSystem(configuration)
 
     def exists(self, name: str = ".") -> bool:
         """Whether the entry ``name``, by default the folder itself, exists."""
-        return self._store.exists(self._hadoop_path(self._path, name))
+        return self._store.exists(self._hadoop_path(self.path, name))
 
     def create(self, name: str = ".") -> None:
         """Make the subfolder ``name``, by default the folder itself, unless it exists."""
-        self._store.mkdirs(self._hadoop_path(self._path, name))
+        self._store.mkdirs(self._hadoop_path(self.path, name))
 
     def matches(self, pattern: str) -> list[str]:
         """The names of all entries that match a glob pattern."""
@@ -46,10 +46,10 @@ class Folder:
         name = unique_name(label)
         self.create(name)
         yield name
-        self._store.delete(self._hadoop_path(self._path, name), True)
+        self._store.delete(self._hadoop_path(self.path, name), True)
 
     def _glob(self, pattern: str):
-        return self._store.globStatus(self._hadoop_path(literal_glob(self._path), pattern)) or []
+        return self._store.globStatus(self._hadoop_path(literal_glob(self.path), pattern)) or []
 
     @staticmethod
     def _name(status, pattern: str) -> str:

@@ -7,9 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from wattvault.functions.columns import typed
 from wattvault.model.loads import Load
 from wattvault.model.schemas import Columns, ddl
+from wattvault.operators.shaping import conform
 from wattvault.runtime import small_frame, unique_name
 from wattvault.sources.files import Folder
 
@@ -133,7 +133,7 @@ class PartitionedTable:
         return Folder(self.spark, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*typed(self.columns))
+        rows = conform(rows, self.columns)
         if self.cluster_by:
             order = [*self.partition_by, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)

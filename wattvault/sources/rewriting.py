@@ -5,52 +5,60 @@ their source, but here the partition is the source. So the new rows are first sa
 table, and a job that stopped halfway is finished from that copy.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from wattvault.functions.columns import typed
 from wattvault.model.schemas import ddl
+from wattvault.operators.shaping import conform
 from wattvault.runtime import small_frame
 from wattvault.sources.files import Folder
 from wattvault.sources.partitioned import Partition, PartitionedTable
 
 
-def rewrite(table: PartitionedTable, rows: DataFrame, scope: Iterable[Partition]) -> None:
+def rewrite(table: PartitionedTable, rows: DataFrame, scope: Collection[Partition]) -> None:
     """Like ``table.replace``, for ``rows`` that were read from ``table``.
 
     Call ``finish_rewrites`` before reading them.
     """
-    at_risk = table.partitions(scope)
-    if not at_risk:
-        table.replace(rows, at_risk)
+    if not table.partitions(scope):
+        table.replace(rows, scope=[])
         return
-    copies = Folder(table.spark, _copies_path(table))
+    copies = _copies(table)
     with copies.new_subfolder("rewrite") as name:
-        copy = f"{_copies_path(table)}/{name}"
         keys = {key: table.columns[key] for key in table.partition_by}
-        listing = small_frame(table.spark, keys, [tuple(part.values()) for part in at_risk])
-        rows.select(*typed(table.columns)).write.parquet(f"{copy}/rows")
-        listing.coalesce(1).write.parquet(f"{copy}/partitions")
+        listing = small_frame(table.spark, keys, [[*map(part.get, keys)] for part in scope])
+        conform(rows, table.columns).write.parquet(f"{copies.path}/{name}/rows")
+        listing.coalesce(1).write.parquet(f"{copies.path}/{name}/scope")
         copies.create(f"{name}/saved")
-        _apply(table, name, at_risk)
+        _apply(table, name, scope)
+
+
+def unfinished_rewrites(table: PartitionedTable) -> dict[str, list[Partition]]:
+    """The scope of each rewrite whose rows are saved but may not all be in the table yet."""
+    copies, scopes = _copies(table), {}
+    for name in (mark.removesuffix("/saved") for mark in copies.matches("*/saved")):
+        if not copies.exists(f"{name}/applied"):
+            listing = table.spark.read.parquet(f"{copies.path}/{name}/scope").collect()
+            scopes[name] = [
+                {key: value for key, value in part.asDict().items() if value is not None}
+                for part in listing
+            ]
+    return scopes
 
 
 def finish_rewrites(table: PartitionedTable) -> None:
     """Complete every rewrite of ``table`` that stopped after saving its rows."""
-    copies = Folder(table.spark, _copies_path(table))
-    for mark in copies.matches("*/saved"):
-        name = mark.removesuffix("/saved")
-        if not copies.exists(f"{name}/applied"):
-            listing = table.spark.read.parquet(f"{_copies_path(table)}/{name}/partitions")
-            _apply(table, name, [partition.asDict() for partition in listing.collect()])
+    for name, scope in unfinished_rewrites(table).items():
+        _apply(table, name, scope)
 
 
-def _apply(table: PartitionedTable, name: str, partitions: list[Partition]) -> None:
-    rows = table.spark.read.schema(ddl(table.columns)).parquet(f"{_copies_path(table)}/{name}/rows")
-    table.replace(rows, partitions)
-    Folder(table.spark, _copies_path(table)).create(f"{name}/applied")
+def _apply(table: PartitionedTable, name: str, scope: Collection[Partition]) -> None:
+    copies = _copies(table)
+    rows = table.spark.read.schema(ddl(table.columns)).parquet(f"{copies.path}/{name}/rows")
+    table.replace(rows, scope)
+    copies.create(f"{name}/applied")
 
 
-def _copies_path(table: PartitionedTable) -> str:
-    return f"{table.path}_rewrites"
+def _copies(table: PartitionedTable) -> Folder:
+    return Folder(table.spark, f"{table.path}_rewrites")

@@ -9,7 +9,7 @@ from wattvault.model.schemas import LOAD, PAGE, Columns, Family, with_page
 from wattvault.model.subsystems import Subsystem
 from wattvault.operators.merge import StagedReadings
 from wattvault.operators.snapshots import share_pages
-from wattvault.runtime import run_together
+from wattvault.runtime import run_together, scratch_folder
 from wattvault.sources.ledger import LoadLedger
 from wattvault.sources.partitioned import PartitionedTable, scope_of
 
@@ -81,8 +81,21 @@ class StagingArea:
         return loads
 
     def withdraw(self, loads: Collection[Load]) -> None:
-        """Stop counting ``loads`` as staged and empty their event and state partitions."""
+        """Stop counting ``loads`` as staged. Their files are left for the area's owner to free."""
         self.ledger.mark(loads, complete=False)
+
+
+class StagingCopy(StagingArea):
+    """A working copy of staged readings in a new scratch folder."""
+
+    def __init__(self, staged: StagedReadings):
+        spark, family = staged.events.sparkSession, staged.family
+        super().__init__(spark, scratch_folder(spark, "staging"), family, family.raw_reading)
+        self.publish(staged)
+
+    def withdraw(self, loads: Collection[Load]) -> None:
+        """Also empty the loads' event and state partitions, which this copy wrote itself."""
+        super().withdraw(loads)
         run_together(
             self.spark,
             lambda: self.events.clear(scope_of(loads)),

@@ -58,6 +58,15 @@ def test_all_signals_of_an_instant_share_a_file(spark, archive, configure):
     assert places.count() == 40 and len(data_files(archive.readings.path)) > 4
 
 
+def test_only_the_instant_of_a_stuck_clock_is_divided(spark, archive, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [{"time": MIDNIGHT + tick, "num_sign": s} for s in range(20) for tick in range(1, 21)]
+    archive_staged(staged(spark, rows + [{"num_sign": s} for s in range(400)]), archive)
+    places = archive.read().select("time", F.input_file_name()).distinct()
+    files = dict(places.groupBy("time").count().collect())
+    assert files.pop(MIDNIGHT) > 2 and set(files.values()) == {1}
+
+
 def test_yearly_tables_can_be_queried_in_sql(spark, root):
     namespace = unique_name("plant")
     archive = Archive(spark, f"{root}/it's here", ANALOG, namespace)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattvault.model.schemas import Family
 from wattvault.runtime import run_together
 from wattvault.sources.archive import with_partitions
-from wattvault.sources.partitioned import COMPRESSED, PartitionedTable
+from wattvault.sources.partitioned import COMPRESSED, Layout, PartitionedTable
 
 SEGMENTS = 16
 
@@ -30,7 +30,7 @@ def redistribute(
         f"{root}/{family.name}/segments",
         {**family.archived, "load_year": "int", "part_month": "date", "segment": "int"},
         ("sub_sys", "load_year", "part_month", "segment"),
-        cluster_by=("time",),
+        Layout.TIME_RANGES,
         options=COMPRESSED,
     )
     expected, _ = run_together(

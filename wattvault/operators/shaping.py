@@ -1,8 +1,16 @@
-"""Give rows the columns of a table."""
+"""Give rows the columns of a table, and the order of its files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattvault.model.schemas import Columns
+from wattvault.runtime import group_rows
+
+_SAMPLED_ROWS_PER_GROUP = 100
+# Any instant beyond this many fuller ones holds less than a thousandth of the rows.
+_CROWDED_INSTANTS = 1000
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -10,3 +18,29 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(
         *(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
     )
+
+
+def in_time_ranges(
+    rows: DataFrame, within: Sequence[str], measured_on: DataFrame | None = None
+) -> DataFrame:
+    """Give each task one sorted range of ``within`` and ``time``, keeping instants whole.
+
+    A stuck clock can put more rows on one instant than a task should hold; only such instants may
+    be divided. They are found in a sample of ``measured_on``, a cheaper superset of ``rows``.
+    """
+    crowded = _crowded_instants(rows if measured_on is None else measured_on)
+    order = [*within, "time"]
+    return (
+        rows.withColumn("_origin", F.when(F.col("time").isin(crowded), F.spark_partition_id()))
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
+def _crowded_instants(rows: DataFrame) -> list[int]:
+    most_rows = group_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / most_rows)
+    counts = rows.select("time").sample(fraction, seed=0).groupBy("time").count()
+    fullest = counts.where(F.col("count") > most_rows * fraction).orderBy(F.desc("count"))
+    return [row.time for row in fullest.take(_CROWDED_INSTANTS)]

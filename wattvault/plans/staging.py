@@ -21,7 +21,7 @@ from wattvault.operators.csv_lines import parse_lines, screen_lines
 from wattvault.operators.merge import StagedReadings
 from wattvault.operators.snapshots import on_page_boundary, page_index, sample_by_position
 from wattvault.plans.common import SEED, output_folder
-from wattvault.sources.partitioned import PartitionedTable
+from wattvault.sources.partitioned import Layout, PartitionedTable
 from wattvault.sources.staging import StagingArea
 from wattvault.sources.tables import PlantTables
 
@@ -124,7 +124,7 @@ def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_page_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the index of snapshot instants for every staged load."""
     tables, root = PlantTables(spark, data_dir), output_folder(spark, output)
-    index = PartitionedTable(spark, f"{root}/pages", {**LOAD, **PAGE}, tuple(LOAD), tuple(PAGE))
+    index = PartitionedTable(spark, f"{root}/pages", {**LOAD, **PAGE}, tuple(LOAD), Layout.COMPACT)
     index.replace(page_index(tables.events(ANALOG), tables.states(DISCRETE)))
     return index.read()
 

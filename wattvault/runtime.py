@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -52,7 +52,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattvault-"))
+        context.setCheckpointDir(_process_folder().name)
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
@@ -106,3 +106,9 @@ def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def map_together[S, T](spark: SparkSession, job: Callable[[S], T], items: Iterable[S]) -> list[T]:
     """Run ``job`` for each of a few independent items at once; results keep their order."""
     return run_together(spark, *(partial(job, item) for item in items))
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    """A local folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="wattvault-", ignore_cleanup_errors=True)

@@ -17,6 +17,7 @@ from wattvault.runtime import run_together
 from wattvault.sources.ledger import LoadLedger
 from wattvault.sources.partitioned import (
     COMPRESSED,
+    Layout,
     Partition,
     PartitionedTable,
     partition_clause,
@@ -63,7 +64,7 @@ class Archive:
             f"{self.path}/readings",
             {**family.archived, "load_year": "int", "part_month": "date"},
             PARTITION_BY,
-            cluster_by=("time",),
+            Layout.TIME_RANGES,
             options=COMPRESSED,
         )
         self.quarantine = PartitionedTable(
@@ -71,6 +72,7 @@ class Archive:
             f"{self.path}/quarantine",
             {**LOAD, **family.raw_reading, "reason": "string"},
             tuple(LOAD),
+            Layout.COMPACT,
         )
         self.ledger = LoadLedger(spark, f"{self.path}/ledger")
 
@@ -84,9 +86,9 @@ class Archive:
         stored = {_load_of(partition) for partition in self.readings.partitions()}
         return stored - self._half_written()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, source: DataFrame | None = None) -> None:
         """Add archive rows as they are, such as the history of another store."""
-        self.readings.append(with_partitions(rows))
+        self.readings.append(with_partitions(rows), source)
 
     def publish(
         self,
@@ -94,8 +96,12 @@ class Archive:
         rejected: DataFrame,
         loads: Collection[Load],
         mode: WriteMode = "replace",
+        source: DataFrame | None = None,
     ) -> None:
-        """Store the rows and the rejects of ``loads``. Readers see a load whole or not at all."""
+        """Store the rows and the rejects of ``loads``. Readers see a load whole or not at all.
+
+        ``source`` is the unmerged rows, which are cheaper to sample for the layout of the files.
+        """
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
         if not loads:
@@ -103,9 +109,9 @@ class Archive:
 
         def store(table: PartitionedTable, rows: DataFrame) -> None:
             if mode == "append":
-                table.append(rows)
+                table.append(rows, source)
             else:
-                table.replace(rows, scope_of(loads))
+                table.replace(rows, scope_of(loads), source)
 
         self.recover()
         with self.ledger.writing(loads):

@@ -97,14 +97,16 @@ class Database:
             self.drop_table(incoming)
 
     def has_table(self, table: str) -> bool:
-        """Whether the table exists."""
-        probe = f"SELECT 1 FROM {_plain(table)} WHERE 1 = 0"
+        """Whether the table exists in the connection's default schema."""
         with self._connection() as connection:
-            try:
-                connection.createStatement().execute(probe)
-            except Py4JJavaError:
-                return False
-        return True
+            metadata = connection.getMetaData()
+            pattern = _plain(table).replace("_", f"{metadata.getSearchStringEscape()}_")
+            if metadata.storesUpperCaseIdentifiers():
+                pattern = pattern.upper()
+            elif metadata.storesLowerCaseIdentifiers():
+                pattern = pattern.lower()
+            place = connection.getCatalog(), connection.getSchema()
+            return metadata.getTables(*place, pattern, None).next()
 
     def drop_table(self, table: str) -> None:
         """Drop the table if it exists."""

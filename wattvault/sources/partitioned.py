@@ -3,13 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from enum import Enum, auto
 from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wattvault.model.loads import Load
 from wattvault.model.schemas import Columns, ddl
-from wattvault.operators.shaping import conform
+from wattvault.operators.shaping import conform, in_time_ranges
 from wattvault.runtime import small_frame, unique_name
 from wattvault.sources.files import Folder
 
@@ -23,6 +24,17 @@ COMPRESSED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "5"
 _PARSERS = {"int": int, "bigint": int, "date": date.fromisoformat}
 
 
+class Layout(Enum):
+    """How a table's rows are dealt out to its files."""
+
+    AS_GIVEN = auto()
+    """No shuffle: each task writes a file for every partition that it has rows of."""
+    COMPACT = auto()
+    """Few files per partition; Spark merges small partitions and splits large ones."""
+    TIME_RANGES = auto()
+    """Each file holds one sorted range of times, so scans for a period can skip the others."""
+
+
 def scope_of(loads: Iterable[Load]) -> list[Partition]:
     """The partitions that hold ``loads``, in any table partitioned by subsystem and load day."""
     return [load._asdict() for load in loads]
@@ -49,8 +61,7 @@ class PartitionedTable:
         path: Its folder.
         columns: All its columns, the partition columns included.
         partition_by: Integer or date columns that become folders.
-        cluster_by: If given, each file holds one sorted range of these columns, so rows that agree
-            on them stay together and scans can skip files. Otherwise writing does not shuffle.
+        layout: How rows are arranged before they are written.
         options: Options for the reader and the writer.
         read_options: Further options for the reader alone.
         file_format: A Spark file source.
@@ -60,7 +71,7 @@ class PartitionedTable:
     path: str
     columns: Columns
     partition_by: Sequence[str]
-    cluster_by: Sequence[str] = ()
+    layout: Layout = Layout.AS_GIVEN
     options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
@@ -81,19 +92,27 @@ class PartitionedTable:
         """The partitions within ``scope`` that hold files, found without reading any."""
         return list(self._file_per_partition(scope).values())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to whatever is there."""
-        self._writer(rows).mode("append").save(self.path)
+    def append(self, rows: DataFrame, source: DataFrame | None = None) -> None:
+        """Add ``rows`` to whatever is there.
 
-    def replace(self, rows: DataFrame, scope: Iterable[Partition] = WHOLE_TABLE) -> None:
+        If they are costly to compute, name their ``source``, which is sampled in their stead.
+        """
+        self._writer(rows, source).mode("append").save(self.path)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        scope: Iterable[Partition] = WHOLE_TABLE,
+        source: DataFrame | None = None,
+    ) -> None:
         """Make ``rows`` the whole content of the partitions in ``scope``; others are untouched.
 
         Dynamic overwrite only replaces partitions that receive rows. Those that receive none are
         recognised by an old file that is still there, and are emptied afterwards.
         """
         before = self._file_per_partition(scope)
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path)
+        writer = self._writer(rows, source).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
         self.clear([partition for file, partition in before.items() if self._folder.exists(file)])
 
     def clear(self, scope: Iterable[Partition]) -> None:
@@ -132,11 +151,12 @@ class PartitionedTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, source: DataFrame | None) -> DataFrameWriter:
         rows = conform(rows, self.columns)
-        if self.cluster_by:
-            order = [*self.partition_by, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        if self.layout is Layout.COMPACT:
+            rows = rows.hint("rebalance", *self.partition_by)
+        elif self.layout is Layout.TIME_RANGES:
+            rows = in_time_ranges(rows, self.partition_by, measured_on=source)
         writer = rows.write.format(self.file_format).options(**self.options)
         return writer.partitionBy(*self.partition_by)
 

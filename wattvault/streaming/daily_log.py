@@ -19,7 +19,7 @@ from wattvault.functions.times import utc_day
 from wattvault.model.schemas import Columns, Family
 from wattvault.operators.readings import READING, is_reading
 from wattvault.runtime import run_together
-from wattvault.sources.partitioned import PartitionedTable
+from wattvault.sources.partitioned import Layout, PartitionedTable
 from wattvault.streaming.punctuality import is_punctual, set_aside, set_aside_table
 from wattvault.streaming.sinks import start_stream
 
@@ -80,7 +80,8 @@ class DailyLog:
         (earliest,) = arrived.select(F.min(READING_DAY)).first()
         if earliest is None:
             return
-        readings = _daily_table(spark, f"{root}/readings", reading_columns(self.family), ())
+        columns = reading_columns(self.family)
+        readings = _daily_table(spark, f"{root}/readings", columns, Layout.AS_GIVEN)
         log = _daily_table(spark, f"{root}/log", self.entry)
         carry = _daily_table(spark, f"{root}/carried", self.carry)
         readings.append(arrived)
@@ -100,7 +101,7 @@ class DailyLog:
 
 
 def _daily_table(
-    spark: SparkSession, path: str, columns: Columns, cluster_by: tuple[str, ...] = ("num_sign",)
+    spark: SparkSession, path: str, columns: Columns, layout: Layout = Layout.COMPACT
 ) -> PartitionedTable:
     columns = {**columns, READING_DAY: "date"}
-    return PartitionedTable(spark, path, columns, (READING_DAY,), cluster_by)
+    return PartitionedTable(spark, path, columns, (READING_DAY,), layout)

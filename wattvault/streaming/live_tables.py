@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattvault.functions.times import days_late, utc_day, wall_clock
 from wattvault.model.schemas import ANALOG
 from wattvault.operators.readings import READING, is_reading, last_reading, value_summary
-from wattvault.sources.partitioned import PartitionedTable
+from wattvault.sources.partitioned import Layout, PartitionedTable
 from wattvault.streaming.punctuality import TOLERATED_DAYS, is_punctual, set_aside, set_aside_table
 from wattvault.streaming.sinks import start_stream, upsert_rows
 
@@ -24,7 +24,7 @@ def current_values(spark: SparkSession, root: str) -> PartitionedTable:
         "data": "float",
         "bucket": "int",
     }
-    return PartitionedTable(spark, f"{root}/values", columns, ("bucket",), cluster_by=("num_sign",))
+    return PartitionedTable(spark, f"{root}/values", columns, ("bucket",), Layout.COMPACT)
 
 
 def start_current_values(
@@ -61,9 +61,7 @@ def hourly_statistics(spark: SparkSession, root: str) -> PartitionedTable:
         "mean_data": "double",
         "reading_day": "date",
     }
-    return PartitionedTable(
-        spark, f"{root}/statistics", columns, ("reading_day",), cluster_by=("num_sign",)
-    )
+    return PartitionedTable(spark, f"{root}/statistics", columns, ("reading_day",), Layout.COMPACT)
 
 
 def start_hourly_statistics(

@@ -16,11 +16,11 @@ from wattvault.operators.admission import screen
 from wattvault.operators.csv_lines import parse_lines, screen_lines
 from wattvault.operators.merge import StagedReadings, comparable
 from wattvault.runtime import run_together
-from wattvault.sources.archive import Archive, with_partitions
+from wattvault.sources.archive import Archive
 from wattvault.sources.intermediate import intermediate
 from wattvault.sources.partitioned import PartitionedTable, scope_of
 from wattvault.sources.staging import StagingArea
-from wattvault.streaming.sinks import append_missing, start_stream
+from wattvault.streaming.sinks import not_yet_stored, start_stream
 
 
 def start_staging(lines: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
@@ -54,8 +54,8 @@ def start_archiving(
         quarantined = archive.quarantine.read(scope_of(loads))
         run_together(
             archive.spark,
-            lambda: append_missing(archive.readings, with_partitions(admitted), archived, key),
-            lambda: append_missing(archive.quarantine, rejected, quarantined, key),
+            lambda: archive.append(not_yet_stored(admitted, archived, key), source=batch),
+            lambda: archive.quarantine.append(not_yet_stored(rejected, quarantined, key)),
         )
         archive.declare_tables(loads)
 
@@ -69,7 +69,7 @@ def _add_lines(area: StagingArea, parsed: DataFrame) -> None:
     staged = StagedReadings.unstack(ANALOG, good)
 
     def add(table: PartitionedTable, rows: DataFrame) -> None:
-        append_missing(table, rows, table.read(scope_of(loads)).where(in_range), ["line_id"])
+        table.append(not_yet_stored(rows, table.read(scope_of(loads)).where(in_range), ["line_id"]))
 
     run_together(
         area.spark,

@@ -35,12 +35,10 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def append_missing(
-    table: PartitionedTable, rows: DataFrame, stored: DataFrame, key: Iterable[str]
-) -> None:
-    """Append the ``rows`` whose ``key`` is not among the ``stored`` ones; null equals null."""
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Iterable[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` is not among the ``stored`` ones; null equals null."""
     same = [F.col(f"arrived.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
-    table.append(rows.alias("arrived").join(stored.alias("stored"), same, "left_anti"))
+    return rows.alias("arrived").join(stored.alias("stored"), same, "left_anti")
 
 
 def upsert_rows(table: PartitionedTable, rows: DataFrame, key: Sequence[str]) -> None:

@@ -5,11 +5,17 @@ import re
 import pytest
 
 from wattvault.model.loads import FIRST_LOAD_DAY, Load
+from wattvault.model.schemas import ANALOG, LOAD
 from wattvault.model.subsystems import FAST_ANALOG
+from wattvault.operators.admission import screen
+from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import select_signals
 from wattvault.operators.grid import stand_in_load
 from wattvault.operators.loads import with_load
+from wattvault.operators.readings import readings_among
+from wattvault.operators.shaping import in_time_ranges
 from wattvault.plans import audits, diagnostics, history, reading_steps, staging
+from wattvault.runtime import GROUP_ROWS_SETTING
 from wattvault.sources.tables import PlantTables
 
 
@@ -22,6 +28,19 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def executed(capsys, configure):
+    """The plan that Spark ends up running when no signal is crowded."""
+    configure(GROUP_ROWS_SETTING, 100_000)
+
+    def plan_of(rows) -> str:
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+    return plan_of
+
+
 def test_the_grid_needs_no_join_and_no_python(spark, small_plant, explain):
     signals = select_signals(PlantTables(spark, small_plant).catalog(), 10, "%")
     load = stand_in_load(with_load(signals, Load(10, FIRST_LOAD_DAY)), 9, FAST_ANALOG, seed=1)
@@ -61,9 +80,18 @@ def test_a_line_is_split_once_however_often_its_fields_are_used(spark, small_pla
         history.discrete_time_in_state,
     ],
 )
-def test_ordered_analytics_scan_once_and_stay_parallel(spark, small_plant, explain, query):
-    result = query(spark, small_plant)
-    result.collect()
-    plan = explain(result)
+def test_ordered_analytics_scan_once_and_stay_parallel(spark, small_plant, executed, query):
+    plan = executed(query(spark, small_plant))
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", plan)
-    assert plan.split("== Initial Plan ==")[0].count("Scan parquet") <= 1
+    assert plan.count("FileScan") <= 1
+
+
+def test_the_as_of_join_shuffles_its_timeline_once(spark, small_plant, executed):
+    readings = readings_among(PlantTables(spark, small_plant).history(ANALOG))
+    plan = executed(join_as_of(readings, readings))
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
+
+
+def test_one_shuffle_both_merges_and_lays_out_a_load(spark, small_plant, executed):
+    admitted = screen(PlantTables(spark, small_plant).staged(ANALOG).readings(), ANALOG).admitted
+    assert executed(in_time_ranges(admitted, list(LOAD), distinct=True)).count("Exchange") == 1

@@ -9,7 +9,7 @@ from wattvault.model.loads import HOUR
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.peers import best_peers, correlate_peers, partner_links
-from wattvault.operators.readings import as_series, hourly_means
+from wattvault.operators.series import as_series, hourly_means
 from wattvault.plans.sql import statement
 from wattvault.sources.tables import PlantTables
 

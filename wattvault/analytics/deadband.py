@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY
-from wattvault.operators.readings import READING_ORDER, distinct_readings
-from wattvault.operators.slices import SLICE, reading_slicing
+from wattvault.operators.readings import READING_ORDER, readings_among
+from wattvault.operators.slices import SLICE, Slicing
 from wattvault.runtime import materialize
 
 _SIGNAL_DAY = ["num_sign", "day"]
@@ -37,10 +37,11 @@ def thin_out(history: DataFrame, bands: int = 20) -> DataFrame:
     def weigh(values: pd.Series, band: pd.Series, anchor: pd.Series, tail: pd.Series) -> pd.Series:
         return pd.Series(list(map(_stands_for, values, band, anchor, tail)), dtype=object)
 
-    slicing = reading_slicing(history)
+    readings = readings_among(history)
+    slicing = Slicing.measure(readings)
     in_order = F.sort_array(F.collect_list(F.struct(*READING_ORDER)))
     slices = (
-        slicing.apply(distinct_readings(history))
+        slicing.apply(readings)
         .groupBy("num_sign", SLICE)
         .agg(
             *(in_order[name].alias(name) for name in READING_ORDER),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import day_number, wall_clock
 from wattvault.model.loads import DAY, HOUR
-from wattvault.operators.readings import hourly_means
+from wattvault.operators.series import hourly_means
 
 
 def forecast_day(history: DataFrame, midnight: int, min_hours: int = 48) -> DataFrame:
@@ -23,7 +23,6 @@ def forecast_day(history: DataFrame, midnight: int, min_hours: int = 48) -> Data
     is_recent = F.count(past).over(signal.orderBy(F.desc("hour"))) <= min_hours
     models = (
         hourly_means(history.where(F.col("time") < midnight + DAY))
-        .repartition("num_sign")
         .withColumn("time_of_day", F.pmod(F.col("hour") - midnight, F.lit(DAY)))
         .withColumn("swing", past - day_level)
         .withColumns({"shape": shape, "is_recent": is_recent})

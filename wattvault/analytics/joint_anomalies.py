@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattvault.functions.times import wall_clock
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.peers import PARAMETER
-from wattvault.operators.readings import hourly_means
+from wattvault.operators.series import hourly_means
 from wattvault.runtime import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.times import wall_clock
-from wattvault.operators.readings import as_series, hourly_means
+from wattvault.operators.series import as_series, hourly_means
 
 # Cuts whose costs differ by less than this share of the segment's cost are a tie.
 _TIE = 1e-12

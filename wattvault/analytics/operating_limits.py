@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import ddl
-from wattvault.operators.readings import distinct_readings, is_reading
+from wattvault.operators.readings import readings_among
 from wattvault.runtime import group_rows, materialize
 
 _LIMITS = {
@@ -26,7 +26,7 @@ def clipped_limits(history: DataFrame, deviations: float = 3) -> DataFrame:
     A signal that fits a task is clipped there in one go. Busier ones take a distributed
     aggregation for every pass.
     """
-    counts = history.where(is_reading()).groupBy("num_sign").count()
+    counts = readings_among(history).groupBy("num_sign").count()
     busy = materialize(counts.where(F.col("count") > group_rows(history.sparkSession)), "busy")
     if busy.isEmpty():
         return _clip_in_task(history, deviations)
@@ -41,7 +41,8 @@ def _clip_in_task(history: DataFrame, deviations: float) -> DataFrame:
         return pd.DataFrame([_clip(values, deviations) for values in signals], columns=[*_LIMITS])
 
     return (
-        distinct_readings(history)
+        readings_among(history)
+        .distinct()
         .groupBy("num_sign")
         .agg(clip(F.collect_list("data")).alias("limits"))
         .select("num_sign", "limits.*")
@@ -66,7 +67,7 @@ def _clip_in_passes(history: DataFrame, deviations: float) -> DataFrame:
         deviation = F.col("stddev_data")
         return (deviation > 0) & (F.abs(F.col(value) - F.col("mean_data")) > deviations * deviation)
 
-    values = materialize(distinct_readings(history).select("num_sign", "data"), "values")
+    values = materialize(readings_among(history).distinct().select("num_sign", "data"), "values")
     unclipped = values.groupBy("num_sign", F.lit(0).alias("rounds")).agg(*_describe())
     limits = materialize(unclipped.withColumn("readings", F.col("kept")), "limits")
     unsettled = is_outlier("low") | is_outlier("high")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY, HOUR
-from wattvault.operators.readings import distinct_readings
+from wattvault.operators.slices import sliced_readings
 from wattvault.runtime import materialize
 
 _HOURS = range(DAY // HOUR)
@@ -25,7 +25,7 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     signal, level = Window.partitionBy("num_sign"), F.col("level")
     standardised = F.try_divide(level - F.avg(level).over(signal), F.stddev_pop(level).over(signal))
     return (
-        distinct_readings(history)
+        sliced_readings(history)
         .groupBy("num_sign", F.pmod(floor_to("time", HOUR), F.lit(DAY)).alias("hour"))
         .agg(F.avg("data").alias("level"), F.count("*").alias("readings"))
         .withColumn("z", standardised)

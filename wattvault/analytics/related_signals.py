@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.components import least_connected
 from wattvault.operators.peers import PARAMETER, best_peers, correlate_peers
-from wattvault.operators.readings import as_series, hourly_means
+from wattvault.operators.series import as_series, hourly_means
 from wattvault.runtime import materialize
 
 MIN_SHARED_HOURS = 24

@@ -11,7 +11,8 @@ from wattvault.model.loads import HOUR
 from wattvault.model.schemas import LOAD, Family
 from wattvault.operators.catalog import signal_units
 from wattvault.operators.merge import comparable
-from wattvault.operators.readings import is_reading, last_reading, second_means
+from wattvault.operators.readings import is_reading, last_reading
+from wattvault.operators.series import second_means
 
 
 def scan_period(

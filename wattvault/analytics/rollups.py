@@ -7,19 +7,16 @@ from wattvault.functions.times import floor_to, month_of, wall_clock
 from wattvault.model.loads import HOUR
 from wattvault.model.units import UNITS
 from wattvault.operators.catalog import known_units, parameter_members
-from wattvault.operators.readings import (
-    READING_ORDER,
-    distinct_readings,
-    hourly_means,
-    value_summary,
-)
+from wattvault.operators.readings import READING_ORDER, value_summary
+from wattvault.operators.series import hourly_means
+from wattvault.operators.slices import SLICE, sliced_readings
 
 
 def hourly_rollup(history: DataFrame) -> DataFrame:
     """Count, extremes, mean, deviation and first and last value of each signal and UTC hour."""
     reading = F.struct(*READING_ORDER)
     return (
-        distinct_readings(history)
+        sliced_readings(history)
         .groupBy("num_sign", floor_to("time", HOUR).alias("period_start"))
         .agg(
             *value_summary(),
@@ -52,8 +49,8 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
     parts = {"readings": F.sum, "total": F.sum, "min_data": F.min, "max_data": F.max}
     is_own = F.col("is_own")
     points = (
-        distinct_readings(history)
-        .groupBy("num_sign", "time")
+        sliced_readings(history)
+        .groupBy("num_sign", SLICE, "time")
         .agg(*value_summary(), F.sum("data").alias("total"))
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .withColumn("block", floor_to("time", seconds) + F.when(is_own, 0).otherwise(seconds))

@@ -8,26 +8,22 @@ from wattvault.functions.units import NORMAL, range_zone
 from wattvault.model.loads import HOUR
 from wattvault.operators.catalog import known_units
 from wattvault.operators.readings import READING
-from wattvault.operators.sequences import runs, with_neighbours
+from wattvault.operators.sequences import WANTED, runs, with_neighbours
 from wattvault.operators.slices import sliced_readings
 
 
 def excursions(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each run of readings above or below the range of the signal's unit, with its ``peak``."""
-    readings = sliced_readings(history).join(known_units(catalog), "num_sign")
+    readings = sliced_readings(history, known_units(catalog))
     side = F.col("label")
-    return (
-        runs(readings, range_zone())
-        .where(side != NORMAL)
-        .select(
-            "num_sign",
-            side.alias("side"),
-            F.col("time").alias("start_time"),
-            F.col("mcs").alias("start_mcs"),
-            "end_time",
-            "readings",
-            F.when(side == "high", F.col("max_data")).otherwise(F.col("min_data")).alias("peak"),
-        )
+    return runs(readings, range_zone(), wanted=side != NORMAL).select(
+        "num_sign",
+        side.alias("side"),
+        F.col("time").alias("start_time"),
+        F.col("mcs").alias("start_mcs"),
+        "end_time",
+        "readings",
+        F.when(side == "high", F.col("max_data")).otherwise(F.col("min_data")).alias("peak"),
     )
 
 
@@ -35,11 +31,10 @@ def frozen_spells(
     history: DataFrame, min_readings: int = 10, min_seconds: int = 6 * HOUR
 ) -> DataFrame:
     """Each long run of readings in which a signal kept sending exactly the same value."""
-    return (
-        runs(sliced_readings(history), F.col("data"))
-        .where(F.col("readings") >= min_readings)
-        .where(seconds_between("time", "end_time") >= min_seconds)
-        .select("num_sign", F.col("time").alias("start_time"), "end_time", "data", "readings")
+    lasts = seconds_between("time", "end_time") >= min_seconds
+    is_long = lasts & (F.col("readings") >= min_readings)
+    return runs(sliced_readings(history), F.col("data"), wanted=is_long).select(
+        "num_sign", F.col("time").alias("start_time"), "end_time", "data", "readings"
     )
 
 
@@ -52,14 +47,18 @@ def spikes(history: DataFrame, reach: int = 5, threshold: float = 6) -> DataFram
     offsets = {f"_near_{reach + offset}": offset for offset in range(-reach, reach + 1) if offset}
     values = [F.col(name).cast("double") for name in ("data", *offsets)]
     median, deviation = F.col("window_median"), F.col("window_mad")
-    return (
-        with_neighbours(sliced_readings(history), F.col("data"), offsets)
-        .dropna(subset=list(offsets))
-        .withColumn("window_median", _median(values))
-        .withColumn("window_mad", _median([F.abs(value - median) for value in values]))
-        .where((deviation > 0) & (F.abs(values[0] - median) > threshold * deviation))
-        .select(*READING, median, deviation)
-    )
+    stands_out = (deviation > 0) & (F.abs(values[0] - median) > threshold * deviation)
+    has_full_window = F.isnotnull("_near_0") & F.isnotnull(f"_near_{2 * reach}")
+
+    def assess(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("window_median", _median(values))
+            .withColumn("window_mad", _median([F.abs(value - median) for value in values]))
+            .withColumn(WANTED, has_full_window & stands_out)
+        )
+
+    found = with_neighbours(sliced_readings(history), F.col("data"), offsets, assess=assess)
+    return found.select(*READING, median, deviation)
 
 
 def _median(values: list[Column]) -> Column:

@@ -8,8 +8,8 @@ from wattvault.model.loads import HOUR
 from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.peers import partner_links
-from wattvault.operators.readings import READING, distinct_readings, value_summary
-from wattvault.operators.sequences import state_changes, with_previous
+from wattvault.operators.readings import READING, readings_among, value_summary
+from wattvault.operators.sequences import state_changes, where_previous
 from wattvault.operators.slices import sliced_readings
 from wattvault.runtime import materialize, run_together
 
@@ -31,7 +31,7 @@ def values_at_switchings(
     probes = changes.withColumnsRenamed({"num_sign": "switch_sign", "data": "new_state"})
     probes = probes.join(links, "switch_sign").withColumnRenamed("analog_sign", "num_sign")
     return (
-        join_as_of(probes, materialize(_partner_readings(analog, links), "readings"))
+        join_as_of(probes, readings_among(analog))
         .select(
             "switch_sign",
             "time",
@@ -52,10 +52,9 @@ def values_by_switch_state(discrete: DataFrame, analog: DataFrame, catalog: Data
     none of their signal's partners switches, and only the stretches are matched with states.
     """
     is_start = ~F.col("data").eqNullSafe(F.col("previous.data"))
-    starts = with_previous(sliced_readings(discrete)).where(is_start)
+    starts = where_previous(sliced_readings(discrete), is_start)
     starts, links = _with_links(starts, discrete, analog, catalog)
-    stretches = _steady_stretches(_partner_readings(analog, links), starts, links)
-    stretches = materialize(stretches, "stretches")
+    stretches = materialize(_steady_stretches(readings_among(analog), starts, links), "stretches")
     probes = stretches.join(links, "analog_sign").withColumnRenamed("switch_sign", "num_sign")
     return (
         join_as_of(probes, starts)
@@ -86,20 +85,13 @@ def _with_links(
     )
 
 
-def _partner_readings(analog: DataFrame, links: DataFrame) -> DataFrame:
-    partners = links.select(F.col("analog_sign").alias("num_sign")).distinct()
-    return distinct_readings(analog).join(partners, "num_sign", "left_semi")
-
-
 def _steady_stretches(readings: DataFrame, starts: DataFrame, links: DataFrame) -> DataFrame:
     """Summarise readings by the last instant at which any partner of their signal took a state."""
-    cuts = (
-        starts.join(links, F.col("num_sign") == F.col("switch_sign"))
-        .select(F.col("analog_sign").alias("num_sign"), "time", "mcs", F.lit(0).alias("data"))
-        .distinct()
+    cuts = starts.join(links, F.col("num_sign") == F.col("switch_sign")).select(
+        F.col("analog_sign").alias("num_sign"), "time", "mcs", F.lit(0).alias("data")
     )
     return (
-        join_as_of(materialize(readings, "readings"), cuts)
+        join_as_of(readings, cuts)
         .where(F.col("before").isNotNull())
         .groupBy(F.col("num_sign").alias("analog_sign"), "before.time", "before.mcs")
         .agg(*value_summary(), F.sum("data").alias("total"))

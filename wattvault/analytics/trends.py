@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.times import day_number
-from wattvault.operators.readings import second_means
+from wattvault.operators.series import second_means
 
 # A zigzag sheds one point per level. From this level on, long segments are also halved, which
 # keeps the work from growing with the square of their length.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvault.model.units import UNIT_SYMBOLS
-from wattvault.operators.readings import distinct_readings
+from wattvault.operators.slices import sliced_readings
 
 # Bins are about 9% wide; the whole range of a float makes some 2,000 of them.
 _BINS_PER_OCTAVE = 8
@@ -16,7 +16,7 @@ def value_histograms(history: DataFrame) -> DataFrame:
     """Each signal's ``count`` of readings per ``bin`` of a signed logarithmic scale."""
     value = F.col("data").cast("double")
     position = F.signum(value) * F.log2(1 + F.abs(value)) * _BINS_PER_OCTAVE
-    return distinct_readings(history).groupBy("num_sign", F.floor(position).alias("bin")).count()
+    return sliced_readings(history).groupBy("num_sign", F.floor(position).alias("bin")).count()
 
 
 def train_unit_model(history: DataFrame, units: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from wattvault.functions.times import day_number
 from wattvault.model.loads import DAY, TimeWindow
 from wattvault.model.schemas import Family
 from wattvault.operators.admission import rejection_reason, to_archive_rows
-from wattvault.operators.merge import StagedReadings, comparable
+from wattvault.operators.merge import StagedReadings
 from wattvault.runtime import materialize, run_together
 from wattvault.sources.archive import PARTITION_BY, Archive, with_partitions
 from wattvault.sources.partitioned import scope_of
@@ -25,7 +25,7 @@ def upsert(staged: StagedReadings, archive: Archive, window: TimeWindow | None =
     family = archive.family
     no_identity = F.when(F.col("num_sign").isNull() | F.col("mcs").isNull(), "no_identity")
     reason = F.coalesce(rejection_reason(family, window), no_identity)
-    checked = comparable(staged.stacked(), family).withColumn("reason", reason)
+    checked = staged.readings().withColumn("reason", reason)
     rejected = checked.where(F.col("reason").isNotNull()).distinct()
     winners, _ = run_together(
         archive.spark,

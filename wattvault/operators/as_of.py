@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattvault.operators.readings import READING_ORDER
 from wattvault.operators.slices import SLICE, slice_timeline
 
 
@@ -15,27 +14,30 @@ def join_as_of(probes: DataFrame, readings: DataFrame) -> DataFrame:
     the work for a side that the caller does not select.
 
     Probes and readings are sorted into one timeline and values are carried along it, so the cost
-    is that of a sort, not of comparing probes with readings. Both inputs are read more than once
-    and should be cheap to read; repeated readings do no harm.
+    is that of a sort, not of comparing probes with readings. Both inputs should be cheap to read
+    more than once. Copies in either count once.
     """
-    facts = readings.select("num_sign", "time", "mcs", F.struct(*READING_ORDER).alias("_fact"))
+    facts = readings.select("num_sign", "time", "mcs", F.col("data").alias("_value"))
+    is_probe = F.col("_value").isNull()
+    fact = F.when(~is_probe, F.struct("time", "mcs", F.col("_value").alias("data")))
     timeline = slice_timeline(probes.unionByName(facts, allowMissingColumns=True))
     piece = ["num_sign", SLICE]
 
-    ends = timeline.groupBy(piece).agg(F.min("_fact").alias("first"), F.max("_fact").alias("last"))
     other_slices = Window.partitionBy("num_sign").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(
-        *piece,
-        F.max("last").over(other_slices.orderBy(SLICE)).alias("_earlier"),
-        F.min("first").over(other_slices.orderBy(F.desc(SLICE))).alias("_later"),
+    carried = (
+        timeline.groupBy(piece)
+        .agg(F.min(fact).alias("first"), F.max(fact).alias("last"), F.count_if(is_probe).alias("n"))
+        .withColumn("_earlier", F.max("last").over(other_slices.orderBy(SLICE)))
+        .withColumn("_later", F.min("first").over(other_slices.orderBy(F.desc(SLICE))))
+        .where(F.col("n") > 0)
+        .select(*piece, "_earlier", "_later")
     )
 
-    is_probe = F.col("_fact").isNull()
-    order = [F.col("time"), F.col("mcs"), is_probe]
+    order = [F.col("time"), F.col("mcs"), is_probe, F.col("_value")]
     so_far = Window.partitionBy(piece).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within_slice = {
-        "before": F.max("_fact").over(so_far.orderBy(order)),
-        "after": F.min("_fact").over(so_far.orderBy([key.desc() for key in order])),
+        "before": F.last(fact, ignorenulls=True).over(so_far.orderBy(order)),
+        "after": F.last(fact, ignorenulls=True).over(so_far.orderBy([key.desc() for key in order])),
     }
     return (
         timeline.withColumns(within_slice)

@@ -54,10 +54,14 @@ class StagedReadings:
         events = self.events.withColumn("kind", F.lit(EVENT))
         return states.unionByName(events, allowMissingColumns=True)
 
+    def readings(self) -> DataFrame:
+        """The rows of both sides in the form in which they are compared. Copies remain."""
+        return comparable(self.stacked(), self.family)
+
     def merged(self) -> DataFrame:
         """Each load's distinct readings over both sides.
 
         The snapshot and the padding of the code are ignored; rows that differ in anything else
         all stay. Copies are folded before the shuffle, so a much repeated row burdens no task.
         """
-        return comparable(self.stacked(), self.family).distinct()
+        return self.readings().distinct()

@@ -1,11 +1,9 @@
-"""Readings: the clean, distinct measurements among staged or archived rows, and their means."""
+"""Readings: the usable measurements among staged or archived rows, whatever their load."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.numbers import is_finite
-from wattvault.functions.times import floor_to
-from wattvault.model.loads import HOUR
 
 READING_ORDER = ("time", "mcs", "data")
 READING = ("num_sign", *READING_ORDER)
@@ -17,9 +15,9 @@ def is_reading() -> Column:
     return placed & is_finite("data")
 
 
-def distinct_readings(rows: DataFrame) -> DataFrame:
-    """Each reading once, however often and in whichever loads it was sent."""
-    return rows.where(is_reading()).select(*READING).distinct()
+def readings_among(rows: DataFrame) -> DataFrame:
+    """The rows that are readings, reduced to what makes them one. Copies remain."""
+    return rows.where(is_reading()).select(*READING)
 
 
 def last_reading() -> Column:
@@ -35,22 +33,3 @@ def value_summary() -> list[Column]:
         F.max("data").alias("max_data"),
         F.avg("data").alias("mean_data"),
     ]
-
-
-def second_means(rows: DataFrame) -> DataFrame:
-    """Each signal's mean ``data`` per ``time``: at most 86,400 rows a day, however busy it is."""
-    return distinct_readings(rows).groupBy("num_sign", "time").agg(F.avg("data").alias("data"))
-
-
-def hourly_means(rows: DataFrame) -> DataFrame:
-    """Each signal's mean ``level`` per ``hour``: at most 24 rows a day, however busy it is."""
-    hour = floor_to("time", HOUR).alias("hour")
-    return distinct_readings(rows).groupBy("num_sign", hour).agg(F.avg("data").alias("level"))
-
-
-def as_series(hourly: DataFrame) -> DataFrame:
-    """Fold hourly means into one row per signal with the arrays ``hours`` and ``levels``."""
-    points = F.sort_array(F.collect_list(F.struct("hour", "level")))
-    return hourly.groupBy("num_sign").agg(
-        points["hour"].alias("hours"), points["level"].alias("levels")
-    )

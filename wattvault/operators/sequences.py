@@ -1,6 +1,6 @@
 """Neighbours, changes, runs and positions along sliced timelines (see ``slices``)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wattvault.operators.readings import READING_ORDER
 from wattvault.operators.slices import SLICE
 
+WANTED = "_wanted"
+
 
 def with_neighbours(
     sliced: DataFrame,
@@ -15,51 +17,64 @@ def with_neighbours(
     offsets: Mapping[str, int],
     key: str = "num_sign",
     order: Sequence[str] = READING_ORDER,
+    assess: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add for each of ``offsets`` the ``value`` of the row that many places later, or null.
-
-    This is ``lead`` (or with a negative offset ``lag``) over a key's whole timeline. ``order`` must
-    begin with the time and tell all rows of a key apart.
+    """``lead`` and ``lag`` over each key's whole timeline.
+
+    Args:
+        sliced: The rows.
+        value: What to take from a neighbour.
+        offsets: The columns to add, each with how many rows later (or earlier) its neighbour is.
+        key: The column by which the rows were sliced.
+        order: Columns that begin with the time and tell all rows of a key apart.
+        assess: Adds the column ``WANTED`` to rows that have their neighbours. Only wanted rows are
+            returned, and most others are dropped before they would be shuffled again.
     """
     back, ahead = min(0, *offsets.values()), max(0, *offsets.values())
     reach = ahead - back
     in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
-
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lead(value, offset).over(window) for name, offset in offsets.items()}
-
-    marked = sliced.withColumns(
+    rows = sliced.withColumns(
         {
+            **{name: F.lead(value, offset).over(in_slice) for name, offset in offsets.items()},
             "_settled": _has_row(back, in_slice) & _has_row(ahead, in_slice),
             "_near_cut": ~(_has_row(-reach, in_slice) & _has_row(reach, in_slice)),
         }
     )
-    settled = marked.withColumns(neighbours(in_slice)).where("_settled")
-    # The rows near a cut include every neighbour of the rows that their slice left unsettled.
-    stitched = (
-        marked.where("_near_cut")
-        .withColumns(neighbours(Window.partitionBy(key).orderBy(*order)))
-        .where(~F.col("_settled"))
+    if assess:
+        rows = assess(rows).where(F.col(WANTED) | F.col("_near_cut")).select(rows.columns)
+
+    # The rows near a key's cuts include every neighbour that a slice could not supply.
+    across_cuts = Window.partitionBy(key, _slice_unless(F.col("_near_cut"))).orderBy(*order)
+    stitched = {
+        name: F.when(F.col("_settled"), F.col(name)).otherwise(F.lead(value, by).over(across_cuts))
+        for name, by in offsets.items()
+    }
+    rows = rows.withColumns(stitched).drop("_settled", "_near_cut")
+    return assess(rows).where(WANTED).drop(WANTED) if assess else rows
+
+
+def where_previous(sliced: DataFrame, condition: Column) -> DataFrame:
+    """The readings that meet a condition on ``previous``, the time and data of the one before."""
+    return with_neighbours(
+        sliced,
+        F.struct("time", "data"),
+        {"previous": -1},
+        assess=lambda rows: rows.withColumn(WANTED, condition),
     )
-    return settled.unionByName(stitched).drop("_settled", "_near_cut")
-
-
-def with_previous(sliced: DataFrame) -> DataFrame:
-    """Add ``previous``: the time and data of the signal's preceding reading, or null."""
-    return with_neighbours(sliced, F.struct("time", "data"), {"previous": -1})
 
 
 def state_changes(sliced: DataFrame) -> DataFrame:
     """The readings whose data differs from the ``previous`` one's. A signal's first is none."""
-    return with_previous(sliced).where(F.col("data") != F.col("previous.data"))
+    return where_previous(sliced, F.col("data") != F.col("previous.data"))
 
 
-def runs(sliced: DataFrame, label: Column) -> DataFrame:
+def runs(sliced: DataFrame, label: Column, wanted: Column | None = None) -> DataFrame:
     """One row per maximal run of a signal's consecutive readings with the same non-null ``label``.
 
     A run is its first reading, still sliced, with ``label``, ``end_time``, ``readings``,
-    ``min_data`` and ``max_data``.
+    ``min_data`` and ``max_data``. A condition on these says which runs are ``wanted``.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     in_slice = Window.partitionBy("num_sign", SLICE).orderBy(*READING_ORDER)
     singles = sliced.withColumns(
         {
@@ -72,10 +87,14 @@ def runs(sliced: DataFrame, label: Column) -> DataFrame:
             "_closes_slice": ~_has_row(1, in_slice),
         }
     )
-    pieces = _join_runs(singles, ["num_sign", SLICE], adjoins=F.lit(True))
     at_cut = F.col("_opens_slice") | F.col("_closes_slice")
-    stitched = _join_runs(pieces.where(at_cut), ["num_sign"], adjoins=F.col("_opens_slice"))
-    return pieces.where(~at_cut).unionByName(stitched).drop("_opens_slice", "_closes_slice")
+    pieces = (
+        _join_runs(singles, ["num_sign", SLICE], adjoins=F.lit(True))
+        .where(at_cut | wanted)
+        .withColumn("_inside", _slice_unless(at_cut))
+    )
+    whole = _join_runs(pieces, ["num_sign", "_inside"], adjoins=F.col("_opens_slice"))
+    return whole.where(wanted).drop("_inside", "_opens_slice", "_closes_slice")
 
 
 def number_in_order(sliced: DataFrame, name: str) -> DataFrame:
@@ -92,6 +111,11 @@ def _has_row(offset: int, window: WindowSpec) -> Column:
     return F.lead(SLICE, offset).over(window).isNotNull() if offset else F.lit(True)
 
 
+def _slice_unless(at_cut: Column) -> Column:
+    """A partition key that gathers the rows at a key's cuts and leaves others in their slice."""
+    return F.when(~at_cut, F.col(SLICE))
+
+
 def _join_runs(pieces: DataFrame, within: list[str], adjoins: Column) -> DataFrame:
     """Merge each piece into the one before it if it ``adjoins`` that one and shares its label."""
     in_order = Window.partitionBy(within).orderBy(*READING_ORDER)

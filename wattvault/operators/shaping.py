@@ -20,22 +20,24 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
-def in_time_ranges(
-    rows: DataFrame, within: Sequence[str], measured_on: DataFrame | None = None
-) -> DataFrame:
+def in_time_ranges(rows: DataFrame, within: Sequence[str], *, distinct: bool = False) -> DataFrame:
     """Give each task one sorted range of ``within`` and ``time``, keeping instants whole.
 
-    A stuck clock can put more rows on one instant than a task should hold; only such instants may
-    be divided. They are found in a sample of ``measured_on``, a cheaper superset of ``rows``.
+    Copies of a row share their instant, so the same shuffle can make the rows ``distinct``.
+
+    A stuck clock or a much repeated row can put more rows on one instant than a task should hold.
+    Such instants are found in a sample; their copies are folded first, and only they may be
+    divided. ``rows`` should be cheap to read more than once, and must all have a time.
     """
-    crowded = _crowded_instants(rows if measured_on is None else measured_on)
-    order = [*within, "time"]
-    return (
-        rows.withColumn("_origin", F.when(F.col("time").isin(crowded), F.spark_partition_id()))
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    order = key = [*within, "time"]
+    if crowded := _crowded_instants(rows):
+        is_crowded = F.col("time").isin(crowded)
+        if distinct:
+            rows = rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
+        rows = rows.withColumn("_origin", F.when(is_crowded, F.spark_partition_id()))
+        key = [*order, "_origin"]
+    ranges = rows.repartitionByRange(*key)
+    return (ranges.distinct() if distinct else ranges).drop("_origin").sortWithinPartitions(*order)
 
 
 def _crowded_instants(rows: DataFrame) -> list[int]:

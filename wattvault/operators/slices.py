@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to, seconds_between
 from wattvault.model.loads import DAY
-from wattvault.operators.readings import distinct_readings, is_reading
+from wattvault.operators.readings import readings_among
 from wattvault.runtime import group_rows
 
 SLICE = "_slice"
@@ -51,28 +51,37 @@ class Slicing:
         return cls(key, F.broadcast(spark.createDataFrame(head)) if head.num_rows else None)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, the Unix time at which each row's slice starts."""
+        """The distinct rows, partitioned by key and ``SLICE``, the time at which a slice starts.
+
+        One shuffle both removes copies and brings slices together. Only the rows of crowded days,
+        which may be crowded by copies, are folded before it.
+        """
         day = floor_to("time", DAY)
         if self.crowded_days is None:
-            return rows.withColumn(SLICE, day)
-        offset = floor_to(F.col("time") - F.col("_day"), F.coalesce("_width", F.lit(DAY)))
-        return (
-            rows.withColumn("_day", day)
-            .join(self.crowded_days, [self.key, "_day"], "left")
-            .select(*rows.columns, (F.col("_day") + offset).alias(SLICE))
-        )
+            sliced = rows.withColumn(SLICE, day)
+        else:
+            dated = rows.withColumn("_day", day)
+            marked = dated.join(self.crowded_days, [self.key, "_day"], "left")
+            part = F.col("_day") + floor_to(F.col("time") - F.col("_day"), F.col("_width"))
+            whole = marked.where(F.isnull("_width")).select(*rows.columns, day.alias(SLICE))
+            cut = marked.where(F.isnotnull("_width")).select(*rows.columns, part.alias(SLICE))
+            sliced = whole.union(cut.distinct())
+        # Were the slice nullable, a later join would push a filter below the shuffle in only one of
+        # a plan's branches, and Spark could no longer share that shuffle between them.
+        sliced = sliced.withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
+        return sliced.repartition(self.key, SLICE).distinct()
 
 
 def slice_timeline(rows: DataFrame, key: str = "num_sign") -> DataFrame:
-    """Measure and slice ``rows``, which should be cheap to read twice."""
+    """Measure and slice ``rows``, which should be cheap to read more than once."""
     return Slicing.measure(rows, key).apply(rows)
 
 
-def reading_slicing(rows: DataFrame) -> Slicing:
-    """A slicing for the readings among ``rows``, measured before the costlier removal of copies."""
-    return Slicing.measure(rows.where(is_reading()))
+def sliced_readings(rows: DataFrame, signals: DataFrame | None = None) -> DataFrame:
+    """The distinct readings among ``rows``, sliced.
 
-
-def sliced_readings(rows: DataFrame) -> DataFrame:
-    """The distinct readings among ``rows``, sliced."""
-    return reading_slicing(rows).apply(distinct_readings(rows))
+    Given ``signals``, one row per ``num_sign``, only their readings are kept, with their columns.
+    """
+    readings = readings_among(rows)
+    wanted = readings if signals is None else readings.join(signals, "num_sign")
+    return Slicing.measure(readings).apply(wanted)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from wattvault.model.schemas import Columns, ddl
 
 GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
-_DEFAULT_GROUP_ROWS = 1_000_000
+_DEFAULT_GROUP_ROWS = 100_000
 _CONCURRENT_JOBS = 4
 
 _SESSION_SETTINGS = {

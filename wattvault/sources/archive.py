@@ -86,9 +86,9 @@ class Archive:
         stored = {_load_of(partition) for partition in self.readings.partitions()}
         return stored - self._half_written()
 
-    def append(self, rows: DataFrame, source: DataFrame | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add archive rows as they are, such as the history of another store."""
-        self.readings.append(with_partitions(rows), source)
+        self.readings.append(with_partitions(rows))
 
     def publish(
         self,
@@ -96,12 +96,8 @@ class Archive:
         rejected: DataFrame,
         loads: Collection[Load],
         mode: WriteMode = "replace",
-        source: DataFrame | None = None,
     ) -> None:
-        """Store the rows and the rejects of ``loads``. Readers see a load whole or not at all.
-
-        ``source`` is the unmerged rows, which are cheaper to sample for the layout of the files.
-        """
+        """Store the distinct rows and rejects of ``loads``. A load appears whole or not at all."""
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
         if not loads:
@@ -109,9 +105,9 @@ class Archive:
 
         def store(table: PartitionedTable, rows: DataFrame) -> None:
             if mode == "append":
-                table.append(rows, source)
+                table.append(rows, distinct=True)
             else:
-                table.replace(rows, scope_of(loads), source)
+                table.replace(rows, scope_of(loads), distinct=True)
 
         self.recover()
         with self.ledger.writing(loads):

@@ -92,18 +92,12 @@ class PartitionedTable:
         """The partitions within ``scope`` that hold files, found without reading any."""
         return list(self._file_per_partition(scope).values())
 
-    def append(self, rows: DataFrame, source: DataFrame | None = None) -> None:
-        """Add ``rows`` to whatever is there.
-
-        If they are costly to compute, name their ``source``, which is sampled in their stead.
-        """
-        self._writer(rows, source).mode("append").save(self.path)
+    def append(self, rows: DataFrame, *, distinct: bool = False) -> None:
+        """Add ``rows``, or only the ``distinct`` ones, to whatever is there."""
+        self._writer(rows, distinct).mode("append").save(self.path)
 
     def replace(
-        self,
-        rows: DataFrame,
-        scope: Iterable[Partition] = WHOLE_TABLE,
-        source: DataFrame | None = None,
+        self, rows: DataFrame, scope: Iterable[Partition] = WHOLE_TABLE, *, distinct: bool = False
     ) -> None:
         """Make ``rows`` the whole content of the partitions in ``scope``; others are untouched.
 
@@ -111,7 +105,7 @@ class PartitionedTable:
         recognised by an old file that is still there, and are emptied afterwards.
         """
         before = self._file_per_partition(scope)
-        writer = self._writer(rows, source).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, distinct).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         self.clear([partition for file, partition in before.items() if self._folder.exists(file)])
 
@@ -151,12 +145,14 @@ class PartitionedTable:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    def _writer(self, rows: DataFrame, source: DataFrame | None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, distinct: bool) -> DataFrameWriter:
         rows = conform(rows, self.columns)
+        if self.layout is Layout.TIME_RANGES:
+            rows = in_time_ranges(rows, self.partition_by, distinct=distinct)
+        elif distinct:
+            rows = rows.distinct()
         if self.layout is Layout.COMPACT:
             rows = rows.hint("rebalance", *self.partition_by)
-        elif self.layout is Layout.TIME_RANGES:
-            rows = in_time_ranges(rows, self.partition_by, measured_on=source)
         writer = rows.write.format(self.file_format).options(**self.options)
         return writer.partitionBy(*self.partition_by)
 

@@ -8,8 +8,8 @@ from wattvault.functions.units import range_zone
 from wattvault.model.loads import DAY
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.operators.catalog import known_units
-from wattvault.operators.readings import distinct_readings, last_reading
-from wattvault.operators.sequences import state_changes, with_previous
+from wattvault.operators.readings import last_reading
+from wattvault.operators.sequences import state_changes, where_previous
 from wattvault.operators.slices import sliced_readings
 from wattvault.streaming.daily_log import READING_DAY, DailyLog, Derived, reading_columns
 
@@ -38,7 +38,7 @@ def change_log() -> DailyLog:
     """Each discrete reading whose state differs from the one measured before it."""
 
     def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
-        changes = state_changes(_continued(readings, earlier)).withColumns(
+        changes = state_changes(sliced_readings(_continued(readings, earlier))).withColumns(
             {
                 "new_state": F.col("data"),
                 "old_state": F.col("previous.data"),
@@ -55,15 +55,10 @@ def alarm_log(catalog: DataFrame) -> DailyLog:
     """Each analog reading that leaves or re-enters its unit's range. A signal starts out normal."""
 
     def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
-        watched = _continued(readings, earlier).join(known_units(catalog), "num_sign")
-        zoned = with_previous(watched).withColumns(
-            {
-                "new_zone": range_zone("data"),
-                "old_zone": range_zone("previous.data"),
-                READING_DAY: utc_day("time"),
-            }
-        )
-        alarms = zoned.where(F.col("new_zone") != F.col("old_zone"))
+        watched = sliced_readings(_continued(readings, earlier), known_units(catalog))
+        zones = {"new_zone": range_zone("data"), "old_zone": range_zone("previous.data")}
+        alarms = where_previous(watched, zones["new_zone"] != zones["old_zone"])
+        alarms = alarms.withColumns({**zones, READING_DAY: utc_day("time")})
         return Derived(alarms, _closing_readings(readings))
 
     return DailyLog(ANALOG, _ALARM, reading_columns(ANALOG), derive)
@@ -81,7 +76,7 @@ def burst_log(max_gap: int = 30, min_readings: int = 5) -> DailyLog:
     def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
         # Readings within one cell of max_gap seconds are always in the same burst.
         cells = (
-            distinct_readings(readings)
+            sliced_readings(readings)
             .groupBy("num_sign", utc_day("time").alias(READING_DAY), floor_to("time", max_gap))
             .agg(
                 F.min("time").alias("start_time"),
@@ -114,9 +109,9 @@ def _closing_readings(readings: DataFrame) -> DataFrame:
 
 
 def _continued(readings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The sliced readings, each signal's led by the last of its ``earlier`` ones."""
+    """The readings, each signal's led by the last of its ``earlier`` ones."""
     latest = earlier.groupBy("num_sign").agg(last_reading()).select("num_sign", "last.*")
-    return sliced_readings(readings.unionByName(latest))
+    return readings.unionByName(latest)
 
 
 def _join_stretches(stretches: DataFrame, within: list[str], max_gap: int) -> DataFrame:

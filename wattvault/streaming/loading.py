@@ -14,7 +14,7 @@ from wattvault.model.loads import Load, TimeWindow
 from wattvault.model.schemas import ANALOG, LOAD
 from wattvault.operators.admission import screen
 from wattvault.operators.csv_lines import parse_lines, screen_lines
-from wattvault.operators.merge import StagedReadings, comparable
+from wattvault.operators.merge import StagedReadings
 from wattvault.runtime import run_together
 from wattvault.sources.archive import Archive
 from wattvault.sources.intermediate import intermediate
@@ -44,23 +44,11 @@ def start_archiving(
     every: str | None = None,
 ) -> list[StreamingQuery]:
     """Add each distinct reading of arriving events and state once to the archive or quarantine."""
-    family, key = archive.family, [*LOAD, *archive.family.reading]
 
     def write(batch: DataFrame, _batch_no: int) -> None:
-        loads, in_range = _extent(batch, "time")
-        admitted, rejected = screen(batch.distinct(), family, window)
-        archive.recover()
-        archived = archive.readings.read(scope_of(loads)).where(in_range)
-        quarantined = archive.quarantine.read(scope_of(loads))
-        run_together(
-            archive.spark,
-            lambda: archive.append(not_yet_stored(admitted, archived, key), source=batch),
-            lambda: archive.quarantine.append(not_yet_stored(rejected, quarantined, key)),
-        )
-        archive.declare_tables(loads)
-
-    readings = comparable(staged.stacked(), family)
-    return [start_stream(readings, f"{archive.path}/checkpoint", write, every)]
+        _add_readings(archive, batch, window)
+
+    return [start_stream(staged.readings(), f"{archive.path}/checkpoint", write, every)]
 
 
 def _add_lines(area: StagingArea, parsed: DataFrame) -> None:
@@ -79,6 +67,24 @@ def _add_lines(area: StagingArea, parsed: DataFrame) -> None:
     )
 
 
+def _add_readings(archive: Archive, batch: DataFrame, window: TimeWindow | None) -> None:
+    loads, in_range = _extent(batch, "time")
+    admitted, rejected = screen(batch.distinct(), archive.family, window)
+    scope, key = scope_of(loads), [*LOAD, *archive.family.reading]
+
+    def add_admitted() -> None:
+        archived = archive.readings.read(scope).where(in_range)
+        with intermediate(not_yet_stored(admitted, archived, key), "new") as new:
+            archive.append(new)
+
+    def add_rejected() -> None:
+        archive.quarantine.append(not_yet_stored(rejected, archive.quarantine.read(scope), key))
+
+    archive.recover()
+    run_together(archive.spark, add_admitted, add_rejected)
+    archive.declare_tables(loads)
+
+
 def _extent(batch: DataFrame, name: str) -> tuple[list[Load], Column]:
     """The batch's loads, and a filter for the range that its column ``name`` spans."""
     spans = batch.groupBy(*LOAD).agg(F.min(name), F.max(name)).collect()

@@ -8,7 +8,8 @@ from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from tests.hostile_plant import hostile_tables, write_tables
-from wattvault.runtime import GROUP_ROWS_SETTING, build_session
+from wattvault.operators.crowding import GROUP_ROWS_SETTING
+from wattvault.runtime import build_session
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")

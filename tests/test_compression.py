@@ -9,8 +9,8 @@ from tests.builders import MIDNIGHT, grouped_by_sql, history
 from tests.comparison import assert_same_rows
 from wattvault.analytics.deadband import thin_out
 from wattvault.analytics.trends import mark_trend_points
+from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.plans.history import deadband_compression, trend_compression
-from wattvault.runtime import GROUP_ROWS_SETTING
 
 
 def plain_deadband(day: list[tuple]) -> list[tuple]:

@@ -4,6 +4,7 @@ import math
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, catalog, staged, stopped_at, values
 from tests.comparison import assert_same_rows
@@ -41,18 +42,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, database):
 
 def test_rows_that_a_retried_task_doubled_are_not_published(spark, database):
     with (
-        patch.object(Database, "_numbers", return_value=[4]),
+        patch.object(Database, "_row_count", return_value=4),
         pytest.raises(RuntimeError, match="4 rows arrived for 3 sent"),
     ):
         database.write(spark.range(3), "numbers", "replace")
     assert not database.has_table("numbers")
 
 
-def test_parallel_read_finds_rows_outside_its_bounds(spark, database):
+def test_a_regular_grid_with_an_outlier_is_read_evenly(spark, database):
+    grid, outlier = spark.range(0, 800 * 3600, 3600), spark.range(2**40, 2**40 + 1)
+    database.write(grid.union(outlier), "grid", "append")
+    sizes = values(database.read("grid", "id").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 801 and sizes[-1] < 125
+
+
+def test_parallel_read_finds_odd_rows(spark, database):
     rows = [(None, math.nan, None), (-7, math.inf, ""), (50, 0.1, "a "), (10**6, None, "Ж")]
     written = small_frame(spark, {"time": "int", "data": "double", CODE: "string"}, rows)
     database.write(written, "odd", "replace")
-    found = database.read("odd", "time", bounds=(0, 100))
+    found = database.read("odd", "time")
     assert_same_rows(found.withColumn("data", found.data.cast("double")), rows)
 
 

@@ -12,8 +12,8 @@ from wattvault.analytics.joint_anomalies import score_hours
 from wattvault.analytics.level_shifts import level_segments
 from wattvault.model.loads import DAY, HOUR
 from wattvault.model.schemas import DISCRETE
+from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.plans.diagnostics import clipped_operating_limits, level_shift_segments
-from wattvault.runtime import GROUP_ROWS_SETTING
 
 
 def plain_clipping(all_values: list[float]) -> tuple:

@@ -10,12 +10,12 @@ from wattvault.model.subsystems import FAST_ANALOG
 from wattvault.operators.admission import screen
 from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import select_signals
+from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.operators.grid import stand_in_load
 from wattvault.operators.loads import with_load
 from wattvault.operators.readings import readings_among
 from wattvault.operators.shaping import in_time_ranges
 from wattvault.plans import audits, diagnostics, history, reading_steps, staging
-from wattvault.runtime import GROUP_ROWS_SETTING
 from wattvault.sources.tables import PlantTables
 
 

@@ -141,3 +141,11 @@ def test_the_watermark_spares_the_earliest_row_that_a_load_may_bring(spark, tmp_
         deliver(tmp_path, "analog_event", events(DAY_1, [time]))
         statistics = streams.stream_window_stats(spark, str(tmp_path), root)
     assert values(statistics, "readings") == [1, 1]
+
+
+def test_a_load_out_of_order_is_not_dropped_silently(spark, tmp_path, root):
+    deliver(tmp_path, "analog_event", events(date(2025, 11, 2), [MIDNIGHT + 7 * DAY]))
+    streams.stream_window_stats(spark, str(tmp_path), root)
+    deliver(tmp_path, "analog_event", events(DAY_1, [MIDNIGHT]))
+    with pytest.raises(RuntimeError, match="1 rows were left out"):
+        streams.stream_window_stats(spark, str(tmp_path), root)

@@ -3,31 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.functions.times import floor_to
-from wattvault.model.loads import DAY, HOUR
+from wattvault.model.loads import HOUR
 from wattvault.model.units import ACTIVE_POWER
 from wattvault.operators.catalog import signal_units
-from wattvault.operators.readings import is_reading, last_reading
 from wattvault.operators.sequences import with_neighbours
-from wattvault.operators.slices import SLICE
+from wattvault.operators.slices import sliced_readings
 from wattvault.operators.spans import split_at_midnight
 
 
 def energy_per_day(history: DataFrame, catalog: DataFrame, max_hold: int = HOUR) -> DataFrame:
     """Each active-power signal's energy, covered seconds and time-weighted mean per UTC day.
 
-    A value holds until the next reading, but for at most ``max_hold`` seconds. Within a second
-    only the last reading holds at all, which leaves at most 86,400 rows per signal and day.
+    A value holds until the next reading, but for at most ``max_hold`` seconds.
     """
-    meters = signal_units(catalog).where(F.col("dimension") == ACTIVE_POWER)
-    holders = (
-        history.where(is_reading())
-        .groupBy("num_sign", "time")
-        .agg(last_reading())
-        .join(meters, "num_sign", "left_semi")
-        .select("num_sign", "time", "last.data", floor_to("time", DAY).alias(SLICE))
-    )
-    spans = with_neighbours(holders, F.col("time"), {"next_time": 1}, order=["time"])
+    meters = signal_units(catalog).where(F.col("dimension") == ACTIVE_POWER).select("num_sign")
+    spans = with_neighbours(sliced_readings(history, meters), F.col("time"), {"next_time": 1})
     until = F.least("next_time", F.col("time").cast("bigint") + max_hold)
     megawatt_seconds = F.sum(F.col("data").cast("double") * F.col("held_seconds"))
     return (

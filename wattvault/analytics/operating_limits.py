@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import ddl
+from wattvault.operators.crowding import crowded_groups
 from wattvault.operators.readings import readings_among
-from wattvault.runtime import group_rows, materialize
+from wattvault.runtime import materialize
 
 _LIMITS = {
     "readings": "bigint",
@@ -26,22 +27,22 @@ def clipped_limits(history: DataFrame, deviations: float = 3) -> DataFrame:
     A signal that fits a task is clipped there in one go. Busier ones take a distributed
     aggregation for every pass.
     """
-    counts = readings_among(history).groupBy("num_sign").count()
-    busy = materialize(counts.where(F.col("count") > group_rows(history.sparkSession)), "busy")
+    readings = readings_among(history)
+    busy = materialize(crowded_groups(readings, ["num_sign"]), "busy")
     if busy.isEmpty():
-        return _clip_in_task(history, deviations)
-    of_quiet = _clip_in_task(history.join(busy, "num_sign", "left_anti"), deviations)
-    of_busy = _clip_in_passes(history.join(busy, "num_sign", "left_semi"), deviations)
+        return _clip_in_task(readings, deviations)
+    of_quiet = _clip_in_task(readings.join(busy, "num_sign", "left_anti"), deviations)
+    of_busy = _clip_in_passes(readings.join(busy, "num_sign", "left_semi"), deviations)
     return of_quiet.unionByName(of_busy)
 
 
-def _clip_in_task(history: DataFrame, deviations: float) -> DataFrame:
+def _clip_in_task(readings: DataFrame, deviations: float) -> DataFrame:
     @F.pandas_udf(ddl(_LIMITS))
     def clip(signals: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_clip(values, deviations) for values in signals], columns=[*_LIMITS])
 
     return (
-        readings_among(history)
+        readings.repartition("num_sign")
         .distinct()
         .groupBy("num_sign")
         .agg(clip(F.collect_list("data")).alias("limits"))
@@ -60,14 +61,14 @@ def _clip(values: np.ndarray, deviations: float) -> tuple:
         kept, passes = kept[inside], passes + 1
 
 
-def _clip_in_passes(history: DataFrame, deviations: float) -> DataFrame:
+def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
     """What is kept is always a range of values, so a pass carries only that range per signal."""
 
     def is_outlier(value: str) -> Column:
         deviation = F.col("stddev_data")
         return (deviation > 0) & (F.abs(F.col(value) - F.col("mean_data")) > deviations * deviation)
 
-    values = materialize(readings_among(history).distinct().select("num_sign", "data"), "values")
+    values = materialize(readings.distinct().select("num_sign", "data"), "values")
     unclipped = values.groupBy("num_sign", F.lit(0).alias("rounds")).agg(*_describe())
     limits = materialize(unclipped.withColumn("readings", F.col("kept")), "limits")
     unsettled = is_outlier("low") | is_outlier("high")

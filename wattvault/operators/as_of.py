@@ -26,10 +26,14 @@ def join_as_of(probes: DataFrame, readings: DataFrame) -> DataFrame:
     other_slices = Window.partitionBy("num_sign").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         timeline.groupBy(piece)
-        .agg(F.min(fact).alias("first"), F.max(fact).alias("last"), F.count_if(is_probe).alias("n"))
+        .agg(
+            F.min(fact).alias("first"),
+            F.max(fact).alias("last"),
+            F.count_if(is_probe).alias("probes"),
+        )
         .withColumn("_earlier", F.max("last").over(other_slices.orderBy(SLICE)))
         .withColumn("_later", F.min("first").over(other_slices.orderBy(F.desc(SLICE))))
-        .where(F.col("n") > 0)
+        .where(F.col("probes") > 0)
         .select(*piece, "_earlier", "_later")
     )
 

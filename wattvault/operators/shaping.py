@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import Columns
-from wattvault.runtime import group_rows
+from wattvault.operators.crowding import crowded_groups
 
-_SAMPLED_ROWS_PER_GROUP = 100
 # Any instant beyond this many fuller ones holds less than a thousandth of the rows.
 _CROWDED_INSTANTS = 1000
 
@@ -41,8 +40,5 @@ def in_time_ranges(rows: DataFrame, within: Sequence[str], *, distinct: bool = F
 
 
 def _crowded_instants(rows: DataFrame) -> list[int]:
-    most_rows = group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / most_rows)
-    counts = rows.select("time").sample(fraction, seed=0).groupBy("time").count()
-    fullest = counts.where(F.col("count") > most_rows * fraction).orderBy(F.desc("count"))
+    fullest = crowded_groups(rows.select("time"), ["time"]).orderBy(F.desc("parts"))
     return [row.time for row in fullest.take(_CROWDED_INSTANTS)]

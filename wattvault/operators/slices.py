@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to, seconds_between
 from wattvault.model.loads import DAY
+from wattvault.operators.crowding import crowded_groups
 from wattvault.operators.readings import readings_among
-from wattvault.runtime import group_rows
+from wattvault.runtime import materialize
 
 SLICE = "_slice"
 
@@ -36,19 +37,16 @@ class Slicing:
     @classmethod
     def measure(cls, rows: DataFrame, key: str = "num_sign") -> Self:
         """Find the crowded days, by a job that reads only the key and the time."""
-        spark = rows.sparkSession
-        parts = F.ceil(F.count("*") / group_rows(spark))
         span = seconds_between(F.min("time"), F.max("time")) + 1
-        crowded = (
-            rows.groupBy(key, floor_to("time", DAY).alias("_day"))
-            .agg(parts.alias("parts"), F.ceil(span / parts).alias("_width"))
-            .where(F.col("parts") > 1)
-            .drop("parts")
-        )
+        day = floor_to("time", DAY).alias("_day")
+        crowded = crowded_groups(rows.select(key, "time"), [key, day], span.alias("span"))
+        crowded = crowded.select(key, "_day", F.expr("ceil(span / parts) AS _width"))
         head = crowded.limit(_BROADCAST_ROWS + 1).toArrow()
+        if not head.num_rows:
+            return cls(key, None)
         if head.num_rows > _BROADCAST_ROWS:
-            return cls(key, crowded)
-        return cls(key, F.broadcast(spark.createDataFrame(head)) if head.num_rows else None)
+            return cls(key, materialize(crowded, "crowded_days"))
+        return cls(key, F.broadcast(rows.sparkSession.createDataFrame(head)))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, partitioned by key and ``SLICE``, the time at which a slice starts.

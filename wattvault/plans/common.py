@@ -1,5 +1,6 @@
 """What the named queries share: where they write, and how they cover both families."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def stored(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     return write_and_read(rows, f"{output_folder(rows.sparkSession, output)}/{name}")
 
 
+def namespace_for(root: str) -> str:
+    """The SQL database for the archive under ``root``: the same on a rerun, and no other's."""
+    return f"archive_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+
+
 def working_archive(tables: PlantTables, family: Family) -> Archive:
     """A new archive in scratch space that holds a copy of the family's history."""
     archive = Archive(tables.spark, scratch_folder(tables.spark, "archive"), family)

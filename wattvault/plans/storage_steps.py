@@ -10,8 +10,8 @@ from wattvault.model.loads import DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, DISCRETE, LOAD, Family
 from wattvault.operators.admission import screen
 from wattvault.operators.loads import count_per_load, load_frame, loads_in
-from wattvault.plans.common import for_both_families, output_folder, working_archive
-from wattvault.runtime import small_frame, unique_name
+from wattvault.plans.common import for_both_families, namespace_for, output_folder, working_archive
+from wattvault.runtime import small_frame
 from wattvault.sources.archive import Archive, with_partitions
 from wattvault.sources.intermediate import intermediate
 from wattvault.sources.partitioned import scope_of
@@ -80,7 +80,7 @@ def archive_tables_create(
 ) -> DataFrame:
     """Create the SQL database and yearly tables that the staged loads need; list their columns."""
     tables, root = PlantTables(spark, data_dir), output_folder(spark, output)
-    namespace = namespace or unique_name("archive")
+    namespace = namespace or namespace_for(root)
     columns = {"archive_table": "string", "column_name": "string", "column_type": "string"}
 
     def create(family: Family) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql.types import StructType
 
 from wattvault.model.schemas import Columns, ddl
 
-GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
-_DEFAULT_GROUP_ROWS = 100_000
 _CONCURRENT_JOBS = 4
 
 _SESSION_SETTINGS = {
@@ -32,11 +30,6 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def group_rows(spark: SparkSession) -> int:
-    """How many readings of one signal may share a task before operators split the signal."""
-    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

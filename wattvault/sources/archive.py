@@ -126,7 +126,8 @@ class Archive:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier job left halfway."""
-        finish_rewrites(self.readings)
+        if scope := finish_rewrites(self.readings):
+            self.declare_tables({_load_of(partition) for partition in scope})
 
     def declare_tables(self, loads: Collection[Load]) -> list[str]:
         """Register the yearly tables and partitions of ``loads``, and return the tables' names.

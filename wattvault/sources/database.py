@@ -19,6 +19,8 @@ PROFILE_PREFIX = "spark.wattvault.jdbc"
 
 # numPartitions is the most connections that one read or write opens.
 _DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "1000", "numPartitions": "8"}
+# Keeps values on a regular grid from all leaving the same remainder.
+_MIXING_PRIME = 1009
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
 _RENAME = {"derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 
@@ -43,28 +45,24 @@ class Database:
             raise LookupError(f"no connection profile {name!r}: set {prefix}url")
         return cls(spark, options)
 
-    def read(
-        self,
-        table: str,
-        split_by: str,
-        bounds: tuple[int, int] | None = None,
-        columns: Columns | None = None,
-    ) -> DataFrame:
-        """Read a table over several connections. Filters and projections go to the database.
+    def read(self, table: str, split_by: str, columns: Columns | None = None) -> DataFrame:
+        """Read a whole table over several connections. Filters and projections go to the database.
 
         Args:
             table: The table's name.
-            split_by: An integer column by whose ranges the work is divided.
-            bounds: Where most of its values lie, by default its extremes. Other rows are read too.
+            split_by: An integer column by which the rows are dealt out. Its remainders are used,
+                because one outlier would squeeze all other rows into a single range.
             columns: The columns and types to read the table as, if not its own.
         """
-        low, high = bounds or self._extremes(table, split_by)
-        reader = self.spark.read.format("jdbc").options(
-            **self._options(table), partitionColumn=split_by, lowerBound=low, upperBound=high
-        )
-        if columns is None:
-            return reader.load()
-        return reader.option("customSchema", ddl(columns)).load().select(*columns)
+        options = self._options(table)
+        if columns:
+            options["customSchema"] = ddl(columns)
+        name, parts = self._dialect.quoteIdentifier(split_by), int(options["numPartitions"])
+        remainder = f"ABS({{fn MOD({{fn MOD({name}, {_MIXING_PRIME})}}, {parts})}})"
+        shares = [f"{remainder} = {part}" for part in range(parts)]
+        shares[0] += f" OR {name} IS NULL"
+        rows = self.spark.read.jdbc(options["url"], table, predicates=shares, properties=options)
+        return rows.select(*columns) if columns else rows
 
     def write(self, rows: DataFrame, table: str, mode: TableMode) -> None:
         """Store ``rows`` in ``table`` wholly or not at all, creating it with their types if absent.
@@ -83,7 +81,7 @@ class Database:
         incoming = unique_name("incoming")
         try:
             self._storable(rows).write.format("jdbc").options(**self._options(incoming)).save()
-            (stored,), sent = self._numbers(f"SELECT COUNT(*) FROM {incoming}"), rows.count()
+            stored, sent = self._row_count(incoming), rows.count()
             if stored != sent:
                 raise RuntimeError(f"{table} not written: {stored} rows arrived for {sent} sent")
             if exists and mode == "append":
@@ -123,15 +121,11 @@ class Database:
         floats = [name for name, sql_type in rows.dtypes if sql_type in ("float", "double")]
         return rows.withColumns({name: rows[name].cast("string") for name in floats})
 
-    def _extremes(self, table: str, column: str) -> list[int]:
-        name = self._dialect.quoteIdentifier(column)
-        return self._numbers(f"SELECT MIN({name}), MAX({name}) FROM {_plain(table)}")
-
-    def _numbers(self, query: str) -> list[int]:
+    def _row_count(self, table: str) -> int:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
+            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
-            return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
+            return result.getLong(1)
 
     def _transact(self, *statements: str) -> None:
         with self._connection() as connection:

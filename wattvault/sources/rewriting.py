@@ -47,10 +47,12 @@ def unfinished_rewrites(table: PartitionedTable) -> dict[str, list[Partition]]:
     return scopes
 
 
-def finish_rewrites(table: PartitionedTable) -> None:
-    """Complete every rewrite of ``table`` that stopped after saving its rows."""
-    for name, scope in unfinished_rewrites(table).items():
+def finish_rewrites(table: PartitionedTable) -> list[Partition]:
+    """Complete every rewrite that stopped after saving its rows, and return what they covered."""
+    unfinished = unfinished_rewrites(table)
+    for name, scope in unfinished.items():
         _apply(table, name, scope)
+    return [partition for scope in unfinished.values() for partition in scope]
 
 
 def _apply(table: PartitionedTable, name: str, scope: Collection[Partition]) -> None:

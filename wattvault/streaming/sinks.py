@@ -24,15 +24,22 @@ def start_stream(
     return writer.outputMode("update").foreachBatch(write).start()
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all ``queries`` have ended. If one fails, the others are stopped."""
-    running = list(queries)
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all ``queries`` have ended. If one fails, the others are stopped.
+
+    Raises:
+        RuntimeError: If a watermark dropped rows, which Spark itself only counts.
+    """
+    running = queries
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in running:
             query.stop()
+    batches = (batch for query in queries for batch in query.recentProgress)
+    if dropped := sum(op.numRowsDroppedByWatermark for b in batches for op in b.stateOperators):
+        raise RuntimeError(f"{dropped} rows were left out: their load came after a later day's")
 
 
 def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Iterable[str]) -> DataFrame:

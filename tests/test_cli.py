@@ -18,6 +18,8 @@ def test_days_go_from_the_catalog_to_the_archive_and_out_of_staging(spark, small
         ["backfill", *staging, *archive, "--since", str(DAY_1)],
         ["deduplicate", *archive],
         ["repair-clock", *archive],
+        ["release", *archive],
+        ["compact", *archive, "--day", str(DAY_1)],
         ["clean-up", *staging, *archive, "--window", "2025-10-01", "2026-01-01"],
     ]
     assert [main(command, spark) for command in commands] == [0] * len(commands)

@@ -22,9 +22,10 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from wattvault.jobs import redistribution
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.cleanup import clean_up_staging, unarchived_rows
-from wattvault.jobs.repairs import deduplicate, repair_wall_clock
+from wattvault.jobs.release import release_quarantine
+from wattvault.jobs.repairs import compact, deduplicate, repair_wall_clock
 from wattvault.jobs.upsert import upsert
-from wattvault.model.loads import HOUR, Load
+from wattvault.model.loads import HOUR, Load, TimeWindow
 from wattvault.model.schemas import ANALOG, CODE
 from wattvault.plans.maintenance import archive_redistribute
 from wattvault.sources.archive import Archive
@@ -108,6 +109,29 @@ def test_upsert_moves_a_corrected_reading_to_its_new_load(spark, root):
     assert_same_rows(archive.read(), stored)
 
 
+def test_compaction_merges_files_and_changes_no_row(spark, root):
+    archive, untouched = archive_of(spark, root, [{}])
+    for row in ({}, {"data": None}, {"time": MIDNIGHT + 9, CODE: "padded  "}):
+        archive.append(frame(spark, ANALOG.archived, [row]))
+    stored = archive.read().collect()
+    compact(archive, [Load(10, DAY_1), Load(80, DAY_1)])
+
+    assert_same_rows(archive.read(), stored)
+    assert len(data_files(root, f"load_day={DAY_1}")) == 1 and untouched <= data_files(root)
+
+
+def test_released_rows_are_archived_once_despite_a_stop(spark, root):
+    archive = Archive(spark, root, ANALOG)
+    rows = [{}, {"time": NOVEMBER, "mcs": None}, {"time": NOVEMBER, CODE: "x" * 26}, {"time": None}]
+    archive_staged(staged(spark, rows), archive, TimeWindow(MIDNIGHT, NOVEMBER))
+    with stopped_at(Archive, "declare_tables", lambda *_: True):
+        release_quarantine(archive)
+
+    assert_same_rows(release_quarantine(archive), [(10, DAY_1, 1, 2)])
+    assert_same_rows(release_quarantine(archive), [(10, DAY_1, 0, 2)])
+    assert values(archive.read(), "time") == [MIDNIGHT, NOVEMBER]
+
+
 def test_segments_fill_evenly_even_from_a_regular_grid(spark, root):
     rows = history(spark, [(1, MIDNIGHT + 150 * tick, 0, 1.0) for tick in range(1000)])
     sizes = Counter(values(redistribution.redistribute(rows, ANALOG, root).read(), "segment"))

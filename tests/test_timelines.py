@@ -11,7 +11,7 @@ from tests.builders import history
 from tests.comparison import assert_same_rows
 from wattvault.model.loads import DAY
 from wattvault.model.schemas import DISCRETE
-from wattvault.operators import slices
+from wattvault.operators import crowding
 from wattvault.operators.as_of import join_as_of
 from wattvault.operators.readings import READING
 from wattvault.operators.sequences import number_in_order, runs, with_neighbours
@@ -88,5 +88,5 @@ def test_only_crowded_days_are_cut_whether_or_not_their_list_is_broadcast(spark)
         return sorted(row["count"] for row in counts)
 
     assert sizes() == [1, 2] + [40] * 10
-    with patch.object(slices, "_BROADCAST_ROWS", 0):
+    with patch.object(crowding, "_BROADCAST_ROWS", 0):
         assert sizes() == [1, 2] + [40] * 10

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import wall_clock
 from wattvault.operators.catalog import parameter_members
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER
 from wattvault.operators.series import hourly_means
 from wattvault.runtime import materialize
@@ -33,7 +34,8 @@ def score_hours(
     ``min_hours`` hours with the others, are not judged.
     """
     member = Window.partitionBy(PARAMETER, "num_sign")
-    rows = _standardise(hourly_means(history)).join(parameter_members(catalog), "num_sign")
+    hourly = _standardise(hourly_means(history))
+    rows = salted_join(parameter_members(catalog), hourly, ["num_sign"])
     # A first pass with equal weights learns who follows the group, who mirrors it and who does not.
     unweighted = _with_consensus(rows.withColumn("weight", F.lit(1.0)))
     agreement = F.try_divide(
@@ -97,7 +99,7 @@ def _with_consensus(rows: DataFrame) -> DataFrame:
         return F.col(f"all_{name}") - terms[name]
 
     return (
-        rows.join(totals, [PARAMETER, "hour"])
+        salted_join(rows, totals, [PARAMETER, "hour"])
         .where(of_others("weight") > 1e-9)
         .withColumn("consensus", of_others("tame") / of_others("weight"))
         .withColumn("raw_consensus", of_others("z") / of_others("weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import ddl
-from wattvault.operators.crowding import crowded_groups
+from wattvault.operators.crowding import crowded_groups, salted_join
 from wattvault.operators.readings import readings_among
 from wattvault.runtime import materialize
 
@@ -28,8 +28,8 @@ def clipped_limits(history: DataFrame, deviations: float = 3) -> DataFrame:
     aggregation for every pass.
     """
     readings = readings_among(history)
-    busy = materialize(crowded_groups(readings, ["num_sign"]), "busy")
-    if busy.isEmpty():
+    busy = crowded_groups(readings, ["num_sign"])
+    if busy is None:
         return _clip_in_task(readings, deviations)
     of_quiet = _clip_in_task(readings.join(busy, "num_sign", "left_anti"), deviations)
     of_busy = _clip_in_passes(readings.join(busy, "num_sign", "left_semi"), deviations)
@@ -74,7 +74,7 @@ def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
     unsettled = is_outlier("low") | is_outlier("high")
     while not limits.where(unsettled).isEmpty():
         clipped = (
-            values.join(limits.where(unsettled), "num_sign")
+            salted_join(values, limits.where(unsettled), ["num_sign"])
             .where(F.col("data").between(F.col("low"), F.col("high")) & ~is_outlier("data"))
             .groupBy("num_sign", "readings", (F.col("rounds") + 1).alias("rounds"))
             .agg(*_describe())

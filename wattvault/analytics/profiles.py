@@ -66,6 +66,6 @@ def cluster_centres(assigned: DataFrame) -> DataFrame:
 def distances_to_centres(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Each signal's cluster and the Euclidean ``distance`` of its profile from the centre."""
     squares = sum((F.col("profile")[hour] - F.col("centre")[hour]) ** 2 for hour in _HOURS)
-    return assigned.join(centres, "cluster_no").select(
+    return assigned.join(F.broadcast(centres), "cluster_no").select(
         "num_sign", "readings", "cluster_no", F.sqrt(squares).alias("distance")
     )

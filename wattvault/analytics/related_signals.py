@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.components import least_connected
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER, best_peers, correlate_peers
 from wattvault.operators.series import as_series, hourly_means
 from wattvault.runtime import materialize
@@ -20,29 +21,28 @@ def link_groups(catalog: DataFrame) -> DataFrame:
     """
     members = parameter_members(catalog)
     hubs = members.groupBy(PARAMETER).agg(F.min("num_sign").alias("hub"))
-    spokes = materialize(members.join(hubs, PARAMETER).select("num_sign", "hub"), "spokes")
+    spokes = materialize(salted_join(members, hubs, [PARAMETER]).drop(PARAMETER), "spokes")
     linked = spokes.groupBy("num_sign").agg(
         F.min("hub").alias("least_hub"),
         F.count_if(F.col("hub") == F.col("num_sign")).alias("params_led"),
     )
     bridges = (
-        spokes.join(linked, "num_sign")
+        salted_join(spokes, linked, ["num_sign"])
         .where(F.col("hub") > F.col("least_hub"))
         .select(F.col("hub").alias("node"), F.col("least_hub").alias("root"))
         .distinct()
     )
     signals = catalog.select("signal_indx").dropna().distinct()
-    grouped = (
-        signals.join(linked, F.col("signal_indx") == F.col("num_sign"), "left")
-        .withColumn("node", F.coalesce("least_hub", "signal_indx"))
-        .join(least_connected(bridges), "node", "left")
-        .select("signal_indx", F.coalesce("root", "node").alias("group_id"), "params_led")
+    nodes = signals.join(linked, F.col("signal_indx") == F.col("num_sign"), "left").select(
+        "signal_indx", F.coalesce("least_hub", "signal_indx").alias("node"), "params_led"
     )
+    rooted = salted_join(nodes, least_connected(bridges), ["node"], "left")
+    grouped = materialize(rooted.withColumn("group_id", F.coalesce("root", "node")), "groups")
     sizes = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_signals"),
         F.coalesce(F.sum("params_led"), F.lit(0)).alias("group_params"),
     )
-    return grouped.join(sizes, "group_id").select("signal_indx", *sizes.columns)
+    return salted_join(grouped, sizes, ["group_id"]).select("signal_indx", *sizes.columns)
 
 
 def peer_correlations(history: DataFrame, catalog: DataFrame) -> DataFrame:

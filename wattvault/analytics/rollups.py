@@ -7,6 +7,7 @@ from wattvault.functions.times import floor_to, month_of, wall_clock
 from wattvault.model.loads import HOUR
 from wattvault.model.units import UNITS
 from wattvault.operators.catalog import known_units, parameter_members
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.readings import READING_ORDER, value_summary
 from wattvault.operators.series import hourly_means
 from wattvault.operators.slices import SLICE, sliced_readings
@@ -82,14 +83,13 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 def by_parameter(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per parameter and hour with a column per quantity, in which signals weigh alike."""
-    members = parameter_members(catalog).join(known_units(catalog), "num_sign")
+    hourly = hourly_means(history).join(known_units(catalog), "num_sign")
     quantities = [
         F.avg(F.when(F.col("dimension") == unit.symbol, F.col("level"))).alias(unit.quantity)
         for unit in UNITS
     ]
     return (
-        hourly_means(history)
-        .join(members, "num_sign")
+        salted_join(parameter_members(catalog), hourly, ["num_sign"])
         .groupBy("kks_id_param", wall_clock("hour").alias("hour_start"))
         .agg(F.count("*").alias("signals"), *quantities)
     )

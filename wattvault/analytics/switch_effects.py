@@ -7,6 +7,7 @@ from wattvault.functions.times import seconds_between
 from wattvault.model.loads import HOUR
 from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import parameter_members
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import partner_links
 from wattvault.operators.readings import READING, readings_among, value_summary
 from wattvault.operators.sequences import state_changes, where_previous
@@ -29,9 +30,9 @@ def values_at_switchings(
     changes = state_changes(sliced_readings(discrete))
     changes, links = _with_links(changes, discrete, analog, catalog)
     probes = changes.withColumnsRenamed({"num_sign": "switch_sign", "data": "new_state"})
-    probes = probes.join(links, "switch_sign").withColumnRenamed("analog_sign", "num_sign")
+    probes = salted_join(probes, links, ["switch_sign"])
     return (
-        join_as_of(probes, readings_among(analog))
+        join_as_of(probes.withColumnRenamed("analog_sign", "num_sign"), readings_among(analog))
         .select(
             "switch_sign",
             "time",
@@ -55,9 +56,9 @@ def values_by_switch_state(discrete: DataFrame, analog: DataFrame, catalog: Data
     starts = where_previous(sliced_readings(discrete), is_start)
     starts, links = _with_links(starts, discrete, analog, catalog)
     stretches = materialize(_steady_stretches(readings_among(analog), starts, links), "stretches")
-    probes = stretches.join(links, "analog_sign").withColumnRenamed("switch_sign", "num_sign")
+    probes = salted_join(stretches, links, ["analog_sign"])
     return (
-        join_as_of(probes, starts)
+        join_as_of(probes.withColumnRenamed("switch_sign", "num_sign"), starts)
         .where(F.col("before").isNotNull())
         .groupBy(
             F.col("num_sign").alias("switch_sign"),
@@ -87,7 +88,8 @@ def _with_links(
 
 def _steady_stretches(readings: DataFrame, starts: DataFrame, links: DataFrame) -> DataFrame:
     """Summarise readings by the last instant at which any partner of their signal took a state."""
-    cuts = starts.join(links, F.col("num_sign") == F.col("switch_sign")).select(
+    starts = starts.withColumnRenamed("num_sign", "switch_sign")
+    cuts = salted_join(starts, links, ["switch_sign"]).select(
         F.col("analog_sign").alias("num_sign"), "time", "mcs", F.lit(0).alias("data")
     )
     return (

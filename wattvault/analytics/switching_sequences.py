@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wattvault.functions.times import seconds_between
 from wattvault.model.loads import HOUR
 from wattvault.operators.catalog import parameter_members
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER
 from wattvault.operators.readings import READING
 from wattvault.operators.sequences import state_changes, with_neighbours
@@ -28,8 +29,8 @@ def observed_sequences(
     switches twice in a row, which is chatter and no procedure. ``delays`` holds each step's
     seconds since the first.
     """
-    changes = state_changes(sliced_readings(history)).select(*READING)
-    switchings = materialize(changes.join(parameter_members(catalog), "num_sign"), "switchings")
+    changes = materialize(state_changes(sliced_readings(history)).select(*READING), "changes")
+    switchings = salted_join(changes, parameter_members(catalog), ["num_sign"])
     offsets = {f"step_{offset}": offset for offset in range(max_steps)}
     followed = with_neighbours(
         slice_timeline(switchings, PARAMETER),
@@ -88,7 +89,7 @@ def check_against_patterns(
     merit = F.struct(F.when(is_habit, F.size("pattern")).alias("habit_steps"), *facts)
     expected = patterns.groupBy(_OPENING).agg(F.max(merit).alias("best"))
     follows = _first_steps(F.size("pattern")) == F.col("pattern")
-    return sequences.join(expected.select(*_OPENING, "best.*"), _OPENING).select(
+    return salted_join(sequences, expected.select(*_OPENING, "best.*"), _OPENING).select(
         PARAMETER,
         "num_sign",
         "time",

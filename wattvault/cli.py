@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattvault.jobs import archiving, cleanup, csv_staging, grid_staging, repairs, whole_day
 from wattvault.jobs.database_exchange import read_catalog
+from wattvault.jobs.release import release_quarantine
 from wattvault.model.loads import Load, LoadsRefused, TimeWindow, unix_time
-from wattvault.model.schemas import ANALOG, Family
+from wattvault.model.schemas import ANALOG, FAMILIES, Family
 from wattvault.model.subsystems import SUBSYSTEMS, subsystem_ids
 from wattvault.plans.common import SEED, for_both_families
 from wattvault.plans.directory import named_queries
@@ -103,6 +104,19 @@ def repair_clock(spark: SparkSession, args: Arguments) -> DataFrame:
     return for_both_families(spark, lambda f: repairs.repair_wall_clock(_archive(spark, args, f)))
 
 
+def release(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Archive the quarantined rows that the given window, or none, now admits."""
+    window = _window(args)
+    return for_both_families(spark, lambda f: release_quarantine(_archive(spark, args, f), window))
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a day's archived loads."""
+    loads = [Load(sub_sys, args.day) for sub_sys in args.subsystems]
+    for family in FAMILIES:
+        repairs.compact(_archive(spark, args, family), loads)
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a folder of plant tables."""
     run = named_queries()[args.name]
@@ -121,6 +135,8 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
     clean_up: "--staging --archive --window",
     deduplicate: "--archive --namespace",
     repair_clock: "--archive --namespace",
+    release: "--archive --namespace --window",
+    compact: "--archive --namespace --day --subsystems",
     query: "name --data --output",
 }
 

@@ -7,6 +7,7 @@ from wattvault.functions.times import day_number
 from wattvault.model.loads import DAY, TimeWindow
 from wattvault.model.schemas import Family
 from wattvault.operators.admission import rejection_reason, to_archive_rows
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.merge import StagedReadings
 from wattvault.runtime import materialize, run_together
 from wattvault.sources.archive import PARTITION_BY, Archive, with_partitions
@@ -37,7 +38,7 @@ def upsert(staged: StagedReadings, archive: Archive, window: TimeWindow | None =
     replaced = materialize(_places_of(winners, archive), "replaced")
     touched = replaced.select(*PARTITION_BY).union(winners.select(*PARTITION_BY)).distinct()
     scope = [partition.asDict() for partition in touched.collect()]
-    survivors = archive.readings.read(scope).join(replaced, IDENTITY, "left_anti")
+    survivors = salted_join(archive.readings.read(scope), replaced, IDENTITY, "left_anti")
     archive.rewrite(survivors.unionByName(winners), scope)
     return _with_action(archive.read(), winners, replaced).select("action", *family.archived)
 
@@ -51,7 +52,7 @@ def _winners(readings: DataFrame, family: Family) -> DataFrame:
 def _places_of(winners: DataFrame, archive: Archive) -> DataFrame:
     """Each identity among ``winners`` with every partition that holds a row of it already."""
     candidates = archive.read().where(_on_days_of(winners))
-    found = candidates.join(winners, IDENTITY, "left_semi")
+    found = salted_join(candidates, winners, IDENTITY, "left_semi")
     return found.select(*dict.fromkeys([*IDENTITY, *PARTITION_BY])).distinct()
 
 
@@ -70,4 +71,4 @@ def _with_action(archived: DataFrame, winners: DataFrame, replaced: DataFrame) -
     changed = new.union(old).groupBy(IDENTITY).agg(F.bool_or("existed").alias("existed"))
     existed = F.col("existed")
     action = F.when(existed, "updated").when(~existed, "inserted").otherwise("kept")
-    return archived.join(changed, IDENTITY, "left").withColumn("action", action)
+    return salted_join(archived, changed, IDENTITY, "left").withColumn("action", action)

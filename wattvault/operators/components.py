@@ -7,6 +7,7 @@ grows with the logarithm of the longest chain, and the edges never grow in numbe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattvault.operators.crowding import salted_join
 from wattvault.runtime import materialize
 
 
@@ -29,14 +30,14 @@ def _least_root(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
     of_root = _least_root(edges).withColumnRenamed("node", "root")
-    moved = edges.join(of_root, "root", "left")
+    moved = salted_join(edges, of_root, ["root"], "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_least_root(edges), "node")
+    tied = salted_join(edges, _least_root(edges), ["node"])
     return tied.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

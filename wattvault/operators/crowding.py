@@ -1,32 +1,77 @@
-"""Find the groups that are too large for one task.
+"""Find the groups that are too large for one task, and join without overloading one.
 
-The answer only decides how work is dealt out, never a result, so an estimate is good enough. It
-comes from a sample, which makes its shuffle negligible even when there are very many groups.
+Which groups are crowded only decides how work is dealt out, never a result, so an estimate is good
+enough. It comes from a sample, which keeps its shuffle small even when there are very many groups.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvault.runtime import materialize, shuffle_partitions
+
 GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
 """How many rows of one group may share a task."""
 
 _DEFAULT_GROUP_ROWS = 100_000
 # A group that just fits shows this often in the sample, which gives its size to about a tenth.
 _SAMPLED_ROWS_PER_TASK = 100
+_BROADCAST_ROWS = 100_000
+# Salts are hashed to partitions, so it takes several for each to even out collisions.
+_SALTS_PER_PARTITION = 8
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str | Column], *figures: Column) -> DataFrame:
-    """The groups that need several tasks, how many ``parts`` each needs, and sampled ``figures``.
+def estimate_crowding(rows: DataFrame, keys: Sequence[str | Column], *figures: Column) -> DataFrame:
+    """The groups that need several tasks, how many ``_parts`` each needs, and sampled ``figures``.
 
-    Two evaluations need not agree, so collect or store the result before using it twice.
+    Two evaluations need not agree; ``crowded_groups`` evaluates it once.
     """
     group_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
     sampled_rows = min(group_rows, _SAMPLED_ROWS_PER_TASK)
     return (
         rows.sample(sampled_rows / group_rows, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / sampled_rows).alias("parts"), *figures)
-        .where(F.col("parts") > 1)
+        .agg(F.ceil(F.count("*") / sampled_rows).alias("_parts"), *figures)
+        .where(F.col("_parts") > 1)
     )
+
+
+def crowded_groups(
+    rows: DataFrame, keys: Sequence[str | Column], *figures: Column
+) -> DataFrame | None:
+    """The estimate, ready to be joined: broadcast if it is short, else stored; None if empty."""
+    estimate = estimate_crowding(rows, keys, *figures)
+    head = estimate.limit(_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > _BROADCAST_ROWS:
+        return materialize(estimate, "crowded")
+    return F.broadcast(rows.sparkSession.createDataFrame(head)) if head.num_rows else None
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+) -> DataFrame:
+    """``rows.join(other, keys, how)`` in which a key that crowds ``rows`` is spread over tasks.
+
+    Only the matches of such keys are replicated. Spark's own skew handling cannot be relied on: it
+    stands back when the other side is an aggregate, or when the next step groups by the same key.
+    ``rows`` should be cheap to read twice.
+    """
+    crowded = crowded_groups(rows.select(*keys), keys)
+    if crowded is None:
+        return rows.join(other, list(keys), how)
+    most_parts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(most_parts))
+    crowded = crowded.toDF(*(f"_crowded_{key}" for key in keys), "_parts")
+    same_key = [F.col(key).eqNullSafe(F.col(f"_crowded_{key}")) for key in keys]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(crowded, same_key, "left").select(*side.columns, salt.alias("_salt"))
+
+    dealt_out = salted(rows, F.pmod(F.spark_partition_id(), parts))
+    replicated = salted(other, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt_out.join(replicated, [*keys, "_salt"], how).drop("_salt")

@@ -8,9 +8,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from wattvault.operators.crowding import salted_join
 from wattvault.runtime import materialize, shuffle_partitions
 
 PARAMETER = "kks_id_param"
@@ -28,18 +29,13 @@ def partner_links(
 
     Only signals that have rows in the two frames take part.
     """
-
-    def among(rows: DataFrame) -> DataFrame:
-        return members.join(rows.select("num_sign").distinct(), "num_sign")
-
-    blocked = _with_blocks(materialize(among(analogs), "members"), block_size)
+    blocked = _with_blocks(_members_among(members, analogs), block_size)
     tile = [PARAMETER, "block"]
     tasks = shuffle_partitions(members.sparkSession)
     analog_side = blocked.select(*tile, F.col("num_sign").alias("analog_sign"))
-    switch_side = (
-        among(switches)
-        .join(blocked.select(PARAMETER, "blocks").distinct(), PARAMETER)
-        .select(PARAMETER, _each_block().alias("block"), F.col("num_sign").alias("switch_sign"))
+    sizes = blocked.select(PARAMETER, "blocks").distinct()
+    switch_side = salted_join(_members_among(members, switches), sizes, [PARAMETER]).select(
+        PARAMETER, _each_block().alias("block"), F.col("num_sign").alias("switch_sign")
     )
     links = switch_side.repartition(tasks, *tile).join(analog_side.repartition(tasks, *tile), tile)
     return links.select("switch_sign", "analog_sign").distinct()
@@ -88,25 +84,30 @@ def best_peers(
     )
 
 
+def _members_among(members: DataFrame, rows: DataFrame) -> DataFrame:
+    signals = rows.select("num_sign").distinct()
+    return materialize(salted_join(members, signals, ["num_sign"]), "members")
+
+
 def _with_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Give each member its parameter's number of ``blocks`` and its own ``block``."""
     blocks = members.groupBy(PARAMETER).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     block = F.pmod(F.xxhash64("num_sign"), F.col("blocks"))
-    return members.join(blocks, PARAMETER).withColumn("block", block)
+    return salted_join(members, blocks, [PARAMETER]).withColumn("block", block)
 
 
 def _each_block() -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
 
 
-def _tiles(series: DataFrame, members: DataFrame, block_size: int):
+def _tiles(series: DataFrame, members: DataFrame, block_size: int) -> GroupedData:
     """Group the series by tile; each goes to every tile that its block is a side of."""
     series = materialize(series, "series")
-    blocked = _with_blocks(members.join(series, "num_sign", "left_semi"), block_size)
+    blocked = _with_blocks(_members_among(members, series), block_size)
     tile = [PARAMETER, "low_block", "high_block"]
     sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     return (
-        blocked.join(series, "num_sign")
+        salted_join(blocked, series, ["num_sign"])
         .withColumn("other", _each_block())
         .withColumns(sides)
         .select(*tile, "block", "num_sign", "hours", "levels")

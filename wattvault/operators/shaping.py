@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import Columns
-from wattvault.operators.crowding import crowded_groups
+from wattvault.operators.crowding import estimate_crowding
 
 # Any instant beyond this many fuller ones holds less than a thousandth of the rows.
 _CROWDED_INSTANTS = 1000
@@ -40,5 +40,5 @@ def in_time_ranges(rows: DataFrame, within: Sequence[str], *, distinct: bool = F
 
 
 def _crowded_instants(rows: DataFrame) -> list[int]:
-    fullest = crowded_groups(rows.select("time"), ["time"]).orderBy(F.desc("parts"))
+    fullest = estimate_crowding(rows.select("time"), ["time"]).orderBy(F.desc("_parts"))
     return [row.time for row in fullest.take(_CROWDED_INSTANTS)]

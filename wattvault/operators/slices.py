@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to, seconds_between
 from wattvault.model.loads import DAY
-from wattvault.operators.crowding import crowded_groups
+from wattvault.operators.crowding import crowded_groups, salted_join
 from wattvault.operators.readings import readings_among
-from wattvault.runtime import materialize
 
 SLICE = "_slice"
 
-_BROADCAST_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Slicing:
@@ -40,13 +37,9 @@ class Slicing:
         span = seconds_between(F.min("time"), F.max("time")) + 1
         day = floor_to("time", DAY).alias("_day")
         crowded = crowded_groups(rows.select(key, "time"), [key, day], span.alias("span"))
-        crowded = crowded.select(key, "_day", F.expr("ceil(span / parts) AS _width"))
-        head = crowded.limit(_BROADCAST_ROWS + 1).toArrow()
-        if not head.num_rows:
+        if crowded is None:
             return cls(key, None)
-        if head.num_rows > _BROADCAST_ROWS:
-            return cls(key, materialize(crowded, "crowded_days"))
-        return cls(key, F.broadcast(rows.sparkSession.createDataFrame(head)))
+        return cls(key, crowded.selectExpr(key, "_day", "ceil(span / _parts) AS _width"))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, partitioned by key and ``SLICE``, the time at which a slice starts.
@@ -81,5 +74,5 @@ def sliced_readings(rows: DataFrame, signals: DataFrame | None = None) -> DataFr
     Given ``signals``, one row per ``num_sign``, only their readings are kept, with their columns.
     """
     readings = readings_among(rows)
-    wanted = readings if signals is None else readings.join(signals, "num_sign")
+    wanted = readings if signals is None else salted_join(readings, signals, ["num_sign"])
     return Slicing.measure(readings).apply(wanted)

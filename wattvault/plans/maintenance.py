@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.cleanup import clean_up_staging
 from wattvault.jobs.redistribution import redistribute
+from wattvault.jobs.release import release_quarantine
 from wattvault.jobs.repairs import deduplicate, repair_wall_clock
 from wattvault.jobs.upsert import upsert
-from wattvault.model.loads import DECLARED_WINDOW
+from wattvault.model.loads import DAY, DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, Family
 from wattvault.plans.common import for_both_families, output_folder, working_archive
+from wattvault.sources.archive import Archive
 from wattvault.sources.staging import StagingCopy
 from wattvault.sources.tables import PlantTables
 
@@ -47,6 +50,19 @@ def archive_redistribute(
     )
 
 
+def quarantine_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive within the declared window, then widen it by a year and release what it held back."""
+    tables, root = PlantTables(spark, data_dir), output_folder(spark, output)
+    widened = DECLARED_WINDOW._replace(end=DECLARED_WINDOW.end + 365 * DAY)
+
+    def run(family: Family) -> DataFrame:
+        archive = Archive(spark, root, family)
+        archive_staged(tables.staged(family), archive, DECLARED_WINDOW)
+        return release_quarantine(archive, widened)
+
+    return for_both_families(spark, run)
+
+
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the staged loads all of whose admissible rows the archive holds."""
     tables = PlantTables(spark, data_dir)

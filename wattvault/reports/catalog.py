@@ -8,12 +8,14 @@ from wattvault.model.schemas import ANALOG, CODE
 from wattvault.model.subsystems import SUBSYSTEMS, subsystem_ids
 from wattvault.model.units import UNIT_SYMBOLS
 from wattvault.operators.catalog import has_parameter, keyed_by_signal
+from wattvault.operators.crowding import salted_join
+from wattvault.runtime import materialize
 
 
 def audit(catalog: DataFrame) -> DataFrame:
     """One row per signal and fault that makes staging skip, double or misread it."""
     index, unit = F.col("signal_indx"), F.col("dimension")
-    rows = catalog.withColumn("folded_code", ascii_upper(trimmed()))
+    rows = catalog.drop("signal_name").withColumn("folded_code", ascii_upper(trimmed()))
     shared_codes = (
         rows.where(F.col("folded_code") != "")
         .groupBy("folded_code")
@@ -33,7 +35,7 @@ def audit(catalog: DataFrame) -> DataFrame:
     found = F.array(*(F.when(check, issue) for issue, check in checks.items()))
     issues = F.when(index.isNull(), F.lit(["no_index"])).otherwise(found)
     return (
-        rows.join(shared_codes, "folded_code", "left")
+        salted_join(rows, shared_codes, ["folded_code"], "left")
         .groupBy(index)
         .agg(issues.alias("issues"), F.count("*").alias("catalog_rows"))
         .select(index, F.explode(F.array_compact("issues")).alias("issue"), "catalog_rows")
@@ -70,7 +72,7 @@ def coverage(catalog: DataFrame, history: DataFrame) -> DataFrame:
 def code_history(catalog: DataFrame, history: DataFrame) -> DataFrame:
     """Each code under which a signal was archived, and whether it is the latest and catalogued."""
     naming = ["num_sign", CODE]
-    codes = (
+    spans = (
         history.dropna(subset=naming)
         .groupBy("num_sign", trimmed().alias(CODE))
         .agg(
@@ -79,12 +81,12 @@ def code_history(catalog: DataFrame, history: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
         )
     )
-    recency = F.struct("last_time", CODE, "first_time", "row_count")
-    latest = codes.groupBy("num_sign").agg(F.max(recency).alias("latest"))
+    codes = materialize(spans, "codes")
+    last_code = F.max(F.struct("last_time", CODE))[CODE]
+    latest = codes.groupBy("num_sign").agg(last_code.alias(CODE))
     catalogued = keyed_by_signal(catalog).select("num_sign", trimmed().alias(CODE)).distinct()
     return (
-        codes.join(latest, "num_sign")
-        .select(*codes.columns, (recency == F.col("latest")).alias("is_latest"))
+        codes.join(latest.withColumn("is_latest", F.lit(True)), naming, "left")
         .join(catalogued.withColumn("in_catalog", F.lit(True)), naming, "left")
-        .fillna(False, ["in_catalog"])
+        .fillna(False, ["is_latest", "in_catalog"])
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvault.model.loads import TimeWindow
 from wattvault.model.schemas import LOAD
 from wattvault.operators.admission import time_fault
+from wattvault.operators.crowding import salted_join
 from wattvault.operators.merge import EVENT, STATE, StagedReadings, comparable
 from wattvault.operators.readings import is_reading
 from wattvault.runtime import materialize
@@ -53,7 +54,7 @@ def conflicting_values(staged: StagedReadings) -> DataFrame:
     )
     conflicts = materialize(ranges.where(F.col("min_data") < F.col("max_data")), "conflicts")
     return (
-        rows.join(conflicts, instant)
+        salted_join(rows, conflicts, instant)
         .groupBy(conflicts.columns)
         .agg(
             F.count_distinct("data").alias("value_count"),

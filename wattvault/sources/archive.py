@@ -126,6 +126,7 @@ class Archive:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier job left halfway."""
+        finish_rewrites(self.quarantine)
         if scope := finish_rewrites(self.readings):
             self.declare_tables({_load_of(partition) for partition in scope})
 

@@ -14,13 +14,13 @@ from wattvault.model.loads import Load, TimeWindow
 from wattvault.model.schemas import ANALOG, LOAD
 from wattvault.operators.admission import screen
 from wattvault.operators.csv_lines import parse_lines, screen_lines
-from wattvault.operators.merge import StagedReadings
+from wattvault.operators.merge import StagedReadings, not_yet_stored
 from wattvault.runtime import run_together
 from wattvault.sources.archive import Archive
 from wattvault.sources.intermediate import intermediate
 from wattvault.sources.partitioned import PartitionedTable, scope_of
 from wattvault.sources.staging import StagingArea
-from wattvault.streaming.sinks import not_yet_stored, start_stream
+from wattvault.streaming.sinks import start_stream
 
 
 def start_staging(lines: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:

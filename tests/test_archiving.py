@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -91,6 +92,15 @@ def test_rerun_replaces_its_load_in_every_month_and_touches_no_other(spark, arch
     assert data_files(archive.path, f"load_day={DAY_2}") == other_load
 
 
+@pytest.mark.parametrize("spell", [os.path.relpath, "file://{}/".format, "{}/100% я".format])
+def test_any_spelling_of_a_folder_means_the_same_in_sql(spark, root, spell):
+    archive = Archive(spark, spell(root), ANALOG, unique_name("plant"))
+    for time in (NOVEMBER, MIDNIGHT):
+        archive_staged(staged(spark, [{"time": time}]), archive)
+    assert values(archive.read(), "time") == [MIDNIGHT]
+    assert values(spark.table(f"{archive.namespace}.data_10_2025"), "time") == [MIDNIGHT]
+
+
 def test_append_adds_to_the_load(spark, archive):
     for _ in range(2):
         archive_staged(staged(spark, [], [{}]), archive, mode="append")

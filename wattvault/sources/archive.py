@@ -14,6 +14,7 @@ from wattvault.model.loads import Load
 from wattvault.model.schemas import LOAD, Family
 from wattvault.operators.loads import in_loads
 from wattvault.runtime import run_together
+from wattvault.sources.files import Folder
 from wattvault.sources.ledger import LoadLedger
 from wattvault.sources.partitioned import (
     COMPRESSED,
@@ -138,7 +139,8 @@ class Archive:
         if not self.namespace:
             return []
         database = f"`{self.namespace.replace('`', '``')}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.root)}")
+        location = sql_text(Folder(self.spark, self.root).location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         names = []
         for table, of_table in groupby(sorted(loads), key=ARCHIVE_TABLE.of):
             names.append(f"{database}.{table.replace('-', 'minus')}")

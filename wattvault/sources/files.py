@@ -23,6 +23,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._hadoop_path(path).getFileSystem(configuration)
 
+    @property
+    def location(self) -> str:
+        """The path in full. SQL would take a relative one to start at Spark's warehouse folder."""
+        return self._store.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = ".") -> bool:
         """Whether the entry ``name``, by default the folder itself, exists."""
         return self._store.exists(self._hadoop_path(self.path, name))

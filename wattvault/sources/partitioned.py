@@ -138,7 +138,8 @@ class PartitionedTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.columns)}) USING {self.file_format} "
             + (f"OPTIONS ({options}) " if options else "")
-            + f"PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {sql_text(self.path)}"
+            + f"PARTITIONED BY ({', '.join(self.partition_by)}) "
+            + f"LOCATION {sql_text(self._folder.location)}"
         )
 
     @cached_property

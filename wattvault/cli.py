@@ -169,7 +169,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, run in named_queries().items():
-            print(f"{name:26}{run.__doc__}")
+            print(f"{name:26}{run.__doc__.splitlines()[0]}")
         return 0
     try:
         result = args.run(spark or build_session(), args)

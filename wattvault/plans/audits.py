@@ -14,7 +14,11 @@ CALENDAR_THROUGH = date(2026, 1, 1)
 
 
 def staged_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which staged loads may be archived because their own staging succeeded."""
+    """Say for each staged load whether archiving may take it.
+
+    Rows alone prove nothing, since a rerun may be rewriting them; the last attempt must be a
+    success.
+    """
     tables = PlantTables(spark, data_dir)
     return loads.readiness(tables.all_staged(), tables.run_log())
 
@@ -22,66 +26,102 @@ def staged_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_calendar(
     spark: SparkSession, data_dir: str, first: date = FIRST_LOAD_DAY, last: date = CALENDAR_THROUGH
 ) -> DataFrame:
-    """Show for every subsystem and day whether its load is archived, only staged or missing."""
+    """Lay out a period's expected loads and how far each has come.
+
+    Days without any data appear too, which is the point.
+    """
     tables = PlantTables(spark, data_dir)
     return loads.calendar(tables.all_staged(), tables.all_history(), first, last)
 
 
 def load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the number of rows, signals and ticks on both sides of every staged load."""
+    """Write the size of each staged load, for events and state separately.
+
+    A sudden change in rows, signals or ticks is the first sign of a broken delivery.
+    """
     counts = loads.side_counts(PlantTables(spark, data_dir).all_staged())
     return stored(counts, output, "load_counts")
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many days late each archived load's rows were."""
+    """Break each archived load down by the age of its rows.
+
+    It tells how many days to wait before a day's figures can be called final.
+    """
     return loads.lateness(PlantTables(spark, data_dir).all_history())
 
 
 def partition_bounds_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged rows whose time lies outside the archive's declared window."""
+    """Warn of staged rows whose time the archive's window excludes.
+
+    In strict mode any one of them would fail its load.
+    """
     return staged_rows.outside_window(PlantTables(spark, data_dir).all_staged(), DECLARED_WINDOW)
 
 
 def event_state_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each load's events and state overlap, and so what the merge removes."""
+    """Account for every staged row as shared, one-sided or a repeat.
+
+    It explains why a load is smaller in the archive than in staging.
+    """
     tables = PlantTables(spark, data_dir)
     return for_both_families(spark, lambda family: staged_rows.side_overlap(tables.staged(family)))
 
 
 def reading_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the instants at which a staged analog signal has contradicting values."""
+    """List the instants for which an analog signal was staged with different values.
+
+    The merge cannot know which is right and archives them all.
+    """
     return staged_rows.conflicting_values(PlantTables(spark, data_dir).staged(ANALOG))
 
 
 def archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the analog readings that are missing, extra or repeated in the archive."""
+    """Check the analog archive against staging, for the loads that both have.
+
+    Returns only the differences, so no rows means agreement.
+    """
     tables = PlantTables(spark, data_dir)
     return reconciliation.reconcile(tables.staged(ANALOG), tables.history(ANALOG), DECLARED_WINDOW)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalog faults that make staging skip, double or misread a signal."""
+    """Check each catalog signal's index, codes, parameters and units.
+
+    Staging takes the catalog as it is, so these faults otherwise show only as odd data.
+    """
     return catalog.audit(PlantTables(spark, data_dir).catalog())
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which signals report, are silent, are unknown or are filed under another subsystem."""
+    """Set what the catalog promises against what the archives received.
+
+    It finds dead sensors as well as signals that nobody registered.
+    """
     tables = PlantTables(spark, data_dir)
     return catalog.coverage(tables.catalog(), tables.all_history())
 
 
 def signal_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the codes under which each signal was archived."""
+    """List each signal's codes over time.
+
+    After a renaming, a search by the current code alone would miss the older history.
+    """
     tables = PlantTables(spark, data_dir)
     return catalog.code_history(tables.catalog(), tables.all_history())
 
 
 def grid_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per signal and day how much of its subsystem's grid the archive fills."""
+    """Rate each signal's days by the share of scan ticks that have a row.
+
+    Days of silence between its first and last count as 0.
+    """
     return availability.completeness(PlantTables(spark, data_dir).all_history())
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods of over two hours in which a signal sent nothing."""
+    """List each signal's silences of more than two hours.
+
+    Any row counts as a sign of life, even one without a usable value.
+    """
     return availability.outages(PlantTables(spark, data_dir).all_history())

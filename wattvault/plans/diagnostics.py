@@ -18,58 +18,80 @@ from wattvault.sources.tables import PlantTables
 
 
 def range_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the episodes in which an analog signal left the usual range of its unit."""
+    """Report each spell that an analog signal spent above or below its unit's range."""
     tables = PlantTables(spark, data_dir)
     return sensor_faults.excursions(tables.history(ANALOG), tables.catalog())
 
 
 def stuck_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the analog signals that kept reporting exactly the same value for hours."""
+    """Report each spell of six hours and ten readings in which a value never changed.
+
+    Real measurements carry noise, so this points to a frozen sensor.
+    """
     return sensor_faults.frozen_spells(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the analog readings that stand far out from their ten neighbours."""
+    """Pick out single analog readings that their ten neighbours do not bear out."""
     return sensor_faults.spikes(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def clipped_operating_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each analog signal's normal limits by discarding outliers until none is left."""
+    """Find the band in which each analog signal normally runs, as a basis for alarm limits.
+
+    Values over three deviations from the mean are set aside again and again, so faults do not widen
+    it.
+    """
     return operating_limits.clipped_limits(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each analog signal's history at lasting shifts of its level."""
+    """Divide each analog signal's history into stretches of steady level.
+
+    A cut marks a recalibration or a new mode of operation, across which averages mislead.
+    """
     return level_shifts.level_segments(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def joint_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each hour by how far a parameter's analog signals depart from moving together."""
+    """Rate each hour by how far a parameter's analog signals disagree with each other.
+
+    It catches a sensor that is wrong while still within its range, and names the likeliest one.
+    """
     tables = PlantTables(spark, data_dir)
     return joint_anomalies.score_hours(tables.history(ANALOG), tables.catalog())
 
 
 def chattering_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's ten discrete signals with the most changes within a minute."""
+    """Name each day's ten discrete signals that flip fastest.
+
+    Five or more changes within a minute suggest a worn or loose contact.
+    """
     return states.worst_chatter(PlantTables(spark, data_dir).history(DISCRETE))
 
 
 def analog_at_switch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the related analog values just before and just after every switching."""
+    """Give each switching the values of related analog signals on either side of it.
+
+    It shows whether the operation had its effect, such as current ceasing when a breaker opens.
+    """
     tables = PlantTables(spark, data_dir)
     discrete, analog = tables.history(DISCRETE), tables.history(ANALOG)
     return switch_effects.values_at_switchings(discrete, analog, tables.catalog())
 
 
 def analog_by_switch_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each analog signal separately for every state of a related switch."""
+    """Compare each analog signal's values across the states of its related switches."""
     tables = PlantTables(spark, data_dir)
     discrete, analog = tables.history(DISCRETE), tables.history(ANALOG)
     return switch_effects.values_by_switch_state(discrete, analog, tables.catalog())
 
 
 def switching_patterns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the recurring sequences of switchings; show which switchings kept to or broke them."""
+    """Learn in which order related switches are usually operated, and check each switching.
+
+    The recurring sequences are written as a table. A ``departs`` verdict marks a broken habit.
+    """
     tables = PlantTables(spark, data_dir)
     observed = switching_sequences.observed_sequences(tables.history(DISCRETE), tables.catalog())
     observed = materialize(observed, "sequences")

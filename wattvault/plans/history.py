@@ -24,7 +24,10 @@ def archive_range_scan(
     zone: str = PLANT_ZONE,
     code_pattern: str = FAST_ANALOG.code_pattern,
 ) -> DataFrame:
-    """Fetch the analog history of matching signals for a period given in plant time."""
+    """Look up analog rows by code pattern and by a period on the plant's clock.
+
+    Late rows are found too, whichever load brought them.
+    """
     history = PlantTables(spark, data_dir).history(ANALOG)
     return retrieval.scan_period(history, ANALOG, *period, zone, code_pattern)
 
@@ -32,25 +35,37 @@ def archive_range_scan(
 def plant_snapshot(
     spark: SparkSession, data_dir: str, instant: datetime = SNAPSHOT_INSTANT
 ) -> DataFrame:
-    """Reconstruct the last known value of every signal at an instant."""
+    """Show the whole plant as it was last heard of at one instant.
+
+    ``age_seconds`` tells a fresh value from a stale one.
+    """
     tables = PlantTables(spark, data_dir)
     return retrieval.snapshot_at(tables.all_history(), tables.catalog(), unix_time(instant))
 
 
 def state_from_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write snapshots every 150 seconds, carrying each staged event on for up to ten minutes."""
+    """Write a snapshot every 150 seconds from signals that only report changes.
+
+    A value stands for up to ten minutes; after that the signal counts as unknown.
+    """
     events = PlantTables(spark, data_dir).events(ANALOG)
     snapshots = retrieval.carry_onto_grid(events, SLOW_ANALOG.step, max_age=10 * MINUTE)
     return stored(snapshots, output, "carried_state")
 
 
 def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolate analog history onto an hourly grid without bridging outages."""
+    """Give analog signals a value on every full hour, so that they can be set side by side.
+
+    Values are interpolated, but never across more than two hours of silence.
+    """
     return retrieval.interpolate_onto_grid(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def analog_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write hourly, daily and monthly summaries of every analog signal, each from the finer one."""
+    """Write a table of analog summaries for each of hour, day and month.
+
+    Reports read these instead of the readings. All three are returned, told apart by ``grain``.
+    """
     history, root = PlantTables(spark, data_dir).history(ANALOG), output_folder(spark, output)
     hourly = stored(rollups.hourly_rollup(history), root, "rollup_hour")
     daily = stored(rollups.daily_rollup(hourly), root, "rollup_day")
@@ -62,18 +77,24 @@ def analog_rollups(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth every analog signal with its trailing one-hour mean and envelope."""
+    """Follow each analog signal with the mean, least and greatest value of its last hour."""
     return rollups.trailing_statistics(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def parameter_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot analog history to one row per parameter and hour, with a column per quantity."""
+    """Show each parameter's hours as rows and its electrical quantities as columns.
+
+    Signals are averaged first, so one that reports often does not outweigh the rest.
+    """
     tables = PlantTables(spark, data_dir)
     return rollups.by_parameter(tables.history(ANALOG), tables.catalog())
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integrate active power into daily energy and time-weighted mean power."""
+    """Work out the megawatt-hours behind each active-power signal, day by day.
+
+    ``covered_seconds`` says how much of the day the figure rests on.
+    """
     tables = PlantTables(spark, data_dir)
     return energy.energy_per_day(tables.history(ANALOG), tables.catalog())
 
@@ -81,26 +102,38 @@ def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def discrete_state_intervals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write each discrete signal's history of states with their start and end."""
+    """Write from when until when each discrete signal was in which state.
+
+    Polls that only confirm a state are folded into its interval.
+    """
     intervals = states.state_intervals(PlantTables(spark, data_dir).history(DISCRETE))
     return stored(intervals, output, "state_intervals")
 
 
 def discrete_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily running time and switching counts for every discrete signal and state."""
+    """Add up how long and how often each discrete signal was in each state per day.
+
+    Maintenance is planned by these running hours and operations.
+    """
     return states.time_in_state(PlantTables(spark, data_dir).history(DISCRETE))
 
 
 def deadband_compression(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write only the analog readings that moved noticeably since the last kept one."""
+    """Write a smaller analog history that leaves out small movements.
+
+    Holding each kept value redraws a day to within a twentieth of its range.
+    """
     thinned = deadband.thin_out(PlantTables(spark, data_dir).history(ANALOG))
     return stored(thinned, output, "thinned_history")
 
 
 def trend_compression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the few points from which trends can be redrawn; return all points, marked."""
+    """Write the corner points of each analog signal's daily curve.
+
+    Lines between them redraw a day to within a tenth of its range. Returns all points, marked.
+    """
     history = PlantTables(spark, data_dir).history(ANALOG)
     points = materialize(trends.mark_trend_points(history), "points")
     stored(points.where("kept").drop("kept"), output, "trend_points")
@@ -108,16 +141,19 @@ def trend_compression(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate seven percentiles of each analog signal's values."""
+    """Give seven percentiles of each analog signal, accurate to a percent of rank."""
     return sketches.value_quantiles(PlantTables(spark, data_dir).history(ANALOG))
 
 
 def approx_load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a sketch per archived load; estimate distinct signals and instants at every scope."""
+    """Write a sketch per archived load, and combine them into distinct counts.
+
+    A new load adds one sketch; the totals never need the archive again.
+    """
     per_load = sketches.load_sketches(PlantTables(spark, data_dir).all_history())
     return sketches.distinct_counts(stored(per_load, output, "load_sketches"))
 
 
 def approx_busiest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the twenty signals with the most archived rows."""
+    """Name the twenty signals that take up most of the archive."""
     return sketches.busiest_signals(PlantTables(spark, data_dir).all_history())

@@ -18,19 +18,28 @@ from wattvault.sources.tables import PlantTables
 
 
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected analog readings into the archive by signal and instant."""
+    """Let resent analog readings overwrite their earlier versions.
+
+    A plain load would keep both. Returns the working copy, each row with what happened to it.
+    """
     tables = PlantTables(spark, data_dir)
     return upsert(tables.staged(ANALOG), working_archive(tables, ANALOG), DECLARED_WINDOW)
 
 
 def archive_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the repeated rows that retried loads left in the archives."""
+    """Undo the damage of loads that were appended more than once.
+
+    Works on a copy, and returns every load's size before and after.
+    """
     tables = PlantTables(spark, data_dir)
     return for_both_families(spark, lambda family: deduplicate(working_archive(tables, family)))
 
 
 def time_normal_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the archive rows whose wall-clock time is not UTC; return them."""
+    """Reset ``time_normal`` where a loader stamped it in its local zone.
+
+    Such rows can sit in the wrong month. Works on a copy, and returns the rows that changed.
+    """
     tables = PlantTables(spark, data_dir)
     return for_both_families(
         spark, lambda family: repair_wall_clock(working_archive(tables, family))
@@ -40,7 +49,10 @@ def time_normal_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_redistribute(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Spread the analog archive evenly over segments by time; show where each instant lies."""
+    """Copy the analog history into 16 segments chosen by a hash of the time.
+
+    Readers can then share out the instants without coordination. Returns where each instant went.
+    """
     history = PlantTables(spark, data_dir).history(ANALOG)
     return (
         redistribute(history, ANALOG, output_folder(spark, output))
@@ -64,7 +76,11 @@ def quarantine_release(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def staging_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the staged loads all of whose admissible rows the archive holds."""
+    """Free staging of the loads that are safe in the archive.
+
+    Safety is checked row by row, not taken from a log. Works on a copy, and returns each load's
+    result.
+    """
     tables = PlantTables(spark, data_dir)
 
     def run(family: Family) -> DataFrame:

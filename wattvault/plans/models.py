@@ -17,12 +17,15 @@ FORECAST_DAY = date(2025, 10, 30)
 
 
 def signal_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the signals that shared parameters connect, however indirectly."""
+    """Partition the catalog into groups of equipment that share no parameter.
+
+    Each group can be loaded or studied without the others.
+    """
     return related_signals.link_groups(PlantTables(spark, data_dir).catalog())
 
 
 def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely the analog signals of one parameter move together."""
+    """Correlate the hourly means of analog signals that have a parameter in common."""
     tables = PlantTables(spark, data_dir)
     return related_signals.peer_correlations(tables.history(ANALOG), tables.catalog())
 
@@ -30,7 +33,11 @@ def signal_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_regression(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = FIRST_TEST_DAY
 ) -> DataFrame:
-    """Write for each analog sensor a substitute line on its best peer, tested on later hours."""
+    """Write for each analog sensor a formula that can stand in for it when it fails.
+
+    It is a line on the best related signal; ``test_rmse`` is its error on hours it was not fitted
+    to.
+    """
     tables = PlantTables(spark, data_dir)
     history, catalog = tables.history(ANALOG), tables.catalog()
     lines = related_signals.fit_substitutes(history, catalog, unix_time(test_from))
@@ -40,7 +47,10 @@ def peer_regression(
 def daily_profile_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cluster the analog signals by the shape of their daily curve, and write the centres."""
+    """Sort the analog signals into up to eight types of daily rhythm.
+
+    Level and scale are ignored. The typical curves are written as a table.
+    """
     history = PlantTables(spark, data_dir).history(ANALOG)
     assigned = profiles.assign_clusters(profiles.daily_profiles(history))
     centres = stored(profiles.cluster_centres(assigned), output, "cluster_centres")
@@ -50,7 +60,11 @@ def daily_profile_clusters(
 def unit_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: date = FIRST_TEST_DAY
 ) -> DataFrame:
-    """Write a model of each unit's values, and propose every signal's unit from later readings."""
+    """Suggest each analog signal's unit from the values it sends.
+
+    It helps to fill in and check the catalog. The model learns from earlier days and is written
+    too.
+    """
     tables = PlantTables(spark, data_dir)
     history, units = tables.history(ANALOG), known_units(tables.catalog())
     trains = F.col("time") < unix_time(test_from)
@@ -65,7 +79,10 @@ def unit_classifier(
 def hourly_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = FORECAST_DAY
 ) -> DataFrame:
-    """Forecast each analog signal's hourly means for a day, and write forecasts and errors."""
+    """Predict a day's 24 hourly means for each analog signal from the days before.
+
+    The errors of the forecast and of a plain mean are written per signal, to show where it helps.
+    """
     history, root = PlantTables(spark, data_dir).history(ANALOG), output_folder(spark, output)
     forecasts = stored(forecast.forecast_day(history, unix_time(day)), root, "forecasts")
     stored(forecast.forecast_errors(forecasts), root, "forecast_errors")

@@ -35,7 +35,11 @@ def stage_analog_events(
     day: date = FIRST_LOAD_DAY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stage a day of the fast analog subsystem on its 5-second grid; return the events."""
+    """Fill a day of the fast analog subsystem with a reading every 5 seconds.
+
+    The values are seeded stand-ins, which lets everything downstream run at full volume without a
+    live plant. State and pages are written too; the events are returned.
+    """
     return _stage(spark, data_dir, output, FAST_ANALOG, day, seed).events.drop(*LOAD)
 
 
@@ -46,7 +50,11 @@ def stage_analog_states(
     day: date = FIRST_LOAD_DAY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stage a day of the slow analog subsystem on its 150-second grid; return the state."""
+    """Fill a day of the slow analog subsystem with a snapshot every 150 seconds.
+
+    This subsystem has no events, but gets an empty table of them so that the merge needs no special
+    case. The state is returned.
+    """
     return _stage(spark, data_dir, output, SLOW_ANALOG, day, seed).states.drop(*LOAD)
 
 
@@ -57,7 +65,10 @@ def stage_analog_strided(
     day: date = FIRST_LOAD_DAY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stage a day of the fast analog subsystem at 1 Hz; return the state, every fifth event."""
+    """Fill a day of the fast analog subsystem at 1 Hz, and thin it to state by position.
+
+    Unlike sampling by time, this staggers the signals across seconds. The state is returned.
+    """
     return _stage(spark, data_dir, output, ONE_HERTZ_ANALOG, day, seed).states.drop(*LOAD)
 
 
@@ -68,7 +79,11 @@ def stage_discrete(
     day: date = FIRST_LOAD_DAY,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stage a day of hourly polls for both discrete subsystems; return the state."""
+    """Fill a day of both discrete subsystems with one poll an hour.
+
+    A poll happens at a seeded second of its hour and reads all signals at once. Events and pages
+    are written too; the state is returned.
+    """
     root = output_folder(spark, output)
     loads = [Load(sub_sys, day) for sub_sys in subsystem_ids(DISCRETE)]
     stage_loads(PlantTables(spark, data_dir).catalog(), root, loads, seed)
@@ -83,26 +98,38 @@ def stage_catch_up(
     last: date = CATCH_UP_THROUGH,
     seed: int = SEED,
 ) -> DataFrame:
-    """Stage every load of a period whose staging is missing or failed; return their counts."""
+    """Make up for staging runs that never happened or did not end well.
+
+    The scheduler's log decides what is due. Returns the rows written for each such load.
+    """
     tables, root = PlantTables(spark, data_dir), output_folder(spark, output)
     return catch_up_staging(tables.catalog(), tables.run_log(), root, first, last, seed)
 
 
 def stage_csv_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bulk-load the fast analog subsystem's CSV; return the events, with a page if also state."""
+    """Turn the fast analog subsystem's delivered lines into events, state and pages.
+
+    Bad lines go to quarantine. Returns the events; those that are also state have a ``time_page``.
+    """
     events = _stage_lines(spark, data_dir, output, FAST_ANALOG).events
     page = F.when(on_page_boundary(), F.col("time")).alias("time_page")
     return events.select("line_id", "load_day", page, *ANALOG.reading)
 
 
 def stage_csv_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bulk-load the slow analog subsystem's CSV; return the state."""
+    """Turn the slow analog subsystem's delivered lines into state.
+
+    Bad lines go to quarantine. Times are taken as they come; only the archive checks them.
+    """
     states = _stage_lines(spark, data_dir, output, SLOW_ANALOG).states
     return states.select("line_id", "load_day", "time_page", *ANALOG.reading)
 
 
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered lines that a bulk load would refuse, and why."""
+    """Show what is wrong with a delivery without loading any of it.
+
+    One row per bad line, with the first fault and field, to send back to whoever produced it.
+    """
     bad = screen_lines(parse_lines(PlantTables(spark, data_dir).delivered_lines())).rejected
     return bad.select("line_id", *LOAD, "reason", "bad_field")
 
@@ -110,19 +137,28 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def narrow_discrete_types(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Narrow the staged discrete tables to the archive's types; return the rows that fit."""
+    """Restage the 64-bit discrete tables in the archive's narrower types.
+
+    A row that would overflow is quarantined whole. Returns the rows that fit, with their ``kind``.
+    """
     wide = PlantTables(spark, data_dir).staged(DISCRETE)
     narrowed = narrow_staged(wide, output_folder(spark, output)).read().stacked()
     return narrowed.select("kind", *LOAD, "time_page", *DISCRETE.reading)
 
 
 def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive state from the staged analog events by keeping every fifth row of each load."""
+    """Thin the staged analog events to state, one in five in a fixed order.
+
+    It suits events at irregular times, few of which would fall exactly on a page.
+    """
     return sample_by_position(PlantTables(spark, data_dir).events(ANALOG), ANALOG)
 
 
 def time_page_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the index of snapshot instants for every staged load."""
+    """Write, for each staged load, the instants at which it has snapshots.
+
+    Viewers step through a day by this index instead of scanning its state.
+    """
     tables, root = PlantTables(spark, data_dir), output_folder(spark, output)
     index = PartitionedTable(spark, f"{root}/pages", {**LOAD, **PAGE}, tuple(LOAD), Layout.COMPACT)
     index.replace(page_index(tables.events(ANALOG), tables.states(DISCRETE)))

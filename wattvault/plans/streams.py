@@ -19,7 +19,10 @@ from wattvault.streaming.sinks import await_all
 
 
 def stream_csv_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse, check and stage each delivered line of CSV exactly once."""
+    """Stage delivered lines as they come, instead of once a day.
+
+    Every line ends up once in the events, the state or the quarantine.
+    """
     root = output_folder(spark, output)
     await_all(loading.start_staging(ArrivingTables(spark, data_dir).delivered_lines(), root))
     area = delivery_area(spark, root)
@@ -30,28 +33,31 @@ def stream_csv_staging(spark: SparkSession, data_dir: str, output: str | None =
 def stream_archive_analog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Archive analog events and state as they are staged, each reading once."""
+    """Archive analog rows as they are staged, instead of once a day.
+
+    The archive ends up as the daily job would leave it, however late or often a row comes.
+    """
     return _archive(spark, data_dir, output, ANALOG)
 
 
 def stream_archive_discrete(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Narrow and archive discrete events and state as they are staged, each reading once."""
+    """Archive discrete rows as they are staged, narrowing them on the way."""
     return _archive(spark, data_dir, output, DISCRETE)
 
 
 def stream_latest_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a table of each analog signal's current value."""
+    """Maintain the newest reading of each analog signal, for displays of the present state."""
     events, root = ArrivingTables(spark, data_dir).events(ANALOG), output_folder(spark, output)
     await_all(live_tables.start_current_values(events, root))
     return live_tables.current_values(spark, root).read().drop("bucket")
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep hourly statistics of each analog signal."""
+    """Maintain each analog signal's hourly count, extremes and mean, open hours included."""
     # A backlog is taken whole, because its files need not lie in the order of their load days.
     events = ArrivingTables(spark, data_dir, bytes_per_batch=None).events(ANALOG)
     root = output_folder(spark, output)
@@ -62,18 +68,18 @@ def stream_window_stats(spark: SparkSession, data_dir: str, output: str | None =
 def stream_discrete_changes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep a sequence-of-events log of discrete state changes."""
+    """Maintain the log of discrete state changes, in the order in which they were measured."""
     return _keep_log(spark, data_dir, output, event_logs.change_log())
 
 
 def stream_range_alarms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a log of analog signals leaving and re-entering their unit's range."""
+    """Maintain the log of alarms that go on and off as analog values cross their unit's limits."""
     log = event_logs.alarm_log(PlantTables(spark, data_dir).catalog())
     return _keep_log(spark, data_dir, output, log)
 
 
 def stream_event_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a table of bursts of closely spaced events from one analog signal."""
+    """Maintain the list of flurries of analog events, which often accompany a disturbance."""
     return _keep_log(spark, data_dir, output, event_logs.burst_log())
 
 

@@ -1,9 +1,10 @@
-from tests.builders import DAY_1, DAY_2, data_files, values
+from tests.builders import DAY_1, DAY_2, catalog, data_files, values
 from tests.comparison import assert_same_rows
 from wattvault.cli import main
 from wattvault.model.loads import Load
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.sources.archive import Archive
+from wattvault.sources.database import embedded_database
 from wattvault.sources.staging import StagingArea
 
 
@@ -31,6 +32,21 @@ def test_days_go_from_the_catalog_to_the_archive_and_out_of_staging(spark, small
     assert area.staged_loads() == set() and data_files(area.events.path)
 
 
+def test_a_day_runs_from_a_catalog_in_a_database(spark, root, configure):
+    places = ["--staging", f"{root}/staging", "--archive", f"{root}/archive"]
+    with embedded_database(spark) as database:
+        database.write(catalog(spark, {"signal_indx": 7, "sub_sys": 85}), "link_signals", "replace")
+        configure("spark.wattvault.jdbc.plant.url", database.options["url"])
+        main(["run-day", "--catalog-profile", "plant", *places, "--day", str(DAY_1)], spark)
+    assert values(Archive(spark, places[-1], DISCRETE).read(), "num_sign") == [7] * 24
+
+
+def test_catching_up_stages_the_loads_that_the_log_lacks(spark, empty_plant, root):
+    period = ["--since", str(DAY_1), "--day", str(DAY_1)]
+    main(["catch-up", "--data", empty_plant, "--staging", root, *period], spark)
+    assert StagingArea(spark, root, ANALOG).staged_loads() == {Load(10, DAY_1), Load(80, DAY_1)}
+
+
 def test_a_refused_load_fails_the_command(spark, hostile_plant, root, capsys):
     assert main(["load-csv", "--data", hostile_plant, "--staging", root, "--strict"], spark) == 1
     assert "80/2025-11-05" in capsys.readouterr().err

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wattvault.model.loads import FIRST_LOAD_DAY, Load
+from wattvault.model.loads import FIRST_LOAD_DAY
 from wattvault.model.schemas import ANALOG, LOAD
 from wattvault.model.subsystems import FAST_ANALOG
 from wattvault.operators.admission import screen
@@ -12,7 +12,6 @@ from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import select_signals
 from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.operators.grid import stand_in_load
-from wattvault.operators.loads import with_load
 from wattvault.operators.readings import readings_among
 from wattvault.operators.shaping import in_time_ranges
 from wattvault.plans import audits, diagnostics, history, reading_steps, staging
@@ -43,7 +42,7 @@ def executed(capsys, configure):
 
 def test_the_grid_needs_no_join_and_no_python(spark, small_plant, explain):
     signals = select_signals(PlantTables(spark, small_plant).catalog(), 10, "%")
-    load = stand_in_load(with_load(signals, Load(10, FIRST_LOAD_DAY)), 9, FAST_ANALOG, seed=1)
+    load = stand_in_load(signals, 9, FAST_ANALOG, FIRST_LOAD_DAY, seed=1)
     assert not re.search("Join|Cartesian|Broadcast|Python", explain(load.events))
 
 

@@ -17,6 +17,8 @@ from wattvault.plans import streams
 from wattvault.plans.sql import statement, with_shared
 from wattvault.runtime import unique_name
 from wattvault.sources.archive import Archive
+from wattvault.sources.tables import ArrivingTables
+from wattvault.streaming.live_tables import current_values, start_current_values
 from wattvault.streaming.punctuality import set_aside_table
 
 TABLES = hostile_tables()
@@ -25,7 +27,9 @@ TABLES = hostile_tables()
 def deliver(folder: Path, table: str, rows: list[dict]) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"{unique_name('part')}.parquet")
+    unfinished = files / ".arriving"
+    pq.write_table(arrow_table(table, rows), unfinished)
+    unfinished.rename(files / f"{unique_name('part')}.parquet")
 
 
 def in_any_order(rows: list[dict]) -> list[list[dict]]:
@@ -149,3 +153,17 @@ def test_a_load_out_of_order_is_not_dropped_silently(spark, tmp_path, root):
     deliver(tmp_path, "analog_event", events(DAY_1, [MIDNIGHT]))
     with pytest.raises(RuntimeError, match="1 rows were left out"):
         streams.stream_window_stats(spark, str(tmp_path), root)
+
+
+def test_a_stream_with_an_interval_keeps_running_in_batches_of_a_given_size(spark, tmp_path, root):
+    deliver(tmp_path, "analog_event", events(DAY_1, [MIDNIGHT]))
+    arriving = ArrivingTables(spark, str(tmp_path), bytes_per_batch=1).events(ANALOG)
+    (query,) = start_current_values(arriving, root, every="1 second")
+    try:
+        for time in (MIDNIGHT + 9, MIDNIGHT + 5):
+            deliver(tmp_path, "analog_event", events(DAY_1, [time]))
+        query.processAllAvailable()
+        assert query.isActive and query.lastProgress.batchId >= 2
+    finally:
+        query.stop()
+    assert values(current_values(spark, root).read(), "time") == [MIDNIGHT + 9]

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,19 +125,21 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return run(spark, args.data)
 
 
-_COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], str] = {
-    stage: "--data --catalog-profile --staging --day --subsystems --seed",
-    catch_up: "--data --catalog-profile --staging --since --day --seed",
-    load_csv: "--data --staging --strict",
-    archive: "--staging --archive --namespace --interval-start --window",
-    backfill: "--staging --archive --namespace --since --window",
-    run_day: "--data --catalog-profile --staging --archive --day --seed --window",
-    clean_up: "--staging --archive --window",
-    deduplicate: "--archive --namespace",
-    repair_clock: "--archive --namespace",
-    release: "--archive --namespace --window",
-    compact: "--archive --namespace --day --subsystems",
-    query: "name --data --output",
+# A tuple among a command's options stands for exactly one of its members.
+_CATALOG = ("--data", "--catalog-profile")
+_COMMANDS = {
+    stage: [_CATALOG, "--staging", "--day", "--subsystems", "--seed"],
+    catch_up: ["--data", "--catalog-profile", "--staging", "--since", "--day", "--seed"],
+    load_csv: ["--data", "--staging", "--strict"],
+    archive: ["--staging", "--archive", "--namespace", "--interval-start", "--window"],
+    backfill: ["--staging", "--archive", "--namespace", "--since", "--window"],
+    run_day: [_CATALOG, "--staging", "--archive", "--day", "--seed", "--window"],
+    clean_up: ["--staging", "--archive", "--window"],
+    deduplicate: ["--archive", "--namespace"],
+    repair_clock: ["--archive", "--namespace"],
+    release: ["--archive", "--namespace", "--window"],
+    compact: ["--archive", "--namespace", "--day", "--subsystems"],
+    query: ["name", "--data", "--output"],
 }
 
 _OPTIONS = {
@@ -190,11 +192,20 @@ def _parser() -> argparse.ArgumentParser:
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         command.set_defaults(run=run)
-        for option in [*options.split(), "--result"]:
-            command.add_argument(option, **_OPTIONS[option])
+        for option in [*options, "--result"]:
+            _add_option(command, option)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, option: str | tuple[str, ...]) -> None:
+    if isinstance(option, str):
+        command.add_argument(option, **_OPTIONS[option])
+        return
+    choice = command.add_mutually_exclusive_group(required=True)
+    for name in option:
+        choice.add_argument(name, **_OPTIONS[name] | {"required": False})
+
+
 def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.catalog_profile:
         return read_catalog(Database.from_profile(spark, args.catalog_profile))

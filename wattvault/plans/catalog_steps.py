@@ -25,6 +25,7 @@ from wattvault.operators.grid import (
 )
 from wattvault.operators.loads import with_load
 from wattvault.plans.common import SEED
+from wattvault.runtime import union_all
 from wattvault.sources.tables import PlantTables
 
 
@@ -59,13 +60,11 @@ def unit_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each staged signal the fixed fields of its subsystem; those it lacks are null."""
-    first, *others = (
+    signals = (
         with_constants(_staged_signals(spark, data_dir, subsystem), subsystem)
         for subsystem in SUBSYSTEMS.values()
     )
-    for signals in others:
-        first = first.unionByName(signals, allowMissingColumns=True)
-    return first.drop("dimension")
+    return union_all(signals, fill_missing=True).drop("dimension")
 
 
 def grid_cross_signals(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD_DAY) -> DataFrame:

@@ -14,14 +14,16 @@ from wattvault.runtime import materialize
 
 def outside_window(staged_rows: DataFrame, window: TimeWindow) -> DataFrame:
     """The staged rows whose time no partition admits, with their table and the reason."""
-    return staged_rows.select(
+    # As a plain comparison, unlike the reason, this lets the scan skip files that are all inside.
+    is_outside = F.isnull("time") | ~F.col("time").between(window.start, window.end - 1)
+    return staged_rows.where(is_outside).select(
         F.concat_ws("_", "family", "kind").alias("source_table"),
         *LOAD,
         "num_sign",
         "time",
         "mcs",
         time_fault(window).alias("reason"),
-    ).where(F.col("time").isNull() | (F.col("time") < window.start) | (F.col("time") >= window.end))
+    )
 
 
 def side_overlap(staged: StagedReadings) -> DataFrame:

@@ -81,9 +81,9 @@ def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames. Unless filled with nulls, their columns must be the same."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -19,8 +19,6 @@ from wattvault.model.schemas import (
 from wattvault.operators.merge import StagedReadings
 from wattvault.sources.files import literal_glob
 
-BYTES_PER_BATCH = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class PlantTables:
@@ -74,10 +72,11 @@ class ArrivingTables(PlantTables):
     """The same tables as streams of their files, each file read once.
 
     Attributes:
-        bytes_per_batch: How much of a backlog one batch takes; ``None`` takes all of it.
+        bytes_per_batch: How much of a backlog one batch takes. By default all of it, since its
+            files may be in any order, and every batch would then reopen every day.
     """
 
-    bytes_per_batch: int | None = BYTES_PER_BATCH
+    bytes_per_batch: int | None = None
 
     def _read(self, name: str, columns: Columns) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(columns))

@@ -4,6 +4,7 @@ A late reading can add, alter or retract entries, which an append-only stream ca
 buffering a busy signal in stream state would put all its readings in one task. So readings are
 filed by day in a table, and the days that a batch reopens are derived again with the batch
 operators. Earlier days contribute only the few rows per signal that they carry over midnight.
+A batch costs as much as the days it reopens, so these logs suit intervals of minutes, not seconds.
 """
 
 from collections.abc import Callable

@@ -3,11 +3,12 @@
 from itertools import groupby
 from unittest.mock import patch
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import history
+from tests.builders import history, values
 from tests.comparison import assert_same_rows
 from wattvault.model.loads import DAY
 from wattvault.model.schemas import DISCRETE
@@ -79,14 +80,29 @@ def test_as_of_join(spark, probes, readings):
     assert found == {probe: nearest(probe) for probe in probes}
 
 
+def slice_sizes(rows) -> list[int]:
+    return values(sliced_readings(rows).groupBy("num_sign", SLICE).count(), "count")
+
+
 def test_only_crowded_days_are_cut_whether_or_not_their_list_is_broadcast(spark):
     burst = [(1, 1000 + second, 0, 1.0) for second in range(400)]
     rows = history(spark, [*burst, (1, DAY, 0, 1.0), (2, 5, 0, 1.0), (2, DAY - 1, 0, 1.0)])
 
-    def sizes():
-        counts = sliced_readings(rows).groupBy("num_sign", SLICE).count().collect()
-        return sorted(row["count"] for row in counts)
-
-    assert sizes() == [1, 2] + [40] * 10
+    sizes = slice_sizes(rows)
+    assert sizes[:2] == [1, 2] and sizes[2:] == pytest.approx([25] * 16, abs=1)
     with patch.object(crowding, "_BROADCAST_ROWS", 0):
-        assert sizes() == [1, 2] + [40] * 10
+        assert slice_sizes(rows) == sizes
+
+
+@pytest.mark.parametrize(
+    "instants",
+    [
+        [(second, 0) for second in range(0, DAY, 18)],
+        [(500, mcs) for mcs in range(600)] + [(hour * 3600, 0) for hour in range(24)],
+        [(500, 0)] * 600,
+    ],
+    ids=["steady flood", "stuck clock", "copies"],
+)
+def test_no_slice_is_much_larger_than_a_task_should_hold(spark, instants):
+    sizes = slice_sizes(history(spark, [(1, time, mcs, 1.0) for time, mcs in instants]))
+    assert sum(sizes) == len(set(instants)) and sizes[-1] <= 42

@@ -14,10 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.functions.times import floor_to
-from wattvault.model.loads import DAY
 from wattvault.operators.readings import READING_ORDER, readings_among
-from wattvault.operators.slices import SLICE, Slicing
+from wattvault.operators.slices import SLICE, Slicing, day_of_slice
 from wattvault.runtime import materialize
 
 _SIGNAL_DAY = ["num_sign", "day"]
@@ -84,12 +82,13 @@ def _context_of_cut_days(slices: DataFrame, bands: int) -> DataFrame:
     def outcomes(values: pd.Series, band: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(_outcomes, values, band), columns=["positions", "starts", "ends"])
 
-    slices = slices.withColumn("day", floor_to(SLICE, DAY))
+    slices = slices.withColumn("day", day_of_slice())
     cut_days = (
         slices.groupBy(_SIGNAL_DAY)
         .agg(((F.max("high") - F.min("low")) / bands).alias("band"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
+    # Only keys are joined by day; the readings themselves stay spread by slice.
     return (
         slices.select(*_SIGNAL_DAY, SLICE)
         .join(cut_days, _SIGNAL_DAY)

@@ -8,9 +8,9 @@ from wattvault.model.loads import HOUR
 from wattvault.model.units import UNITS
 from wattvault.operators.catalog import known_units, parameter_members
 from wattvault.operators.crowding import salted_join
-from wattvault.operators.readings import READING_ORDER, value_summary
+from wattvault.operators.readings import READING_ORDER, readings_among, value_summary
 from wattvault.operators.series import hourly_means
-from wattvault.operators.slices import SLICE, sliced_readings
+from wattvault.operators.slices import Slicing, sliced_readings
 
 
 def hourly_rollup(history: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
     """
     parts = {"readings": F.sum, "total": F.sum, "min_data": F.min, "max_data": F.max}
     is_own = F.col("is_own")
+    readings = readings_among(history)
     points = (
-        sliced_readings(history)
-        .groupBy("num_sign", SLICE, "time")
-        .agg(*value_summary(), F.sum("data").alias("total"))
+        Slicing.measure(readings)
+        .per_second(readings, *value_summary(), F.sum("data").alias("total"))
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .withColumn("block", floor_to("time", seconds) + F.when(is_own, 0).otherwise(seconds))
         .withColumn("offset", F.pmod("time", F.lit(seconds)))

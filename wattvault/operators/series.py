@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import HOUR
-from wattvault.operators.slices import SLICE, sliced_readings
+from wattvault.operators.readings import readings_among
+from wattvault.operators.slices import SLICE, Slicing, sliced_readings
 
 
 def second_means(rows: DataFrame) -> DataFrame:
     """The mean ``data`` of each signal's readings per ``time``."""
-    seconds = sliced_readings(rows).groupBy("num_sign", SLICE, "time")
-    return seconds.agg(F.avg("data").alias("data")).drop(SLICE)
+    readings = readings_among(rows)
+    return Slicing.measure(readings).per_second(readings, F.avg("data").alias("data"))
 
 
 def hourly_means(rows: DataFrame) -> DataFrame:

@@ -8,24 +8,31 @@ slices' edges. The results do not depend on where the cuts are.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.functions.times import floor_to, seconds_between
+from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY
 from wattvault.operators.crowding import crowded_groups, salted_join
 from wattvault.operators.readings import readings_among
 
 SLICE = "_slice"
+"""The column that names a row's slice: the microsecond since 1970 at which the slice starts."""
+
+_MICROS = 1_000_000
+_QUANTILES = 16
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """A slice is a key's UTC day, or an equal part of a day with more rows than a task should hold.
+    """A slice is a key's UTC day, or a part of a day with more rows than a task should hold.
+
+    Such a day is cut at the quantiles of its instants, and evenly between those. So a burst, even
+    within one second, is divided as well as a steady flood.
 
     Attributes:
         key: The column whose timelines are cut.
-        crowded_days: The slices' ``_width`` in seconds for each such key and ``_day``, if any.
+        crowded_days: The ``_quantiles`` and number of ``_parts`` per such key and ``_day``, if any.
     """
 
     key: str
@@ -33,36 +40,63 @@ class Slicing:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str = "num_sign") -> Self:
-        """Find the crowded days, by a job that reads only the key and the time."""
-        span = seconds_between(F.min("time"), F.max("time")) + 1
-        day = floor_to("time", DAY).alias("_day")
-        crowded = crowded_groups(rows.select(key, "time"), [key, day], span.alias("span"))
-        if crowded is None:
-            return cls(key, None)
-        return cls(key, crowded.selectExpr(key, "_day", "ceil(span / _parts) AS _width"))
+        """Find the crowded days, by a job over a sample of ``rows``."""
+        shares = [step / _QUANTILES for step in range(1, _QUANTILES)]
+        quantiles = F.percentile_approx(_instant(), shares).alias("_quantiles")
+        return cls(key, crowded_groups(rows, [key, _midnight().alias("_day")], quantiles))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows, partitioned by key and ``SLICE``, the time at which a slice starts.
+        """The distinct rows with their ``SLICE``, partitioned by key and slice.
 
         One shuffle both removes copies and brings slices together. Only the rows of crowded days,
         which may be crowded by copies, are folded before it.
         """
-        day = floor_to("time", DAY)
+        sliced = self._whole_days(rows)
+        if self.crowded_days is not None:
+            sliced = sliced.union(self._cut_days(rows).distinct())
+        return self._gather(sliced)
+
+    def per_second(self, rows: DataFrame, *figures: Column) -> DataFrame:
+        """Aggregate the distinct rows by key and ``time``; only crowded days are shuffled twice."""
+        whole = self._gather(self._whole_days(rows)).groupBy(self.key, SLICE, "time")
+        seconds = whole.agg(*figures).drop(SLICE)
         if self.crowded_days is None:
-            sliced = rows.withColumn(SLICE, day)
-        else:
-            dated = rows.withColumn("_day", day)
-            marked = dated.join(self.crowded_days, [self.key, "_day"], "left")
-            part = F.col("_day") + floor_to(F.col("time") - F.col("_day"), F.col("_width"))
-            whole = marked.where(F.isnull("_width")).select(*rows.columns, day.alias(SLICE))
-            cut = marked.where(F.isnotnull("_width")).select(*rows.columns, part.alias(SLICE))
-            sliced = whole.union(cut.distinct())
+            return seconds
+        crowded = self._cut_days(rows).drop(SLICE).distinct()
+        return seconds.union(crowded.groupBy(self.key, "time").agg(*figures))
+
+    def _whole_days(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_day", _midnight())
+        if self.crowded_days is not None:
+            dated = dated.join(self.crowded_days, [self.key, "_day"], "left_anti")
+        return dated.select(*rows.columns, F.col("_day").alias(SLICE))
+
+    def _cut_days(self, rows: DataFrame) -> DataFrame:
+        instant, start = F.col("_instant"), F.col("_start")
+        quantiles = [F.col("_quantiles")[step] for step in range(_QUANTILES - 1)]
+        passed = (F.when(quantile <= instant, quantile) for quantile in quantiles)
+        coming = (F.when(quantile > instant, quantile) for quantile in quantiles)
+        end = F.least(F.col("_day") + DAY * _MICROS, *coming)
+        width = F.ceil((end - start) / F.ceil(F.col("_parts") / _QUANTILES))
+        return (
+            rows.withColumns({"_day": _midnight(), "_instant": _instant()})
+            .join(self.crowded_days, [self.key, "_day"])
+            .withColumn("_start", F.greatest("_day", *passed))
+            .select(*rows.columns, (start + floor_to(instant - start, width)).alias(SLICE))
+        )
+
+    def _gather(self, sliced: DataFrame) -> DataFrame:
         # Were the slice nullable, a later join would push a filter below the shuffle in only one of
         # a plan's branches, and Spark could no longer share that shuffle between them.
         sliced = sliced.withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
         return sliced.repartition(self.key, SLICE).distinct()
 
 
+def day_of_slice() -> Column:
+    """A number that the slices of one day share."""
+    return floor_to(SLICE, DAY * _MICROS)
+
+
 def slice_timeline(rows: DataFrame, key: str = "num_sign") -> DataFrame:
     """Measure and slice ``rows``, which should be cheap to read more than once."""
     return Slicing.measure(rows, key).apply(rows)
@@ -76,3 +110,13 @@ def sliced_readings(rows: DataFrame, signals: DataFrame | None = None) -> DataFr
     readings = readings_among(rows)
     wanted = readings if signals is None else salted_join(readings, signals, ["num_sign"])
     return Slicing.measure(readings).apply(wanted)
+
+
+def _midnight() -> Column:
+    return floor_to("time", DAY) * _MICROS
+
+
+def _instant() -> Column:
+    """Microseconds since 1970. An impossible ``mcs`` stays in its second, to keep the order."""
+    within_second = F.greatest(F.lit(0), F.least("mcs", F.lit(_MICROS - 1)))
+    return F.col("time").cast("bigint") * _MICROS + within_second

@@ -1,4 +1,4 @@
-from tests.builders import DAY_1, DAY_2, catalog, data_files, values
+from tests.builders import DAY_1, DAY_2, catalog, data_files, staged, values
 from tests.comparison import assert_same_rows
 from wattvault.cli import main
 from wattvault.model.loads import Load
@@ -53,6 +53,14 @@ def test_a_refused_load_fails_the_command(spark, hostile_plant, root, capsys):
     assert StagingArea(spark, root, ANALOG).staged_loads() == set()
 
 
+def test_strict_archiving_refuses_a_day_outside_the_window(spark, root):
+    StagingArea(spark, f"{root}/staging", ANALOG).publish(staged(spark, [{}, {"time": 5}]))
+    places = ["--staging", f"{root}/staging", "--archive", f"{root}/archive"]
+    limits = ["--interval-start", str(DAY_1), "--window", str(DAY_1), str(DAY_2)]
+    assert main(["archive", *places, *limits, "--strict"], spark) == 1
+    assert Archive(spark, places[-1], ANALOG).loads() == set()
+
+
 def test_named_queries_are_listed_and_run(spark, small_plant, root, capsys):
     main(["list"])
     assert "load_counts" in capsys.readouterr().out

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattvault.jobs import archiving, cleanup, csv_staging, grid_staging, repairs, whole_day
 from wattvault.jobs.database_exchange import read_catalog
 from wattvault.jobs.release import release_quarantine
-from wattvault.model.loads import Load, LoadsRefused, TimeWindow, unix_time
+from wattvault.model.loads import Load, LoadsRefused, TimeWindow, load_day_of, unix_time
 from wattvault.model.schemas import ANALOG, FAMILIES, Family
 from wattvault.model.subsystems import SUBSYSTEMS, subsystem_ids
 from wattvault.plans.common import SEED, for_both_families
@@ -58,8 +58,10 @@ def archive(spark: SparkSession, args: Arguments) -> DataFrame:
 
     def run(family: Family) -> DataFrame:
         area, target = StagingArea(spark, args.staging, family), _archive(spark, args, family)
+        day = load_day_of(args.interval_start)
+        ready = [load for load in area.staged_loads() if load.load_day == day]
         return archiving.archive_interval(
-            area.read(), area.staged_loads(), target, args.interval_start, _window(args)
+            area.read(ready), ready, target, args.interval_start, _window(args), strict=args.strict
         )
 
     return for_both_families(spark, run)
@@ -131,7 +133,7 @@ _COMMANDS = {
     stage: [_CATALOG, "--staging", "--day", "--subsystems", "--seed"],
     catch_up: ["--data", "--catalog-profile", "--staging", "--since", "--day", "--seed"],
     load_csv: ["--data", "--staging", "--strict"],
-    archive: ["--staging", "--archive", "--namespace", "--interval-start", "--window"],
+    archive: ["--staging", "--archive", "--namespace", "--interval-start", "--window", "--strict"],
     backfill: ["--staging", "--archive", "--namespace", "--since", "--window"],
     run_day: [_CATALOG, "--staging", "--archive", "--day", "--seed", "--window"],
     clean_up: ["--staging", "--archive", "--window"],

@@ -106,22 +106,26 @@ def stage_catch_up(
     return catch_up_staging(tables.catalog(), tables.run_log(), root, first, last, seed)
 
 
-def stage_csv_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stage_csv_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Turn the fast analog subsystem's delivered lines into events, state and pages.
 
     Bad lines go to quarantine. Returns the events; those that are also state have a ``time_page``.
     """
-    events = _stage_lines(spark, data_dir, output, FAST_ANALOG).events
+    events = _stage_lines(spark, data_dir, output, FAST_ANALOG, strict).events
     page = F.when(on_page_boundary(), F.col("time")).alias("time_page")
     return events.select("line_id", "load_day", page, *ANALOG.reading)
 
 
-def stage_csv_states(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stage_csv_states(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Turn the slow analog subsystem's delivered lines into state.
 
     Bad lines go to quarantine. Times are taken as they come; only the archive checks them.
     """
-    states = _stage_lines(spark, data_dir, output, SLOW_ANALOG).states
+    states = _stage_lines(spark, data_dir, output, SLOW_ANALOG, strict).states
     return states.select("line_id", "load_day", "time_page", *ANALOG.reading)
 
 
@@ -135,14 +139,14 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrow_discrete_types(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Restage the 64-bit discrete tables in the archive's narrower types.
 
     A row that would overflow is quarantined whole. Returns the rows that fit, with their ``kind``.
     """
     wide = PlantTables(spark, data_dir).staged(DISCRETE)
-    narrowed = narrow_staged(wide, output_folder(spark, output)).read().stacked()
+    narrowed = narrow_staged(wide, output_folder(spark, output), strict=strict).read().stacked()
     return narrowed.select("kind", *LOAD, "time_page", *DISCRETE.reading)
 
 
@@ -179,8 +183,8 @@ def _stage(
 
 
 def _stage_lines(
-    spark: SparkSession, data_dir: str, output: str | None, subsystem: Subsystem
+    spark: SparkSession, data_dir: str, output: str | None, subsystem: Subsystem, strict: bool
 ) -> StagedReadings:
     lines = PlantTables(spark, data_dir).delivered_lines()
-    area = stage_delivery(lines, output_folder(spark, output), subsystem)
+    area = stage_delivery(lines, output_folder(spark, output), subsystem, strict=strict)
     return area.read().where(F.col("sub_sys") == subsystem.id)

@@ -87,9 +87,9 @@ class Archive:
         stored = {_load_of(partition) for partition in self.readings.partitions()}
         return stored - self._half_written()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add archive rows as they are, such as the history of another store."""
-        self.readings.append(with_partitions(rows))
+    def append(self, rows: DataFrame, *, distinct: bool = False) -> None:
+        """Add archive rows as they are, such as the history of another store, or each one once."""
+        self.readings.append(with_partitions(rows), distinct=distinct)
 
     def publish(
         self,

@@ -69,16 +69,20 @@ def _add_lines(area: StagingArea, parsed: DataFrame) -> None:
 
 def _add_readings(archive: Archive, batch: DataFrame, window: TimeWindow | None) -> None:
     loads, in_range = _extent(batch, "time")
-    admitted, rejected = screen(batch.distinct(), archive.family, window)
+    admitted, rejected = screen(batch, archive.family, window)
     scope, key = scope_of(loads), [*LOAD, *archive.family.reading]
 
     def add_admitted() -> None:
+        if not archive.readings.partitions(scope):
+            archive.append(admitted, distinct=True)
+            return
         archived = archive.readings.read(scope).where(in_range)
-        with intermediate(not_yet_stored(admitted, archived, key), "new") as new:
+        with intermediate(not_yet_stored(admitted.distinct(), archived, key), "new") as new:
             archive.append(new)
 
     def add_rejected() -> None:
-        archive.quarantine.append(not_yet_stored(rejected, archive.quarantine.read(scope), key))
+        held = archive.quarantine.read(scope)
+        archive.quarantine.append(not_yet_stored(rejected.distinct(), held, key))
 
     archive.recover()
     run_together(archive.spark, add_admitted, add_rejected)

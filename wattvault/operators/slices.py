@@ -73,15 +73,14 @@ class Slicing:
 
     def _cut_days(self, rows: DataFrame) -> DataFrame:
         instant, start = F.col("_instant"), F.col("_start")
-        quantiles = [F.col("_quantiles")[step] for step in range(_QUANTILES - 1)]
-        passed = (F.when(quantile <= instant, quantile) for quantile in quantiles)
-        coming = (F.when(quantile > instant, quantile) for quantile in quantiles)
-        end = F.least(F.col("_day") + DAY * _MICROS, *coming)
+        passed = F.array_max(F.filter("_quantiles", lambda quantile: quantile <= instant))
+        coming = F.array_min(F.filter("_quantiles", lambda quantile: quantile > instant))
+        end = F.coalesce(coming, F.col("_day") + DAY * _MICROS)
         width = F.ceil((end - start) / F.ceil(F.col("_parts") / _QUANTILES))
         return (
             rows.withColumns({"_day": _midnight(), "_instant": _instant()})
             .join(self.crowded_days, [self.key, "_day"])
-            .withColumn("_start", F.greatest("_day", *passed))
+            .withColumn("_start", F.coalesce(passed, "_day"))
             .select(*rows.columns, (start + floor_to(instant - start, width)).alias(SLICE))
         )
 

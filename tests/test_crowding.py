@@ -34,3 +34,18 @@ def test_crowded_keys_are_spread_even_against_an_aggregate(skewed, configure):
     joined = salted_join(skewed, per_key, ["key"], "left")
     shares = joined.groupBy("key", "last", F.spark_partition_id()).count()
     assert values(shares, "count")[-1] < 10_000 / 3
+
+
+def test_a_crowded_key_within_one_partition_is_spread(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = spark.range(30_000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 30_000))
+    joined = salted_join(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
+    shares = joined.groupBy("last", F.spark_partition_id()).count()
+    assert values(shares, "count")[-1] < 30_000 / 3
+
+
+def test_salting_leaves_columns_of_any_name_and_type_alone(spark, skewed):
+    rows = skewed.selectExpr("*", "id AS _salt", "id AS _PARTS", "map(1, id) AS m", "id AS `a.b`")
+    other = spark.range(-2, 50).toDF("key")
+    assert_same_rows(salted_join(rows, other, ["key"]), rows.join(other, "key"))

@@ -9,6 +9,7 @@ from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER, best_peers, correlate_peers
 from wattvault.operators.series import as_series, hourly_means
 from wattvault.runtime import materialize
+from wattvault.sources.intermediate import workspace
 
 MIN_SHARED_HOURS = 24
 
@@ -36,8 +37,9 @@ def link_groups(catalog: DataFrame) -> DataFrame:
     nodes = signals.join(linked, F.col("signal_indx") == F.col("num_sign"), "left").select(
         "signal_indx", F.coalesce("least_hub", "signal_indx").alias("node"), "params_led"
     )
-    rooted = salted_join(nodes, least_connected(bridges), ["node"], "left")
-    grouped = materialize(rooted.withColumn("group_id", F.coalesce("root", "node")), "groups")
+    with workspace(catalog.sparkSession, "components") as hold:
+        rooted = salted_join(nodes, least_connected(bridges, hold), ["node"], "left")
+        grouped = materialize(rooted.withColumn("group_id", F.coalesce("root", "node")), "groups")
     sizes = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_signals"),
         F.coalesce(F.sum("params_led"), F.lit(0)).alias("group_params"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,6 +13,20 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """``name`` in a form that Spark takes literally, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The value of the first case whose condition holds, or null."""
     (condition, value), *others = cases

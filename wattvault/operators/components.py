@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.operators.crowding import salted_join
-from wattvault.runtime import materialize
+from wattvault.sources.intermediate import Hold
 
 
-def least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame, hold: Hold) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``; roots are left out.
 
     Args:
         edges: Pairs of a ``node`` and a lesser node, its tentative ``root``.
+        hold: Stores the edges after each pass. The result is the last of these tables.
     """
-    edges = materialize(edges, "edges")
+    edges = hold(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        edges = hold(_small_star(hold(_large_star(edges))))
     return edges
 
 

@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvault.functions.columns import quoted, spare_name
 from wattvault.runtime import materialize, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
@@ -49,29 +50,47 @@ def crowded_groups(
     return F.broadcast(rows.sparkSession.createDataFrame(head)) if head.num_rows else None
 
 
+def broadcast_if_short(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows that it is short."""
+    return F.broadcast(table) if table.count() <= _BROADCAST_ROWS else table
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
+    *,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` in which a key that crowds ``rows`` is spread over tasks.
 
     Only the matches of such keys are replicated. Spark's own skew handling cannot be relied on: it
     stands back when the other side is an aggregate, or when the next step groups by the same key.
     ``rows`` should be cheap to read twice.
+
+    Args:
+        spread_by: The columns whose hash deals out the rows of a key, by default all that can be
+            hashed. Rows that agree in them are still dealt out by the partition they come from.
     """
     crowded = crowded_groups(rows.select(*keys), keys)
     if crowded is None:
         return rows.join(other, list(keys), how)
+    salt, needed = (spare_name(stem, rows, other) for stem in ("salt", "parts"))
+    crowded_keys = [spare_name(f"crowded_{key}", rows, other) for key in keys]
+    crowded = crowded.toDF(*crowded_keys, needed)
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, crowded_keys)]
     most_parts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(most_parts))
-    crowded = crowded.toDF(*(f"_crowded_{key}" for key in keys), "_parts")
-    same_key = [F.col(key).eqNullSafe(F.col(f"_crowded_{key}")) for key in keys]
+    parts = F.least(F.coalesce(needed, F.lit(1)), F.lit(most_parts))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(crowded, same_key, "left").select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.join(crowded, same_key, "left").withColumn(salt, value).drop(*crowded.columns)
 
-    dealt_out = salted(rows, F.pmod(F.spark_partition_id(), parts))
+    spread = map(quoted, _hashable_columns(rows) if spread_by is None else spread_by)
+    dealt_out = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread), parts))
     replicated = salted(other, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt_out.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return dealt_out.join(replicated, [*keys, salt], how).drop(salt)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

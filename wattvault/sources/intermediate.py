@@ -1,20 +1,30 @@
 """Tables that a job needs only while it runs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wattvault.runtime import scratch_root, write_and_read
+from wattvault.runtime import scratch_root, unique_name, write_and_read
 from wattvault.sources.files import Folder
 
+Hold = Callable[[DataFrame], DataFrame]
+"""Writes rows as a new table and returns them as read back from there."""
+
 
 @contextmanager
-def intermediate(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a new table in shared scratch space, and drop it after the block.
+def workspace(spark: SparkSession, label: str) -> Iterator[Hold]:
+    """Hold any number of tables in shared scratch space, and drop them after the block.
 
-    If the block fails, the table stays for inspection.
+    If the block fails, the tables stay for inspection.
     """
-    root = scratch_root(rows.sparkSession)
-    with Folder(rows.sparkSession, root).new_subfolder(label) as name:
-        yield write_and_read(rows, f"{root}/{name}/rows")
+    root = scratch_root(spark)
+    with Folder(spark, root).new_subfolder(label) as name:
+        yield lambda rows: write_and_read(rows, f"{root}/{name}/{unique_name('rows')}")
+
+
+@contextmanager
+def intermediate(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Hold ``rows`` in a workspace of their own."""
+    with workspace(rows.sparkSession, label) as hold:
+        yield hold(rows)

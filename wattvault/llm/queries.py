@@ -1,21 +1,49 @@
 """Each operator applied to the whole table of a corpus, with its results in a flat form."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvault.llm import bpe
 from wattvault.llm.domains import DomainClassifier, train_classifier
+from wattvault.llm.html_extraction import extract_main_text
+from wattvault.llm.licenses import bundled_templates, scan_licenses
 from wattvault.llm.mixing import mix_to_targets
+from wattvault.llm.near_duplicates import group_near_duplicates
 from wattvault.llm.quality import judge_by_host, with_text_statistics
 from wattvault.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from wattvault.llm.tables import CorpusTables, labelled_sample
+from wattvault.llm.toxicity import train_toxicity_model
+from wattvault.llm.vocabulary import Vocabulary
 from wattvault.runtime import scratch_folder
 
 # The share of the training tokens that each language should have.
 LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document and decode it again; give the number of tokens and both checksums."""
+    vocabulary = default_vocabulary(tokenizer_dir)
+    encoded = bpe.encode(CorpusTables(spark, data_dir).documents(), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The 50k byte-level vocabulary in a folder, by default that named by ``TOKENIZER_DIR``."""
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return Vocabulary.from_rank_file(folder / "byte_bpe_50k.tiktoken")
+
+
 def domain_mixture(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = LANGUAGE_WEIGHTS
 ) -> DataFrame:
@@ -42,7 +70,7 @@ def language_classifier(
 ) -> DomainClassifier:
     """Learn the languages of ``weights`` from up to ``max_labels`` documents rated as good."""
     good = labels.where(F.col("quality") == 1).select("doc_id")
-    examples = labelled_sample(docs, good, max_labels)
+    examples = labelled_sample(docs.select("doc_id", "text", "lang"), good, max_labels)
     return train_classifier(examples.select("text", F.col("lang").alias("domain")), weights)
 
 
@@ -66,6 +94,12 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None)
     )
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    extracted = extract_main_text(CorpusTables(spark, data_dir).pages())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is kept. Its ``source`` is its host."""
     measured = with_text_statistics(
@@ -84,3 +118,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
         "host_failure_rate",
     )
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, max_labels: int = 100_000
+) -> DataFrame:
+    """How likely each document is toxic, by a model learnt from up to ``max_labels`` labels.
+
+    The labels of a quarter of the documents are ``held_out``, so that the model can be judged.
+    """
+    tables = CorpusTables(spark, data_dir)
+    docs = tables.documents().select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labels = tables.labels().where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = train_toxicity_model(labelled_sample(docs, labels, max_labels))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document comes closest to, if any, and all that it matches."""
+    found = scan_licenses(CorpusTables(spark, data_dir).documents(), bundled_templates(spark))
+    best = F.get("licenses", 0)
+    return found.select(
+        "doc_id",
+        best.license.alias("license"),
+        best.dice.alias("dice"),
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.concat_ws(",", "licenses.license").alias("licenses"),
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is its first."""
+    grouped = group_near_duplicates(CorpusTables(spark, data_dir).documents(), threshold)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")

@@ -1,6 +1,8 @@
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,11 +24,13 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from wattvault.jobs.archiving import archive_interval, archive_staged, backfill, ready_loads, resume
+from wattvault.jobs.strict import refusals
 from wattvault.model.loads import DECLARED_WINDOW, Load, LoadsRefused
 from wattvault.model.schemas import ANALOG
+from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.runtime import unique_name
 from wattvault.sources.archive import Archive
-from wattvault.sources.ledger import LoadLedger
+from wattvault.sources.ledger import LoadLedger, State
 
 
 @pytest.fixture
@@ -35,7 +39,7 @@ def archive(spark, root):
 
 
 def stopped_before_completion():
-    return stopped_at(LoadLedger, "mark", lambda *_, complete: complete)
+    return stopped_at(LoadLedger, "mark", lambda *arguments: State.COMPLETE in arguments)
 
 
 def test_rows_go_to_the_year_of_their_load_and_the_month_of_their_time(spark, archive):
@@ -51,21 +55,37 @@ def test_rows_go_to_the_year_of_their_load_and_the_month_of_their_time(spark, ar
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
-def test_all_signals_of_an_instant_share_a_file(spark, archive, configure):
+@pytest.mark.parametrize("group_rows", [1, 40, 100_000])
+def test_all_rows_of_an_instant_share_a_file_however_many(spark, archive, configure, group_rows):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = [{"time": MIDNIGHT + tick, "num_sign": s} for s in range(20) for tick in range(40)]
-    archive_staged(staged(spark, rows), archive)
+    configure(GROUP_ROWS_SETTING, group_rows)
+    rows = [{"time": MIDNIGHT + 2000 * at, "num_sign": s} for s in range(20) for at in range(40)]
+    archive_staged(staged(spark, rows + [{"num_sign": s} for s in range(4000)]), archive)
     places = archive.read().select("time", F.input_file_name()).distinct()
     assert places.count() == 40 and len(data_files(archive.readings.path)) > 4
 
 
-def test_only_the_instant_of_a_stuck_clock_is_divided(spark, archive, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = [{"time": MIDNIGHT + tick, "num_sign": s} for s in range(20) for tick in range(1, 21)]
-    archive_staged(staged(spark, rows + [{"num_sign": s} for s in range(400)]), archive)
-    places = archive.read().select("time", F.input_file_name()).distinct()
-    files = dict(places.groupBy("time").count().collect())
-    assert files.pop(MIDNIGHT) > 2 and set(files.values()) == {1}
+def test_archiving_reads_its_input_at_most_three_times(spark, archive):
+    rows = staged(spark, [{"mcs": mcs} for mcs in range(500)])
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    events = rows.events.mapInArrow(counted, rows.events.schema)
+    archive_staged(replace(rows, events=events), archive)
+    assert 500 <= seen.value <= 3 * 500
+
+
+def test_the_ledger_ignores_a_clock_that_goes_back(spark, root):
+    ledger, loads = LoadLedger(spark, root), {Load(10, DAY_1)}
+    for state in [State.WRITING, State.COMPLETE] * 5:
+        ledger.mark(loads, state)
+    with patch("time.time_ns", return_value=0), patch("time.time", return_value=0):
+        ledger.mark(loads, State.WRITING)
+    assert (ledger.loads(State.WRITING), ledger.loads(State.COMPLETE)) == (loads, set())
 
 
 def test_yearly_tables_can_be_queried_in_sql(spark, root):
@@ -99,6 +119,7 @@ def test_any_spelling_of_a_folder_means_the_same_in_sql(spark, root, spell):
         archive_staged(staged(spark, [{"time": time}]), archive)
     assert values(archive.read(), "time") == [MIDNIGHT]
     assert values(spark.table(f"{archive.namespace}.data_10_2025"), "time") == [MIDNIGHT]
+    assert spark.sql(f"SHOW PARTITIONS {archive.namespace}.data_10_2025").count() == 1
 
 
 def test_append_adds_to_the_load(spark, archive):
@@ -110,13 +131,14 @@ def test_append_adds_to_the_load(spark, archive):
 
 
 def test_strict_mode_fails_only_the_load_with_a_rejected_row(spark, archive):
-    archive_staged(staged(spark, [{"data": 1.0}]), archive)
+    archive_staged(staged(spark, [{"data": 1.0}, {"time": None}]), archive)
     rows = [{"data": 2.0}, {"time": 5}, {"load_day": DAY_2}]
     with pytest.raises(LoadsRefused, match=f"10/{DAY_1}"):
         archive_staged(staged(spark, rows), archive, DECLARED_WINDOW, strict=True)
 
     assert_same_rows(archive.read().select("load_day", "data"), [(DAY_1, 1.0), (DAY_2, 0.0)])
-    assert values(archive.quarantine.read(), "reason") == ["too_early"]
+    assert values(refusals(archive.quarantine).read(), "reason") == ["too_early"]
+    assert values(archive.quarantine.read(), "reason") == ["no_time"]
 
 
 def test_loading_leaves_nothing_but_the_tables(spark, archive):

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tests.builders import values
 from tests.comparison import assert_same_rows
 from wattvault.operators.crowding import GROUP_ROWS_SETTING, crowded_groups, salted_join
+from wattvault.runtime import materialize
 
 
 @pytest.fixture
@@ -39,7 +40,7 @@ def test_crowded_keys_are_spread_even_against_an_aggregate(skewed, configure):
 def test_a_crowded_key_within_one_partition_is_spread(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(30_000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 30_000))
+    rows = materialize(spark.range(30_000, numPartitions=1).withColumn("key", F.lit(1)), "one_file")
     joined = salted_join(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
     shares = joined.groupBy("last", F.spark_partition_id()).count()
     assert values(shares, "count")[-1] < 30_000 / 3

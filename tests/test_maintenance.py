@@ -20,14 +20,18 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
 from wattvault.jobs import redistribution
-from wattvault.jobs.archiving import archive_staged
+from wattvault.jobs.archiving import archive_staged, backfill
 from wattvault.jobs.cleanup import clean_up_staging, unarchived_rows
+from wattvault.jobs.compaction import compact
 from wattvault.jobs.release import release_quarantine
-from wattvault.jobs.repairs import compact, deduplicate, repair_wall_clock
+from wattvault.jobs.repairs import deduplicate, repair_wall_clock
+from wattvault.jobs.retention import expire
+from wattvault.jobs.strict import refusals
 from wattvault.jobs.upsert import upsert
-from wattvault.model.loads import HOUR, Load, TimeWindow
+from wattvault.model.loads import HOUR, Load, LoadsRefused, TimeWindow
 from wattvault.model.schemas import ANALOG, CODE
 from wattvault.plans.maintenance import archive_redistribute
+from wattvault.sources import rewriting
 from wattvault.sources.archive import Archive
 from wattvault.sources.partitioned import PartitionedTable
 from wattvault.sources.staging import StagingCopy
@@ -66,7 +70,8 @@ def test_a_rewrite_that_stops_midway_loses_no_reading(spark, root):
     archive, _ = archive_of(spark, root, [{}, {}, {"mcs": 1}])
     with stopped_with_old_files_gone():
         deduplicate(archive)
-    assert archive.loads() == {Load(10, DAY_3)}
+    assert archive.loads() == {Load(10, DAY_1), Load(10, DAY_3)}
+    assert values(archive.read(), "mcs") == [0, 0, 1]
     deduplicate(archive)
     assert values(archive.read(), "mcs") == [0, 0, 1]
 
@@ -109,15 +114,90 @@ def test_upsert_moves_a_corrected_reading_to_its_new_load(spark, root):
     assert_same_rows(archive.read(), stored)
 
 
-def test_compaction_merges_files_and_changes_no_row(spark, root):
+def test_upsert_adds_to_the_quarantine_of_earlier_runs(spark, root):
+    archive = Archive(spark, root, ANALOG)
+    archive_staged(staged(spark, [{}, {"time": None}, {CODE: "x" * 26}]), archive)
+    for _ in range(2):
+        upsert(staged(spark, [{"data": 1.0}, {"mcs": None}, {"time": None}]), archive)
+    reasons = values(archive.quarantine.read(), "reason")
+    assert reasons == [f"{CODE}_overflow", "no_identity", "no_time"]
+
+
+def fragmented_archive(spark, root):
     archive, untouched = archive_of(spark, root, [{}])
-    for row in ({}, {"data": None}, {"time": MIDNIGHT + 9, CODE: "padded  "}):
+    for row in ({}, {"data": None}, {"time": MIDNIGHT + 9 * HOUR, CODE: "padded  "}):
         archive.append(frame(spark, ANALOG.archived, [row]))
+    return archive, untouched
+
+
+def test_compaction_merges_files_once_and_changes_no_row(spark, root, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    archive, untouched = fragmented_archive(spark, root)
     stored = archive.read().collect()
+    counts = compact(archive).select("load_day", "files_before", "files_after")
+
+    assert_same_rows(counts, [(DAY_1, 4, 1), (DAY_3, 1, 1)])
+    assert_same_rows(archive.read(), stored)
+    files = data_files(root)
     compact(archive, [Load(10, DAY_1), Load(80, DAY_1)])
+    assert data_files(root) == files and len(files - untouched) == 1
+
 
+def test_a_stopped_compaction_hides_and_doubles_no_row(spark, root):
+    archive, _ = fragmented_archive(spark, root)
+    stored = archive.read().collect()
+    with stopped_with_old_files_gone():
+        compact(archive)
+    assert_same_rows(archive.read(), stored)
+    assert values(compact(archive), "files_after") == [1, 1]
     assert_same_rows(archive.read(), stored)
-    assert len(data_files(root, f"load_day={DAY_1}")) == 1 and untouched <= data_files(root)
+
+
+def test_compaction_keeps_the_small_files_if_their_copy_differs(spark, root):
+    archive, _ = fragmented_archive(spark, root)
+    files = data_files(archive.readings.path)
+    with (
+        patch.object(rewriting, "conform", lambda rows, _: rows.distinct()),
+        pytest.raises(RuntimeError, match="not saved intact"),
+    ):
+        compact(archive)
+    archive.recover()
+    assert data_files(archive.readings.path) == files
+
+
+def test_expiry_moves_old_rows_once_despite_a_stop(spark, root):
+    old = [{"time": MIDNIGHT - 9, "data": -0.0}] * 2 + [{"time": MIDNIGHT - 1, "load_day": DAY_2}]
+    archive, untouched = archive_of(spark, root, [*old, {"time": MIDNIGHT - 1, "data": -0.0}, {}])
+    cold, stored = Archive(spark, f"{root}_cold", ANALOG), archive.read().collect()
+    expire(archive, cold, MIDNIGHT - 5)
+    with stopped_at(Archive, "rewrite", lambda *_: True):
+        expire(archive, cold, MIDNIGHT)
+    with stopped_with_old_files_gone():
+        expire(archive, cold, MIDNIGHT)
+
+    assert_same_rows(
+        expire(archive, cold, MIDNIGHT).drop("sub_sys"),
+        [
+            (DAY_1, "trimmed", 1, 3, MIDNIGHT, MIDNIGHT - 1),
+            (DAY_2, "expired", 0, 1, None, MIDNIGHT - 1),
+            (DAY_3, "untouched", 1, 0, MIDNIGHT, None),
+        ],
+    )
+    assert_same_rows(archive.read().union(cold.read()), stored)
+    assert cold.read().where("CAST(data AS STRING) = '-0.0'").count() == 3
+    assert untouched <= data_files(root) and not list(Path(root).rglob(f"load_day={DAY_2}"))
+    with pytest.raises(ValueError, match="another archive"):
+        expire(archive, Archive(spark, f"file://{root}", ANALOG), MIDNIGHT)
+
+
+def test_a_refused_load_is_not_released_in_part(spark, root):
+    archive, ready = Archive(spark, root, ANALOG), {Load(10, DAY_1)}
+    rows = staged(spark, [*({"mcs": mcs} for mcs in range(5)), {"time": NOVEMBER}])
+    with pytest.raises(LoadsRefused):
+        archive_staged(rows, archive, TimeWindow(MIDNIGHT, NOVEMBER), strict=True)
+    assert release_quarantine(archive).isEmpty()
+    backfill(rows, ready, archive, DAY_1)
+    assert archive.read().count() == 6 and refusals(archive.quarantine).read().isEmpty()
 
 
 def test_released_rows_are_archived_once_despite_a_stop(spark, root):

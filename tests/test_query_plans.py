@@ -13,7 +13,7 @@ from wattvault.operators.catalog import select_signals
 from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.operators.grid import stand_in_load
 from wattvault.operators.readings import readings_among
-from wattvault.operators.shaping import in_time_ranges
+from wattvault.operators.shaping import in_time_slots
 from wattvault.plans import audits, diagnostics, history, reading_steps, staging
 from wattvault.sources.tables import PlantTables
 
@@ -91,6 +91,7 @@ def test_the_as_of_join_shuffles_its_timeline_once(spark, small_plant, executed)
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 1)
 
 
-def test_one_shuffle_both_merges_and_lays_out_a_load(spark, small_plant, executed):
+def test_laying_out_a_load_takes_one_shuffle_and_no_sample(spark, small_plant, executed):
     admitted = screen(PlantTables(spark, small_plant).staged(ANALOG).readings(), ANALOG).admitted
-    assert executed(in_time_ranges(admitted, list(LOAD), distinct=True)).count("Exchange") == 1
+    plan = executed(in_time_slots(admitted, list(LOAD)))
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning"]

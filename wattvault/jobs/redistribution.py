@@ -1,9 +1,10 @@
 """Copy history into a layout of evenly filled segments, each instant wholly within one."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import Family
+from wattvault.operators.merge import checksum
 from wattvault.runtime import run_together
 from wattvault.sources.archive import with_partitions
 from wattvault.sources.partitioned import COMPRESSED, Layout, PartitionedTable
@@ -30,22 +31,15 @@ def redistribute(
         f"{root}/{family.name}/segments",
         {**family.archived, "load_year": "int", "part_month": "date", "segment": "int"},
         ("sub_sys", "load_year", "part_month", "segment"),
-        Layout.TIME_RANGES,
+        Layout.TIME_SLOTS,
         options=COMPRESSED,
     )
     expected, _ = run_together(
         spark,
-        lambda: _fingerprint(history, family),
+        lambda: checksum(history, family.archived),
         lambda: table.replace(with_segment(with_partitions(history), segments)),
     )
-    written = _fingerprint(table.read(), family)
+    written = checksum(table.read(), family.archived)
     if written != expected:
         raise RuntimeError(f"{table.path} differs from its source: {written} against {expected}")
     return table
-
-
-def _fingerprint(history: DataFrame, family: Family) -> Row:
-    """The row count and a checksum that depends on every value but not on the order of rows."""
-    nulls = (F.isnull(name) for name in family.archived)
-    row_hash = F.xxhash64(*family.archived, *nulls).cast("decimal(20,0)")
-    return history.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")).first()

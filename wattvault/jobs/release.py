@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattvault.model.loads import TimeWindow
 from wattvault.model.schemas import LOAD
 from wattvault.operators.admission import rejection_reason, to_archive_rows
-from wattvault.operators.loads import loads_in
+from wattvault.operators.loads import in_loads, loads_in
 from wattvault.operators.merge import not_yet_stored
 from wattvault.runtime import materialize
 from wattvault.sources.archive import Archive
@@ -19,8 +19,8 @@ def release_quarantine(archive: Archive, window: TimeWindow | None = None) -> Da
     """Archive the rows that were too early or too late and that ``window`` now admits.
 
     This needs no staged data, so it also serves loads that were cleaned up. Rows leave the
-    quarantine only after they are archived, and are never added twice. Returns each load that had
-    rows in quarantine, with its ``rows_released`` and ``rows_held``.
+    quarantine only after they are archived, and are never added twice. Returns each published load
+    that had rows in quarantine, with its ``rows_released`` and ``rows_held``.
     """
     family = archive.family
     was_outside = F.col("reason").isin("too_early", "too_late")
@@ -28,7 +28,8 @@ def release_quarantine(archive: Archive, window: TimeWindow | None = None) -> Da
 
     archive.recover()
     counts = F.count_if(is_free).alias("rows_released"), F.count_if(~is_free).alias("rows_held")
-    report = materialize(archive.quarantine.read().groupBy(*LOAD).agg(*counts), "released")
+    of_published_loads = archive.quarantine.read().where(~in_loads(archive.half_written()))
+    report = materialize(of_published_loads.groupBy(*LOAD).agg(*counts), "released")
     loads = loads_in(report.where(F.col("rows_released") > 0))
     if loads:
         held = archive.quarantine.read(scope_of(loads))

@@ -1,12 +1,9 @@
 """Repair an archive in place. Only affected loads are rewritten, and a stop loses no row."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.functions.times import epoch_seconds, month_of, wall_clock
-from wattvault.model.loads import Load
 from wattvault.model.schemas import LOAD, Family
 from wattvault.operators.loads import loads_in
 from wattvault.operators.merge import comparable
@@ -49,13 +46,6 @@ def repair_wall_clock(archive: Archive) -> DataFrame:
     return findings
 
 
-def compact(archive: Archive, loads: Collection[Load]) -> None:
-    """Rewrite ``loads`` unchanged into few sorted files, as is due after continuous archiving."""
-    archive.recover()
-    held = archive.loads().intersection(loads)
-    archive.rewrite(archive.read(held), scope_of(held))
-
-
 def wrong_wall_clocks(history: DataFrame) -> DataFrame:
     """The archive rows whose ``time_normal`` is not their time in UTC."""
     stored, right = F.col("time_normal"), wall_clock("time")

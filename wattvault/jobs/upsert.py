@@ -11,7 +11,6 @@ from wattvault.operators.crowding import salted_join
 from wattvault.operators.merge import StagedReadings
 from wattvault.runtime import materialize, run_together
 from wattvault.sources.archive import PARTITION_BY, Archive, with_partitions
-from wattvault.sources.partitioned import scope_of
 
 IDENTITY = ["sub_sys", "num_sign", "time", "mcs"]
 
@@ -20,21 +19,22 @@ def upsert(staged: StagedReadings, archive: Archive, window: TimeWindow | None =
     """Make the best staged version of each reading its only row in the archive.
 
     The latest load wins, then the greatest value, flags and code. Only partitions that gain or
-    lose a row are rewritten. Returns the resulting archive, each row with the ``action`` that this
-    run took on it: ``inserted``, ``updated`` or ``kept``.
+    lose a row are rewritten, and rejects are added to those of earlier runs. Returns the resulting
+    archive, each row with the ``action`` that this run took on it: ``inserted``, ``updated`` or
+    ``kept``.
     """
     family = archive.family
     no_identity = F.when(F.col("num_sign").isNull() | F.col("mcs").isNull(), "no_identity")
     reason = F.coalesce(rejection_reason(family, window), no_identity)
     checked = staged.readings().withColumn("reason", reason)
-    rejected = checked.where(F.col("reason").isNotNull()).distinct()
+    rejected = checked.where(F.col("reason").isNotNull())
+    archive.recover()
     winners, _ = run_together(
         archive.spark,
         lambda: materialize(_winners(checked.where(F.col("reason").isNull()), family), "winners"),
-        lambda: archive.quarantine.replace(rejected, scope_of(staged.loads())),
+        lambda: archive.add_to_quarantine(rejected, staged.loads()),
     )
 
-    archive.recover()
     replaced = materialize(_places_of(winners, archive), "replaced")
     touched = replaced.select(*PARTITION_BY).union(winners.select(*PARTITION_BY)).distinct()
     scope = [partition.asDict() for partition in touched.collect()]

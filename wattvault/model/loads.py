@@ -34,7 +34,7 @@ class LoadsRefused(Exception):
     """Strict mode found rejected rows. The named loads were not published; all others were."""
 
     def __init__(self, loads: list[Load]):
-        super().__init__(f"rejected rows in loads {', '.join(map(str, loads))}; see the quarantine")
+        super().__init__(f"rejected rows in loads {', '.join(map(str, loads))}; see the refusals")
         self.loads = loads
 
 

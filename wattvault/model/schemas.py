@@ -103,3 +103,10 @@ DISCRETE = Family(
 )
 
 FAMILIES = (ANALOG, DISCRETE)
+
+_LAST_FIELDS = ("pr", "bstate", "bsrc", CODE)
+EITHER_ARCHIVED: Columns = {
+    **{name: kind for name, kind in ANALOG.archived.items() if name not in _LAST_FIELDS},
+    **{name: DISCRETE.archived[name] for name in _LAST_FIELDS},
+}
+"""An archive row of either family: ``data`` is a float, and the other family's flags are null."""

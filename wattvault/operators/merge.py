@@ -1,10 +1,10 @@
 """The two sides of staged loads, and their union without duplicates."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattvault.functions.codes import trimmed
@@ -28,6 +28,12 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, key: Iterable[str]) -> Da
     return rows.alias("arrived").join(stored.alias("stored"), same, "left_anti")
 
 
+def checksum(rows: DataFrame, columns: Collection[str]) -> Row:
+    """The row count and a sum that depends on every value but not on the order of rows."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")).first()
+
+
 @dataclass(frozen=True)
 class StagedReadings:
     """The event and state rows of any number of one family's loads; batches or streams."""

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattvault.functions.times import floor_to
+from wattvault.model.loads import DAY
 from wattvault.model.schemas import Columns
-from wattvault.operators.crowding import estimate_crowding
 
-# Any instant beyond this many fuller ones holds less than a thousandth of the rows.
-_CROWDED_INSTANTS = 1000
+SLOT_SECONDS_SETTING = "spark.wattvault.slotSeconds"
+"""The stretch of a load's time that is always written by one task."""
+
+_DEFAULT_SLOT_SECONDS = 3600
+_ROWS_PER_LARGE_FILE = 5_000_000
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -19,26 +23,26 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
-def in_time_ranges(rows: DataFrame, within: Sequence[str], *, distinct: bool = False) -> DataFrame:
-    """Give each task one sorted range of ``within`` and ``time``, keeping instants whole.
+def in_time_slots(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Deal out fixed slots of ``time`` in each group of ``within``, and sort each task's rows.
+
+    An instant is never divided, and nothing has to be sampled first.
+    """
+    seconds = rows.sparkSession.conf.get(SLOT_SECONDS_SETTING, str(_DEFAULT_SLOT_SECONDS))
+    slot = floor_to("time", int(seconds))
+    return rows.repartition(*within, slot).sortWithinPartitions(*within, "time")
 
-    Copies of a row share their instant, so the same shuffle can make the rows ``distinct``.
 
-    A stuck clock or a much repeated row can put more rows on one instant than a task should hold.
-    Such instants are found in a sample; their copies are folded first, and only they may be
-    divided. ``rows`` should be cheap to read more than once, and must all have a time.
+def in_large_slots(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Like ``in_time_slots``, with only as many slots in a day as each group's rows need.
+
+    ``rows`` should be cheap to read twice, and the groups as few as a table's partitions.
     """
-    order = key = [*within, "time"]
-    if crowded := _crowded_instants(rows):
-        is_crowded = F.col("time").isin(crowded)
-        if distinct:
-            rows = rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
-        rows = rows.withColumn("_origin", F.when(is_crowded, F.spark_partition_id()))
-        key = [*order, "_origin"]
-    ranges = rows.repartitionByRange(*key)
-    return (ranges.distinct() if distinct else ranges).drop("_origin").sortWithinPartitions(*order)
-
-
-def _crowded_instants(rows: DataFrame) -> list[int]:
-    fullest = estimate_crowding(rows.select("time"), ["time"]).orderBy(F.desc("_parts"))
-    return [row.time for row in fullest.take(_CROWDED_INSTANTS)]
+    needed = F.ceil(F.count("*") / _ROWS_PER_LARGE_FILE).alias("_slots")
+    slot = F.floor(F.pmod("time", F.lit(DAY)) * F.col("_slots") / DAY)
+    return (
+        rows.join(F.broadcast(rows.groupBy(*within).agg(needed)), list(within))
+        .repartition(*within, slot)
+        .sortWithinPartitions(*within, "time")
+        .select(*rows.columns)
+    )

@@ -1,5 +1,7 @@
 """Queries that correct, compact and tidy what is stored, each on a working copy."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from wattvault.jobs.cleanup import clean_up_staging
 from wattvault.jobs.redistribution import redistribute
 from wattvault.jobs.release import release_quarantine
 from wattvault.jobs.repairs import deduplicate, repair_wall_clock
+from wattvault.jobs.retention import expire
 from wattvault.jobs.upsert import upsert
-from wattvault.model.loads import DAY, DECLARED_WINDOW
+from wattvault.model.loads import DAY, DECLARED_WINDOW, unix_time
 from wattvault.model.schemas import ANALOG, Family
 from wattvault.plans.common import for_both_families, output_folder, working_archive
 from wattvault.sources.archive import Archive
 from wattvault.sources.staging import StagingCopy
 from wattvault.sources.tables import PlantTables
 
+RETAINED_FROM = unix_time(date(2025, 10, 22))
+
 
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let resent analog readings overwrite their earlier versions.
@@ -62,6 +67,21 @@ def archive_redistribute(
     )
 
 
+def archive_retention(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: int = RETAINED_FROM
+) -> DataFrame:
+    """Move the readings from before ``cutoff`` into a cold archive under ``output``.
+
+    Works on a copy, and returns what each load has left and what it gave up.
+    """
+    tables, cold_root = PlantTables(spark, data_dir), output_folder(spark, output)
+
+    def run(family: Family) -> DataFrame:
+        return expire(working_archive(tables, family), Archive(spark, cold_root, family), cutoff)
+
+    return for_both_families(spark, run)
+
+
 def quarantine_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive within the declared window, then widen it by a year and release what it held back."""
     tables, root = PlantTables(spark, data_dir), output_folder(spark, output)

@@ -1,8 +1,9 @@
 """The archive: compressed columnar history, in one table per subsystem and load year."""
 
+import re
 from collections.abc import Collection
 from dataclasses import replace
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,21 @@ from wattvault.functions.times import month_of
 from wattvault.model.loads import Load
 from wattvault.model.schemas import LOAD, Family
 from wattvault.operators.loads import in_loads
+from wattvault.operators.merge import not_yet_stored
 from wattvault.runtime import run_together
 from wattvault.sources.files import Folder
-from wattvault.sources.ledger import LoadLedger
+from wattvault.sources.ledger import LoadLedger, State
 from wattvault.sources.partitioned import (
     COMPRESSED,
     Layout,
     Partition,
     PartitionedTable,
+    in_scope,
     partition_clause,
     scope_of,
     sql_text,
 )
-from wattvault.sources.rewriting import finish_rewrites, rewrite, unfinished_rewrites
+from wattvault.sources.rewriting import finish_rewrites, rewrite, saved_rows, unfinished_rewrites
 
 WriteMode = Literal["replace", "append"]
 
@@ -42,8 +45,8 @@ def with_partitions(rows: DataFrame) -> DataFrame:
 class Archive:
     """One family's history under ``<root>/<family>``.
 
-    Each file holds one sorted range of a load's times. So an instant's signals lie together, and a
-    scan for a period skips the other files by their statistics.
+    Each file holds whole slots of a load's time, in order. So an instant's signals lie together,
+    and a scan for a period skips the rest by the files' statistics.
 
     Args:
         spark: The session.
@@ -65,7 +68,7 @@ class Archive:
             f"{self.path}/readings",
             {**family.archived, "load_year": "int", "part_month": "date"},
             PARTITION_BY,
-            Layout.TIME_RANGES,
+            Layout.TIME_SLOTS,
             options=COMPRESSED,
         )
         self.quarantine = PartitionedTable(
@@ -77,20 +80,41 @@ class Archive:
         )
         self.ledger = LoadLedger(spark, f"{self.path}/ledger")
 
+    @property
+    def location(self) -> str:
+        """The family's folder in full, however it was spelt."""
+        return Folder(self.spark, self.path).location
+
     def read(self, loads: Collection[Load] | None = None) -> DataFrame:
-        """The rows of ``loads``, by default of all, except loads that are only half written."""
+        """The rows of ``loads``, by default of all, except loads that are only half written.
+
+        Partitions whose rewrite is unfinished are read from its saved copy.
+        """
         stored = self.readings.read(None if loads is None else scope_of(loads))
-        return stored.where(~in_loads(self._half_written()))
+        for name, scope in unfinished_rewrites(self.readings).items():
+            saved = saved_rows(self.readings, name)
+            saved = saved if loads is None else saved.where(in_loads(loads))
+            stored = stored.where(~in_scope(scope)).unionByName(saved)
+        return stored.where(~in_loads(self.half_written()))
 
     def loads(self) -> set[Load]:
-        """The loads of which ``read`` returns rows."""
-        stored = {_load_of(partition) for partition in self.readings.partitions()}
-        return stored - self._half_written()
+        """The loads that are stored whole."""
+        partitions = chain(self.readings.partitions(), *unfinished_rewrites(self.readings).values())
+        return set(map(_load_of, partitions)) - self.half_written()
+
+    def half_written(self) -> set[Load]:
+        """The loads that a job began to publish and did not finish."""
+        return self.ledger.loads(State.WRITING)
 
     def append(self, rows: DataFrame, *, distinct: bool = False) -> None:
         """Add archive rows as they are, such as the history of another store, or each one once."""
         self.readings.append(with_partitions(rows), distinct=distinct)
 
+    def add_to_quarantine(self, rejected: DataFrame, loads: Collection[Load]) -> None:
+        """Add each rejected row of ``loads`` that their quarantine does not hold yet."""
+        held, key = self.quarantine.read(scope_of(loads)), [*LOAD, *self.family.reading]
+        self.quarantine.append(not_yet_stored(rejected.distinct(), held, key))
+
     def publish(
         self,
         admitted: DataFrame,
@@ -134,7 +158,8 @@ class Archive:
     def declare_tables(self, loads: Collection[Load]) -> list[str]:
         """Register the yearly tables and partitions of ``loads``, and return the tables' names.
 
-        Whatever exists already is kept. Without a namespace there is nothing to do.
+        Partitions of theirs that no longer have files are unregistered. Without a namespace there
+        is nothing to do.
         """
         if not self.namespace:
             return []
@@ -147,11 +172,6 @@ class Archive:
             self._declare_year(names[-1], list(of_table))
         return names
 
-    def _half_written(self) -> set[Load]:
-        scopes = unfinished_rewrites(self.readings).values()
-        rewritten = {_load_of(partition) for scope in scopes for partition in scope}
-        return rewritten | self.ledger.loads(complete=False)
-
     def _declare_year(self, name: str, loads: list[Load]) -> None:
         outer, inner = PARTITION_BY[:2], PARTITION_BY[2:]
         whole = self.readings
@@ -161,12 +181,22 @@ class Archive:
             columns={key: kind for key, kind in whole.columns.items() if key not in outer},
             partition_by=inner,
         ).declare(name)
-        clauses = [
-            partition_clause({key: partition[key] for key in inner})
+        stored = {
+            tuple(str(partition[key]) for key in inner)
             for partition in whole.partitions(scope_of(loads))
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        }
+        days = {str(load.load_day) for load in loads}
+        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+        known = {tuple(re.findall("=([^/]*)", path)) for (path,) in listed}
+        emptied = {(month, day) for month, day in known - stored if day in days}
+        for change, partitions, separator in [
+            ("ADD IF NOT EXISTS", stored - known, " "),
+            ("DROP IF EXISTS", emptied, ", "),
+        ]:
+            clauses = [partition_clause(dict(zip(inner, values))) for values in sorted(partitions)]
+            if clauses:
+                self.spark.sql(f"ALTER TABLE {name} {change} {separator.join(clauses)}")
+        self.spark.catalog.refreshTable(name)
 
 
 def _load_of(partition: Partition) -> Load:

@@ -1,25 +1,36 @@
 """Completion marks, which tell a finished load from one that a stopped job left half written."""
 
-import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from enum import StrEnum, auto
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from wattvault.model.loads import Load
 from wattvault.model.schemas import LOAD, ddl
-from wattvault.runtime import small_frame
+from wattvault.runtime import small_frame, unique_name
 from wattvault.sources.files import Folder
 
-_MARK = {**LOAD, "complete": "boolean"}
+_MARK = {**LOAD, "state": "string"}
+
+
+class State(StrEnum):
+    """Where a load stands."""
+
+    WRITING = auto()
+    """A job has begun to write it and has not finished."""
+    COMPLETE = auto()
+    """All its tables are written."""
+    WITHDRAWN = auto()
+    """It was complete, has served its purpose and is not wanted again."""
 
 
 class LoadLedger:
-    """An append-only table of marks; a load's latest mark says whether it is complete.
+    """An append-only table of marks; a load's latest mark gives its state.
 
-    Every set of marks has a folder of its own, so jobs on different loads may run at the same
-    time. One load must have one writer at a time.
+    Each set of marks is numbered after the latest one, so no clock has a say in their order. It has
+    a folder of its own, so jobs on different loads may run at the same time and even draw the same
+    number. One load must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,21 +39,24 @@ class LoadLedger:
 
     @contextmanager
     def writing(self, loads: Collection[Load]) -> Iterator[None]:
-        """Mark ``loads`` incomplete for the block, and complete only if it succeeds."""
-        self.mark(loads, complete=False)
+        """Mark ``loads`` as being written for the block, and complete only if it succeeds."""
+        self.mark(loads, State.WRITING)
         yield
-        self.mark(loads, complete=True)
+        self.mark(loads, State.COMPLETE)
 
-    def mark(self, loads: Collection[Load], *, complete: bool) -> None:
+    def mark(self, loads: Collection[Load], state: State) -> None:
         """Record the same state for all ``loads`` at once."""
         if loads:
-            marks = small_frame(self._spark, _MARK, [(*load, complete) for load in loads])
-            marks.coalesce(1).write.parquet(f"{self._path}/marked_at={time.time_ns()}")
+            earlier = Folder(self._spark, self._path).matches("number=*")
+            number = 1 + max((int(name.removeprefix("number=")) for name in earlier), default=0)
+            marks = small_frame(self._spark, _MARK, [(*load, state.value) for load in loads])
+            marks.coalesce(1).write.parquet(f"{self._path}/number={number}/by={unique_name('job')}")
 
-    def loads(self, *, complete: bool) -> set[Load]:
-        """The loads whose latest mark is the given one."""
+    def loads(self, *states: State) -> set[Load]:
+        """The loads that are in one of ``states``."""
         if not Folder(self._spark, self._path).exists():
             return set()
-        marks = self._spark.read.schema(ddl({**_MARK, "marked_at": "bigint"})).parquet(self._path)
-        latest = marks.groupBy(*LOAD).agg(F.max_by("complete", "marked_at").alias("complete"))
-        return {Load(*row[:2]) for row in latest.collect() if row.complete == complete}
+        marks = self._spark.read.schema(ddl({**_MARK, "number": "bigint"})).parquet(self._path)
+        in_order = sorted(marks.select("number", "state", *LOAD).collect())
+        latest = {Load(*load): state for _, state, *load in in_order}
+        return {load for load, state in latest.items() if state in states}

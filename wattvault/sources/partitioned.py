@@ -1,16 +1,19 @@
 """A typed, partitioned table of files whose partitions can be replaced one by one."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from enum import Enum, auto
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from wattvault.model.loads import Load
 from wattvault.model.schemas import Columns, ddl
-from wattvault.operators.shaping import conform, in_time_ranges
+from wattvault.operators.shaping import conform, in_large_slots, in_time_slots
 from wattvault.runtime import small_frame, unique_name
 from wattvault.sources.files import Folder
 
@@ -31,8 +34,10 @@ class Layout(Enum):
     """No shuffle: each task writes a file for every partition that it has rows of."""
     COMPACT = auto()
     """Few files per partition; Spark merges small partitions and splits large ones."""
-    TIME_RANGES = auto()
-    """Each file holds one sorted range of times, so scans for a period can skip the others."""
+    TIME_SLOTS = auto()
+    """Each file holds whole slots of time in order, so scans for a period skip most of it."""
+    LARGE_FILES = auto()
+    """Like ``TIME_SLOTS`` in as few files as will do, at the price of counting the rows first."""
 
 
 def scope_of(loads: Iterable[Load]) -> list[Partition]:
@@ -40,6 +45,15 @@ def scope_of(loads: Iterable[Load]) -> list[Partition]:
     return [load._asdict() for load in loads]
 
 
+def in_scope(scope: Iterable[Partition]) -> Column:
+    """Whether a row belongs to one of the partitions in ``scope``."""
+    listed = defaultdict(list)
+    for partition in scope:
+        listed[tuple(partition)].append("/".join(map(str, partition.values())))
+    tests = (F.concat_ws("/", *names).isin(values) for names, values in listed.items())
+    return reduce(or_, tests, F.lit(False))
+
+
 def sql_text(text: str) -> str:
     """Spell ``text`` as a string literal of Spark SQL."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
@@ -89,7 +103,7 @@ class PartitionedTable:
         return reader.schema(ddl(self.columns)).load(paths).select(*self.columns)
 
     def partitions(self, scope: Iterable[Partition] = WHOLE_TABLE) -> list[Partition]:
-        """The partitions within ``scope`` that hold files, found without reading any."""
+        """The partitions within ``scope`` that hold files, in the order of their paths."""
         return list(self._file_per_partition(scope).values())
 
     def append(self, rows: DataFrame, *, distinct: bool = False) -> None:
@@ -110,19 +124,19 @@ class PartitionedTable:
         self.clear([partition for file, partition in before.items() if self._folder.exists(file)])
 
     def clear(self, scope: Iterable[Partition]) -> None:
-        """Leave no rows in the partitions in ``scope``. Absent partitions are no error."""
-        partitions = self.partitions(scope)
-        if not partitions:
-            return
-        table = unique_name("wattvault")
-        nothing = small_frame(self.spark, self.columns).drop(*self.partition_by)
-        self.declare(table)
-        try:
-            for partition in partitions:
-                target = f"{table} {partition_clause(partition)}"
+        """Overwrite the partitions in ``scope`` with no rows. Absent partitions are no error."""
+        *outer, last = self.partition_by
+        columns = {name: kind for name, kind in self.columns.items() if name not in outer}
+        for partition in self.partitions(scope):
+            nothing = small_frame(self.spark, columns).drop(last)
+            parent, _, _ = f"{self.path}/{self._folder_pattern(partition)}".rpartition("/")
+            view = unique_name("wattvault")
+            self.spark.read.load(parent, self.file_format, ddl(columns)).createTempView(view)
+            try:
+                target = f"{view} {partition_clause({last: partition[last]})}"
                 self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
+            finally:
+                self.spark.catalog.dropTempView(view)
 
     def create_empty(self, partition: Partition) -> None:
         """Give an absent partition a file without rows, from which other tools get its schema."""
@@ -148,11 +162,13 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame, distinct: bool) -> DataFrameWriter:
         rows = conform(rows, self.columns)
-        if self.layout is Layout.TIME_RANGES:
-            rows = in_time_ranges(rows, self.partition_by, distinct=distinct)
-        elif distinct:
+        if distinct:
             rows = rows.distinct()
-        if self.layout is Layout.COMPACT:
+        if self.layout is Layout.TIME_SLOTS:
+            rows = in_time_slots(rows, self.partition_by)
+        elif self.layout is Layout.LARGE_FILES:
+            rows = in_large_slots(rows, self.partition_by)
+        elif self.layout is Layout.COMPACT:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.options)
         return writer.partitionBy(*self.partition_by)

@@ -10,16 +10,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from wattvault.model.schemas import ddl
+from wattvault.operators.merge import checksum
 from wattvault.operators.shaping import conform
 from wattvault.runtime import small_frame
 from wattvault.sources.files import Folder
 from wattvault.sources.partitioned import Partition, PartitionedTable
 
 
-def rewrite(table: PartitionedTable, rows: DataFrame, scope: Collection[Partition]) -> None:
+def rewrite(
+    table: PartitionedTable, rows: DataFrame, scope: Collection[Partition], *, verify: bool = False
+) -> None:
     """Like ``table.replace``, for ``rows`` that were read from ``table``.
 
-    Call ``finish_rewrites`` before reading them.
+    Call ``finish_rewrites`` before reading them. With ``verify``, the old files stay unless the
+    saved copy, read back, has the checksum of ``rows``.
     """
     if not table.partitions(scope):
         table.replace(rows, scope=[])
@@ -29,6 +33,9 @@ def rewrite(table: PartitionedTable, rows: DataFrame, scope: Collection[Partitio
         keys = {key: table.columns[key] for key in table.partition_by}
         listing = small_frame(table.spark, keys, [[*map(part.get, keys)] for part in scope])
         conform(rows, table.columns).write.parquet(f"{copies.path}/{name}/rows")
+        saved = saved_rows(table, name)
+        if verify and checksum(saved, table.columns) != checksum(rows, table.columns):
+            raise RuntimeError(f"{table.path} is left as it was: its rows were not saved intact")
         listing.coalesce(1).write.parquet(f"{copies.path}/{name}/scope")
         copies.create(f"{name}/saved")
         _apply(table, name, scope)
@@ -47,6 +54,11 @@ def unfinished_rewrites(table: PartitionedTable) -> dict[str, list[Partition]]:
     return scopes
 
 
+def saved_rows(table: PartitionedTable, name: str) -> DataFrame:
+    """The rows that the rewrite ``name`` has saved."""
+    return table.spark.read.schema(ddl(table.columns)).parquet(f"{_copies(table).path}/{name}/rows")
+
+
 def finish_rewrites(table: PartitionedTable) -> list[Partition]:
     """Complete every rewrite that stopped after saving its rows, and return what they covered."""
     unfinished = unfinished_rewrites(table)
@@ -56,10 +68,8 @@ def finish_rewrites(table: PartitionedTable) -> list[Partition]:
 
 
 def _apply(table: PartitionedTable, name: str, scope: Collection[Partition]) -> None:
-    copies = _copies(table)
-    rows = table.spark.read.schema(ddl(table.columns)).parquet(f"{copies.path}/{name}/rows")
-    table.replace(rows, scope)
-    copies.create(f"{name}/applied")
+    table.replace(saved_rows(table, name), scope)
+    _copies(table).create(f"{name}/applied")
 
 
 def _copies(table: PartitionedTable) -> Folder:

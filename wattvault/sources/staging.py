@@ -10,7 +10,7 @@ from wattvault.model.subsystems import Subsystem
 from wattvault.operators.merge import StagedReadings
 from wattvault.operators.snapshots import share_pages
 from wattvault.runtime import run_together, scratch_folder
-from wattvault.sources.ledger import LoadLedger
+from wattvault.sources.ledger import LoadLedger, State
 from wattvault.sources.partitioned import PartitionedTable, scope_of
 
 
@@ -42,7 +42,11 @@ class StagingArea:
 
     def staged_loads(self) -> set[Load]:
         """The loads all of whose tables are complete."""
-        return self.ledger.loads(complete=True)
+        return self.ledger.loads(State.COMPLETE)
+
+    def settled_loads(self) -> set[Load]:
+        """The loads that need no staging: those that are staged or have been withdrawn."""
+        return self.ledger.loads(State.COMPLETE, State.WITHDRAWN)
 
     def read(self, loads: Collection[Load] | None = None) -> StagedReadings:
         """The events and state of the completely staged loads, or of those among ``loads``."""
@@ -82,7 +86,7 @@ class StagingArea:
 
     def withdraw(self, loads: Collection[Load]) -> None:
         """Stop counting ``loads`` as staged. Their files are left for the area's owner to free."""
-        self.ledger.mark(loads, complete=False)
+        self.ledger.mark(loads, State.WITHDRAWN)
 
 
 class StagingCopy(StagingArea):

@@ -26,7 +26,8 @@ from wattvault.streaming.sinks import start_stream
 def start_staging(lines: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
     """Add each arriving line of CSV once to the analog events, the state or the bad lines.
 
-    The stream cannot know when a day's delivery is over, so it marks no load as staged.
+    The stream cannot know when a day's delivery is over, so it marks no load as staged. Call
+    ``close_streamed_days`` once it is.
     """
     area = delivery_area(lines.sparkSession, root)
 
@@ -80,12 +81,8 @@ def _add_readings(archive: Archive, batch: DataFrame, window: TimeWindow | None)
         with intermediate(not_yet_stored(admitted.distinct(), archived, key), "new") as new:
             archive.append(new)
 
-    def add_rejected() -> None:
-        held = archive.quarantine.read(scope)
-        archive.quarantine.append(not_yet_stored(rejected.distinct(), held, key))
-
     archive.recover()
-    run_together(archive.spark, add_admitted, add_rejected)
+    run_together(archive.spark, add_admitted, lambda: archive.add_to_quarantine(rejected, loads))
     archive.declare_tables(loads)
 
 

@@ -1,18 +1,30 @@
 """Against an embedded database, which lives in the session's own process and opens no port."""
 
 import math
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_1, catalog, staged, stopped_at, values
+from tests.builders import DAY_1, DAY_2, MIDNIGHT, catalog, staged, stopped_at, values
 from tests.comparison import assert_same_rows
-from wattvault.jobs.database_exchange import pull_merged_day, read_catalog, scan_catalog
-from wattvault.model.schemas import CODE, DISCRETE
+from wattvault.jobs.archiving import archive_staged
+from wattvault.jobs.database_exchange import (
+    READING_KEY,
+    archive_through_database,
+    publish_day,
+    publish_pages,
+    pull_merged_day,
+    read_catalog,
+    scan_catalog,
+)
+from wattvault.model.loads import DECLARED_WINDOW
+from wattvault.model.schemas import ANALOG, CODE, DISCRETE, PAGE
 from wattvault.model.subsystems import SUBSYSTEMS
 from wattvault.operators.catalog import select_signals
 from wattvault.runtime import small_frame
+from wattvault.sources.archive import Archive
 from wattvault.sources.database import Database, embedded_database, profile_or_embedded
 from wattvault.sources.partitioned import PartitionedTable
 
@@ -23,6 +35,15 @@ def database(spark):
         yield embedded
 
 
+def column_types(database: Database, table: str) -> list[str]:
+    with database._connection() as connection:
+        columns = connection.createStatement().executeQuery(f"SELECT * FROM {table}").getMetaData()
+        return [
+            columns.getColumnTypeName(at).replace("VARCHAR", f"VARCHAR({columns.getPrecision(at)})")
+            for at in range(1, columns.getColumnCount() + 1)
+        ]
+
+
 @pytest.mark.parametrize(
     ("mode", "expected"), [("append", [0, 0, 1]), ("if_absent", [0]), ("replace", [0, 1])]
 )
@@ -60,8 +81,59 @@ def test_parallel_read_finds_odd_rows(spark, database):
     rows = [(None, math.nan, None), (-7, math.inf, ""), (50, 0.1, "a "), (10**6, None, "Ж")]
     written = small_frame(spark, {"time": "int", "data": "double", CODE: "string"}, rows)
     database.write(written, "odd", "replace")
-    found = database.read("odd", "time")
-    assert_same_rows(found.withColumn("data", found.data.cast("double")), rows)
+    assert_same_rows(database.read("odd", "time", columns=dict(written.dtypes)), rows)
+
+
+def test_one_instant_and_missing_times_are_shared_among_connections(spark, database):
+    time, signal = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END", "nullif(id % 50, 0)"
+    rows = spark.range(900).selectExpr("id", f"{time} AS time", f"{signal} AS num_sign")
+    database.write(rows, "stuck", "replace", READING_KEY)
+    found = database.read("stuck", *READING_KEY)
+    assert_same_rows(found, rows)
+    assert values(found.groupBy(F.spark_partition_id()).count(), "count")[-1] <= 900 / 4
+
+
+def test_tables_get_declared_types_even_without_rows(spark, database):
+    publish_day(database, staged(spark, [{CODE: None}]), DAY_1)
+    numbers = ["INTEGER", "INTEGER", "BIGINT", "VARCHAR(32)", *["SMALLINT"] * 4]
+    for table in ("tmp_10_2025_10_26_event", "tmp_80_2025_10_26_event"):
+        assert column_types(database, table) == [*numbers, "VARCHAR(4000)"]
+
+
+def test_analog_page_tables_are_made_once_and_discrete_ones_replaced(spark, database):
+    def pages(sub_sys: int) -> list[int]:
+        return values(database.read(f"tmp_{sub_sys}_2025_10_26_time"), "time_page")
+
+    polls = staged(spark, [], [{"sub_sys": 16}], DISCRETE).states
+    publish_pages(database, staged(spark, [{"time": 5}, {"time": 6}]).events, polls)
+    database.drop_table("tmp_80_2025_10_26_time")
+    database.write(small_frame(spark, PAGE, [(1,)]), "tmp_16_2025_10_26_time", "append")
+    publish_pages(database, staged(spark, [{"time": 10}]).events, polls)
+
+    assert pages(10) == pages(80) == [5] and pages(16) == [MIDNIGHT + 3600 * h for h in range(24)]
+    assert column_types(database, "tmp_80_2025_10_26_time") == ["INTEGER"]
+
+
+@pytest.mark.parametrize(
+    ("family", "sub_sys", "odd_values"),
+    [(ANALOG, 10, [math.nan, -math.inf, 1e-40, None]), (DISCRETE, 16, [2**15, -(2**15), None])],
+)
+def test_the_route_through_the_database_equals_the_direct_one(
+    spark, database, root, family, sub_sys, odd_values
+):
+    odd = [{"time": None}, {"time": 5}, {CODE: ""}, {CODE: "Ж" * 26}, {"load_day": DAY_2}]
+    rows = [row | {"sub_sys": sub_sys} for row in [*odd, *({"data": v} for v in odd_values)]]
+    loads = staged(spark, rows, rows[1:], family)
+    direct, routed = (Archive(spark, f"{root}/{name}", family) for name in ("direct", "routed"))
+    archive_staged(loads, direct, DECLARED_WINDOW)
+    with stopped_at(Archive, "declare_tables", lambda *_: True):
+        archive_through_database(database, loads, routed, DECLARED_WINDOW)
+    assert routed.read().isEmpty() and database.has_table(f"data_{sub_sys}_2025_10_26")
+
+    archive_through_database(database, loads, routed, DECLARED_WINDOW)
+    assert_same_rows(routed.read(), direct.read())
+    assert_same_rows(routed.quarantine.read(), direct.quarantine.read())
+    assert not database.has_table(f"data_{sub_sys}_2025_10_26")
 
 
 def test_names_and_patterns_cannot_alter_statements(spark, database):
@@ -81,7 +153,9 @@ def test_catalog_scan_fetches_only_what_it_needs(spark, database, capsys):
     assert_same_rows(signals, [(10, 1, "00EN6", "А", 335.0, 346.0), (85, None, "x ", *[None] * 3)])
     signals.explain("formatted")
     plan = capsys.readouterr().out
-    assert "*EqualTo(sub_sys,10)" in plan and "signal_name" not in plan
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert "EqualTo(sub_sys,10)" in pushed and f"StringContains({CODE},eN6)" in pushed
+    assert "signal_name" not in plan
 
 
 def test_profiles_come_from_the_session(spark, database, configure):

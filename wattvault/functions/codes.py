@@ -1,5 +1,9 @@
 """Plant codes: fixed-width text in which trailing spaces mean nothing."""
 
+import re
+from functools import reduce
+from itertools import product
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -9,6 +13,7 @@ from wattvault.functions.columns import ColumnOrName, column
 from wattvault.model.schemas import CODE, CODE_WIDTH
 
 _TO_ASCII_UPPER = str.maketrans(ascii_lowercase, ascii_uppercase)
+_TELLING_CHARS = 4
 
 
 def trimmed(code: ColumnOrName = CODE) -> Column:
@@ -41,3 +46,15 @@ def code_like(pattern: str, code: ColumnOrName = CODE, *, case_sensitive: bool =
     if case_sensitive:
         return column(code).like(pattern)
     return ascii_upper(code).like(pattern.translate(_TO_ASCII_UPPER))
+
+
+def may_be_like(pattern: str, code: ColumnOrName = CODE) -> Column:
+    """A test that every match of ``code_like`` passes and that a database can apply itself.
+
+    It looks for a few literal characters of the pattern in each of their spellings.
+    """
+    literal = max(re.findall("[A-Za-z0-9]*", pattern), key=len)[:_TELLING_CHARS]
+    if not literal:
+        return column(code).isNotNull()
+    cases = (sorted({char, char.swapcase()}) for char in literal)
+    return reduce(or_, (column(code).contains("".join(chars)) for chars in product(*cases)))

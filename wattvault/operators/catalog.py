@@ -1,15 +1,21 @@
 """Read signals, their units and their parameters out of the catalog."""
 
+from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.functions.codes import code_like, is_overlong, trimmed
+from wattvault.functions.codes import code_like, is_overlong, may_be_like, trimmed
 from wattvault.functions.units import unit_range
 from wattvault.model.schemas import ANALOG, CODE
-from wattvault.model.subsystems import subsystem_ids
+from wattvault.model.subsystems import Subsystem, subsystem_ids
 from wattvault.model.units import UNIT_SYMBOLS
 from wattvault.operators.admission import Screened
 
+_SELECTED = ("sub_sys", "num_sign", CODE, "dimension")
+
 
 def in_subsystem(sub_sys: int) -> Column:
     """Whether a row belongs to the subsystem."""
@@ -34,9 +40,20 @@ def select_signals(
     The arguments become literals of a filter, never statement text, so they are safe to use
     against a catalog in a database.
     """
-    matches = code_like(code_pattern, case_sensitive=case_sensitive)
+    matches = may_be_like(code_pattern) & code_like(code_pattern, case_sensitive=case_sensitive)
     selected = catalog.where(in_subsystem(sub_sys) & has_parameter() & matches)
-    return keyed_by_signal(selected).select("sub_sys", "num_sign", CODE, "dimension")
+    return keyed_by_signal(selected).select(*_SELECTED)
+
+
+def select_for_subsystems(catalog: DataFrame, subsystems: Collection[Subsystem]) -> DataFrame:
+    """What ``select_signals`` gives for each of the subsystems, in one pass over the catalog."""
+
+    def any_selects(matches: Callable[[str], Column]) -> Column:
+        tests = (in_subsystem(each.id) & matches(each.code_pattern) for each in subsystems)
+        return reduce(or_, tests, F.lit(False))
+
+    selected = catalog.where(has_parameter() & any_selects(may_be_like) & any_selects(code_like))
+    return keyed_by_signal(selected).select(*_SELECTED)
 
 
 def screen_signals(signals: DataFrame) -> Screened:

@@ -7,7 +7,7 @@ enough. It comes from a sample, which keeps its shuffle small even when there ar
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvault.functions.columns import quoted, spare_name
@@ -24,12 +24,17 @@ _BROADCAST_ROWS = 100_000
 _SALTS_PER_PARTITION = 8
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The session's ``GROUP_ROWS_SETTING``."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+
+
 def estimate_crowding(rows: DataFrame, keys: Sequence[str | Column], *figures: Column) -> DataFrame:
     """The groups that need several tasks, how many ``_parts`` each needs, and sampled ``figures``.
 
     Two evaluations need not agree; ``crowded_groups`` evaluates it once.
     """
-    group_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS)))
+    group_rows = rows_per_task(rows.sparkSession)
     sampled_rows = min(group_rows, _SAMPLED_ROWS_PER_TASK)
     return (
         rows.sample(sampled_rows / group_rows, seed=0)

@@ -1,7 +1,8 @@
 """Relational databases over JDBC: connection profiles, parallel reads and atomic writes."""
 
+import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -10,8 +11,11 @@ from typing import Literal, Self, get_args
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from wattvault.model.schemas import Columns, ddl
+from wattvault.model.schemas import CODE, Columns, ddl
+from wattvault.operators.crowding import rows_per_task
+from wattvault.operators.shaping import conform
 from wattvault.runtime import unique_name
+from wattvault.sources.intermediate import intermediate
 
 TableMode = Literal["append", "if_absent", "replace"]
 
@@ -19,9 +23,10 @@ PROFILE_PREFIX = "spark.wattvault.jdbc"
 
 # numPartitions is the most connections that one read or write opens.
 _DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "1000", "numPartitions": "8"}
-# Keeps values on a regular grid from all leaving the same remainder.
-_MIXING_PRIME = 1009
 _PLAIN_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
+# Staged codes may exceed their fixed width and must arrive unchanged all the same.
+_CODE_TYPE = "VARCHAR(4000)"
+_FLOAT_AS_TEXT = "VARCHAR(32)"
 _RENAME = {"derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 
 
@@ -45,27 +50,29 @@ class Database:
             raise LookupError(f"no connection profile {name!r}: set {prefix}url")
         return cls(spark, options)
 
-    def read(self, table: str, split_by: str, columns: Columns | None = None) -> DataFrame:
-        """Read a whole table over several connections. Filters and projections go to the database.
+    def read(self, table: str, *split_by: str, columns: Columns | None = None) -> DataFrame:
+        """Read a whole table. Filters and projections go to the database.
 
         Args:
             table: The table's name.
-            split_by: An integer column by which the rows are dealt out. Its remainders are used,
-                because one outlier would squeeze all other rows into a single range.
+            split_by: Integer columns by whose order a large table is cut into ranges of equally
+                many rows, one for each connection. With an index on them, it is scanned only once.
             columns: The columns and types to read the table as, if not its own.
         """
         options = self._options(table)
+        as_text = self._kept_as_text(columns or {})
         if columns:
-            options["customSchema"] = ddl(columns)
-        name, parts = self._dialect.quoteIdentifier(split_by), int(options["numPartitions"])
-        remainder = f"ABS({{fn MOD({{fn MOD({name}, {_MIXING_PRIME})}}, {parts})}})"
-        shares = [f"{remainder} = {part}" for part in range(parts)]
-        shares[0] += f" OR {name} IS NULL"
-        rows = self.spark.read.jdbc(options["url"], table, predicates=shares, properties=options)
-        return rows.select(*columns) if columns else rows
+            options["customSchema"] = ddl({**columns, **dict.fromkeys(as_text, "string")})
+        ranges = self._ranges(table, split_by, int(options["numPartitions"]))
+        rows = self.spark.read.jdbc(options["url"], table, predicates=ranges, properties=options)
+        return conform(rows, columns) if columns else rows
 
-    def write(self, rows: DataFrame, table: str, mode: TableMode) -> None:
-        """Store ``rows`` in ``table`` wholly or not at all, creating it with their types if absent.
+    def write(
+        self, rows: DataFrame, table: str, mode: TableMode, index: Sequence[str] = ()
+    ) -> None:
+        """Store ``rows`` in ``table`` wholly or not at all.
+
+        An absent table is created with declared column types and, if given, an ``index``.
 
         Each Spark task commits on its own, so a failed job leaves part of the rows and a retried
         task may repeat some. The rows therefore go to a new table first, are counted there, and
@@ -78,21 +85,26 @@ class Database:
         exists = self.has_table(table)
         if exists and mode == "if_absent":
             return
-        incoming = unique_name("incoming")
+        as_text = self._kept_as_text(dict(rows.dtypes))
+        rows = rows.withColumns({name: rows[name].cast("string") for name in as_text})
+        incoming, declared = unique_name("incoming"), unique_name("declared")
+        names = self._listed(rows.columns)
         try:
-            self._storable(rows).write.format("jdbc").options(**self._options(incoming)).save()
-            stored, sent = self._row_count(incoming), rows.count()
-            if stored != sent:
-                raise RuntimeError(f"{table} not written: {stored} rows arrived for {sent} sent")
+            self._send(rows, incoming)
             if exists and mode == "append":
-                names = ", ".join(map(self._dialect.quoteIdentifier, rows.columns))
                 self._transact(f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming}")
-            else:
-                make_way = [f"DROP TABLE {table}"] if exists else []
-                rename = _RENAME.get(self._product, "ALTER TABLE {} RENAME TO {}")
-                self._transact(*make_way, rename.format(incoming, table))
+                return
+            self._create(declared, rows, as_text)
+            steps = [f"INSERT INTO {declared} ({names}) SELECT {names} FROM {incoming}"]
+            if index:
+                steps.append(f"CREATE INDEX by_{declared} ON {declared} ({self._listed(index)})")
+            if exists:
+                steps.append(f"DROP TABLE {table}")
+            rename = _RENAME.get(self._product, "ALTER TABLE {} RENAME TO {}")
+            self._transact(*steps, rename.format(declared, table))
         finally:
             self.drop_table(incoming)
+            self.drop_table(declared)
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists in the connection's default schema."""
@@ -114,18 +126,56 @@ class Database:
     def _options(self, table: str) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options, "dbtable": _plain(table)}
 
-    def _storable(self, rows: DataFrame) -> DataFrame:
+    def _kept_as_text(self, columns: Columns) -> list[str]:
         """Derby's floats exclude NaN and the infinities, so there floats are kept as exact text."""
-        if self._product != "derby":
-            return rows
-        floats = [name for name, sql_type in rows.dtypes if sql_type in ("float", "double")]
-        return rows.withColumns({name: rows[name].cast("string") for name in floats})
+        floats = [name for name, sql_type in columns.items() if sql_type in ("float", "double")]
+        return floats if self._product == "derby" else []
+
+    def _create(self, table: str, like: DataFrame, as_text: Sequence[str]) -> None:
+        types = {CODE: _CODE_TYPE} | dict.fromkeys(as_text, _FLOAT_AS_TEXT)
+        writer = like.limit(0).write.format("jdbc").options(**self._options(table))
+        if types := {name: types[name] for name in like.columns if name in types}:
+            writer = writer.option("createTableColumnTypes", ddl(types))
+        writer.save()
+
+    def _send(self, rows: DataFrame, table: str) -> None:
+        with intermediate(rows, "outgoing") as rows:
+            rows.write.format("jdbc").options(**self._options(table)).save()
+            stored, sent = self._row_count(table), rows.count()
+        if stored != sent:
+            raise RuntimeError(f"table not written: {stored} rows arrived for {sent} sent")
+
+    def _ranges(self, table: str, key: Sequence[str], most: int) -> list[str] | None:
+        """Conditions that divide the table at quantiles of ``key``; None if one task will do."""
+        rows = self._row_count(table) if key else 0
+        parts = min(most, math.ceil(rows / rows_per_task(self.spark)))
+        if parts < 2:
+            return None
+        in_order = f"SELECT {self._listed(key)} FROM {table} ORDER BY {self._listed(key)}"
+        found = {
+            self._numbers(f"{in_order} OFFSET {rows * part // parts} ROWS FETCH FIRST 1 ROW ONLY")
+            for part in range(1, parts)
+        }
+        cuts = sorted(found - {None}, key=lambda cut: [-math.inf if v is None else v for v in cut])
+        names = list(map(self._dialect.quoteIdentifier, key))
+        starts = ["1 = 1", *(_from_on(names, cut) for cut in cuts)]
+        ends = [*(_before(names, cut) for cut in cuts), "1 = 1"]
+        return [f"{start} AND {end}" for start, end in zip(starts, ends)]
 
     def _row_count(self, table: str) -> int:
+        return self._numbers(f"SELECT COUNT(*) FROM {table}")[0]
+
+    def _numbers(self, query: str) -> tuple[int | None, ...] | None:
+        """The first row of a query of integers, if it has any."""
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+            result = connection.createStatement().executeQuery(query)
+            if not result.next():
+                return None
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            return tuple(text and int(text) for text in map(result.getString, places))
+
+    def _listed(self, columns: Sequence[str]) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
 
     def _transact(self, *statements: str) -> None:
         with self._connection() as connection:
@@ -184,6 +234,26 @@ def profile_or_embedded(spark: SparkSession, name: str) -> Iterator[Database]:
             yield database
 
 
+def _before(names: Sequence[str], cut: Sequence[int | None]) -> str:
+    """SQL for the rows that sort before ``cut``, nulls first. It leads with a plain range."""
+    if not names:
+        return "1 = 0"
+    name, value, tie = names[0], cut[0], _before(names[1:], cut[1:])
+    if value is None:
+        return f"({name} IS NULL AND {tie})"
+    return f"({name} IS NULL OR {name} <= {value} AND ({name} < {value} OR {tie}))"
+
+
+def _from_on(names: Sequence[str], cut: Sequence[int | None]) -> str:
+    """SQL for all rows that are not ``_before`` the cut."""
+    if not names:
+        return "1 = 1"
+    name, value, tie = names[0], cut[0], _from_on(names[1:], cut[1:])
+    if value is None:
+        return f"({name} IS NOT NULL OR {tie})"
+    return f"({name} >= {value} AND ({name} > {value} OR {tie}))"
+
+
 def _plain(table: str) -> str:
     if not _PLAIN_NAME.fullmatch(table):
         raise ValueError(f"not a plain table name: {table!r}")

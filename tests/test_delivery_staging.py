@@ -3,17 +3,19 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, data_files, staged, values
 from tests.comparison import assert_same_rows
 from wattvault.jobs.csv_staging import bad_lines, delivery_area, stage_delivery
 from wattvault.jobs.narrowing import misfit_rows, narrow_staged
+from wattvault.jobs.strict import refusals
 from wattvault.model.loads import Load, LoadsRefused
 from wattvault.model.schemas import ANALOG, CODE, DELIVERED_LINE, DISCRETE
 from wattvault.model.subsystems import FAST_ANALOG, SLOW_ANALOG
 from wattvault.operators.csv_lines import parse_lines
 from wattvault.runtime import small_frame
-from wattvault.sources.csv_files import csv_table
+from wattvault.sources.csv_files import csv_table, read_delivered_files
 from wattvault.sources.staging import StagingArea
 
 
@@ -84,7 +86,7 @@ def test_strict_delivery_publishes_only_clean_loads(spark, root):
     assert refusal.value.loads == [Load(10, DAY_1)]
     assert area.staged_loads() == {Load(10, DAY_2)}
     assert values(area.events.read(), "load_day") == [DAY_2]
-    assert values(bad_lines(area).read(), "csv_line") == ["broken"]
+    assert values(refusals(bad_lines(area)).read(), "csv_line") == ["broken"]
 
 
 def test_narrowing_quarantines_misfits_with_their_column(spark, root):
@@ -112,10 +114,38 @@ def test_exported_lines_are_plain_csv_and_a_rerun_replaces_them(spark, root):
     assert lines == ['1,0,1,Infinity,0,0,0,0,""', "2,0,1,,0,0,0,0,"]
 
 
-@pytest.mark.parametrize("line", ["word,0,1,1.5,0,1,1,0,a", "5,0,1"])
-def test_a_malformed_row_fails_the_bulk_read(spark, tmp_path, line):
-    folder = tmp_path / "sub_sys=10" / f"load_day={DAY_1}"
+def delivered_file(root, lines) -> str:
+    folder = root / "sub_sys=10" / f"load_day={DAY_1}"
     folder.mkdir(parents=True)
-    (folder / "part-0.csv").write_text(f"{line}\n")
+    (folder / "part-0.csv").write_text("".join(f"{line}\n" for line in lines))
+    return str(root)
+
+
+@pytest.mark.parametrize("line", ["word,0,1,1.5,0,1,1,0,a", "5,0,1"])
+def test_a_malformed_row_fails_the_read_of_an_export(spark, tmp_path, line):
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        csv_table(spark, str(tmp_path), ANALOG.reading).read().collect()
+        csv_table(spark, delivered_file(tmp_path, [line]), ANALOG.reading).read().collect()
+
+
+@pytest.mark.parametrize(
+    ("line", "fault"),
+    [
+        ('5,0,1,1.5,0,1,1,0,"open', "quoting"),
+        ("5,0,1", "field_count"),
+        ("5,0,1,1e99,0,1,1,0,a", "value of data"),
+        ("5,0,1,1.5f,0,1,1,0,a", "value of data"),
+        ("5,0,1,1.5,0,1,1,0," + "a" * 40, f"value of {CODE}"),
+    ],
+)
+def test_a_bad_line_fails_even_a_count_of_delivered_files(spark, tmp_path, line, fault):
+    good = "5,0,1,1.5,0,1,1,0,a"
+    with pytest.raises(Exception, match=rf"load 10/{DAY_1} \({fault}\)"):
+        read_delivered_files(spark, delivered_file(tmp_path, [good, line, good]), "event").count()
+
+
+def test_a_large_delivered_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    lines = [f'{time},0,1,1.5,0,1,1,0,"a,b"\r' for time in range(2000)]
+    rows = read_delivered_files(spark, delivered_file(tmp_path, lines), "event")
+    assert_same_rows(rows.select("time", CODE), [(time, "a,b") for time in range(2000)])
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4

@@ -34,15 +34,15 @@ _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _FIELDS = with_page(ANALOG.reading)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, kind: str | None = None) -> DataFrame:
     """Add to each line its ``kind``, its typed fields, and ``reason`` and ``bad_field`` if bad.
 
-    The slow analog subsystem delivers state rows, which start with ``time_page``; all others
-    deliver events. ``reason`` is the first that applies of ``empty``, ``quoting``, ``field_count``
-    and ``value``. Only bad lines keep their text.
+    Unless all are of one given ``kind``, the slow analog subsystem delivers state rows, which start
+    with ``time_page``, and all others deliver events. ``reason`` is the first that applies of
+    ``empty``, ``quoting``, ``field_count`` and ``value``. Only bad lines keep their text.
     """
     line, fields = F.col("csv_line"), F.col("fields")
-    is_state = F.col("sub_sys") == SLOW_ANALOG.id
+    is_state = F.lit(kind == STATE) if kind else F.col("sub_sys") == SLOW_ANALOG.id
     # An empty leading field gives events the layout of state rows.
     record = F.when(is_state, line).otherwise(F.concat(F.lit(","), line))
     split = _computed_once(lines, fields=_split(record), is_record=line.rlike(_RECORD))

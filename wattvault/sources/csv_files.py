@@ -1,8 +1,11 @@
 """Headerless CSV in bulk-load column order, one folder per load."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattvault.model.schemas import LOAD, Columns
+from wattvault.model.schemas import ANALOG, LOAD, Columns, with_page
+from wattvault.operators.csv_lines import parse_lines
+from wattvault.operators.merge import STATE
 from wattvault.runtime import unique_name
 from wattvault.sources.partitioned import PartitionedTable
 
@@ -23,7 +26,11 @@ LOSSLESS_CSV = {
 
 
 def csv_table(spark: SparkSession, path: str, fields: Columns) -> PartitionedTable:
-    """CSV files under ``path`` whose ``fields`` are written and read by position."""
+    """An export under ``path`` whose ``fields`` are written and read back by position.
+
+    Its codes may span lines, so a file is read by one task. Files from elsewhere are for
+    ``read_delivered_files``, which trusts nothing.
+    """
     return PartitionedTable(
         spark,
         path,
@@ -34,3 +41,21 @@ def csv_table(spark: SparkSession, path: str, fields: Columns) -> PartitionedTab
         read_options={"nullValue": unique_name("null")},
         file_format="csv",
     )
+
+
+def read_delivered_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The typed analog events or state rows in a folder of delivered files, one row per line.
+
+    Any line that ``parse_lines`` finds bad fails the job that reads it. Large files are split.
+    """
+    columns = {**LOAD, "csv_line": "string"}
+    lines = PartitionedTable(spark, path, columns, tuple(LOAD), file_format="text").read()
+    complaint = F.format_string(
+        "malformed line in load %s/%s (%s): %.200s",
+        "sub_sys",
+        F.col("load_day").cast("string"),
+        F.concat_ws(" of ", "reason", "bad_field"),
+        "csv_line",
+    )
+    checked = parse_lines(lines, kind).where(F.assert_true(F.isnull("reason"), complaint).isNull())
+    return checked.select(*LOAD, *(with_page(ANALOG.reading) if kind == STATE else ANALOG.reading))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.hostile_plant import hostile_tables, write_tables
 from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.runtime import build_session
+from wattvault.streaming.buckets import BUCKETS_SETTING
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
@@ -28,6 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             GROUP_ROWS_SETTING: "40",
+            BUCKETS_SETTING: "2",
         },
     )
     session.sparkContext.setLogLevel("OFF")

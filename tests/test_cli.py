@@ -22,12 +22,14 @@ def test_days_go_from_the_catalog_to_the_archive_and_out_of_staging(spark, small
         ["release", *archive],
         ["compact", *archive, "--day", str(DAY_1)],
         ["clean-up", *staging, *archive, "--window", "2025-10-01", "2026-01-01"],
+        ["expire", *archive, "--cold", f"{root}/cold", "--before", "2025-10-26T12:00"],
     ]
     assert [main(command, spark) for command in commands] == [0] * len(commands)
 
     report = spark.read.parquet(f"{root}/report").select("sub_sys", "status")
     assert_same_rows(report, [(10, "waiting"), (16, "waiting"), (80, "waiting"), (85, "loaded")])
     assert Archive(spark, archive[1], DISCRETE).loads() == {Load(85, DAY_1), Load(85, DAY_2)}
+    assert Archive(spark, f"{root}/cold", DISCRETE).loads() == {Load(85, DAY_1)}
     area = StagingArea(spark, staging[1], DISCRETE)
     assert area.staged_loads() == set() and data_files(area.events.path)
 
@@ -35,10 +37,14 @@ def test_days_go_from_the_catalog_to_the_archive_and_out_of_staging(spark, small
 def test_a_day_runs_from_a_catalog_in_a_database(spark, root, configure):
     places = ["--staging", f"{root}/staging", "--archive", f"{root}/archive"]
     with embedded_database(spark) as database:
-        database.write(catalog(spark, {"signal_indx": 7, "sub_sys": 85}), "link_signals", "replace")
+        database.write(catalog(spark, {"signal_indx": 7, "sub_sys": 85}), "signals", "replace")
         configure("spark.wattvault.jdbc.plant.url", database.options["url"])
-        main(["run-day", "--catalog-profile", "plant", *places, "--day", str(DAY_1)], spark)
-    assert values(Archive(spark, places[-1], DISCRETE).read(), "num_sign") == [7] * 24
+        source = ["--catalog-profile", "plant", "--catalog-table", "app.signals"]
+        main(["run-day", *source, *places, "--day", str(DAY_1)], spark)
+        second = [*places[:-1], f"{root}/second", "--day", str(DAY_1)]
+        main(["archive-via-database", "--profile", "plant", *second], spark)
+    for archive in (places[-1], f"{root}/second"):
+        assert values(Archive(spark, archive, DISCRETE).read(), "num_sign") == [7] * 24
 
 
 def test_catching_up_stages_the_loads_that_the_log_lacks(spark, empty_plant, root):

@@ -1,7 +1,8 @@
 """Streams give the batch result however their rows are cut into batches, stopped and replayed."""
 
 import random
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,16 +11,20 @@ import pytest
 from tests.builders import DAY_1, DAY_2, MIDNIGHT, data_files, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.hostile_plant import arrow_table, hostile_tables
+from wattvault.cli import main
 from wattvault.jobs.csv_staging import bad_lines, delivery_area
-from wattvault.model.loads import DAY
+from wattvault.model.loads import DAY, Load
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.plans import streams
 from wattvault.plans.sql import statement, with_shared
 from wattvault.runtime import unique_name
 from wattvault.sources.archive import Archive
 from wattvault.sources.tables import ArrivingTables
+from wattvault.streaming.buckets import BUCKETS_SETTING
+from wattvault.streaming.event_logs import burst_log, change_log
 from wattvault.streaming.live_tables import current_values, start_current_values
 from wattvault.streaming.punctuality import set_aside_table
+from wattvault.streaming.sinks import await_all
 
 TABLES = hostile_tables()
 
@@ -92,6 +97,7 @@ def test_an_older_row_never_replaces_a_newer_value(spark, tmp_path, root):
     ("query", "family", "split"),
     [
         (streams.stream_window_stats, ANALOG, in_load_order),
+        (streams.stream_window_stats, ANALOG, in_any_order),
         (streams.stream_discrete_changes, DISCRETE, in_load_order),
         (streams.stream_discrete_changes, DISCRETE, in_any_order),
         (streams.stream_range_alarms, ANALOG, in_load_order),
@@ -139,7 +145,7 @@ def test_a_late_reading_retracts_a_change_and_spares_closed_days(spark, tmp_path
     assert data_files(root, f"reading_day={DAY_1}") == closed
 
 
-def test_the_watermark_spares_the_earliest_row_that_a_load_may_bring(spark, tmp_path, root):
+def test_a_load_may_bring_its_earliest_row_after_its_latest(spark, tmp_path, root):
     latest, earliest = MIDNIGHT + 2 * DAY - 1, MIDNIGHT - DAY
     for time in (latest, latest, earliest):
         deliver(tmp_path, "analog_event", events(DAY_1, [time]))
@@ -147,12 +153,74 @@ def test_the_watermark_spares_the_earliest_row_that_a_load_may_bring(spark, tmp_
     assert values(statistics, "readings") == [1, 1]
 
 
-def test_a_load_out_of_order_is_not_dropped_silently(spark, tmp_path, root):
-    deliver(tmp_path, "analog_event", events(date(2025, 11, 2), [MIDNIGHT + 7 * DAY]))
-    streams.stream_window_stats(spark, str(tmp_path), root)
-    deliver(tmp_path, "analog_event", events(DAY_1, [MIDNIGHT]))
-    with pytest.raises(RuntimeError, match="1 rows were left out"):
-        streams.stream_window_stats(spark, str(tmp_path), root)
+def test_a_load_out_of_order_is_merged(spark, tmp_path, root):
+    week_later = events(date(2025, 11, 2), [MIDNIGHT + 7 * DAY])
+    for rows in (events(DAY_1, [MIDNIGHT]), week_later, events(DAY_1, [MIDNIGHT, MIDNIGHT + 1])):
+        deliver(tmp_path, "analog_event", rows)
+        statistics = streams.stream_window_stats(spark, str(tmp_path), root)
+    assert values(statistics, "readings") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_latest_values, streams.stream_window_stats, streams.stream_event_bursts],
+)
+def test_a_batch_of_one_signal_spares_the_other_buckets(spark, tmp_path, root, configure, query):
+    burst = events(DAY_1, [MIDNIGHT + second for second in range(5)])
+    deliver(tmp_path, "analog_event", [row | {"num_sign": s} for row in burst for s in range(20)])
+    configure(BUCKETS_SETTING, 4)
+    query(spark, str(tmp_path), root)
+    before = data_files(root, "bucket=")
+
+    configure(BUCKETS_SETTING, 7)
+    deliver(tmp_path, "analog_event", events(DAY_1, [MIDNIGHT + 9]))
+    assert query(spark, str(tmp_path), root).count() == 20
+    assert len({file.parent.name for file in before}) == 4
+    assert len({file.parent.name for file in before ^ data_files(root, "bucket=")}) == 1
+
+
+def test_a_batch_reads_only_the_last_closed_day_of_all_history(spark, tmp_path, root):
+    def switching(days: int, signal: int, state: int) -> dict:
+        (row,) = events(DAY_1 + timedelta(days), [MIDNIGHT + days * DAY], state)
+        return row | {"num_sign": signal}
+
+    def derive(readings, earlier, days):
+        carried.append((len(earlier.inputFiles()), earlier.count()))
+        return change_log().derive(readings, earlier, days)
+
+    log, carried = replace(change_log(), derive=derive), []
+    history = [switching(day, 1, 0) for day in range(9)]
+    for rows in ([*history, switching(0, 2, 0)], [switching(9, 1, 1)], [switching(10, 2, 1)]):
+        deliver(tmp_path, "discrete_event", rows)
+        await_all(log.start(ArrivingTables(spark, str(tmp_path)).events(DISCRETE), root))
+    assert all(files == 1 and rows <= 2 for files, rows in carried[1:])
+    assert values(log.read(spark, root), "quiet_seconds") == [DAY, 10 * DAY]
+
+
+def test_a_burst_of_several_days_is_carried_whole(spark, tmp_path, root):
+    log = burst_log(max_gap=DAY // 2)
+    for day in range(4):
+        times = [MIDNIGHT + day * DAY + third * DAY // 3 for third in range(3)]
+        deliver(tmp_path, "analog_event", events(DAY_1 + timedelta(day), times))
+        await_all(log.start(ArrivingTables(spark, str(tmp_path)).events(ANALOG), root))
+    assert_same_rows(log.read(spark, root).select("start_time", "readings"), [(MIDNIGHT, 12)])
+
+
+def test_closing_after_every_batch_ends_like_closing_once(spark, tmp_path, root):
+    run_in_batches(spark, streams.stream_day_close, ["analog_csv"], in_any_order, tmp_path, root)
+
+
+def test_backfill_archives_a_closed_day_and_no_open_one(spark, tmp_path, root):
+    line = {"sub_sys": 10, "csv_line": f"{MIDNIGHT},0,1,1.5,0,1,1,0,a"}
+    lines = [line | {"line_id": at, "load_day": day} for at, day in enumerate([DAY_1, DAY_2])]
+    deliver(tmp_path, "analog_csv", lines)
+    streams.stream_csv_staging(spark, str(tmp_path), root)
+    main(["close-day", "--staging", root, "--day", str(DAY_1)], spark)
+    main(["backfill", "--staging", root, "--archive", f"{root}_2", "--since", str(DAY_1)], spark)
+
+    assert Archive(spark, f"{root}_2", ANALOG).loads() == {Load(10, DAY_1)}
+    pages = delivery_area(spark, root).pages.read()
+    assert_same_rows(pages, [(10, DAY_1, MIDNIGHT), (80, DAY_1, MIDNIGHT)])
 
 
 def test_a_stream_with_an_interval_keeps_running_in_batches_of_a_given_size(spark, tmp_path, root):

@@ -8,12 +8,22 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattvault.jobs import archiving, cleanup, csv_staging, grid_staging, repairs, whole_day
-from wattvault.jobs.database_exchange import read_catalog
+from wattvault.jobs import (
+    archiving,
+    cleanup,
+    compaction,
+    csv_staging,
+    database_exchange,
+    grid_staging,
+    repairs,
+    retention,
+    whole_day,
+)
 from wattvault.jobs.release import release_quarantine
 from wattvault.model.loads import Load, LoadsRefused, TimeWindow, load_day_of, unix_time
-from wattvault.model.schemas import ANALOG, FAMILIES, Family
+from wattvault.model.schemas import ANALOG, Family
 from wattvault.model.subsystems import SUBSYSTEMS, subsystem_ids
+from wattvault.operators.loads import load_frame
 from wattvault.plans.common import SEED, for_both_families
 from wattvault.plans.directory import named_queries
 from wattvault.runtime import build_session
@@ -53,6 +63,12 @@ def load_csv(spark: SparkSession, args: Arguments) -> None:
         raise LoadsRefused(refused)
 
 
+def close_day(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Complete a day whose lines were staged by a stream, so that it can be archived."""
+    area = csv_staging.delivery_area(spark, args.staging)
+    return load_frame(spark, csv_staging.close_streamed_days(area, [args.day]))
+
+
 def archive(spark: SparkSession, args: Arguments) -> DataFrame:
     """Archive the day of a scheduled interval for each subsystem whose staging is complete."""
 
@@ -67,6 +83,19 @@ def archive(spark: SparkSession, args: Arguments) -> DataFrame:
     return for_both_families(spark, run)
 
 
+def archive_via_database(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Archive a staged day through merged tables in a database."""
+    database = Database.from_profile(spark, args.profile)
+
+    def run(family: Family) -> DataFrame:
+        area, target = StagingArea(spark, args.staging, family), _archive(spark, args, family)
+        staged = area.read([Load(sub_sys, args.day) for sub_sys in subsystem_ids(family)])
+        loads = database_exchange.archive_through_database(database, staged, target, _window(args))
+        return load_frame(spark, loads)
+
+    return for_both_families(spark, run)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Archive every completely staged load that the archive lacks."""
 
@@ -112,11 +141,20 @@ def release(spark: SparkSession, args: Arguments) -> DataFrame:
     return for_both_families(spark, lambda f: release_quarantine(_archive(spark, args, f), window))
 
 
-def compact(spark: SparkSession, args: Arguments) -> None:
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files of a day's archived loads."""
     loads = [Load(sub_sys, args.day) for sub_sys in args.subsystems]
-    for family in FAMILIES:
-        repairs.compact(_archive(spark, args, family), loads)
+    return for_both_families(spark, lambda f: compaction.compact(_archive(spark, args, f), loads))
+
+
+def expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Move the readings from before a cutoff into a cold archive."""
+
+    def run(family: Family) -> DataFrame:
+        cold = Archive(spark, args.cold, family)
+        return retention.expire(_archive(spark, args, family), cold, unix_time(args.before))
+
+    return for_both_families(spark, run)
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -128,19 +166,24 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 # A tuple among a command's options stands for exactly one of its members.
-_CATALOG = ("--data", "--catalog-profile")
+_CATALOG = [("--data", "--catalog-profile"), "--catalog-table"]
+_LOG_AND_CATALOG = ["--data", "--catalog-profile", "--catalog-table"]
+_ARCHIVE = ["--archive", "--namespace"]
 _COMMANDS = {
-    stage: [_CATALOG, "--staging", "--day", "--subsystems", "--seed"],
-    catch_up: ["--data", "--catalog-profile", "--staging", "--since", "--day", "--seed"],
+    stage: [*_CATALOG, "--staging", "--day", "--subsystems", "--seed"],
+    catch_up: [*_LOG_AND_CATALOG, "--staging", "--since", "--day", "--seed"],
     load_csv: ["--data", "--staging", "--strict"],
-    archive: ["--staging", "--archive", "--namespace", "--interval-start", "--window", "--strict"],
-    backfill: ["--staging", "--archive", "--namespace", "--since", "--window"],
-    run_day: [_CATALOG, "--staging", "--archive", "--day", "--seed", "--window"],
+    close_day: ["--staging", "--day"],
+    archive: ["--staging", *_ARCHIVE, "--interval-start", "--window", "--strict"],
+    archive_via_database: ["--staging", "--profile", *_ARCHIVE, "--day", "--window"],
+    backfill: ["--staging", *_ARCHIVE, "--since", "--window"],
+    run_day: [*_CATALOG, "--staging", "--archive", "--day", "--seed", "--window"],
     clean_up: ["--staging", "--archive", "--window"],
-    deduplicate: ["--archive", "--namespace"],
-    repair_clock: ["--archive", "--namespace"],
-    release: ["--archive", "--namespace", "--window"],
-    compact: ["--archive", "--namespace", "--day", "--subsystems"],
+    deduplicate: _ARCHIVE,
+    repair_clock: _ARCHIVE,
+    release: [*_ARCHIVE, "--window"],
+    compact: [*_ARCHIVE, "--day", "--subsystems"],
+    expire: [*_ARCHIVE, "--cold", "--before"],
     query: ["name", "--data", "--output"],
 }
 
@@ -148,6 +191,13 @@ _OPTIONS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the command 'list'"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--catalog-profile": {"help": "read the catalog through this database profile instead"},
+    "--catalog-table": {
+        "default": database_exchange.CATALOG_TABLE,
+        "help": "the catalog's table in that database, optionally with its schema",
+    },
+    "--profile": {"required": True, "help": "profile of the staging database"},
+    "--cold": {"required": True, "help": "folder of the cold archive"},
+    "--before": {"required": True, "type": datetime.fromisoformat, "help": "first instant to keep"},
     "--staging": {"required": True, "help": "folder of the staging area"},
     "--archive": {"required": True, "help": "folder of the archive"},
     "--namespace": {"help": "SQL database in which to register the yearly tables"},
@@ -210,7 +260,8 @@ def _add_option(command: argparse.ArgumentParser, option: str | tuple[str, ...])
 
 def _catalog(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.catalog_profile:
-        return read_catalog(Database.from_profile(spark, args.catalog_profile))
+        database = Database.from_profile(spark, args.catalog_profile)
+        return database_exchange.read_catalog(database, args.catalog_table)
     return PlantTables(spark, args.data).catalog()
 
 

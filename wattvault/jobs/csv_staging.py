@@ -1,11 +1,14 @@
 """Bulk-load delivered lines of CSV into the analog staging tables."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvault.jobs.strict import publishable
 from wattvault.model.loads import Load
 from wattvault.model.schemas import ANALOG
-from wattvault.model.subsystems import Recording, Subsystem
+from wattvault.model.subsystems import FAST_ANALOG, Recording, Subsystem, subsystem_ids
 from wattvault.operators.catalog import in_subsystem
 from wattvault.operators.csv_lines import BAD_LINE, LINE_READING, parse_lines, screen_lines
 from wattvault.operators.loads import in_loads, loads_in
@@ -45,6 +48,32 @@ def stage_delivery(
     return area
 
 
+def delivered_loads(area: StagingArea) -> list[Load]:
+    """The loads of the analog subsystems for which any line has arrived, good or bad."""
+    tables = area.events, area.states, bad_lines(area)
+    scope = [{"sub_sys": sub_sys} for sub_sys in subsystem_ids(ANALOG)]
+    return sorted({Load(**partition) for table in tables for partition in table.partitions(scope)})
+
+
+def close_streamed_days(area: StagingArea, days: Collection[date]) -> list[Load]:
+    """Complete what a stream has staged for ``days``, and mark those loads as staged.
+
+    State and page indexes are derived from the events. Other days stay open. Closing a day again
+    changes nothing, except that it takes in lines that arrived since. Returns the loads.
+    """
+    loads = [load for load in delivered_loads(area) if load.load_day in days]
+    with_events = [load for load in loads if load.sub_sys == FAST_ANALOG.id]
+    states = sample_by_time(area.events.read(scope_of(with_events)))
+    with area.ledger.writing(loads):
+        run_together(
+            area.spark,
+            lambda: area.states.replace(states, scope_of(with_events)),
+            lambda: area.replace_pages(used_pages(states), FAST_ANALOG, with_events),
+        )
+        area.create_missing_sides(loads)
+    return loads
+
+
 def _publish(area: StagingArea, subsystem: Subsystem, parsed: DataFrame, loads: list[Load]) -> None:
     good, bad = screen_lines(parsed)
     staged = StagedReadings.unstack(ANALOG, good)

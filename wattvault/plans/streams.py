@@ -6,9 +6,16 @@ resumes from its checkpoint and takes only the files that arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattvault.jobs.csv_staging import delivery_area
+from wattvault.jobs.archiving import archive_staged
+from wattvault.jobs.csv_staging import (
+    bad_lines,
+    close_streamed_days,
+    delivered_loads,
+    delivery_area,
+)
 from wattvault.model.loads import DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, DISCRETE, LOAD, Family
+from wattvault.operators.loads import count_per_load, load_frame
 from wattvault.operators.merge import StagedReadings
 from wattvault.plans.common import output_folder
 from wattvault.sources.archive import Archive
@@ -30,6 +37,29 @@ def stream_csv_staging(spark: SparkSession, data_dir: str, output: str | None =
     return staged.stacked().select("line_id", "kind", *LOAD, "time_page", *ANALOG.reading)
 
 
+def stream_day_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stage delivered lines as a stream, then close every day and archive it.
+
+    Returns what each load has in the quarantine, the staging tables and the archive.
+    """
+    root = output_folder(spark, output)
+    lines = ArrivingTables(spark, data_dir).delivered_lines()
+    await_all(loading.start_staging(lines, f"{root}/staging"))
+    area = delivery_area(spark, f"{root}/staging")
+    archive = Archive(spark, f"{root}/archive", ANALOG)
+    loads = close_streamed_days(area, {load.load_day for load in delivered_loads(area)})
+    staged = area.read(loads)
+    archive_staged(staged, archive, DECLARED_WINDOW)
+    return count_per_load(
+        load_frame(spark, loads),
+        bad_lines=bad_lines(area).read(),
+        event_rows=staged.events,
+        state_rows=staged.states,
+        pages=area.pages.read(),
+        archived_rows=archive.read(loads),
+    )
+
+
 def stream_archive_analog(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -60,7 +90,7 @@ def stream_window_stats(spark: SparkSession, data_dir: str, output: str | None =
     """Maintain each analog signal's hourly count, extremes and mean, open hours included."""
     events, root = ArrivingTables(spark, data_dir).events(ANALOG), output_folder(spark, output)
     await_all(live_tables.start_hourly_statistics(events, root))
-    return live_tables.hourly_statistics(spark, root).read().drop("reading_day")
+    return live_tables.hourly_statistics(spark, root).read().drop("reading_day", "bucket")
 
 
 def stream_discrete_changes(

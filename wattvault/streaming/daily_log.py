@@ -2,14 +2,14 @@
 
 A late reading can add, alter or retract entries, which an append-only stream cannot express, and
 buffering a busy signal in stream state would put all its readings in one task. So readings are
-filed by day in a table, and the days that a batch reopens are derived again with the batch
-operators. Earlier days contribute only the few rows per signal that they carry over midnight.
-A batch costs as much as the days it reopens, so these logs suit intervals of minutes, not seconds.
+filed by day and bucket of signals, and the partitions that a batch reopens are derived again with
+the batch operators. All earlier history enters through the few rows per signal that the last closed
+day carries over midnight, so a batch costs the same however old the log is.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,11 @@ from wattvault.functions.times import utc_day
 from wattvault.model.schemas import Columns, Family
 from wattvault.operators.readings import READING, is_reading
 from wattvault.runtime import run_together
-from wattvault.sources.partitioned import Layout, PartitionedTable
+from wattvault.sources.partitioned import in_scope
+from wattvault.streaming.buckets import BUCKET, READING_DAY, bucketed_table, signal_bucket
 from wattvault.streaming.punctuality import is_punctual, set_aside, set_aside_table
 from wattvault.streaming.sinks import start_stream
 
-READING_DAY = "reading_day"
-
 
 class Derived(NamedTuple):
     """What the open days yield. Every row names the ``reading_day`` under which it is filed."""
@@ -46,16 +45,16 @@ class DailyLog:
     Attributes:
         family: Whose events it is derived from.
         entry: The columns of the log.
-        carry: The columns of what a day hands on to later days.
-        derive: Makes both from the open days' readings, which may repeat, and from what all earlier
-            days carried.
+        carry: The columns of what a day hands on, for itself and all days before it.
+        derive: Makes both from the open days' readings, which may repeat, from what the last closed
+            day carried, and from the list of the open days.
         days_back: How many days before its own a new reading can affect.
     """
 
     family: Family
     entry: Columns
     carry: Columns
-    derive: Callable[[DataFrame, DataFrame], Derived]
+    derive: Callable[[DataFrame, DataFrame, Sequence[date]], Derived]
     days_back: int = 0
 
     def start(self, events: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
@@ -74,35 +73,32 @@ class DailyLog:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The log as of the last finished batch."""
-        return _daily_table(spark, f"{root}/log", self.entry).read().drop(READING_DAY)
+        return bucketed_table(spark, f"{root}/log", self.entry).read().drop(READING_DAY, BUCKET)
 
     def _absorb(self, spark: SparkSession, root: str, arrived: DataFrame) -> None:
-        arrived = arrived.withColumn(READING_DAY, utc_day("time"))
-        (earliest,) = arrived.select(F.min(READING_DAY)).first()
-        if earliest is None:
+        bucket = signal_bucket(spark, root)
+        arrived = arrived.withColumns({READING_DAY: utc_day("time"), BUCKET: bucket})
+        earliest = dict(arrived.groupBy(BUCKET).agg(F.min(READING_DAY)).collect())
+        if not earliest:
             return
-        columns = reading_columns(self.family)
-        readings = _daily_table(spark, f"{root}/readings", columns, Layout.AS_GIVEN)
-        log = _daily_table(spark, f"{root}/log", self.entry)
-        carry = _daily_table(spark, f"{root}/carried", self.carry)
+        readings = bucketed_table(spark, f"{root}/readings", reading_columns(self.family))
+        log = bucketed_table(spark, f"{root}/log", self.entry)
+        carry = bucketed_table(spark, f"{root}/carried", self.carry)
         readings.append(arrived)
 
-        first_open = earliest - timedelta(days=self.days_back)
-        is_open = F.col(READING_DAY) >= first_open
-        open_days = [day for day in readings.partitions() if day[READING_DAY] >= first_open]
+        reopened, last_closed = [], {}
+        for partition in readings.partitions({BUCKET: number} for number in earliest):
+            if partition[READING_DAY] >= earliest[partition[BUCKET]] - timedelta(self.days_back):
+                reopened.append(partition)
+            else:
+                last_closed[partition[BUCKET]] = partition
         derived = self.derive(
-            readings.read(open_days).drop(READING_DAY),
-            carry.read().where(~is_open).drop(READING_DAY),
+            readings.read(reopened).drop(READING_DAY, BUCKET),
+            carry.read(last_closed.values()).drop(READING_DAY, BUCKET),
+            sorted({partition[READING_DAY] for partition in reopened}),
         )
+        is_reopened = in_scope(reopened)
+        entries, carried = (rows.withColumn(BUCKET, bucket).where(is_reopened) for rows in derived)
         run_together(
-            spark,
-            lambda: log.replace(derived.entries.where(is_open), open_days),
-            lambda: carry.replace(derived.carried, open_days),
+            spark, lambda: log.replace(entries, reopened), lambda: carry.replace(carried, reopened)
         )
-
-
-def _daily_table(
-    spark: SparkSession, path: str, columns: Columns, layout: Layout = Layout.COMPACT
-) -> PartitionedTable:
-    columns = {**columns, READING_DAY: "date"}
-    return PartitionedTable(spark, path, columns, (READING_DAY,), layout)

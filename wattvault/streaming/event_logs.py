@@ -1,6 +1,9 @@
 """The live logs: discrete state changes, range alarms and bursts of analog events."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to, seconds_between, utc_day
@@ -11,7 +14,8 @@ from wattvault.operators.catalog import known_units
 from wattvault.operators.readings import last_reading
 from wattvault.operators.sequences import state_changes, where_previous
 from wattvault.operators.slices import sliced_readings
-from wattvault.streaming.daily_log import READING_DAY, DailyLog, Derived, reading_columns
+from wattvault.streaming.buckets import READING_DAY
+from wattvault.streaming.daily_log import DailyLog, Derived, reading_columns
 
 _CHANGE = dict.fromkeys(
     ["num_sign", "time", "mcs", "new_state", "old_state", "quiet_seconds"], "bigint"
@@ -32,13 +36,21 @@ _BURST = {
     "min_data": "float",
     "max_data": "float",
 }
+_BURST_TOTALS = {
+    "start_time": F.min,
+    "end_time": F.max,
+    "readings": F.sum,
+    "min_data": F.min,
+    "max_data": F.max,
+}
 
 
 def change_log() -> DailyLog:
     """Each discrete reading whose state differs from the one measured before it."""
 
-    def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
-        changes = state_changes(sliced_readings(_continued(readings, earlier))).withColumns(
+    def derive(readings: DataFrame, earlier: DataFrame, days: Sequence[date]) -> Derived:
+        readings = readings.unionByName(earlier)
+        changes = state_changes(sliced_readings(readings)).withColumns(
             {
                 "new_state": F.col("data"),
                 "old_state": F.col("previous.data"),
@@ -46,7 +58,7 @@ def change_log() -> DailyLog:
                 READING_DAY: utc_day("time"),
             }
         )
-        return Derived(changes, _closing_readings(readings))
+        return Derived(changes, _closing_readings(readings, days))
 
     return DailyLog(DISCRETE, _CHANGE, reading_columns(DISCRETE), derive)
 
@@ -54,12 +66,13 @@ def change_log() -> DailyLog:
 def alarm_log(catalog: DataFrame) -> DailyLog:
     """Each analog reading that leaves or re-enters its unit's range. A signal starts out normal."""
 
-    def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
-        watched = sliced_readings(_continued(readings, earlier), known_units(catalog))
+    def derive(readings: DataFrame, earlier: DataFrame, days: Sequence[date]) -> Derived:
+        readings = readings.unionByName(earlier)
+        watched = sliced_readings(readings, known_units(catalog))
         zones = {"new_zone": range_zone("data"), "old_zone": range_zone("previous.data")}
         alarms = where_previous(watched, zones["new_zone"] != zones["old_zone"])
         alarms = alarms.withColumns({**zones, READING_DAY: utc_day("time")})
-        return Derived(alarms, _closing_readings(readings))
+        return Derived(alarms, _closing_readings(readings, days))
 
     return DailyLog(ANALOG, _ALARM, reading_columns(ANALOG), derive)
 
@@ -73,7 +86,7 @@ def burst_log(max_gap: int = 30, min_readings: int = 5) -> DailyLog:
     if not 0 < max_gap <= DAY:
         raise ValueError("max_gap must be between a second and a day")
 
-    def derive(readings: DataFrame, earlier: DataFrame) -> Derived:
+    def derive(readings: DataFrame, earlier: DataFrame, _days: Sequence[date]) -> Derived:
         # Readings within one cell of max_gap seconds are always in the same burst.
         cells = (
             sliced_readings(readings)
@@ -90,43 +103,41 @@ def burst_log(max_gap: int = 30, min_readings: int = 5) -> DailyLog:
         at_midnight = (F.pmod("start_time", F.lit(DAY)) < max_gap) | (
             F.pmod("end_time", F.lit(DAY)) >= DAY - max_gap
         )
-        carried = within_day.where(at_midnight)
+        edges = within_day.where(at_midnight).drop(READING_DAY).unionByName(earlier)
         bursts = (
-            _join_stretches(carried.drop(READING_DAY).unionByName(earlier), ["num_sign"], max_gap)
+            _join_stretches(edges, ["num_sign"], max_gap)
             .unionByName(within_day.where(~at_midnight).drop(READING_DAY))
             .where(F.col("readings") >= min_readings)
-            .withColumn(READING_DAY, utc_day("end_time"))
         )
-        return Derived(bursts, carried)
+        so_far = Window.partitionBy("num_sign", "burst_no").orderBy("start_time")
+        running = {name: total(name).over(so_far) for name, total in _BURST_TOTALS.items()}
+        carried = _number_bursts(edges, ["num_sign"], max_gap).withColumns(running)
+        filed = {READING_DAY: utc_day("end_time")}
+        return Derived(bursts.withColumns(filed), carried.withColumns(filed))
 
     return DailyLog(ANALOG, _BURST, _BURST, derive, days_back=1)
 
 
-def _closing_readings(readings: DataFrame) -> DataFrame:
-    """Each signal's last reading of each day."""
-    days = readings.groupBy("num_sign", utc_day("time").alias(READING_DAY)).agg(last_reading())
-    return days.select("num_sign", READING_DAY, "last.*")
+def _closing_readings(readings: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each signal's latest reading as of the end of each of ``days``."""
+    own = readings.groupBy("num_sign", utc_day("time").alias("since")).agg(last_reading())
+    until = F.lead("since").over(Window.partitionBy("num_sign").orderBy("since"))
 
+    def stands_on(day: Column) -> Column:
+        return (day >= F.col("since")) & F.coalesce(day < F.col("until"), F.lit(True))
 
-def _continued(readings: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The readings, each signal's led by the last of its ``earlier`` ones."""
-    latest = earlier.groupBy("num_sign").agg(last_reading()).select("num_sign", "last.*")
-    return readings.unionByName(latest)
+    covered = F.explode(F.filter(F.lit(list(days)), stands_on))
+    return own.withColumn("until", until).select("num_sign", covered.alias(READING_DAY), "last.*")
 
 
-def _join_stretches(stretches: DataFrame, within: list[str], max_gap: int) -> DataFrame:
+def _number_bursts(stretches: DataFrame, within: list[str], max_gap: int) -> DataFrame:
     in_order = Window.partitionBy(within).orderBy("start_time")
     pause = seconds_between(F.lag("end_time").over(in_order), "start_time")
-    return (
-        stretches.withColumn("breaks", pause > max_gap)
-        .withColumn("burst_no", F.count_if("breaks").over(in_order))
-        .groupBy(*within, "burst_no")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.sum("readings").alias("readings"),
-            F.min("min_data").alias("min_data"),
-            F.max("max_data").alias("max_data"),
-        )
-        .drop("burst_no")
-    )
+    marked = stretches.withColumn("breaks", pause > max_gap)
+    return marked.withColumn("burst_no", F.count_if("breaks").over(in_order))
+
+
+def _join_stretches(stretches: DataFrame, within: list[str], max_gap: int) -> DataFrame:
+    bursts = _number_bursts(stretches, within, max_gap).groupBy(*within, "burst_no")
+    totals = (total(name).alias(name) for name, total in _BURST_TOTALS.items())
+    return bursts.agg(*totals).drop("burst_no")

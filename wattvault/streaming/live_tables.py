@@ -1,18 +1,20 @@
-"""Tables of analog figures that a stateful aggregation keeps up to date."""
+"""Tables of analog figures that streams keep up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattvault.functions.times import days_late, utc_day, wall_clock
+from wattvault.functions.times import days_late, floor_to, utc_day, wall_clock
+from wattvault.model.loads import HOUR
 from wattvault.model.schemas import ANALOG
-from wattvault.operators.readings import READING, is_reading, last_reading, value_summary
+from wattvault.operators.readings import is_reading, last_reading, value_summary
+from wattvault.runtime import run_together
 from wattvault.sources.partitioned import Layout, PartitionedTable
+from wattvault.streaming.buckets import BUCKET, READING_DAY, bucketed_table, signal_bucket
+from wattvault.streaming.daily_log import reading_columns
 from wattvault.streaming.punctuality import TOLERATED_DAYS, is_punctual, set_aside, set_aside_table
 from wattvault.streaming.sinks import start_stream, upsert_rows
 
-_SIGNAL_BUCKETS = 8
-
 
 def current_values(spark: SparkSession, root: str) -> PartitionedTable:
     """The table that ``start_current_values`` maintains."""
@@ -22,9 +24,9 @@ def current_values(spark: SparkSession, root: str) -> PartitionedTable:
         "time_normal": "timestamp_ntz",
         "mcs": "int",
         "data": "float",
-        "bucket": "int",
+        BUCKET: "int",
     }
-    return PartitionedTable(spark, f"{root}/values", columns, ("bucket",), Layout.COMPACT)
+    return PartitionedTable(spark, f"{root}/values", columns, (BUCKET,), Layout.COMPACT)
 
 
 def start_current_values(
@@ -35,13 +37,13 @@ def start_current_values(
     Readings dated well after their load are ignored, or a broken clock would pin a value for good.
     """
     table = current_values(events.sparkSession, root)
-    bucket = F.pmod(F.xxhash64("num_sign"), F.lit(_SIGNAL_BUCKETS))
+    bucket = signal_bucket(events.sparkSession, root)
     newest = (
         events.where(is_reading() & (days_late() >= -TOLERATED_DAYS))
         .groupBy("num_sign")
         .agg(last_reading())
         .select("num_sign", "last.*")
-        .withColumns({"time_normal": wall_clock("time"), "bucket": bucket})
+        .withColumns({"time_normal": wall_clock("time"), BUCKET: bucket})
     )
 
     def write(updated: DataFrame, _batch_no: int) -> None:
@@ -59,9 +61,8 @@ def hourly_statistics(spark: SparkSession, root: str) -> PartitionedTable:
         "min_data": "float",
         "max_data": "float",
         "mean_data": "double",
-        "reading_day": "date",
     }
-    return PartitionedTable(spark, f"{root}/statistics", columns, ("reading_day",), Layout.COMPACT)
+    return bucketed_table(spark, f"{root}/statistics", columns)
 
 
 def start_hourly_statistics(
@@ -69,30 +70,32 @@ def start_hourly_statistics(
 ) -> list[StreamingQuery]:
     """Keep each signal's hourly count, extremes and mean, counting a resent reading once.
 
-    Loads must arrive in the order of their days. The watermark trails by the whole span of times
-    that one load may bring, so it frees old state without ever dropping a punctual row.
+    Readings are filed in a table, not held in stream state, so loads may come in any order and
+    none is too late. A batch sums up again only the hours it spans, in the partitions it adds to.
     """
     spark = events.sparkSession
     table, aside = hourly_statistics(spark, root), set_aside_table(spark, root, ANALOG)
-    hour = F.unix_seconds("window.start")
-    statistics = (
-        events.where(is_reading() & is_punctual())
-        .select(*READING, F.timestamp_seconds("time").alias("measured_at"))
-        .withWatermark("measured_at", f"{2 * TOLERATED_DAYS + 1} days")
-        .dropDuplicates()
-        .groupBy("num_sign", F.window("measured_at", "1 hour"))
-        .agg(*value_summary())
-        .withColumns({"hour_start": wall_clock(hour), "reading_day": utc_day(hour)})
-        .drop("window")
-    )
-
-    def write(updated: DataFrame, _batch_no: int) -> None:
-        upsert_rows(table, updated, ["num_sign", "hour_start"])
-
-    def write_aside(batch: DataFrame, batch_no: int) -> None:
-        set_aside(aside, batch, batch_no)
-
-    return [
-        start_stream(statistics, f"{root}/checkpoint", write, every),
-        start_stream(events.where(~is_punctual()), f"{root}/checkpoint_aside", write_aside, every),
-    ]
+    readings = bucketed_table(spark, f"{root}/readings", reading_columns(ANALOG))
+    place = {READING_DAY: utc_day("time"), BUCKET: signal_bucket(spark, root)}
+    hour = floor_to("time", HOUR)
+
+    def absorb(arrived: DataFrame) -> None:
+        spans = arrived.groupBy(*place).agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
+        if not (spans := spans.collect()):
+            return
+        readings.append(arrived)
+        first, last = min(span.first for span in spans), max(span.last for span in spans)
+        statistics = (
+            readings.read({name: span[name] for name in place} for span in spans)
+            .where(F.col("time").between(first, last + HOUR - 1))
+            .distinct()
+            .groupBy("num_sign", wall_clock(hour).alias("hour_start"), *place)
+            .agg(*value_summary())
+        )
+        upsert_rows(table, statistics, ["num_sign", "hour_start"])
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        arrived = batch.where(is_reading() & is_punctual()).withColumns(place)
+        run_together(spark, lambda: absorb(arrived), lambda: set_aside(aside, batch, batch_no))
+
+    return [start_stream(events, f"{root}/checkpoint", write, every)]

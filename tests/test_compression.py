@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.builders import MIDNIGHT, grouped_by_sql, history
@@ -70,7 +72,8 @@ def test_trends_stay_within_the_error_with_few_points(spark, hostile_plant, root
     points = trend_compression(spark, hostile_plant, root)
     sql = "SELECT num_sign, time, avg(data::DOUBLE) FROM analog_readings GROUP BY ALL"
     assert_same_rows(points.drop("kept"), grouped_by_sql(sql, hostile_plant, keys=0)[()])
-    assert_same_rows(spark.read.parquet(f"{root}/trend_points"), points.where("kept").drop("kept"))
+    written = spark.read.parquet(f"{root}/trend_points").drop("part_day")
+    assert_same_rows(written, points.where("kept").drop("kept"))
 
     table, needed = points.toPandas().sort_values("time"), 0
     for _, day in table.groupby([table.num_sign, table.time // 86400]):
@@ -84,3 +87,13 @@ def test_a_long_zigzag_is_still_redrawable(spark):
     zigzag = [(1, MIDNIGHT + second, 0, float(second % 2)) for second in range(5000)]
     day = mark_trend_points(history(spark, zigzag)).orderBy("time").toPandas()
     assert_redrawable(day.time.to_numpy(float), day.data.to_numpy(), day.kept.to_numpy())
+
+
+def test_a_fading_oscillation_keeps_no_more_points_than_douglas_peucker(spark):
+    times = np.arange(86_400.0)
+    wave = (np.sin(times / 60) * (1 - 0.5 * times / 86_400)).astype(np.float32).astype(float)
+    rows = {"num_sign": 1, "time": MIDNIGHT + times.astype(np.int32), "mcs": 0, "data": wave}
+    readings = spark.createDataFrame(pa.Table.from_pandas(pd.DataFrame(rows)))
+    kept = mark_trend_points(readings).where("kept").count()
+    needed = 2 + plain_douglas_peucker(times, wave, np.ptp(wave) / 10)
+    assert kept == pytest.approx(needed, rel=0.01)

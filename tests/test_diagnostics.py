@@ -89,13 +89,24 @@ def test_a_skipped_step_departs_from_the_procedure(spark):
             readings += [(signal, MIDNIGHT + day * DAY - 15 + delay, 0, day % 2)] * 2
     readings.append((2, MIDNIGHT, None, 3))
     links = catalog(spark, *({"signal_indx": signal} for signal in (1, 2, 3, 3)))
-    observed = switching_sequences.observed_sequences(history(spark, readings, DISCRETE), links)
-    patterns = switching_sequences.recurring_patterns(observed)
-    checked = switching_sequences.check_against_patterns(observed, patterns)
+    checked = switching_sequences.find_patterns(history(spark, readings, DISCRETE), links).checked
 
     openings = checked.where("num_sign = 1 AND new_state = 0")
     procedure = ("1=0 > 2=0 > 3=0", 4, 0.8, 20.0)
     assert_same_rows(
-        openings.select("pattern", "support", "confidence", "mean_seconds", "observed", "verdict"),
-        [(*procedure, procedure[0], "follows")] * 4 + [(*procedure, "1=0 > 3=0", "departs")],
+        openings.select(openings.columns[5:]),
+        [(*procedure, procedure[0], None, "follows")] * 4 + [(*procedure, "1=0", "3=0", "departs")],
     )
+
+
+def test_a_long_procedure_is_found_whole_despite_switchings_in_between(spark):
+    readings = [(signal, MIDNIGHT - DAY, 0, 1) for signal in range(1, 7)]
+    for day in range(8):
+        start = MIDNIGHT + day * DAY
+        readings += [(step, start + 10 * step, 0, day % 2) for step in range(1, 6)]
+        readings.append((6, start + 15 + 10 * (day // 2), 0, day % 2))
+    links = catalog(spark, *({"signal_indx": signal} for signal in range(1, 7)))
+    checked = switching_sequences.find_patterns(history(spark, readings, DISCRETE), links).checked
+
+    openings = checked.where("num_sign = 1 AND new_state = 0").select("pattern", "verdict")
+    assert_same_rows(openings, [("1=0 > 2=0 > 3=0 > 4=0 > 5=0", "follows")] * 4)

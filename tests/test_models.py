@@ -102,3 +102,9 @@ def test_forecast_repeats_a_daily_curve_despite_a_spike_and_ignores_the_future(s
     future = [(1, MIDNIGHT + hour * HOUR, 0, 1e6) for hour in range(100)]
     day = forecast.forecast_day(history(spark, past + odd + future), MIDNIGHT)
     assert [row.forecast for row in day.orderBy("hour_start").collect()] == list(range(24))
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, medium_plant, monkeypatch):
+    monkeypatch.setattr(profiles, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        daily_profile_clusters(spark, medium_plant)

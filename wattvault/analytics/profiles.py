@@ -14,7 +14,7 @@ from wattvault.runtime import materialize
 
 _HOURS = range(DAY // HOUR)
 _PROFILES_PER_TASK = 50_000
-_MAX_ITERATIONS = 100
+_MAX_ITERATIONS = 10_000
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def daily_profiles(history: DataFrame) -> DataFrame:
 
 
 def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
-    """Add each profile's ``cluster_no`` by k-means."""
+    """Add each profile's ``cluster_no`` by k-means, run until the centres stand still."""
     profiles = materialize(profiles, "profiles")
     count, shapes = profiles.select(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
     clusters = min(clusters, shapes)
@@ -54,7 +54,10 @@ def assign_clusters(profiles: DataFrame, clusters: int = 8, seed: int = 0) -> Da
         .withColumn("features", array_to_vector("profile"))
     )
     k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_no")
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    model = k_means.fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the clusters have not settled after {_MAX_ITERATIONS} iterations")
+    return model.transform(vectors).drop("features")
 
 
 def cluster_centres(assigned: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How analog signals behave around and between the switchings of related discrete signals."""
+"""How analog signals behave around the switchings of related discrete signals."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import partner_links
-from wattvault.operators.readings import READING, readings_among, value_summary
-from wattvault.operators.sequences import state_changes, where_previous
+from wattvault.operators.readings import READING, readings_among
+from wattvault.operators.sequences import state_changes
 from wattvault.operators.slices import sliced_readings
 from wattvault.runtime import materialize, run_together
 
@@ -46,34 +46,6 @@ def values_at_switchings(
     )
 
 
-def values_by_switch_state(discrete: DataFrame, analog: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Summarise each analog signal separately for every state of each partner switch.
-
-    Readings are not repeated for each partner. They are first summed up over stretches in which
-    none of their signal's partners switches, and only the stretches are matched with states.
-    """
-    is_start = ~F.col("data").eqNullSafe(F.col("previous.data"))
-    starts = where_previous(sliced_readings(discrete), is_start)
-    starts, links = _with_links(starts, discrete, analog, catalog)
-    stretches = materialize(_steady_stretches(readings_among(analog), starts, links), "stretches")
-    probes = salted_join(stretches, links, ["analog_sign"])
-    return (
-        join_as_of(probes.withColumnRenamed("switch_sign", "num_sign"), starts)
-        .where(F.col("before").isNotNull())
-        .groupBy(
-            F.col("num_sign").alias("switch_sign"),
-            "analog_sign",
-            F.col("before.data").alias("switch_state"),
-        )
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.min("min_data").alias("min_data"),
-            F.max("max_data").alias("max_data"),
-            (F.sum("total") / F.sum("readings")).alias("mean_data"),
-        )
-    )
-
-
 def _with_links(
     switchings: DataFrame, discrete: DataFrame, analog: DataFrame, catalog: DataFrame
 ) -> list[DataFrame]:
@@ -84,18 +56,3 @@ def _with_links(
         lambda: materialize(switchings.select(*READING), "switchings"),
         lambda: materialize(partner_links(members, discrete, analog), "links"),
     )
-
-
-def _steady_stretches(readings: DataFrame, starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Summarise readings by the last instant at which any partner of their signal took a state."""
-    starts = starts.withColumnRenamed("num_sign", "switch_sign")
-    cuts = salted_join(starts, links, ["switch_sign"]).select(
-        F.col("analog_sign").alias("num_sign"), "time", "mcs", F.lit(0).alias("data")
-    )
-    return (
-        join_as_of(readings, cuts)
-        .where(F.col("before").isNotNull())
-        .groupBy(F.col("num_sign").alias("analog_sign"), "before.time", "before.mcs")
-        .agg(*value_summary(), F.sum("data").alias("total"))
-        .drop("mean_data")
-    )

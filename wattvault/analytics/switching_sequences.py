@@ -1,7 +1,6 @@
 """Habits in the order in which related switches are operated, and switchings that break them."""
 
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,95 +13,149 @@ from wattvault.operators.peers import PARAMETER
 from wattvault.operators.readings import READING
 from wattvault.operators.sequences import state_changes, with_neighbours
 from wattvault.operators.slices import slice_timeline, sliced_readings
-from wattvault.runtime import materialize
+from wattvault.runtime import materialize, union_all
+from wattvault.sources.intermediate import Hold, workspace
 
 _OPENING = [PARAMETER, "num_sign", "new_state"]
+_OCCASION = [*_OPENING, "time", "mcs"]
 
 
-def observed_sequences(
-    history: DataFrame, catalog: DataFrame, max_steps: int = 3, max_pause: int = HOUR
-) -> DataFrame:
-    """Each switching under each of its parameters, with the ``sequence`` that it opens.
+class Findings(NamedTuple):
+    """What ``find_patterns`` returns.
+
+    Attributes:
+        patterns: Each ``pattern`` of two or more steps ``<signal>=<state>``, with the number of
+            times that its first step went on that way (``support``), their share (``confidence``),
+            how long they took (``mean_seconds``) and whether that makes it a habit.
+        checked: Each switching that opens a pattern, against the longest habit that it opens or
+            else its commonest sequel. ``observed`` is the part of that which came about and
+            ``instead`` the switching after it. The ``verdict`` is ``follows``, ``departs`` if a
+            habit was broken, or ``varies`` if there was none to break.
+    """
+
+    patterns: DataFrame
+    checked: DataFrame
+
+
+def find_patterns(
+    history: DataFrame,
+    catalog: DataFrame,
+    *,
+    max_pause: int = HOUR,
+    max_between: int = 3,
+    min_support: int = 3,
+    min_confidence: float = 0.5,
+) -> Findings:
+    """Grow a pattern from every kind of switching, a step at a time, while it keeps its support.
 
-    A sequence lists up to ``max_steps`` consecutive switchings of the parameter's signals as
-    ``<signal>=<state>``. It ends before a pause of over ``max_pause`` seconds, or where a signal
-    switches twice in a row, which is chatter and no procedure. ``delays`` holds each step's
-    seconds since the first.
+    The next step is the soonest that makes a habit, or else the commonest. There is no limit to
+    the steps, but none occurs twice and no signal has two in a row, which would be chatter.
+
+    Args:
+        max_pause: The seconds that may pass between two steps.
+        max_between: How many other switchings of the parameter's signals may come between them.
+        min_support: How often a pattern must occur.
+        min_confidence: The confidence from which it is a habit.
     """
-    changes = materialize(state_changes(sliced_readings(history)).select(*READING), "changes")
+    with workspace(history.sparkSession, "patterns") as hold:
+        sequels = hold(_sequels(history, catalog, max_pause, max_between, hold))
+        reached = sequels.select(
+            PARAMETER,
+            "at.num_sign",
+            F.col("at.data").alias("new_state"),
+            "at.time",
+            "at.mcs",
+            F.array(_step(F.col("at"))).alias("pattern"),
+            "at",
+        )
+        openings = hold(reached.groupBy(_OPENING).agg(F.count("*").alias("openings")))
+        levels, progress = [], []
+        while not levels or not levels[-1].isEmpty():
+            ahead = hold(salted_join(reached, sequels, [PARAMETER, "at"]))
+            extended = _extended(ahead)
+            chosen = hold(_best_steps(extended, openings, min_support, min_confidence))
+            reached = salted_join(extended, chosen, [*_OPENING, "pattern"], "left_semi").distinct()
+            levels.append(chosen)
+            progress.append(ahead)
+        patterns = materialize(union_all(levels), "patterns")
+        return Findings(patterns, materialize(_checked(union_all(progress), patterns), "checked"))
+
+
+def _sequels(
+    history: DataFrame, catalog: DataFrame, max_pause: int, max_between: int, hold: Hold
+) -> DataFrame:
+    """Each switching, ``at``, under each of its parameters, with those that may be its sequel."""
+    changes = hold(state_changes(sliced_readings(history)).select(*READING))
     switchings = salted_join(changes, parameter_members(catalog), ["num_sign"])
-    offsets = {f"step_{offset}": offset for offset in range(max_steps)}
+    offsets = {f"later_{offset}": offset for offset in range(1, max_between + 2)}
     followed = with_neighbours(
         slice_timeline(switchings, PARAMETER),
-        F.struct("num_sign", "time", "data"),
+        F.struct(*READING),
         offsets,
         key=PARAMETER,
         order=["time", "mcs", "num_sign", "data"],
     )
-    steps = [F.col(name) for name in offsets]
-    links = [
-        (seconds_between(one.time, other.time) <= max_pause) & (one.num_sign != other.num_sign)
-        for one, other in zip(steps, steps[1:])
-    ]
-    reached = (F.when(reduce(and_, links[:i], F.lit(True)), step) for i, step in enumerate(steps))
-    return followed.withColumn("steps", F.array_compact(F.array(*reached))).select(
-        PARAMETER,
-        "num_sign",
-        "time",
-        "mcs",
-        F.col("data").alias("new_state"),
-        F.transform("steps", lambda s: F.concat_ws("=", s.num_sign, s.data)).alias("sequence"),
-        F.transform("steps", lambda s: seconds_between("time", s.time)).alias("delays"),
-    )
+    later = F.array(*offsets)
+    soon = F.filter(later, lambda other: seconds_between("time", other.time) <= max_pause)
+    return followed.select(PARAMETER, F.struct(*READING).alias("at"), soon.alias("sequels"))
 
 
-def recurring_patterns(sequences: DataFrame, min_support: int = 3) -> DataFrame:
-    """Each ``pattern`` of two or more steps with which ``min_support`` sequences begin.
+def _extended(ahead: DataFrame) -> DataFrame:
+    """Every way to take an occasion's pattern one step further."""
+    sequel = F.col("sequel")
+    return (
+        ahead.withColumn("sequel", F.explode("sequels"))
+        .where(sequel.num_sign != F.col("at.num_sign"))
+        .where(~F.array_contains("pattern", _step(sequel)))
+        .withColumns({"pattern": F.array_append("pattern", _step(sequel)), "at": sequel})
+        .drop("sequel", "sequels")
+    )
 
-    ``confidence`` is the share of its first step's occurrences that went on that way, and
-    ``mean_seconds`` how long it took them.
-    """
-    openings = sequences.groupBy(_OPENING).agg(F.count("*").alias("openings"))
+
+def _best_steps(
+    extended: DataFrame, openings: DataFrame, min_support: int, min_confidence: float
+) -> DataFrame:
+    facts = ["support", "pattern", "confidence", "mean_seconds", "is_habit"]
+    merit = F.struct(F.when(F.col("is_habit"), -F.col("mean_seconds")).alias("haste"), *facts)
     return (
-        sequences.select(*_OPENING, "sequence", F.posexplode("delays").alias("last", "seconds"))
-        .where(F.col("last") > 0)
-        .groupBy(*_OPENING, _first_steps(F.col("last") + 1).alias("pattern"))
+        extended.groupBy(*_OCCASION, "pattern")
+        .agg(F.min(seconds_between("time", "at.time")).alias("seconds"))
+        .groupBy(*_OPENING, "pattern")
         .agg(F.count("*").alias("support"), F.avg("seconds").alias("mean_seconds"))
         .where(F.col("support") >= min_support)
         .join(openings, _OPENING)
         .withColumn("confidence", F.col("support") / F.col("openings"))
-        .drop("openings")
+        .withColumn("is_habit", F.col("confidence") >= min_confidence)
+        .groupBy(_OPENING)
+        .agg(F.max(merit).alias("best"))
+        .select(*_OPENING, *(f"best.{fact}" for fact in facts))
     )
 
 
-def check_against_patterns(
-    sequences: DataFrame, patterns: DataFrame, min_confidence: float = 0.5
-) -> DataFrame:
-    """Set each switching that can open a pattern against what was ``observed`` after it.
-
-    A pattern of at least ``min_confidence`` is a habit. The one to expect is the longest habit, or
-    else the commonest pattern. The ``verdict`` is ``follows`` if it came about, ``departs`` if a
-    habit was broken, and ``varies`` if there was none to break.
-    """
-    is_habit = F.col("confidence") >= min_confidence
-    facts = ["support", "pattern", "confidence", "mean_seconds"]
-    merit = F.struct(F.when(is_habit, F.size("pattern")).alias("habit_steps"), *facts)
-    expected = patterns.groupBy(_OPENING).agg(F.max(merit).alias("best"))
-    follows = _first_steps(F.size("pattern")) == F.col("pattern")
-    return salted_join(sequences, expected.select(*_OPENING, "best.*"), _OPENING).select(
+def _checked(progress: DataFrame, patterns: DataFrame) -> DataFrame:
+    steps, facts = F.size("pattern"), ["support", "confidence", "mean_seconds"]
+    merit = F.when(F.col("is_habit"), steps).otherwise(-steps)
+    expected = patterns.groupBy(_OPENING).agg(
+        F.max_by(F.struct("pattern", "is_habit", *facts), merit).alias("best")
+    )
+    haste, then = seconds_between("at.time", "time"), F.transform("sequels", _step)
+    reach = F.struct(steps.alias("steps"), haste, then.alias("then"))
+    furthest = progress.groupBy(_OCCASION).agg(F.max(reach).alias("reach"))
+    follows = F.col("reach.steps") >= steps
+    verdict = F.when(follows, "follows").when(F.col("is_habit"), "departs").otherwise("varies")
+    return salted_join(furthest, expected.select(*_OPENING, "best.*"), _OPENING).select(
         PARAMETER,
         "num_sign",
         "time",
         "mcs",
         "new_state",
         F.array_join("pattern", " > ").alias("pattern"),
-        "support",
-        "confidence",
-        "mean_seconds",
-        F.array_join("sequence", " > ").alias("observed"),
-        F.when(follows, "follows").when(is_habit, "departs").otherwise("varies").alias("verdict"),
+        *facts,
+        F.array_join(F.slice("pattern", 1, F.col("reach.steps")), " > ").alias("observed"),
+        F.when(~follows, F.get("reach.then", 0)).alias("instead"),
+        verdict.alias("verdict"),
     )
 
 
-def _first_steps(count: Column) -> Column:
-    return F.slice("sequence", 1, count)
+def _step(switching: Column) -> Column:
+    return F.concat_ws("=", switching.num_sign, switching.data)

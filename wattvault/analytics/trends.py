@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from wattvault.functions.times import day_number
 from wattvault.operators.series import second_means
 
-# A zigzag sheds one point per level. From this level on, long segments are also halved, which
-# keeps the work from growing with the square of their length.
-_PATIENCE = 64
-_LONG_SEGMENT = 1024
-
 
 def mark_trend_points(history: DataFrame, error_share: float = 0.1) -> DataFrame:
     """Each signal's per-second means, with ``kept`` set by the Douglas-Peucker method.
@@ -50,7 +45,6 @@ def _douglas_peucker(
 
     points = np.flatnonzero(~kept)
     left, right = (np.repeat(end, lengths)[points] for end in (starts, starts + lengths - 1))
-    level = 0
     while points.size:
         slope = (values[right] - values[left]) / (times[right] - times[left])
         errors = np.abs(values[points] - values[left] - slope * (times[points] - times[left]))
@@ -59,12 +53,9 @@ def _douglas_peucker(
         worst = np.repeat(np.maximum.reduceat(errors, firsts), sizes)
         candidates = np.where(errors == worst, points, right)
         pivot = np.repeat(np.minimum.reduceat(candidates, firsts), sizes)
-        if level >= _PATIENCE:
-            pivot = np.where(right - left > _LONG_SEGMENT, (left + right) // 2, pivot)
         splits = worst > allowed[points]
         kept[pivot[splits]] = True
         left, right = np.where(points > pivot, pivot, left), np.where(points < pivot, pivot, right)
         undecided = splits & (points != pivot)
         points, left, right = points[undecided], left[undecided], right[undecided]
-        level += 1
     return kept

@@ -9,11 +9,11 @@ from wattvault.analytics import (
     sensor_faults,
     states,
     switch_effects,
+    switch_states,
     switching_sequences,
 )
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.plans.common import stored
-from wattvault.runtime import materialize
 from wattvault.sources.tables import PlantTables
 
 
@@ -84,7 +84,7 @@ def analog_by_switch_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each analog signal's values across the states of its related switches."""
     tables = PlantTables(spark, data_dir)
     discrete, analog = tables.history(DISCRETE), tables.history(ANALOG)
-    return switch_effects.values_by_switch_state(discrete, analog, tables.catalog())
+    return switch_states.values_by_switch_state(discrete, analog, tables.catalog())
 
 
 def switching_patterns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def switching_patterns(spark: SparkSession, data_dir: str, output: str | None =
     The recurring sequences are written as a table. A ``departs`` verdict marks a broken habit.
     """
     tables = PlantTables(spark, data_dir)
-    observed = switching_sequences.observed_sequences(tables.history(DISCRETE), tables.catalog())
-    observed = materialize(observed, "sequences")
-    patterns = stored(switching_sequences.recurring_patterns(observed), output, "patterns")
-    return switching_sequences.check_against_patterns(observed, patterns)
+    history = tables.history(DISCRETE)
+    patterns, checked = switching_sequences.find_patterns(history, tables.catalog())
+    stored(patterns, output, "patterns")
+    return checked

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvault.functions.codes import code_like
+from wattvault.functions.columns import look_up
 from wattvault.functions.units import unit_range
 from wattvault.model.loads import FIRST_LOAD_DAY, Load
 from wattvault.model.schemas import CODE, LOAD
-from wattvault.model.subsystems import FAST_ANALOG, SLOW_ANALOG, SUBSYSTEMS, Subsystem
+from wattvault.model.subsystems import FAST_ANALOG, SUBSYSTEMS, Subsystem
 from wattvault.operators.catalog import (
     has_parameter,
     in_subsystem,
@@ -25,7 +26,7 @@ from wattvault.operators.grid import (
 )
 from wattvault.operators.loads import with_load
 from wattvault.plans.common import SEED
-from wattvault.runtime import union_all
+from wattvault.runtime import map_together, union_all
 from wattvault.sources.tables import PlantTables
 
 
@@ -68,10 +69,14 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_cross_signals(spark: SparkSession, data_dir: str, day: date = FIRST_LOAD_DAY) -> DataFrame:
-    """Repeat each staged signal of the slow analog subsystem for every tick of a day."""
-    signals = with_load(_staged_signals(spark, data_dir, SLOW_ANALOG), Load(SLOW_ANALOG.id, day))
-    tasks = generation_tasks(spark, signals.count() * SLOW_ANALOG.ticks)
-    return expand_over_grid(signals, SLOW_ANALOG, tasks).select(
+    """Repeat each staged signal for every tick that its subsystem has in a day."""
+
+    def grid_of(subsystem: Subsystem) -> DataFrame:
+        signals = with_load(_staged_signals(spark, data_dir, subsystem), Load(subsystem.id, day))
+        tasks = generation_tasks(spark, signals.count() * subsystem.ticks)
+        return expand_over_grid(signals, subsystem, tasks)
+
+    return union_all(map_together(spark, grid_of, SUBSYSTEMS.values())).select(
         *LOAD, F.col("time_page").cast("int").alias("time"), "num_sign", CODE, "dimension"
     )
 
@@ -79,8 +84,13 @@ def grid_cross_signals(spark: SparkSession, data_dir: str, day: date = FIRST_LOA
 def ranged_value_fill(
     spark: SparkSession, data_dir: str, day: date = FIRST_LOAD_DAY, seed: int = SEED
 ) -> DataFrame:
-    """Fill the slow analog grid with seeded values, shown beside the range they are drawn from."""
-    grid = grid_cross_signals(spark, data_dir, day).withColumns(unit_range())
+    """Fill every grid with seeded values, shown beside the range they are drawn from.
+
+    An analog signal has the range of its unit, a discrete one just its subsystem's state code.
+    """
+    codes = {key: each.constants.get("data") for key, each in SUBSYSTEMS.items()}
+    ends = {name: F.coalesce(look_up("sub_sys", codes), end) for name, end in unit_range().items()}
+    grid = grid_cross_signals(spark, data_dir, day).withColumns(ends)
     return grid.withColumn("data", stand_in_value(seed))
 
 

@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import FAMILIES, Family
-from wattvault.runtime import map_together, scratch_folder, union_all, write_and_read
+from wattvault.runtime import map_together, scratch_folder, union_all
 from wattvault.sources.archive import Archive
+from wattvault.sources.partitioned import Layout, PartitionedTable
 from wattvault.sources.tables import PlantTables
 
 SEED = 42
@@ -19,9 +20,19 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_folder(spark, "output")
 
 
-def stored(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Write ``rows`` as the new table ``name`` under ``output`` and read it back."""
-    return write_and_read(rows, f"{output_folder(rows.sparkSession, output)}/{name}")
+def stored(rows: DataFrame, output: str | None, name: str, day: Column | None = None) -> DataFrame:
+    """Make ``rows`` the content of the table ``name`` under ``output`` and read it back.
+
+    The table has a partition for each ``day``, which must not be null, or else just one. A rerun
+    replaces those partitions and touches nothing else in the folder.
+    """
+    key, value = ("part_no", F.lit(0)) if day is None else ("part_day", day.cast("date"))
+    spark, filed = rows.sparkSession, rows.withColumn(key, value)
+    layout = Layout.AS_GIVEN if day is None else Layout.COMPACT
+    path = f"{output_folder(spark, output)}/{name}"
+    table = PartitionedTable(spark, path, dict(filed.dtypes), (key,), layout)
+    table.replace(filed)
+    return table.read().drop(key)
 
 
 def namespace_for(root: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvault.analytics import deadband, energy, retrieval, rollups, sketches, states, trends
+from wattvault.functions.times import utc_day
 from wattvault.model.loads import MINUTE, PLANT_ZONE, unix_time
 from wattvault.model.schemas import ANALOG, DISCRETE
 from wattvault.model.subsystems import FAST_ANALOG, SLOW_ANALOG
@@ -50,7 +51,7 @@ def state_from_events(spark: SparkSession, data_dir: str, output: str | None = N
     """
     events = PlantTables(spark, data_dir).events(ANALOG)
     snapshots = retrieval.carry_onto_grid(events, SLOW_ANALOG.step, max_age=10 * MINUTE)
-    return stored(snapshots, output, "carried_state")
+    return stored(snapshots, output, "carried_state", utc_day("time_page"))
 
 
 def resample_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +68,8 @@ def analog_rollups(spark: SparkSession, data_dir: str, output: str | None = None
     Reports read these instead of the readings. All three are returned, told apart by ``grain``.
     """
     history, root = PlantTables(spark, data_dir).history(ANALOG), output_folder(spark, output)
-    hourly = stored(rollups.hourly_rollup(history), root, "rollup_hour")
-    daily = stored(rollups.daily_rollup(hourly), root, "rollup_day")
+    hourly = stored(rollups.hourly_rollup(history), root, "rollup_hour", F.col("period_start"))
+    daily = stored(rollups.daily_rollup(hourly), root, "rollup_day", F.col("period_start"))
     monthly = stored(rollups.monthly_rollup(daily), root, "rollup_month")
     return union_all(
         rows.select("num_sign", F.lit(grain).alias("grain"), *hourly.columns[1:])
@@ -107,7 +108,7 @@ def discrete_state_intervals(
     Polls that only confirm a state are folded into its interval.
     """
     intervals = states.state_intervals(PlantTables(spark, data_dir).history(DISCRETE))
-    return stored(intervals, output, "state_intervals")
+    return stored(intervals, output, "state_intervals", utc_day("start_time"))
 
 
 def discrete_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def deadband_compression(
     Holding each kept value redraws a day to within a twentieth of its range.
     """
     thinned = deadband.thin_out(PlantTables(spark, data_dir).history(ANALOG))
-    return stored(thinned, output, "thinned_history")
+    return stored(thinned, output, "thinned_history", utc_day("time"))
 
 
 def trend_compression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -136,7 +137,7 @@ def trend_compression(spark: SparkSession, data_dir: str, output: str | None = N
     """
     history = PlantTables(spark, data_dir).history(ANALOG)
     points = materialize(trends.mark_trend_points(history), "points")
-    stored(points.where("kept").drop("kept"), output, "trend_points")
+    stored(points.where("kept").drop("kept"), output, "trend_points", utc_day("time"))
     return points
 
 

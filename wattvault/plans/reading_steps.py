@@ -9,15 +9,16 @@ from wattvault.functions import names
 from wattvault.functions.codes import is_overlong, padded
 from wattvault.functions.numbers import state_code
 from wattvault.functions.times import day_start, epoch_seconds, wall_clock
+from wattvault.jobs.narrowing import misfit_rows, narrow_staged
 from wattvault.model.loads import DAY, HOUR, PLANT_ZONE, Load
 from wattvault.model.schemas import ANALOG, CODE, DISCRETE, LOAD, with_page
 from wattvault.model.subsystems import FAST_ANALOG, SUBSYSTEMS
 from wattvault.operators import snapshots
-from wattvault.operators.admission import narrow, screen
+from wattvault.operators.admission import screen
 from wattvault.operators.catalog import in_subsystem
 from wattvault.operators.grid import grid_step, poll_time
 from wattvault.operators.merge import comparable
-from wattvault.plans.common import SEED
+from wattvault.plans.common import SEED, output_folder
 from wattvault.sources.tables import PlantTables
 
 SCANNED_LOAD = Load(FAST_ANALOG.id, date(2025, 11, 2))
@@ -119,10 +120,19 @@ def merge_discrete(spark: SparkSession, data_dir: str) -> DataFrame:
     return PlantTables(spark, data_dir).staged(DISCRETE).merged()
 
 
-def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cast the discrete state rows that fit to the archive's types."""
-    states = PlantTables(spark, data_dir).states(DISCRETE)
-    return narrow(states, with_page(DISCRETE.reading)).admitted
+def narrow_types(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Cast the discrete events and state to the archive's types, and account for every row.
+
+    A row that does not fit is quarantined whole and listed with its ``bad_column`` and without its
+    values; in strict mode it is an error.
+    """
+    wide = PlantTables(spark, data_dir).staged(DISCRETE)
+    area = narrow_staged(wide, output_folder(spark, output), strict=strict)
+    fitting = area.read().stacked().select("kind", *LOAD, *with_page(DISCRETE.reading))
+    misfits = misfit_rows(area).read().select("kind", *LOAD, "num_sign", "bad_column")
+    return fitting.unionByName(misfits, allowMissingColumns=True)
 
 
 def value_cast(spark: SparkSession, data_dir: str) -> DataFrame:

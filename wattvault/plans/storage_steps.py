@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.names import ARCHIVE_TABLE
 from wattvault.jobs.archiving import archive_staged
-from wattvault.jobs.redistribution import with_segment
+from wattvault.jobs.redistribution import redistribute
 from wattvault.model.loads import DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, DISCRETE, LOAD, Family
 from wattvault.operators.admission import screen
@@ -107,13 +107,11 @@ def month_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return _row_counts(_routed(spark, data_dir), *LOAD, "part_month")
 
 
-def hash_distribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how evenly hashing the time spreads the analog history's rows and instants."""
-    return (
-        with_segment(PlantTables(spark, data_dir).history(ANALOG))
-        .groupBy("segment")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("time").alias("times"))
-    )
+def hash_distribute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the discrete history in segments by a hash of the time; return it with them."""
+    history = PlantTables(spark, data_dir).history(DISCRETE)
+    table = redistribute(history, DISCRETE, output_folder(spark, output))
+    return table.read().select("segment", *DISCRETE.archived)
 
 
 def _raw_area(spark: SparkSession, output: str | None, family: Family) -> StagingArea:

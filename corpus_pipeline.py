@@ -30,7 +30,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document is dropped, and those without a secret are left as they are."""
+    """Mask every secret. No document is dropped, and those without one are left as they are."""
     ledger = BlobLedger(spark, scratch_folder(spark, "blob_ledger"))
     found = find_secrets(_beside(docs, "doc_id", "text"), ledger)
     text, document = redacted("text", "secrets"), F.col("document")

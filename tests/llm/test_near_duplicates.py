@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     by_id,
@@ -22,6 +22,7 @@ from wattvault.llm import bucket_links
 from wattvault.llm.circulant import COORDINATES, CirculantMinHash, rows_per_band, shingle_sets
 from wattvault.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from wattvault.llm.queries import duplicate_groups
+from wattvault.llm.sql import statement
 from wattvault.runtime import small_frame
 
 
@@ -48,7 +49,8 @@ def brute_force(rows: list[tuple[int | None, str | None]], threshold: str) -> li
 
 def family(seed: int, size: int, most_edits: int) -> list[str]:
     draw, base = random.Random(seed), prose(seed, 120)
-    return [edited(base, *draw.sample(range(120), draw.randint(1, most_edits))) for _ in range(size)]
+    edits = (draw.sample(range(120), draw.randint(1, most_edits)) for _ in range(size))
+    return [edited(base, *places) for places in edits]
 
 
 @pytest.fixture
@@ -89,9 +91,13 @@ def test_banding_follows_the_threshold():
         rows_per_band(0.01)
 
 
-def test_query_agrees_with_a_comparison_of_all_pairs(spark, corpus):
-    rows = [(row["doc_id"], row["text"]) for row in read_table(corpus, "documents")]
-    assert_same_rows(duplicate_groups(spark, corpus), brute_force(rows, "0.85"))
+def test_query_matches_its_statement(spark, corpus):
+    assert_matches_sql(duplicate_groups(spark, corpus), statement("duplicate_groups"), corpus)
+
+
+def test_the_statement_agrees_with_a_comparison_of_all_pairs(odd_corpus):
+    rows = [(row["doc_id"], row["text"]) for row in read_table(odd_corpus, "documents")]
+    assert_same_rows(run_sql(statement("duplicate_groups"), odd_corpus), brute_force(rows, "0.85"))
 
 
 def test_no_link_is_lost_in_families_around_the_threshold(spark, tiled_nodes):

@@ -71,6 +71,11 @@ class BetaPrior:
         """The posterior mean of a host's failure rate."""
         return (failures + self.mean * self.strength) / (documents + self.strength)
 
+    def is_exceeded(self, failures: Column, documents: Column) -> Column:
+        """Whether a host's rate is above the mean by more than two posterior deviations."""
+        rate = self.shrunk(failures, documents)
+        return rate - self.mean > 2 * F.sqrt(rate * (1 - rate) / (documents + self.strength + 1))
+
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
     """Add the counts that the rules need of each ``text``; all are 0 if it is null or blank.
@@ -92,7 +97,8 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     }
 
     def statistics(tokens: Column, lines: Column) -> Column:
-        return F.struct(*(of(tokens, lines).cast("long").alias(name) for name, of in counts.items()))
+        fields = (of(tokens, lines).cast("long").alias(name) for name, of in counts.items())
+        return F.struct(*fields)
 
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     once = F.zip_with(F.array(words(text)), F.array(all_lines), statistics)
@@ -109,9 +115,9 @@ def judge_by_host(
     """Decide which rows of ``with_text_statistics`` to keep.
 
     Adds ``failed_rules``, the shrunk ``host_failure_rate``, ``host_rejected`` (that rate is above
-    ``max_host_rate``; a tie passes) and ``kept`` (no rule is broken and the host is not rejected).
-    Repeated rows each count for their host. A row whose host is null has no rate and is judged by
-    its own text alone.
+    ``max_host_rate``, where a tie passes, and clearly above that of the usual host) and ``kept``
+    (no rule is broken and the host is not rejected). Repeated rows each count for their host. A row
+    whose host is null has no rate and is judged by its own text alone.
 
     The rows are stored so that texts are measured once; drop the columns that are not needed first.
     """
@@ -120,9 +126,13 @@ def judge_by_host(
         F.count("*").alias("documents"), F.count_if(F.size("failed_rules") > 0).alias("failures")
     )
     hosts = materialize(hosts, "hosts")
-    rate = fit_prior(hosts).shrunk(F.col("failures"), F.col("documents"))
-    rates = broadcast_if_short(hosts).select("host", rate.alias("host_failure_rate"))
-    rejected = F.coalesce(F.col("host_failure_rate") > max_host_rate, F.lit(False))
+    prior, record = fit_prior(hosts), (F.col("failures"), F.col("documents"))
+    rate = prior.shrunk(*record)
+    is_bad = (rate > max_host_rate) & prior.is_exceeded(*record)
+    rates = broadcast_if_short(hosts).select(
+        "host", rate.alias("host_failure_rate"), is_bad.alias("host_rejected")
+    )
+    rejected = F.col("host_rejected").eqNullSafe(True)
     return attach(judged, column(host), rates, ["word_chars"]).withColumns(
         {"host_rejected": rejected, "kept": (F.size("failed_rules") == 0) & ~rejected}
     )

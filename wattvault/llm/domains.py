@@ -34,31 +34,35 @@ class DomainClassifier:
     def classify(self, docs: DataFrame) -> DataFrame:
         """One row per ``doc_id`` and ``text_hash``: ``n_rows``, ``n_tokens`` and ``posteriors``.
 
-        Tokens are words. Posteriors follow the order of ``priors`` and equal them for a text
-        without known words. Words are far from independent, so their evidence is divided by the
-        root of their number; a text that mixes domains then belongs to several.
+        Tokens are the runs between white space, and words the runs of letters in lower case.
+        Posteriors follow the order of ``priors`` and equal them for a text without known words.
+        Words are far from independent, so their evidence is divided by the root of their number; a
+        text that mixes domains then belongs to several.
         """
-        places = range(len(self.priors))
+        places, document = range(len(self.priors)), ["doc_id", "text_hash", "n_tokens"]
         occurrences = docs.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), words("text").alias("words")
-        ).select("doc_id", "text_hash", F.posexplode_outer("words").alias("at", "word"))
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            F.size(words("text")).cast("long").alias("n_tokens"),
+            _plain_words().alias("words"),
+        ).select(*document, F.posexplode_outer("words").alias("at", "word"))
         sums = (
             occurrences.withColumn("bucket", F.when(F.col("word").isNotNull(), _bucket("word")))
             .join(F.broadcast(self.evidence), "bucket", "left")
-            .groupBy("doc_id", "text_hash")
+            .groupBy(document)
             .agg(
                 F.count_if(F.coalesce("at", F.lit(0)) == 0).alias("n_rows"),
-                F.coalesce(F.max("at") + 1, F.lit(0)).cast("long").alias("n_tokens"),
+                (F.max("at") + 1).alias("n_words"),
                 F.array(*(F.sum(F.col("log_shares")[place]) for place in places)).alias("sums"),
             )
         )
-        damping = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
+        damping = F.col("n_rows") * F.sqrt("n_words")
         scores = [
             math.log(prior) + F.coalesce(F.col("sums")[place] / damping, F.lit(0.0))
             for place, prior in enumerate(self.priors.values())
         ]
         posteriors = _softmax(F.array(*scores).cast("array<double>"))
-        return sums.withColumn("posteriors", posteriors).drop("sums")
+        return sums.withColumn("posteriors", posteriors).drop("sums", "n_words")
 
 
 def train_classifier(labelled: DataFrame, domains: Iterable[str]) -> DomainClassifier:
@@ -71,7 +75,7 @@ def train_classifier(labelled: DataFrame, domains: Iterable[str]) -> DomainClass
         raise ValueError(f"{len(domains)} domains are more than the {MAX_DOMAINS} a model can hold")
     counts = (
         labelled.where(F.col("domain").isin(domains))
-        .select("domain", F.posexplode(words("text")).alias("at", "word"))
+        .select("domain", F.posexplode(_plain_words()).alias("at", "word"))
         .groupBy("domain", _bucket("word").alias("bucket"))
         .agg(F.count("*").alias("words"), F.count_if(F.col("at") == 0).alias("documents"))
     )
@@ -95,6 +99,10 @@ def train_classifier(labelled: DataFrame, domains: Iterable[str]) -> DomainClass
         return DomainClassifier(priors, materialize(evidence, "domain_evidence"))
 
 
+def _plain_words() -> Column:
+    return words(F.lower("text"), r"\p{L}+")
+
+
 def _bucket(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS))
 

@@ -1,7 +1,7 @@
 """Mix a corpus to target weights when documents belong to domains only by degrees.
 
 Document i has t_i tokens, belongs to domain d with probability p_id and is drawn r_i times on
-average, so d can expect sum(r_i * t_i * p_id) tokens. The rates r_i >= 0 minimise the squared misses
+average, so d expects sum(r_i * t_i * p_id) tokens. The rates r_i >= 0 minimise the squared misses
 of the targets, each divided by the tokens its domain has. They are found by projected gradient
 steps with momentum (Beck and Teboulle, 2009) from equal rates, and so stay as even as they can.
 With that weighting, and each document's gradient taken per token, a step of one never overshoots.
@@ -33,7 +33,7 @@ def mix_to_targets(
     *,
     total_tokens: float | None = None,
     max_rate: float = math.inf,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_tokens``, ``posteriors`` by domain, the fitted ``rate`` and the ``copies`` to take.
@@ -110,13 +110,14 @@ def _fit_rates(
         expected = [now + momentum * (now - then) for now, then in zip(totals, before)]
         descent = sum(share * pull for share, pull in zip(shares, pulls(expected)))
         rate = F.least(F.greatest(ahead + descent, F.lit(0.0)), F.lit(float(max_rate)))
-        state = state.withColumns({"moved": F.abs(rate - ahead), "earlier": F.col("rate"), "rate": rate})
+        update = {"rate": rate, "earlier": F.col("rate"), "moved": F.abs(rate - ahead)}
+        state = state.withColumns(update)
         if step % _STEPS_PER_TABLE == 0:
             state = hold(state)
         before = totals
         moved, *totals = _token_sums(state, [F.col("moved"), *(F.col("rate") * s for s in shares)])
         worst = max(abs(target - total) for target, total in zip(targets, totals))
-        if worst <= tolerance * budget or moved <= tolerance * budget / 100:
+        if worst <= tolerance * budget or moved <= tolerance * worst:
             return state
         run_up = run_up + 1 if loss(totals) < loss(before) else 0
     raise RuntimeError(f"the rates have not settled after {_MAX_STEPS} steps; raise the tolerance")

@@ -52,14 +52,14 @@ def domain_mixture(
     classifier = language_classifier(tables.documents(), tables.labels(), weights)
     mixed = mix_to_targets(tables.documents(), classifier, weights)
     likeliest = F.array_max(
-        F.arrays_zip(F.map_values("posteriors").alias("share"), F.map_keys("posteriors").alias("of"))
+        F.transform(F.map_entries("posteriors"), lambda entry: F.struct(entry.value, entry.key))
     )
     return mixed.select(
         "doc_id",
         "source",
         "n_tokens",
-        likeliest.of.alias("domain"),
-        likeliest.share.alias("posterior"),
+        likeliest.key.alias("domain"),
+        likeliest.value.alias("posterior"),
         "rate",
         "copies",
     )
@@ -84,7 +84,8 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None)
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", spelt)
 
     return found.select(
         "doc_id",
@@ -97,7 +98,8 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None)
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
     extracted = extract_main_text(CorpusTables(spark, data_dir).pages())
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

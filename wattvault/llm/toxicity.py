@@ -20,7 +20,7 @@ from wattvault.llm.word_features import all_features, known_features
 from wattvault.sources.intermediate import workspace
 
 # The width of the Wilson interval, in standard deviations.
-_CAUTION = 3.0
+_CAUTION = 2.0
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,8 @@ from wattvault.llm.batches import (
 
 # The places, from a word on, that make up a feature: the word, its bigram and its skip-gram.
 SHAPES = ((0,), (0, 1), (0, 2))
+STEM_CHARS = 5
+"""A longer word also counts by its beginning, so that its inflections learn from one another."""
 
 
 def all_features(texts: pa.Array) -> pa.ListArray:
@@ -36,17 +38,25 @@ def known_features(texts: pa.Array, known: pd.Index) -> pa.ListArray:
 
 
 def _occurrences(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each shape, the number of the text and the hash of every feature of that shape.
+    """For stems and for each shape, the number of the text and the hash of every such feature.
 
     Words are runs of letters and digits, in lower case.
     """
 
     def words_of(tokens: pa.Array) -> pa.ListArray:
-        return hash_words(pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+"))
+        return pc.split_pattern_regex(pc.utf8_lower(tokens), r"[^\pL\pM\pN]+")
 
-    lists = expand_distinct(pc.ascii_split_whitespace(texts), words_of)
-    words, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(texts)), list_sizes(lists))
-    occurrences = []
+    def words_and_stems(tokens: pa.Array) -> pa.ListArray:
+        whole = words_of(tokens)
+        cut = pc.utf8_slice_codeunits(whole.flatten(), 0, STEM_CHARS)
+        whole, cut = hash_words(whole), hash_words(as_lists(cut, list_sizes(whole)))
+        pairs = pa.StructArray.from_arrays([whole.flatten(), cut.flatten()], ["word", "stem"])
+        return as_lists(pairs, list_sizes(whole))
+
+    lists = expand_distinct(pc.ascii_split_whitespace(texts), words_and_stems)
+    words, stems = (hashes.to_numpy() for hashes in lists.flatten().flatten())
+    owners = np.repeat(np.arange(len(texts)), list_sizes(lists))
+    occurrences = [(owners[stems != words], stems[stems != words].view(np.int64))]
     for shape in SHAPES:
         count = max(len(words) - shape[-1], 0)
         hashes = words[:count]

@@ -82,10 +82,12 @@ def test_prose_is_stitched_at_every_chunk(spark, vocabulary):
 def test_query_agrees_with_the_library_and_restores_every_text(spark, corpus, library):
     def expected(row: dict) -> tuple:
         ids = library.encode_ordinary(text := row["text"] or "")
-        sums = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
+        parts = " ".join(map(str, ids)), text
+        sums = (hashlib.sha256(part.encode()).hexdigest() for part in parts)
         return row["doc_id"], len(ids), *sums
 
-    assert_same_rows(token_round_trip(spark, corpus), map(expected, read_table(corpus, "documents")))
+    rows = read_table(corpus, "documents")
+    assert_same_rows(token_round_trip(spark, corpus), map(expected, rows))
 
 
 def test_kept_columns_may_have_any_name(spark, vocabulary, library):
@@ -97,7 +99,8 @@ def test_kept_columns_may_have_any_name(spark, vocabulary, library):
 
 def test_decoding_gives_raw_bytes_even_within_a_character(spark, vocabulary, library):
     ids = library.encode_ordinary("😀")
-    rows = small_frame(spark, {"doc_id": "long", "ids": "array<int>"}, enumerate([ids[:1], [], None]))
+    columns = {"doc_id": "long", "ids": "array<int>"}
+    rows = small_frame(spark, columns, enumerate([ids[:1], [], None]))
     decoded = by_id(bpe.decode(rows, vocabulary), "decoded")
     assert decoded == [library.decode_bytes(ids[:1]), b"", b""] and len(decoded[0]) < 4
 

@@ -10,7 +10,13 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from wattvault.llm import fingerprints
-from wattvault.llm.fingerprints import BUCKETS, MAX_DIFFERENCE, difference, likeness, with_fingerprint
+from wattvault.llm.fingerprints import (
+    BUCKETS,
+    MAX_DIFFERENCE,
+    difference,
+    likeness,
+    with_fingerprint,
+)
 from wattvault.llm.tables import CorpusTables
 from wattvault.runtime import small_frame
 

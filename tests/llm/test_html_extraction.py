@@ -15,7 +15,8 @@ from wattvault.runtime import small_frame
 FIRST, LAST = prose(1, 80), prose(2, 60)
 BODY = (
     f"<p>{FIRST}</p><h2>Part two</h2><p>Yes.</p><ul><li>first<li>second</ul>"
-    f"<table><tr><td>1<td>2</table><blockquote><p>Quoted</p></blockquote><p><a href=x>{LAST}</a></p>"
+    "<table><tr><td>1<td>2</table><blockquote><p>Quoted</p></blockquote>"
+    f"<p><a href=x>{LAST}</a></p>"
 )
 ARTICLE = f"The headline {FIRST} Part two Yes. first second 1 2 Quoted {LAST}"
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>{prose(n, 6)}</a></li>" for n in range(8)) + "</ul>"
@@ -24,20 +25,24 @@ NOTICE, ADVERT, LEGAL = prose(3, 25), prose(4, 15), prose(5, 20)
 
 def remarks(opening: str, closing: str) -> str:
     """Reader comments, made up for the test, that are longer than the article in all."""
-    return "".join(f"{opening}<b>reader{n}</b><p>{prose(n, 45)}</p>{closing}" for n in range(10, 16))
+    each = (f"{opening}<b>reader{n}</b><p>{prose(n, 45)}</p>{closing}" for n in range(10, 16))
+    return "".join(each)
 
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>A site with a long name</h1></header><nav>{LINKS}</nav><main><article>
+    "semantic": f"""
+        <header><h1>A site with a long name</h1></header><nav>{LINKS}</nav><main><article>
         <header><h1>The headline</h1></header>{BODY}<aside>{ADVERT}</aside></article>
         <section>{remarks("<article>", "</article>")}</section></main><footer>{LEGAL}</footer>""",
-    "named boxes": f"""<div class="page has-sidebar"><div id=cookieBar>{NOTICE}</div><div class=post>
+    "named boxes": f"""
+        <div class="page has-sidebar"><div id=cookieBar>{NOTICE}</div><div class=post>
         <h1>The headline</h1><div class=entry>{BODY}<div class=ad-slot>{ADVERT}</div></div>
         <div id=comments>{remarks("<div>", "</div>")}</div><form><label>Name</label></form></div>
         <div class=sidebar><p>{NOTICE}</p></div></div>""",
     "meaningless classes": f"""<div class=xa>{LINKS}</div><div class=xb><p>{NOTICE}</p></div>
         <div class=xc><div class=xd><h1>The headline</h1>{BODY}<div class=xe>{ADVERT}</div></div>
-        <div class=xf>{remarks("<div class=xg>", "</div>")}</div></div><div class=xh>{LEGAL}</div>""",
+        <div class=xf>{remarks("<div class=xg>", "</div>")}</div></div>
+        <div class=xh>{LEGAL}</div>""",
     "bare boxes": f"""<div>{LINKS}</div><div><p>{NOTICE}</p></div><div><h1>The headline</h1>{BODY}
         </div><div>{remarks("<div>", "</div>")}</div><div><p>{LEGAL}</p><p>{ADVERT}</p></div>""",
     "no headline tag": f"""<div>{LINKS}</div><div><h2>The headline</h2>{BODY}</div>
@@ -76,7 +81,7 @@ def test_paragraphs_of_any_length_stay_together(wrapper):
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        ("<p> a &amp;\n\t b&#233; &lt;i&gt; un<b>bro</b>ken<br>line </p>", "a & bé <i> unbroken line"),
+        ("<p> a &amp;\n\t b&#233; &lt;i&gt; w<b>hol</b>e<br>line </p>", "a & bé <i> whole line"),
         ("<p>a<!-- <p>no --><span hidden>no</span><button><p>no</p></button> b", "a b"),
         ("<p>a <span class=ad>no</span>b<pre><span class=comment># c</span></pre>", "a b # c"),
         ("<p>a<span class=share>no</p><p>b", "a b"),
@@ -91,7 +96,7 @@ def test_text_is_decoded_and_tidied(page, expected):
     assert main_text(page) == expected
 
 
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + list("<>&![ a."))))
+@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), *"<>&![ a."])))
 def test_any_tag_soup_gives_a_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -106,7 +111,8 @@ def test_ratios_find_the_articles_without_any_help_from_the_markup(sample_corpus
 
 def test_query_returns_the_marked_article_of_every_page(spark, corpus):
     pages = [row for row in read_table(corpus, "pages") if row["page_id"] is not None]
-    expected = [(p["page_id"], p["url"], text := marked_article(p["html"]), len(text)) for p in pages]
+    texts = [marked_article(row["html"]) for row in pages]
+    expected = [(row["page_id"], row["url"], text, len(text)) for row, text in zip(pages, texts)]
     assert_same_rows(main_texts(spark, corpus).dropna(subset="page_id"), expected)
 
 

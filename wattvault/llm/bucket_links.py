@@ -88,7 +88,9 @@ def _contested(members: DataFrame, roots: DataFrame, hold: Hold) -> DataFrame:
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.count("*").alias("components"), F.max(F.struct("count", "component")).alias("largest"))
+        .agg(
+            F.count("*").alias("components"), F.max(F.struct("count", "component")).alias("largest")
+        )
         .where(F.col("components") > 1)
         .drop("components")
     )
@@ -198,4 +200,4 @@ def _overlaps(shingles: pa.Array, rows: np.ndarray, columns: np.ndarray) -> np.n
 
 def _reach[T](threshold: Fraction, shared: T, both_sizes: T) -> T:
     """Whether intersection / union >= threshold, in whole numbers, for columns and arrays alike."""
-    return shared * (threshold.denominator + threshold.numerator) >= both_sizes * threshold.numerator
+    return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator

@@ -85,7 +85,8 @@ def _distinct_texts(
         members = hold(_shared_buckets(texts, hold))
         candidates = texts.join(members.select("node").distinct(), "node")
         sets = hold(_shingled(docs, candidates, shingle_words, hold))
-        roots = connect(members, sets, Fraction(threshold).limit_denominator(), hold, block_shingles)
+        exact_threshold = Fraction(threshold).limit_denominator()
+        roots = connect(members, sets, exact_threshold, hold, block_shingles)
 
         row = F.struct(F.col("first_id").alias("doc_id"), "address")
         placed = hold(

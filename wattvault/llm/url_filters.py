@@ -24,7 +24,10 @@ _RULE = ("list_name", "pattern")
 _DAY = 86_400
 _END_OF_TIME = 253_402_300_799
 # An optional scheme and login, the host as group 1, an optional port, and the path as group 2.
-_ADDRESS = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#\\]*@)?(\[[^\]]*\]|[^/?#:\\\s]*)[^/?#]*([^?#\s]*)"
+_ADDRESS = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#\\]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\\\s]*)[^/?#]*([^?#\s]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

@@ -86,11 +86,12 @@ def test_paragraphs_of_any_length_stay_together(wrapper):
         ("<p>a <span class=ad>no</span>b<pre><span class=comment># c</span></pre>", "a b # c"),
         ("<p>a<span class=share>no</p><p>b", "a b"),
         ("just text", "just text"),
+        ("a<![odd]> &#" + "9" * 5000 + ";", "a \ufffd"),
         (f"<nav>{LINKS}</nav><footer>{LEGAL}</footer>", ""),
         (LINKS, ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_text_is_decoded_and_tidied(page, expected):
     assert main_text(page) == expected

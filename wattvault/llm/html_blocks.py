@@ -69,8 +69,8 @@ class Page:
 def parse_page(html: str) -> Page:
     """Parse a whole page, decoding its character references."""
     reader = _Reader()
-    # Browsers read "<![" as a comment up to the next ">"; the standard parser may refuse it.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser may refuse "<![", which opens a comment, and numbers of endless digits.
+    reader.feed(re.sub(r"&#\d{100,}", "&#xFFFD", html).replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     return reader.page

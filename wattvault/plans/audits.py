@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvault.model.loads import DECLARED_WINDOW, FIRST_LOAD_DAY
 from wattvault.model.schemas import ANALOG
@@ -40,7 +41,7 @@ def load_counts(spark: SparkSession, data_dir: str, output: str | None = None) -
     A sudden change in rows, signals or ticks is the first sign of a broken delivery.
     """
     counts = loads.side_counts(PlantTables(spark, data_dir).all_staged())
-    return stored(counts, output, "load_counts")
+    return stored(counts, output, "load_counts", F.col("load_day"))
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

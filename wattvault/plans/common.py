@@ -48,9 +48,12 @@ def working_archive(tables: PlantTables, family: Family) -> Archive:
 
 
 def for_both_families(spark: SparkSession, query: Callable[[Family], DataFrame]) -> DataFrame:
-    """Run ``query`` for both families at once and stack the results, led by ``family``."""
+    """Run ``query`` for both families at once and stack the results, led by ``family``.
+
+    A column that only one family has is null for the other.
+    """
 
     def labelled(family: Family) -> DataFrame:
         return query(family).select(F.lit(family.name).alias("family"), "*")
 
-    return union_all(map_together(spark, labelled, FAMILIES))
+    return union_all(map_together(spark, labelled, FAMILIES), fill_missing=True)

@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: scratch space, settings and small frames."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -35,18 +36,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in the process that started it."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a session that runs on a single machine may leave the setting out.
+    Only a session that runs in one process may leave the setting out.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(_process_folder().name)
-        root = context.getCheckpointDir()
+        root = f"file:{_process_folder().name}"
     return root.rstrip("/")
 
 

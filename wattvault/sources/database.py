@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattvault.model.schemas import CODE, Columns, ddl
 from wattvault.operators.crowding import rows_per_task
 from wattvault.operators.shaping import conform
-from wattvault.runtime import unique_name
+from wattvault.runtime import runs_in_one_process, unique_name
 from wattvault.sources.intermediate import intermediate
 
 TableMode = Literal["append", "if_absent", "replace"]
@@ -210,7 +210,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     Only this process sees it, so it serves local sessions and no cluster.
     """
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"executors cannot see an embedded database; set {PROFILE_PREFIX}.*")
     jvm = spark._jvm
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

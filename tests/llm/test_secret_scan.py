@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     write_corpus,
 )
+from wattvault.llm import secret_scan
 from wattvault.llm.queries import secret_spans
 from wattvault.llm.secret_scan import BASE_RULES, RULES, BlobLedger, Rule, find_secrets, redacted
 
@@ -81,6 +82,19 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     assert kinds(texts, changed)[:4] == [[], [], ["pin"], []] and scanned_pairs(ledger) == 3 * 5
 
 
+def test_a_first_scan_folds_copies_before_it_applies_a_rule(spark, ledger, monkeypatch, capsys):
+    def explained(*arguments):
+        rows = scan(*arguments)
+        rows.explain()
+        return rows
+
+    scan = secret_scan._scan
+    monkeypatch.setattr(secret_scan, "_scan", explained)
+    ledger.update(documents(spark, [HEX, HEX]), ["doc_id"], RULES)
+    _, matched, before_matching = capsys.readouterr().out.rpartition("RLIKE")
+    assert matched and "Aggregate(key=[blob" in before_matching
+
+
 def test_a_ledger_that_two_runs_wrote_to_doubles_nothing(spark, ledger):
     docs = with_clashing_columns(documents(spark, [HEX]))
     find_secrets(docs, ledger)

@@ -31,7 +31,7 @@ _SPANS = "array<struct<kind:string,start:int,end:int>>"
 class Rule:
     """One kind of secret: the leftmost, non-overlapping matches of a Java regular expression.
 
-    A match whose ``group`` has fewer than ``min_chars`` characters is dropped. The span of a finding
+    A match whose ``group`` has fewer than ``min_chars`` characters is dropped. A finding's span
     is the whole match. The pattern must not match the empty text.
     """
 
@@ -92,15 +92,19 @@ class BlobLedger:
     def update(self, history: DataFrame, path: Sequence[str], rules: Sequence[Rule]) -> None:
         """Scan each ``text`` of ``history`` with those rules that it has not met yet.
 
-        What is missing is worked out on hashes. One path is then chosen to supply each such blob,
-        so that a text with very many copies crowds no task.
+        What is missing is worked out on hashes, so that texts need not be shuffled if few are new.
+        One path is chosen to supply each such blob, so that very many copies crowd no task. To an
+        empty ledger everything is new, and copies are folded without that extra pass.
         """
         blobs = history.select(
             content_address("text").alias("blob"),
             F.xxhash64(*path).alias("supplier"),
             or_empty("text").alias("text"),
         )
-        wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
+        wanted = F.lit([rule.version for rule in rules])
+        if self.read().isEmpty():
+            self._record(blobs.dropDuplicates(["blob"]).withColumn("versions", wanted), rules)
+            return
         seen = self.read().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
         unseen = (
@@ -111,11 +115,10 @@ class BlobLedger:
             .where(F.size("versions") > 0)
         )
         with intermediate(unseen, "unseen_blobs") as unseen:
-            due = blobs.join(broadcast_if_short(unseen), ["blob", "supplier"])
-            _scan(due, rules).write.mode("append").parquet(self.folder)
+            self._record(blobs.join(broadcast_if_short(unseen), ["blob", "supplier"]), rules)
 
     def secrets(self, rules: Sequence[Rule]) -> DataFrame:
-        """Each ``blob`` in which these rules found ``secrets``; those of other rules are left out."""
+        """Each ``blob`` in which these rules found ``secrets``; other rules' are left out."""
         places = {rule.version: place for place, rule in enumerate(rules)}
         kinds = F.lit([rule.kind for rule in rules])
         ordered = F.sort_array(F.collect_set(F.struct("start", "place", "end")))
@@ -132,6 +135,9 @@ class BlobLedger:
             .agg(F.transform(ordered, span).cast(_SPANS).alias("secrets"))
         )
 
+    def _record(self, due: DataFrame, rules: Sequence[Rule]) -> None:
+        _scan(due, rules).write.mode("append").parquet(self.folder)
+
 
 def find_secrets(
     history: DataFrame,
@@ -185,7 +191,8 @@ def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     so_far = Window.partitionBy("blob", "match.version").orderBy("number")
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(so_far).cast("int")
-    finding = F.struct("match.version", (F.col("end") - F.col("match.length")).alias("start"), "end")
+    start = F.col("end") - F.col("match.length")
+    finding = F.struct("match.version", start.alias("start"), "end")
     return (
         due.select("blob", "versions", matches.alias("matches"))
         .dropDuplicates(["blob"])

@@ -7,7 +7,7 @@ from wattvault.model.schemas import ANALOG, LOAD, Columns, with_page
 from wattvault.operators.csv_lines import parse_lines
 from wattvault.operators.merge import STATE
 from wattvault.runtime import unique_name
-from wattvault.sources.partitioned import PartitionedTable
+from wattvault.sources.partitioned import WHOLE_TABLE, PartitionedTable
 
 # RFC 4180 in which nothing is lost: null is an empty field, the empty string is "", spaces are
 # kept, and a malformed row fails the read.
@@ -49,7 +49,8 @@ def read_delivered_files(spark: SparkSession, path: str, kind: str) -> DataFrame
     Any line that ``parse_lines`` finds bad fails the job that reads it. Large files are split.
     """
     columns = {**LOAD, "csv_line": "string"}
-    lines = PartitionedTable(spark, path, columns, tuple(LOAD), file_format="text").read()
+    files = PartitionedTable(spark, path, columns, tuple(LOAD), file_format="text")
+    lines = files.read(WHOLE_TABLE)
     complaint = F.format_string(
         "malformed line in load %s/%s (%s): %.200s",
         "sub_sys",

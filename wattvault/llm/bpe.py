@@ -13,6 +13,7 @@ whole text. A text of a single chunk has nothing to stitch and is encoded withou
 
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from wattvault.functions.columns import quoted
 from wattvault.llm.batches import as_lists, bound_batches, expand_distinct, list_sizes, share
 from wattvault.llm.text import content_address, excerpt, let, or_empty, paged
-from wattvault.llm.vocabulary import Merges, Vocabulary
+from wattvault.llm.vocabulary import Merges, PieceCache, Vocabulary
 
 
 def encode(
@@ -103,8 +104,9 @@ def _stitch(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: in
         splitter, found = regex.compile(pattern), []
         for text, offset in zip(texts.to_pylist(), offsets.to_pylist()):
             # The last two pre-tokens might have been others had the chunk gone on.
-            ends = [match.end() for match in splitter.finditer(text)][:-2]
-            shared = ends[: bisect_left(ends, overlap_chars)] + ends[bisect_left(ends, chunk_chars) :]
+            ends = [match.end() for match in splitter.finditer(text, concurrent=False)][:-2]
+            head, tail = bisect_left(ends, overlap_chars), bisect_left(ends, chunk_chars)
+            shared = ends[:head] + ends[tail:]
             found.append([offset + end for end in shared])
         return pa.array(found, pa.list_(pa.int32()))
 
@@ -138,15 +140,16 @@ def _stitch(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: in
 def _piece_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[..., Column]:
     """A function of a text and a boundary in it, that encodes the pre-tokens up to there."""
     merges, pattern = share(spark, Merges.of(vocabulary)), vocabulary.pattern
+    cache = PieceCache()
 
     @F.arrow_udf("array<int>")
     def encode_pieces(texts: pa.Array, stops: pa.Array) -> pa.Array:
         splitter, pieces = regex.compile(pattern), []
         for text, stop in zip(texts.to_pylist(), stops.to_pylist()):
-            own = splitter.findall(text)
+            own = splitter.findall(text, concurrent=False)
             del own[len(own) - len(splitter.findall(text, stop)) :]
-            pieces.append(own)
-        return expand_distinct(pa.array(pieces, pa.list_(pa.string())), merges().encode)
+            pieces.append(pa.array([own], pa.list_(pa.string())))
+        return expand_distinct(pa.concat_arrays(pieces), partial(cache.encode, merges=merges()))
 
     return encode_pieces
 

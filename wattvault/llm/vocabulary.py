@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wattvault.llm.batches import as_lists, offsets_of
 
@@ -31,7 +32,7 @@ class Vocabulary:
 
     @classmethod
     def from_rank_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a file with one Base64 token and its rank per line. Unused ranks decode to nothing."""
+        """Read a file with a Base64 token and its rank per line. Unused ranks decode to nothing."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
         return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)), pattern)
@@ -102,6 +103,25 @@ class Merges(NamedTuple):
         return self.merged[self.pairs.get_indexer(left << 32 | right)]
 
 
+class PieceCache:
+    """Remembers the ids of the first pieces that a task meets, since most of them come again."""
+
+    def __init__(self, capacity: int = 300_000):
+        self._capacity = capacity
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, pieces: pa.Array, merges: Merges) -> pa.ListArray:
+        """What ``merges.encode`` gives for distinct pieces."""
+        places = pc.index_in(pieces, self._pieces)
+        is_new = places.is_null()
+        new = pieces.filter(is_new)
+        ids = pa.concat_arrays([self._ids, merges.encode(new)])
+        appended = pa.array(np.arange(len(self._ids), len(ids), dtype=np.int32))
+        if len(ids) <= self._capacity:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        return ids.take(pc.replace_with_mask(places, is_new, appended))
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of each run of consecutive places, the first, the third and so on."""
     opens_run = np.diff(places, prepend=-2) > 1

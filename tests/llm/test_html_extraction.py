@@ -51,6 +51,13 @@ LAYOUTS = {
         <tr><td colspan=3>{LEGAL}</table>""",
     "one form around all": f"<form><nav>{LINKS}</nav><div><h1>The headline</h1>{BODY}</div></form>",
     "unclosed menu": f"<nav>{LINKS}<article><h1>The headline</h1>{BODY}</article><footer>{LEGAL}",
+    "wrapper named like furniture": f"""
+        <div class=header><h1>Site</h1></div><div class=sidebar-left><div><h1>The headline</h1>
+        {BODY}</div><div class=sidebar>{NOTICE}</div></div>""",
+    "site name as headline": f"""<div><h1>Site</h1><p>Our motto</p></div><div>{LINKS}</div>
+        <div><h2>The headline</h2>{BODY}</div><div>{LEGAL}</div>""",
+    "one teaser": f"<div><h1>The headline</h1>{BODY}</div><div><article>{ADVERT}</article></div>",
+    "nested articles": f"<article><h1>The headline</h1>{BODY}{remarks('<article>', '</article>')}",
     "flat": f"{LINKS.replace('ul>', 'ol>')}<h1>The headline</h1>{BODY}<div>{LEGAL}</div>",
 }
 

@@ -29,10 +29,12 @@ _IMPLIED_ENDS = {
 # The elements, and the words in a class, id or role, with which pages mark their furniture.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts aside banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookiebar cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond responses share side sidebar signup social sponsor sponsored subscribe toolbar topbar"
+    .split()
 )
 # A name with one of these words says what an element comes with or is about, not what it is.
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
@@ -131,11 +133,12 @@ class _Reader(HTMLParser):
         marks = {tag} & _FURNITURE_TAGS | {word for name in names for word in _marks(name)}
         if self._in("article", "main"):
             marks.discard("header")
+        is_remark = tag == "article" and self._in("article")
         element = Element(
             tag,
             self._open[-1],
             re.sub(r"\d+", "", attrs.get("class") or ""),
-            furniture=bool(marks),
+            furniture=bool(marks) or is_remark,
             unseen=hidden or (self._inline or self._open)[-1].unseen,
         )
         stack.append(element)

@@ -31,6 +31,8 @@ _BOXES = {"div", "td"}
 _UPWARDS, _INTO_A_BOX = 0.7, 0.4
 # What a path is worth outside the content's likely container, and if that is marked as an article.
 _AWAY_FROM_HOME, _OUTSIDE_ARTICLE = 0.3, 0.01
+# A container with less text than this, and than this share of the densest path, is only a title.
+_TITLE_BLOCK_CHARS, _TITLE_BLOCK_SHARE = 150, 0.3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -65,7 +67,7 @@ def content(page: Page, threshold: float) -> list[Block]:
         text_ratio |= dict.fromkeys(elements, weight * chars)
         punctuation_ratio |= dict.fromkeys(elements, weight * (marks + 1))
 
-    home = tree.home(densest=max(text_ratio, key=text_ratio.get))
+    home = tree.home(text_ratio)
     texts, punctuations = (tree.smoothed(ratio, home) for ratio in (text_ratio, punctuation_ratio))
 
     def score(path: list[Block]) -> float:
@@ -79,13 +81,16 @@ def content(page: Page, threshold: float) -> list[Block]:
 
 
 class _Tree:
-    """A page's elements, parents first, with the number of ``blocks`` in and below each."""
+    """A page's elements, parents first, with the blocks and characters in and below each."""
 
     def __init__(self, elements: list[Element], blocks: list[Block]):
         self.elements, self.blocks = elements, blocks
-        self._sizes = Counter(block.element for block in blocks)
-        for element in reversed(elements):
+        self._sizes, self.chars = Counter(block.element for block in blocks), Counter()
+        for block in blocks:
+            self.chars[block.element] += len(block.text) - block.link_chars
+        for element in reversed(elements[1:]):
             self._sizes[element.parent] += self._sizes[element]
+            self.chars[element.parent] += self.chars[element]
 
     def tag_paths(self) -> list[list[Block]]:
         """The blocks by their path of tags and classes. Boxes without a class differ by place."""
@@ -104,17 +109,23 @@ class _Tree:
             element = element.parent
         return element
 
-    def home(self, densest: Element) -> Element:
+    def home(self, text_ratio: dict[Element, float]) -> Element:
         """Where the content is expected: the article with the headline or the only article, else
         the container of the headline or, failing that, of the densest path.
         """
+        densest = max(text_ratio, key=text_ratio.get)
         articles = [e for e in self.elements if e.tag == "article" and self._sizes[e]]
         marked = _with_descendants(set(articles), self.elements)
         headlines = [block for block in self.blocks if block.element.tag == "h1"]
         headline = max(headlines, key=lambda h: (h.element in marked, len(h.text)), default=None)
         anchor = headline.element if headline else densest
+        if len(articles) == 1 and (densest in marked or not headline):
+            return articles[0]
         if anchor not in marked:
-            return articles[0] if len(articles) == 1 else self.container(anchor)
+            least_chars = min(_TITLE_BLOCK_CHARS, _TITLE_BLOCK_SHARE * text_ratio[densest])
+            while anchor.parent and self.chars[anchor] < least_chars:
+                anchor = anchor.parent
+            return self.container(anchor)
         while anchor.tag != "article":
             anchor = anchor.parent
         return anchor
@@ -149,8 +160,8 @@ def _link_share(path: list[Block]) -> float:
 
 
 def _without_furniture(page: Page) -> list[Block]:
-    """A mark does not count around ``main`` or an article with a headline, nor on a form with one:
-    such an element wraps the whole page, or was never closed.
+    """A mark does not count around ``main`` or an article with a headline, nor on a form or box
+    with a headline and much of the text: such an element wraps the page, or was never closed.
     """
     wrappers = set()
     has_headline = {element for element in page.elements if element.tag == "h1"}
@@ -160,8 +171,10 @@ def _without_furniture(page: Page) -> list[Block]:
             has_headline.add(element.parent)
         if is_core or element in wrappers:
             wrappers |= {element, element.parent}
-    wrappers |= {element for element in has_headline if element and element.tag == "form"}
     marked = {element for element in page.elements if element.furniture}
+    if doubtful := {e for e in marked & has_headline if e.tag in ("form", *_BOXES)}:
+        chars = _Tree(page.elements, page.blocks).chars
+        wrappers |= {e for e in doubtful if 3 * chars[e] > chars[page.elements[0]]}
     furniture = _with_descendants(marked - wrappers, page.elements)
     return [block for block in page.blocks if block.element not in furniture]
 

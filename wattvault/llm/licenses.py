@@ -1,12 +1,12 @@
 """Recognise licences by the Dice coefficient between word bigrams of a text and of templates.
 
-A licence is rarely all of a document, so each sentence, line and short run of paragraphs is compared
+A licence is rarely a whole document, so each sentence, line and short run of paragraphs is compared
 as well as the whole text. For sets of a and b bigrams, a coefficient of t needs an overlap of
 t * (a + b) / 2, which prunes in two ways that lose no match:
 
 - The sizes must be within a factor of (2 - t) / t of each other.
 - At least b * t / (2 - t) bigrams of the template must occur, so of any set of one more than the
-  rest, one must. A word of each of those is an *anchor*; a text without any anchor is done.
+  rest, one must. Those are its *anchors*; a text without any anchor is done.
 """
 
 from fractions import Fraction
@@ -15,7 +15,6 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattvault.functions.columns import ColumnOrName, column
 from wattvault.llm.frames import attach
 from wattvault.llm.text import content_address, let, or_empty, pair_hashes, words
 from wattvault.operators.crowding import broadcast_if_short, salted_join
@@ -54,25 +53,17 @@ def scan_licenses(
     least = Fraction(threshold).limit_denominator()
     size_ratio = least / (2 - least)
     with workspace(docs.sparkSession, "licenses") as hold:
-        templates = hold(
-            templates.select("license", _normal_words("text").alias("words"))
-            .where(F.col("license").isNotNull() & (F.size("words") > 1))
-            .distinct()
-        )
-        postings = hold(
-            templates.select("license", F.xxhash64("words").alias("template"), _bigrams("words"))
-            .withColumn("template_size", F.size("bigrams").cast("long"))
-            .withColumn("bigram", F.explode("bigrams"))
-            .drop("bigrams")
-        )
+        postings = hold(_postings(templates))
         size, template_size = F.col("size"), F.col("template_size")
-        largest = postings.agg(F.max(template_size)).first()[0] or 0
-        passages = _passages(docs, _anchors(templates, size_ratio), paragraph_run)
-        passages = hold(passages.where(_at_least(F.lit(largest).cast("long"), size, size_ratio)))
+        largest = F.lit(postings.agg(F.max(template_size)).first()[0]).cast("long")
+        passages = _passages(docs, _anchors(postings, size_ratio), paragraph_run)
+        passages = hold(passages.where(_at_least(largest, size, size_ratio)))
+        sizes_agree = _at_least(size, template_size, size_ratio)
+        sizes_agree &= _at_least(template_size, size, size_ratio)
         occurrences = passages.withColumn("bigram", F.explode("bigrams")).drop("bigrams")
         scored = (
             salted_join(occurrences, broadcast_if_short(postings), ["bigram"])
-            .where(_at_least(F.least(size, template_size), F.greatest(size, template_size), size_ratio))
+            .where(sizes_agree)
             .groupBy("address", "passage", "size", "license", "template", "template_size")
             .agg((2 * F.count("*")).alias("twice_shared"))
             .where(_at_least(F.col("twice_shared"), size + template_size, least))
@@ -84,53 +75,64 @@ def scan_licenses(
     )
 
 
-def _anchors(templates: DataFrame, size_ratio: Fraction) -> list[str] | None:
-    """Words of which every match has one, or None if they are too many to be worth a look.
-
-    Long words are rare, so the bigrams with the longest words are chosen.
-    """
-    n_pairs = F.size("words") - 1
-    pairs = F.array_distinct(
-        F.zip_with(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs), lambda a, b: F.array(a, b))
+def _postings(templates: DataFrame) -> DataFrame:
+    """Each distinct ``bigram`` of each distinct ``template``, and its words' ``chars``."""
+    chars = F.length(F.concat(F.get("words", F.col("at")), F.get("words", F.col("at") + 1)))
+    return (
+        templates.where(F.col("license").isNotNull())
+        .select("license", _normal_words(F.col("text")).alias("words"))
+        .withColumn("template", F.xxhash64("license", "words"))
+        .select("*", F.posexplode(pair_hashes(F.col("words"))).alias("at", "bigram"))
+        .select("license", "template", "bigram", chars.alias("chars"))
+        .distinct()
+        .withColumn("template_size", F.count("*").over(Window.partitionBy("template")))
     )
 
-    def longer_word(pair: Column) -> Column:
-        return F.array_max(F.transform(pair, lambda w: F.struct(F.length(w), w.alias("word"))))
 
-    ranked = F.sort_array(F.transform(pairs, longer_word), asc=False)["word"]
-    needed = F.ceil(F.size(pairs).cast("long") * size_ratio.numerator / size_ratio.denominator)
-    chosen = F.slice(ranked, 1, (F.size(pairs) - needed + 1).cast("int"))
-    anchors = templates.select(F.explode(chosen)).distinct().take(_MAX_ANCHORS + 1)
-    return sorted(word for word, in anchors) if len(anchors) <= _MAX_ANCHORS else None
+def _anchors(postings: DataFrame, size_ratio: Fraction) -> list[int] | None:
+    """Bigrams of which every match has one, or None if they are too many to be worth a look.
+
+    Long words are rare, so the longest bigrams are chosen.
+    """
+    place = F.row_number().over(Window.partitionBy("template").orderBy("chars", "bigram"))
+    is_anchor = _at_least(place.cast("long"), F.col("template_size"), size_ratio)
+    chosen = postings.withColumn("is_anchor", is_anchor).where("is_anchor")
+    anchors = chosen.select("bigram").distinct().take(_MAX_ANCHORS + 1)
+    return sorted(row.bigram for row in anchors) if len(anchors) <= _MAX_ANCHORS else None
 
 
-def _passages(docs: DataFrame, anchors: list[str] | None, paragraph_run: int) -> DataFrame:
+def _passages(docs: DataFrame, anchors: list[int] | None, paragraph_run: int) -> DataFrame:
     """The ``bigrams`` of each ``passage`` with an anchor, once for each distinct text."""
 
-    def has_anchor(tokens: Column) -> Column:
-        return F.lit(True) if anchors is None else F.exists(tokens, lambda word: word.isin(anchors))
+    def has_anchor(bigrams: Column) -> Column:
+        return F.lit(True) if anchors is None else F.exists(bigrams, lambda one: one.isin(anchors))
 
     def runs_of(paragraphs: Column) -> Column:
-        def starting(first: Column, at: Column) -> Column:
-            further = [F.get(paragraphs, at + step) for step in range(1, paragraph_run)]
-            return F.array(*(F.concat_ws("\n", first, *further[:n]) for n in range(paragraph_run)))
+        def starting(_: Column, at: Column) -> Column:
+            run = (F.get(paragraphs, at + step) for step in range(paragraph_run))
+            return F.array_compact(F.array(*run))
 
-        return F.flatten(F.transform(paragraphs, starting))
+        return F.transform(paragraphs, starting)
 
-    cuts = F.concat(
-        F.array("text"),
+    # Parts are joined one passage at a time, since all runs together are many times the text.
+    singles = F.concat(F.array("text"), F.split("text", "\n"), F.split("text", r"[.!?]\s"))
+    runs = F.concat(
+        F.transform(F.array_distinct(singles), lambda single: F.array(single)),
         let(F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"), runs_of),
-        F.split("text", "\n"),
-        F.split("text", r"[.!?]\s"),
     )
-    anchored = F.filter(F.array(_normal_words("cut")), has_anchor)
+    bigrams = F.array_distinct(_bigrams(F.concat_ws("\n", F.slice("parts", 1, F.col("n_parts")))))
     return (
-        docs.where(has_anchor(_normal_words("text")))
+        docs.where(has_anchor(_bigrams(F.col("text"))))
         .select("text")
         .distinct()
-        .select(content_address("text").alias("address"), F.array_distinct(cuts).alias("cuts"))
-        .select("address", F.posexplode_outer("cuts").alias("passage", "cut"))
-        .select("address", "passage", F.explode(F.transform(anchored, _bigrams)).alias("bigrams"))
+        .withColumn("address", content_address("text"))
+        .select("address", F.posexplode_outer(runs).alias("run", "parts"))
+        .withColumn("n_parts", F.explode(F.sequence(F.lit(1), F.size("parts"))))
+        .select(
+            "address",
+            F.struct("run", "n_parts").alias("passage"),
+            F.explode(F.filter(F.array(bigrams), has_anchor)).alias("bigrams"),
+        )
         .withColumn("size", F.size("bigrams").cast("long"))
     )
 
@@ -149,15 +151,15 @@ def _best_per_text(scored: DataFrame) -> DataFrame:
     )
 
 
-def _normal_words(text: ColumnOrName) -> Column:
+def _normal_words(text: Column) -> Column:
     normal = F.lower(or_empty(text))
     for variant, standard in _EQUIVALENTS.items():
         normal = F.replace(normal, F.lit(variant), F.lit(standard))
     return words(normal, r"[\p{L}\p{N}]+")
 
 
-def _bigrams(tokens: ColumnOrName) -> Column:
-    return F.array_distinct(pair_hashes(column(tokens))).alias("bigrams")
+def _bigrams(text: Column) -> Column:
+    return pair_hashes(_normal_words(text))
 
 
 def _at_least(part: Column, whole: Column, share: Fraction) -> Column:

@@ -6,6 +6,7 @@ order within them follow from a hash, so neither partitioning nor a retry change
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.llm.batches import as_arrays
+from wattvault.sources.intermediate import intermediate
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,13 @@ class Ftrl:
         """
         values = np.append(values, 1.0)
         state = np.zeros((2, len(values)))
-        shards = max(math.ceil(examples.count() / self.shard_examples), 1)
-        for _ in range(self.epochs):
-            changes = self._epoch(examples, shards, values, state)
-            state[:, changes["feature"]] += np.array([changes["z"], changes["n"]]) / shards
+        n_shards = max(math.ceil(examples.count() / self.shard_examples), 1)
+        in_order = F.sort_array(F.collect_list(F.struct("key", "label", "features")))
+        shards = examples.groupBy(F.pmod("key", F.lit(n_shards)).alias("shard"))
+        with intermediate(shards.agg(in_order.alias("examples")), "shards") as shards:
+            for _ in range(self.epochs):
+                changes = self._epoch(shards, values, state)
+                state[:, changes["feature"]] += np.array([changes["z"], changes["n"]]) / n_shards
         return self.weights(*state)
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -58,15 +63,15 @@ class Ftrl:
         excess = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -excess / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def _epoch(
-        self, examples: DataFrame, shards: int, values: np.ndarray, state: np.ndarray
-    ) -> pa.Table:
-        shared = examples.sparkSession.sparkContext.broadcast((values, state))
+    def _epoch(self, shards: DataFrame, values: np.ndarray, state: np.ndarray) -> pa.Table:
+        shared = shards.sparkSession.sparkContext.broadcast((values, state))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from (self._learn(shard.values, *shared.value) for shard in batch["examples"])
+
         changes = (
-            examples.groupBy(F.pmod("key", F.lit(shards)))
-            .applyInArrow(
-                lambda shard: self._learn(shard, *shared.value), "feature long, z double, n double"
-            )
+            shards.mapInArrow(learn, "feature long, z float, n float")
             .groupBy("feature")
             .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
             .toArrow()
@@ -74,11 +79,11 @@ class Ftrl:
         shared.destroy()
         return changes
 
-    def _learn(self, shard: pa.Table, values: np.ndarray, start: np.ndarray) -> pa.Table:
+    def _learn(self, shard: pa.Array, values: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
         """One pass over a shard; returns by how much ``z`` and ``n`` moved, where they did."""
-        shard = shard.sort_by("key")
+        _, labels, features = shard.flatten()
         z, n = state = start.copy()
-        for present, label in zip(as_arrays(shard["features"]), shard["label"].to_numpy()):
+        for present, label in zip(as_arrays(features), labels.to_numpy()):
             at = np.append(present, len(values) - 1)
             weights = self.weights(z[at], n[at])
             gradient = (logistic(weights @ values[at]) - label) * values[at]
@@ -86,7 +91,8 @@ class Ftrl:
             z[at] += gradient - weights * (np.sqrt(grown) - np.sqrt(n[at])) / self.alpha
             n[at] = grown
         moved = np.flatnonzero((state != start).any(axis=0))
-        return pa.table([moved, *(state - start)[:, moved]], names=["feature", "z", "n"])
+        changes = (state - start)[:, moved].astype(np.float32)
+        return pa.record_batch([moved, *changes], names=["feature", "z", "n"])
 
 
 def logistic[T](margin: T) -> T:

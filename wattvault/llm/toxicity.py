@@ -21,6 +21,8 @@ from wattvault.sources.intermediate import workspace
 
 # The width of the Wilson interval, in standard deviations.
 _CAUTION = 2.0
+# Common words lean this far just because long texts are more often toxic, and never earn a weight.
+_LEAST_VALUE = 0.05
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ def _values(encoded: DataFrame, n_features: int) -> np.ndarray:
         encoded.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(((least_share - base_rate) / (1 - base_rate)).alias("value"))
-        .where(F.col("value") > 0)
+        .where(F.col("value") >= _LEAST_VALUE)
         .toArrow()
     )
     values = np.zeros(n_features)

@@ -1,9 +1,12 @@
 import math
 import os
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import (
@@ -20,6 +23,7 @@ from wattvault.llm.ftrl import Ftrl
 from wattvault.llm.queries import toxicity_scores
 from wattvault.llm.toxicity import ToxicityModel, train_toxicity_model
 from wattvault.runtime import small_frame
+from wattvault.sources.intermediate import workspace
 
 LABELLED = {"text": "string", "toxic": "int"}
 EXAMPLES = {"key": "long", "label": "int", "features": "array<int>"}
@@ -56,10 +60,17 @@ def test_one_shard_follows_the_published_update_rule(spark):
             gradient = error * values[i]
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / learner.alpha * w
             n[i] += gradient**2
-    fitted = learner.fit(small_frame(spark, EXAMPLES, rows).repartition(3), np.array(values[:3]))
+    examples = small_frame(spark, EXAMPLES, rows).repartition(3)
+    with workspace(spark, "shards") as hold:
+        fitted = learner.fit(examples, np.array(values[:3]), hold)
     assert fitted == pytest.approx([weight(i) for i in range(4)]) and fitted[2] == 0
 
 
+def test_the_learner_reaches_executors_that_lack_the_package():
+    load = "import pickle, sys; sys.modules['wattvault'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(Ftrl()), check=True)
+
+
 def test_words_bigrams_and_skip_grams_are_learnt_with_few_weights(spark, model):
     texts = [phrased(9000 + at, phrase) for at, phrase in enumerate(TOXIC + HARMLESS)]
     scores = by_id(model.score(documents(spark, texts)), "score")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.llm.batches import as_arrays
-from wattvault.sources.intermediate import intermediate
+from wattvault.sources.intermediate import Hold
 
 
 @dataclass(frozen=True)
@@ -39,23 +39,24 @@ class Ftrl:
     epochs: int = 4
     shard_examples: int = 4096
 
-    def fit(self, examples: DataFrame, values: np.ndarray) -> np.ndarray:
+    def fit(self, examples: DataFrame, values: np.ndarray, hold: Hold) -> np.ndarray:
         """One weight for each feature, and last that of the bias.
 
         Args:
             examples: A stored table of ``features`` that are present, by their number, a ``label``
                 of 0 or 1 and a hash as ``key``.
             values: The value that each feature has where it is present.
+            hold: Stores the shards, so that the examples are shuffled only once.
         """
         values = np.append(values, 1.0)
         state = np.zeros((2, len(values)))
         n_shards = max(math.ceil(examples.count() / self.shard_examples), 1)
         in_order = F.sort_array(F.collect_list(F.struct("key", "label", "features")))
-        shards = examples.groupBy(F.pmod("key", F.lit(n_shards)).alias("shard"))
-        with intermediate(shards.agg(in_order.alias("examples")), "shards") as shards:
-            for _ in range(self.epochs):
-                changes = self._epoch(shards, values, state)
-                state[:, changes["feature"]] += np.array([changes["z"], changes["n"]]) / n_shards
+        by_shard = examples.groupBy(F.pmod("key", F.lit(n_shards)).alias("shard"))
+        shards = hold(by_shard.agg(in_order.alias("examples")))
+        for _ in range(self.epochs):
+            changes = self._epoch(shards, values, state)
+            state[:, changes["feature"]] += np.array([changes["z"], changes["n"]]) / n_shards
         return self.weights(*state)
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:

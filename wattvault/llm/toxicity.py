@@ -76,7 +76,7 @@ def train_toxicity_model(
         candidates = _candidates(examples, min_examples, max_features)
         values = _values(hold(_encoded(examples, candidates)), len(candidates))
         features, values = candidates[values > 0], values[values > 0]
-        *weights, bias = learner.fit(hold(_encoded(examples, features)), values)
+        *weights, bias = learner.fit(hold(_encoded(examples, features)), values, hold)
     weights = pd.Series(np.array(weights) * values, features)
     return ToxicityModel(weights[weights != 0], float(bias))
 

@@ -3,7 +3,6 @@ import random
 
 import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +11,7 @@ from pyspark.errors import PythonException
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, prose, read_table, with_clashing_columns
 from wattvault.llm import bpe
+from wattvault.llm.pretokens import splitters_for
 from wattvault.llm.queries import default_vocabulary, token_round_trip
 from wattvault.llm.vocabulary import Merges, Vocabulary
 from wattvault.runtime import small_frame
@@ -49,9 +49,10 @@ def tricky_texts() -> list[str]:
     return [*mixed, *runs, *(prose(3)[:size] for size in range(30, 70)), "<|endoftext|>"]
 
 
-@given(st.text(st.characters(max_codepoint=0x52F)) | st.lists(st.sampled_from(TRICKY)).map("".join))
+@given(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join))
 def test_merges_agree_with_the_library(vocabulary, merges, library, text):
-    pieces = pa.array(regex.findall(vocabulary.pattern, text), pa.string())
+    (splitter,) = splitters_for(vocabulary.pattern)(pa.array([text]))
+    pieces = pa.array(splitter.findall(text), pa.string())
     assert merges.encode(pieces).flatten().to_pylist() == library.encode_ordinary(text)
 
 
@@ -66,6 +67,16 @@ def test_chunks_are_stitched_to_the_ids_of_the_whole_text(
     assert by_id(encoded, "ids") == [library.encode_ordinary(text) for text in texts]
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(spark, vocabulary, library):
+    # A contraction is a piece of its own only behind a letter, a digit or white space.
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    blocks = [codes[at : at + 8000] for at in range(0, len(codes), 8000)]
+    texts = ["".join(f"{chr(code)}'s" for code in block) for block in [*blocks, codes[::7]]]
+    encoded = bpe.encode(documents(spark, texts), vocabulary)
+    pairs = zip(by_id(encoded, "ids"), map(library.encode_ordinary, texts), strict=True)
+    assert [at for at, (ids, expected) in enumerate(pairs) if ids != expected] == []
+
+
 def test_chunks_that_agree_out_of_step_with_the_text_are_not_trusted(spark, vocabulary):
     in_threes = Vocabulary(vocabulary.tokens, r"\p{N}{1,3}|\P{N}+")
     text = "x" + "1234567" * 40

@@ -17,12 +17,12 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattvault.functions.columns import quoted
 from wattvault.llm.batches import as_lists, bound_batches, expand_distinct, list_sizes, share
+from wattvault.llm.pretokens import splitters_for
 from wattvault.llm.text import content_address, excerpt, let, or_empty, paged
 from wattvault.llm.vocabulary import Merges, PieceCache, Vocabulary
 
@@ -98,13 +98,14 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame
 
 def _stitch(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Trim each chunk's ``text`` to start at a true boundary, and give the ``stop`` at the next."""
+    splitters = splitters_for(pattern)
 
     @F.arrow_udf("array<int>")
     def boundaries(texts: pa.Array, offsets: pa.Array) -> pa.Array:
-        splitter, found = regex.compile(pattern), []
-        for text, offset in zip(texts.to_pylist(), offsets.to_pylist()):
+        found = []
+        for text, offset, split in zip(texts.to_pylist(), offsets.to_pylist(), splitters(texts)):
             # The last two pre-tokens might have been others had the chunk gone on.
-            ends = [match.end() for match in splitter.finditer(text, concurrent=False)][:-2]
+            ends = [match.end() for match in split.finditer(text, concurrent=False)][:-2]
             head, tail = bisect_left(ends, overlap_chars), bisect_left(ends, chunk_chars)
             shared = ends[:head] + ends[tail:]
             found.append([offset + end for end in shared])
@@ -139,15 +140,15 @@ def _stitch(chunks: DataFrame, pattern: str, chunk_chars: int, overlap_chars: in
 
 def _piece_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[..., Column]:
     """A function of a text and a boundary in it, that encodes the pre-tokens up to there."""
-    merges, pattern = share(spark, Merges.of(vocabulary)), vocabulary.pattern
+    merges, splitters = share(spark, Merges.of(vocabulary)), splitters_for(vocabulary.pattern)
     cache = PieceCache()
 
     @F.arrow_udf("array<int>")
     def encode_pieces(texts: pa.Array, stops: pa.Array) -> pa.Array:
-        splitter, pieces = regex.compile(pattern), []
-        for text, stop in zip(texts.to_pylist(), stops.to_pylist()):
-            own = splitter.findall(text, concurrent=False)
-            del own[len(own) - len(splitter.findall(text, stop)) :]
+        pieces = []
+        for text, stop, split in zip(texts.to_pylist(), stops.to_pylist(), splitters(texts)):
+            own = split.findall(text, concurrent=False)
+            del own[len(own) - len(split.findall(text, stop)) :]
             pieces.append(pa.array([own], pa.list_(pa.string())))
         return expand_distinct(pa.concat_arrays(pieces), partial(cache.encode, merges=merges()))
 

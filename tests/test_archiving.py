@@ -30,6 +30,7 @@ from wattvault.model.schemas import ANALOG
 from wattvault.operators.crowding import GROUP_ROWS_SETTING
 from wattvault.runtime import unique_name
 from wattvault.sources.archive import Archive
+from wattvault.sources.files import Folder
 from wattvault.sources.ledger import LoadLedger, State
 
 
@@ -88,6 +89,17 @@ def test_the_ledger_ignores_a_clock_that_goes_back(spark, root):
     assert (ledger.loads(State.WRITING), ledger.loads(State.COMPLETE)) == (loads, set())
 
 
+def test_the_ledger_looks_only_at_the_loads_it_is_asked_about(spark, root):
+    ledger, old, new = LoadLedger(spark, root), Load(10, DAY_1), Load(-3, DAY_2)
+    ledger.mark([old, new, new], State.WRITING)
+    with patch.object(Folder, "matches", autospec=True, side_effect=Folder.matches) as listing:
+        ledger.mark([new], State.COMPLETE)
+        assert ledger.loads(State.COMPLETE, State.WRITING, among=[new, Load(80, DAY_2)]) == {new}
+        assert ledger.loads(State.COMPLETE, among=[]) == set()
+    assert listing.called and all(str(DAY_2) in call.args[1] for call in listing.call_args_list)
+    assert (ledger.loads(State.WRITING), ledger.loads(State.COMPLETE)) == ({old}, {new})
+
+
 def test_yearly_tables_can_be_queried_in_sql(spark, root):
     namespace = unique_name("plant")
     archive = Archive(spark, f"{root}/it's here", ANALOG, namespace)

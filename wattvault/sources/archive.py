@@ -95,16 +95,16 @@ class Archive:
             saved = saved_rows(self.readings, name)
             saved = saved if loads is None else saved.where(in_loads(loads))
             stored = stored.where(~in_scope(scope)).unionByName(saved)
-        return stored.where(~in_loads(self.half_written()))
+        return stored.where(~in_loads(self.half_written(loads)))
 
     def loads(self) -> set[Load]:
         """The loads that are stored whole."""
         partitions = chain(self.readings.partitions(), *unfinished_rewrites(self.readings).values())
         return set(map(_load_of, partitions)) - self.half_written()
 
-    def half_written(self) -> set[Load]:
-        """The loads that a job began to publish and did not finish."""
-        return self.ledger.loads(State.WRITING)
+    def half_written(self, among: Collection[Load] | None = None) -> set[Load]:
+        """The loads, by default among all, that a job began to publish and did not finish."""
+        return self.ledger.loads(State.WRITING, among=among)
 
     def append(self, rows: DataFrame, *, distinct: bool = False) -> None:
         """Add archive rows as they are, such as the history of another store, or each one once."""

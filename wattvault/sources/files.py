@@ -34,7 +34,8 @@ class Folder:
 
     def create(self, name: str = ".") -> None:
         """Make the subfolder ``name``, by default the folder itself, unless it exists."""
-        self._store.mkdirs(self._hadoop_path(self.path, name))
+        if not self._store.mkdirs(self._hadoop_path(self.path, name)):
+            raise OSError(f"cannot make the folder {self.path}/{name}")
 
     def matches(self, pattern: str) -> list[str]:
         """The names of all entries that match a glob pattern."""

@@ -2,17 +2,16 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 from enum import StrEnum, auto
+from functools import cached_property
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
 from wattvault.model.loads import Load
-from wattvault.model.schemas import LOAD, ddl
-from wattvault.runtime import small_frame, unique_name
 from wattvault.sources.files import Folder
 
-_MARK = {**LOAD, "state": "string"}
-
 
 class State(StrEnum):
     """Where a load stands."""
@@ -25,12 +24,28 @@ class State(StrEnum):
     """It was complete, has served its purpose and is not wanted again."""
 
 
+class _Mark(NamedTuple):
+    load: Load
+    number: int
+    state: State
+
+    @classmethod
+    def parse(cls, name: str) -> Self:
+        sub_sys, day, mark = name.split("/")
+        number, state = mark.split("_")
+        return cls(Load(int(sub_sys), date.fromisoformat(day)), int(number), State(state))
+
+    def __str__(self) -> str:
+        return f"{self.load}/{self.number}_{self.state}"
+
+
 class LoadLedger:
-    """An append-only table of marks; a load's latest mark gives its state.
+    """Marks that are only ever added; a load's latest mark gives its state.
 
-    Each set of marks is numbered after the latest one, so no clock has a say in their order. It has
-    a folder of its own, so jobs on different loads may run at the same time and even draw the same
-    number. One load must have one writer at a time.
+    A mark is an empty folder such as ``10/2025-10-17/2_complete``. So it takes no Spark job to make
+    or read one, and asking about some loads costs the same however long the history is. Each is
+    numbered after its load's latest, so no clock has a say in their order. Jobs on different loads
+    may run at the same time; one load must have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,18 +60,20 @@ class LoadLedger:
         self.mark(loads, State.COMPLETE)
 
     def mark(self, loads: Collection[Load], state: State) -> None:
-        """Record the same state for all ``loads`` at once."""
-        if loads:
-            earlier = Folder(self._spark, self._path).matches("number=*")
-            number = 1 + max((int(name.removeprefix("number=")) for name in earlier), default=0)
-            marks = small_frame(self._spark, _MARK, [(*load, state.value) for load in loads])
-            marks.coalesce(1).write.parquet(f"{self._path}/number={number}/by={unique_name('job')}")
-
-    def loads(self, *states: State) -> set[Load]:
-        """The loads that are in one of ``states``."""
-        if not Folder(self._spark, self._path).exists():
-            return set()
-        marks = self._spark.read.schema(ddl({**_MARK, "number": "bigint"})).parquet(self._path)
-        in_order = sorted(marks.select("number", "state", *LOAD).collect())
-        latest = {Load(*load): state for _, state, *load in in_order}
-        return {load for load, state in latest.items() if state in states}
+        """Record the same state for each of ``loads``."""
+        numbers = {mark.load: mark.number for mark in self._latest(loads)}
+        for load in loads:
+            self._folder.create(str(_Mark(load, numbers.get(load, 0) + 1, state)))
+
+    def loads(self, *states: State, among: Collection[Load] | None = None) -> set[Load]:
+        """The loads that are in one of ``states``. With ``among``, no others are looked at."""
+        return {mark.load for mark in self._latest(among) if mark.state in states}
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self._spark, self._path)
+
+    def _latest(self, loads: Collection[Load] | None) -> Collection[_Mark]:
+        folders = ["*/*"] if loads is None else map(str, loads)
+        names = (name for folder in folders for name in self._folder.matches(f"{folder}/*"))
+        return {mark.load: mark for mark in sorted(map(_Mark.parse, names))}.values()

@@ -50,8 +50,7 @@ class StagingArea:
 
     def read(self, loads: Collection[Load] | None = None) -> StagedReadings:
         """The events and state of the completely staged loads, or of those among ``loads``."""
-        complete = self.staged_loads()
-        scope = scope_of(complete if loads is None else complete.intersection(loads))
+        scope = scope_of(self.ledger.loads(State.COMPLETE, among=loads))
         return StagedReadings(self.family, self.events.read(scope), self.states.read(scope))
 
     def replace_readings(self, staged: StagedReadings, loads: Collection[Load]) -> None:

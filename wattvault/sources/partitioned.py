@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wattvault.model.loads import Load
 from wattvault.model.schemas import Columns, ddl
 from wattvault.operators.shaping import conform, in_large_slots, in_time_slots
-from wattvault.runtime import small_frame, unique_name
+from wattvault.runtime import map_together, small_frame, unique_name
 from wattvault.sources.files import Folder
 
 Partition = Mapping[str, int | date]
@@ -124,19 +124,16 @@ class PartitionedTable:
         self.clear([partition for file, partition in before.items() if self._folder.exists(file)])
 
     def clear(self, scope: Iterable[Partition]) -> None:
-        """Overwrite the partitions in ``scope`` with no rows. Absent partitions are no error."""
-        *outer, last = self.partition_by
-        columns = {name: kind for name, kind in self.columns.items() if name not in outer}
+        """Overwrite the partitions in ``scope`` with no rows. Absent partitions are no error.
+
+        Partitions in different folders are emptied side by side. Those of one folder take turns,
+        since their jobs would share its temporary files.
+        """
+        siblings = defaultdict(list)
         for partition in self.partitions(scope):
-            nothing = small_frame(self.spark, columns).drop(last)
             parent, _, _ = f"{self.path}/{self._folder_pattern(partition)}".rpartition("/")
-            view = unique_name("wattvault")
-            self.spark.read.load(parent, self.file_format, ddl(columns)).createTempView(view)
-            try:
-                target = f"{view} {partition_clause({last: partition[last]})}"
-                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
-            finally:
-                self.spark.catalog.dropTempView(view)
+            siblings[parent].append(partition)
+        map_together(self.spark, lambda parent: self._clear_in(parent, siblings[parent]), siblings)
 
     def create_empty(self, partition: Partition) -> None:
         """Give an absent partition a file without rows, from which other tools get its schema."""
@@ -173,6 +170,18 @@ class PartitionedTable:
         writer = rows.write.format(self.file_format).options(**self.options)
         return writer.partitionBy(*self.partition_by)
 
+    def _clear_in(self, parent: str, partitions: Iterable[Partition]) -> None:
+        *outer, last = self.partition_by
+        columns = {name: kind for name, kind in self.columns.items() if name not in outer}
+        nothing, view = small_frame(self.spark, columns).drop(last), unique_name("wattvault")
+        self.spark.read.load(parent, self.file_format, ddl(columns)).createTempView(view)
+        try:
+            for partition in partitions:
+                target = f"{view} {partition_clause({last: partition[last]})}"
+                self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def _folder_pattern(self, partition: Partition) -> str:
         return "/".join(f"{name}={partition.get(name, '*')}" for name in self.partition_by)
 
@@ -183,11 +192,10 @@ class PartitionedTable:
         return sorted({folder for pattern in patterns for folder in self._folder.matches(pattern)})
 
     def _file_per_partition(self, scope: Iterable[Partition]) -> dict[str, Partition]:
-        return {
-            file: self._parse(folder)
-            for folder in self._partition_folders(scope)
-            if (file := self._folder.any_match(f"{folder}/part-*"))
-        }
+        folders = self._partition_folders(scope)
+        patterns = [f"{folder}/part-*" for folder in folders]
+        files = map_together(self.spark, self._folder.any_match, patterns)
+        return {file: self._parse(folder) for folder, file in zip(folders, files) if file}
 
     def _parse(self, folder: str) -> Partition:
         texts = dict(level.split("=", 1) for level in folder.split("/"))

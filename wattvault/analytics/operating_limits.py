@@ -9,6 +9,7 @@ from wattvault.model.schemas import ddl
 from wattvault.operators.crowding import crowded_groups, salted_join
 from wattvault.operators.readings import readings_among
 from wattvault.runtime import materialize
+from wattvault.sources.intermediate import Hold, workspace
 
 _LIMITS = {
     "readings": "bigint",
@@ -32,8 +33,9 @@ def clipped_limits(history: DataFrame, deviations: float = 3) -> DataFrame:
     if busy is None:
         return _clip_in_task(readings, deviations)
     of_quiet = _clip_in_task(readings.join(busy, "num_sign", "left_anti"), deviations)
-    of_busy = _clip_in_passes(readings.join(busy, "num_sign", "left_semi"), deviations)
-    return of_quiet.unionByName(of_busy)
+    with workspace(history.sparkSession, "clipping") as hold:
+        of_busy = _clip_in_passes(readings.join(busy, "num_sign", "left_semi"), deviations, hold)
+        return of_quiet.unionByName(materialize(of_busy, "limits"))
 
 
 def _clip_in_task(readings: DataFrame, deviations: float) -> DataFrame:
@@ -61,16 +63,16 @@ def _clip(values: np.ndarray, deviations: float) -> tuple:
         kept, passes = kept[inside], passes + 1
 
 
-def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
+def _clip_in_passes(readings: DataFrame, deviations: float, hold: Hold) -> DataFrame:
     """What is kept is always a range of values, so a pass carries only that range per signal."""
 
     def is_outlier(value: str) -> Column:
         deviation = F.col("stddev_data")
         return (deviation > 0) & (F.abs(F.col(value) - F.col("mean_data")) > deviations * deviation)
 
-    values = materialize(readings.distinct().select("num_sign", "data"), "values")
+    values = hold(readings.distinct().select("num_sign", "data"))
     unclipped = values.groupBy("num_sign", F.lit(0).alias("rounds")).agg(*_describe())
-    limits = materialize(unclipped.withColumn("readings", F.col("kept")), "limits")
+    limits = hold(unclipped.withColumn("readings", F.col("kept")))
     unsettled = is_outlier("low") | is_outlier("high")
     while not limits.where(unsettled).isEmpty():
         clipped = (
@@ -79,7 +81,7 @@ def _clip_in_passes(readings: DataFrame, deviations: float) -> DataFrame:
             .groupBy("num_sign", "readings", (F.col("rounds") + 1).alias("rounds"))
             .agg(*_describe())
         )
-        limits = materialize(limits.where(~unsettled).unionByName(clipped), "limits")
+        limits = hold(limits.where(~unsettled).unionByName(clipped))
     return limits
 
 

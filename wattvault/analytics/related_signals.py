@@ -9,7 +9,7 @@ from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER, best_peers, correlate_peers
 from wattvault.operators.series import as_series, hourly_means
 from wattvault.runtime import materialize
-from wattvault.sources.intermediate import workspace
+from wattvault.sources.intermediate import Hold, workspace
 
 MIN_SHARED_HOURS = 24
 
@@ -20,9 +20,20 @@ def link_groups(catalog: DataFrame) -> DataFrame:
     Each parameter is represented by its least signal, its hub. Only signals with several hubs link
     anything further, so the graph that is iterated on is far smaller than the catalog.
     """
+    with workspace(catalog.sparkSession, "components") as hold:
+        grouped = materialize(_with_group_ids(catalog, hold), "groups")
+    sizes = grouped.groupBy("group_id").agg(
+        F.count("*").alias("group_signals"),
+        F.coalesce(F.sum("params_led"), F.lit(0)).alias("group_params"),
+    )
+    return salted_join(grouped, sizes, ["group_id"]).select("signal_indx", *sizes.columns)
+
+
+def _with_group_ids(catalog: DataFrame, hold: Hold) -> DataFrame:
+    """Each signal's ``group_id``, and of how many parameters it is the hub."""
     members = parameter_members(catalog)
     hubs = members.groupBy(PARAMETER).agg(F.min("num_sign").alias("hub"))
-    spokes = materialize(salted_join(members, hubs, [PARAMETER]).drop(PARAMETER), "spokes")
+    spokes = hold(salted_join(members, hubs, [PARAMETER]).drop(PARAMETER))
     linked = spokes.groupBy("num_sign").agg(
         F.min("hub").alias("least_hub"),
         F.count_if(F.col("hub") == F.col("num_sign")).alias("params_led"),
@@ -37,14 +48,8 @@ def link_groups(catalog: DataFrame) -> DataFrame:
     nodes = signals.join(linked, F.col("signal_indx") == F.col("num_sign"), "left").select(
         "signal_indx", F.coalesce("least_hub", "signal_indx").alias("node"), "params_led"
     )
-    with workspace(catalog.sparkSession, "components") as hold:
-        rooted = salted_join(nodes, least_connected(bridges, hold), ["node"], "left")
-        grouped = materialize(rooted.withColumn("group_id", F.coalesce("root", "node")), "groups")
-    sizes = grouped.groupBy("group_id").agg(
-        F.count("*").alias("group_signals"),
-        F.coalesce(F.sum("params_led"), F.lit(0)).alias("group_params"),
-    )
-    return salted_join(grouped, sizes, ["group_id"]).select("signal_indx", *sizes.columns)
+    rooted = salted_join(nodes, least_connected(bridges, hold), ["node"], "left")
+    return rooted.withColumn("group_id", F.coalesce("root", "node"))
 
 
 def peer_correlations(history: DataFrame, catalog: DataFrame) -> DataFrame:

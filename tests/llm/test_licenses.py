@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import pairwise
+from itertools import chain, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +68,46 @@ def test_every_bundled_licence_is_found_in_a_longer_text_and_told_from_the_other
     assert [own[0] for own in found] == [name for name, _ in rows]
 
 
+@pytest.mark.parametrize("separator", ["\n", " "])
+def test_every_bundled_licence_is_found_in_a_text_without_blank_lines(spark, separator):
+    def embedded(text: str) -> str:
+        paragraphs = [" ".join(part.split()) for part in f"{text.strip()}.".split("\n\n")]
+        return separator.join([f"{prose(1, 400)}.", *paragraphs, prose(2, 400)])
+
+    templates = bundled_templates(spark)
+    rows = templates.collect()
+    found = scan_licenses(documents(spark, [embedded(text) for _, text in rows]), templates)
+    assert by_id(found, "licenses") == [[{"license": name, "dice": 1.0}] for name, _ in rows]
+
+
+def test_matches_are_those_of_scoring_every_run_of_lines_and_sentences(spark):
+    draw, vocabulary = random.Random(0), re.findall(r"\w+", prose(1, 9))
+    templates = {f"L{at}": draw.choices(vocabulary, k=draw.randint(3, 25)) for at in range(12)}
+    templates |= {f"{name}b": [*words[1:], "end"] for name, words in templates.items()}
+
+    def cut_up(words: list[str]) -> list[list[str]]:
+        words = draw.choices(vocabulary, k=15) + words + draw.choices(vocabulary, k=15)
+        cuts = sorted(draw.choices(range(len(words)), k=12))
+        pieces = [words[start:end] for start, end in pairwise([0, *cuts, len(words)])]
+        return [piece for piece in pieces for _ in range(draw.choice([1, 1, 1, 3]))]
+
+    def matches(pieces: list[list[str]]) -> list[dict]:
+        best, others = {}, {name: set(pairwise(words)) for name, words in templates.items()}
+        for start, end in combinations(range(len(pieces) + 1), 2):
+            own = set(pairwise(chain(*pieces[start:end])))
+            dice = {k: 2 * len(own & v) / (len(own) + len(v)) for k, v in others.items()}
+            top = max(0.8, *dice.values())
+            best |= {k: max(top, best.get(k, 0)) for k in dice if dice[k] == top}
+        return [{"license": k, "dice": best[k]} for k in sorted(best, key=lambda k: (-best[k], k))]
+
+    cases = [cut_up(words) for words in list(templates.values()) * 5]
+    texts = ["".join(" ".join(own) + draw.choice(["\n", ". "]) for own in case) for case in cases]
+    rows = [(name, " ".join(words)) for name, words in templates.items()]
+    found = scan_licenses(documents(spark, texts), small_frame(spark, TEMPLATES, rows))
+    expected = list(map(matches, cases))
+    assert by_id(found, "licenses") == expected and 30 < sum(map(bool, expected)) < len(cases)
+
+
 def test_spelling_and_place_do_not_matter_but_wording_does(spark):
     cases = {
         "© 2020 Someone. All rights reserved. Released under the MIT licence!": 2,

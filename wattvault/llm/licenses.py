@@ -1,8 +1,8 @@
 """Recognise licences by the Dice coefficient between word bigrams of a text and of templates.
 
-A licence is rarely a whole document, so each sentence, line and short run of paragraphs is compared
-as well as the whole text. For sets of a and b bigrams, a coefficient of t needs an overlap of
-t * (a + b) / 2, which prunes in two ways that lose no match:
+A licence is rarely a whole document, so every *passage* is compared: every run of consecutive lines
+and sentences, up to the whole text. For sets of a and b bigrams, a coefficient of t needs an
+overlap of t * (a + b) / 2, which prunes in two ways that lose no match:
 
 - The sizes must be within a factor of (2 - t) / t of each other.
 - At least b * t / (2 - t) bigrams of the template must occur, so of any set of one more than the
@@ -22,6 +22,10 @@ from wattvault.runtime import materialize, small_frame
 from wattvault.sources.intermediate import workspace
 
 _MATCHES = "array<struct<license:string,dice:double>>"
+_SWEEP = (
+    "struct<recent:array<long>,passages:array<struct<size:long,shared:array<long>>>,"
+    "best:array<double>>"
+)
 _MAX_ANCHORS = 20_000
 # Spellings and link prefixes that licence texts use interchangeably, and what stands for them.
 _EQUIVALENTS = {"licenc": "licens", "https://": "", "http://": "", "www.": "", "&": " and "}
@@ -34,9 +38,7 @@ def bundled_templates(spark: SparkSession) -> DataFrame:
     return small_frame(spark, {"license": "string", "text": "string"}, entries)
 
 
-def scan_licenses(
-    docs: DataFrame, templates: DataFrame, threshold: float = 0.8, *, paragraph_run: int = 6
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Add ``licenses``: each ``license`` found in ``text`` with its best ``dice``, best first.
 
     A passage counts for the licence of its closest template, if that reaches ``threshold``, and for
@@ -46,7 +48,6 @@ def scan_licenses(
     Args:
         templates: Any number of wordings, as ``text``, for each ``license``. Those without a name
             or with fewer than two words are ignored.
-        paragraph_run: How many paragraphs a licence may span within a longer text.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -54,22 +55,11 @@ def scan_licenses(
     size_ratio = least / (2 - least)
     with workspace(docs.sparkSession, "licenses") as hold:
         postings = hold(_postings(templates))
-        size, template_size = F.col("size"), F.col("template_size")
-        largest = F.lit(postings.agg(F.max(template_size)).first()[0]).cast("long")
-        passages = _passages(docs, _anchors(postings, size_ratio), paragraph_run)
-        passages = hold(passages.where(_at_least(largest, size, size_ratio)))
-        sizes_agree = _at_least(size, template_size, size_ratio)
-        sizes_agree &= _at_least(template_size, size, size_ratio)
-        occurrences = passages.withColumn("bigram", F.explode("bigrams")).drop("bigrams")
-        scored = (
-            salted_join(occurrences, broadcast_if_short(postings), ["bigram"])
-            .where(sizes_agree)
-            .groupBy("address", "passage", "size", "license", "template", "template_size")
-            .agg((2 * F.count("*")).alias("twice_shared"))
-            .where(_at_least(F.col("twice_shared"), size + template_size, least))
-            .withColumn("dice", F.col("twice_shared") / (size + template_size))
-        )
-        found = materialize(_best_per_text(scored), "licenses")
+        texts = hold(_anchored_texts(docs, _anchors(postings, size_ratio)))
+        candidates = texts.join(_candidates(texts, postings, size_ratio), "address")
+        best = _best_dice(_pieces(F.col("text")), F.col("templates"), least)
+        matches = _ranked(F.col("templates.license"), best).alias("licenses")
+        found = materialize(candidates.select("address", matches), "licenses")
     return attach(docs, content_address("text"), found).withColumn(
         "licenses", F.coalesce("licenses", F.array().cast(_MATCHES))
     )
@@ -101,54 +91,134 @@ def _anchors(postings: DataFrame, size_ratio: Fraction) -> list[int] | None:
     return sorted(row.bigram for row in anchors) if len(anchors) <= _MAX_ANCHORS else None
 
 
-def _passages(docs: DataFrame, anchors: list[int] | None, paragraph_run: int) -> DataFrame:
-    """The ``bigrams`` of each ``passage`` with an anchor, once for each distinct text."""
+def _anchored_texts(docs: DataFrame, anchors: list[int] | None) -> DataFrame:
+    """Each distinct ``text`` with an anchor, and its ``address``."""
+    texts = docs.select("text", _bigrams(F.col("text")).alias("bigrams"))
+    if anchors is not None:
+        # ``isin`` would hand thousands of values to the JVM one call at a time.
+        listed = ", ".join(f"{anchor}L" for anchor in anchors) or "NULL"
+        texts = texts.where(f"exists(bigrams, bigram -> bigram IN ({listed}))")
+    return texts.select("text").distinct().withColumn("address", content_address("text"))
 
-    def has_anchor(bigrams: Column) -> Column:
-        return F.lit(True) if anchors is None else F.exists(bigrams, lambda one: one.isin(anchors))
 
-    def runs_of(paragraphs: Column) -> Column:
-        def starting(_: Column, at: Column) -> Column:
-            run = (F.get(paragraphs, at + step) for step in range(paragraph_run))
-            return F.array_compact(F.array(*run))
-
-        return F.transform(paragraphs, starting)
-
-    # Parts are joined one passage at a time, since all runs together are many times the text.
-    singles = F.concat(F.array("text"), F.split("text", "\n"), F.split("text", r"[.!?]\s"))
-    runs = F.concat(
-        F.transform(F.array_distinct(singles), lambda single: F.array(single)),
-        let(F.split("text", r"\n[^\p{L}\p{N}\n]*+\n"), runs_of),
-    )
-    bigrams = F.array_distinct(_bigrams(F.concat_ws("\n", F.slice("parts", 1, F.col("n_parts")))))
+def _candidates(texts: DataFrame, postings: DataFrame, size_ratio: Fraction) -> DataFrame:
+    """Per ``address``, the ``templates`` of which the text has enough ``bigrams``, with those."""
+    bigram = F.explode(F.array_distinct(_bigrams(F.col("text")))).alias("bigram")
     return (
-        docs.where(has_anchor(_bigrams(F.col("text"))))
-        .select("text")
-        .distinct()
-        .withColumn("address", content_address("text"))
-        .select("address", F.posexplode_outer(runs).alias("run", "parts"))
-        .withColumn("n_parts", F.explode(F.sequence(F.lit(1), F.size("parts"))))
-        .select(
-            "address",
-            F.struct("run", "n_parts").alias("passage"),
-            F.explode(F.filter(F.array(bigrams), has_anchor)).alias("bigrams"),
-        )
-        .withColumn("size", F.size("bigrams").cast("long"))
+        salted_join(texts.select("address", bigram), broadcast_if_short(postings), ["bigram"])
+        .groupBy("address", "license", "template", "template_size")
+        .agg(F.collect_list("bigram").alias("bigrams"))
+        .where(_at_least(_count(F.col("bigrams")), F.col("template_size"), size_ratio))
+        .groupBy("address")
+        .agg(F.collect_list(F.struct("license", "template_size", "bigrams")).alias("templates"))
     )
 
 
-def _best_per_text(scored: DataFrame) -> DataFrame:
+def _pieces(text: Column) -> Column:
+    """Cut at all ends of lines and sentences: each piece's ``bigrams``, and its ``link`` back."""
+
+    def linked(pieces: Column) -> Column:
+        def piece(own: Column, at: Column) -> Column:
+            link = F.xxhash64(F.element_at(F.get(pieces, at - 1), -1), own[0])
+            return F.struct(F.array_distinct(pair_hashes(own)).alias("bigrams"), link.alias("link"))
+
+        return F.transform(pieces, piece)
+
+    worded = F.transform(F.split(text, r"\n|(?<=[.!?])\s"), _normal_words)
+    return let(F.filter(worded, lambda own: F.size(own) > 0), linked)
+
+
+def _best_dice(pieces: Column, templates: Column, least: Fraction) -> Column:
+    """For each template, its best coefficient with a passage that counts for it, or else 0.
+
+    One sweep keeps the ``passages`` that end at the current piece, shortest first, until they
+    outgrow the largest template. With the distinct ``recent`` bigrams listed latest first, those
+    of a passage are the first ``size``, so it only needs to count how many are ``shared``.
+    """
+    largest = F.array_max(templates.template_size)
+    max_size = F.ceil(largest * float((2 - least) / least)).cast("int")
+
+    def advance(sweep: Column, piece: Column) -> Column:
+        added = F.array_union(piece.bigrams, F.array(piece.link))
+        recent = F.slice(F.array_union(added, sweep.recent), 1, max_size)
+        shared = F.transform(_shared(piece.bigrams, templates), _count)
+        alone = F.struct(_count(piece.bigrams).alias("size"), shared.alias("shared"))
+        ending_here = F.concat(F.array(alone), _grown(sweep, added, templates))
+
+        def worth_keeping(passages: Column) -> Column:
+            # Passages of one size have the same bigrams, so repeated lines do not pile them up.
+            def is_kept(passage: Column, at: Column) -> Column:
+                is_repeat = passage.size.eqNullSafe(F.get(passages, at - 1).size)
+                return (passage.size <= max_size) & ~is_repeat
+
+            return F.filter(passages, is_kept)
+
+        def scored(passages: Column) -> Column:
+            return F.struct(recent, passages, F.aggregate(passages, sweep.best, improved))
+
+        return let(let(ending_here, worth_keeping), scored).cast(_SWEEP)
+
+    def improved(best: Column, passage: Column) -> Column:
+        def dice(shared: Column, template: Column) -> Column:
+            sizes = passage.size + template.template_size
+            return F.when(_at_least(2 * shared, sizes, least), 2 * shared / sizes)
+
+        def with_closest(scores: Column) -> Column:
+            def better(old: Column, new: Column) -> Column:
+                return F.greatest(old, F.when(new == F.array_max(scores), new))
+
+            return F.zip_with(best, scores, better)
+
+        return let(F.zip_with(passage.shared, templates, dice), with_closest)
+
+    start = F.struct(F.array(), F.array(), F.array_repeat(F.lit(0.0), F.size(templates)))
+    return F.aggregate(pieces, start.cast(_SWEEP), advance).best
+
+
+def _grown(sweep: Column, added: Column, templates: Column) -> Column:
+    """The passages of a sweep, each with those of the ``added`` bigrams that it lacked."""
+
+    def places(bigrams: Column) -> Column:
+        return F.transform(bigrams, lambda bigram: F.array_position(sweep.recent, bigram))
+
+    def grow_all(placed: Column) -> Column:
+        def grow(passage: Column) -> Column:
+            def plus_new(count: Column, found: Column) -> Column:
+                return count + F.size(F.filter(found, lambda at: (at == 0) | (at > passage.size)))
+
+            return F.struct(
+                plus_new(passage.size, placed.added).alias("size"),
+                F.zip_with(passage.shared, placed.shared, plus_new).alias("shared"),
+            )
+
+        return F.transform(sweep.passages, grow)
+
+    shared = F.transform(_shared(added, templates), places)
+    return let(F.struct(places(added).alias("added"), shared.alias("shared")), grow_all)
+
+
+def _shared(bigrams: Column, templates: Column) -> Column:
+    return F.transform(templates, lambda template: F.array_intersect(template.bigrams, bigrams))
+
+
+def _count(items: Column) -> Column:
+    return F.size(items).cast("long")
+
+
+def _ranked(names: Column, best: Column) -> Column:
     """The licences that come closest to some passage, best first and then by name."""
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("dice")).alias("rank"), "license")))
-    matches = F.transform(ranked, lambda match: F.struct(match.license, -match.rank))
-    return (
-        scored.withColumn("best", F.max("dice").over(Window.partitionBy("address", "passage")))
-        .where(F.col("dice") == F.col("best"))
-        .groupBy("address", "license")
-        .agg(F.max("dice").alias("dice"))
-        .groupBy("address")
-        .agg(matches.cast(_MATCHES).alias("licenses"))
-    )
+
+    def once_each(ranked: Column) -> Column:
+        def is_best(match: Column, at: Column) -> Column:
+            return (match.rank < 0) & (F.array_position(ranked.license, match.license) == at + 1)
+
+        kept = F.filter(ranked, is_best)
+        return F.transform(kept, lambda match: F.struct(match.license, -match.rank))
+
+    def entry(dice: Column, name: Column) -> Column:
+        return F.struct((-dice).alias("rank"), name.alias("license"))
+
+    return let(F.sort_array(F.zip_with(best, names, entry)), once_each).cast(_MATCHES)
 
 
 def _normal_words(text: Column) -> Column:

@@ -110,3 +110,58 @@ def test_a_long_procedure_is_found_whole_despite_switchings_in_between(spark):
 
     openings = checked.where("num_sign = 1 AND new_state = 0").select("pattern", "verdict")
     assert_same_rows(openings, [("1=0 > 2=0 > 3=0 > 4=0 > 5=0", "follows")] * 4)
+
+
+def test_a_procedure_is_found_beside_a_chattering_signal(spark):
+    readings = [(signal, MIDNIGHT - DAY, 0, 1) for signal in (1, 2, 3, 4)]
+    for day in range(6):
+        start = MIDNIGHT + day * DAY
+        readings += [(step, start + 100 * step, 0, day % 2) for step in (1, 2, 3)]
+        readings += [(4, start + 101 + 7 * at, 0, 10 + 2 * day + at % 2) for at in range(14)]
+    links = catalog(spark, *({"signal_indx": signal} for signal in (1, 2, 3, 4)))
+    checked = switching_sequences.find_patterns(history(spark, readings, DISCRETE), links).checked
+
+    openings = checked.where("num_sign = 1 AND new_state = 0")
+    expected = [("1=0 > 2=0 > 3=0", 3, 200.0, "follows")] * 3
+    assert_same_rows(openings.select("pattern", "support", "mean_seconds", "verdict"), expected)
+
+
+def test_patterns_are_those_of_trying_every_switching_within_the_pause(spark):
+    draw, signals, pause = random.Random(0), (1, 2, 3), 20
+    switchings = sorted(
+        (MIDNIGHT + second, signal, at % 2)
+        for signal, count in zip(signals, (24, 200, 30))
+        for at, second in enumerate(sorted(draw.sample(range(900), count)))
+    )
+
+    def grown(pattern: list[tuple], reached: dict) -> list[tuple]:
+        options = []
+        for step in {own[1:] for own in switchings if own[1] != pattern[-1][0]} - set(pattern):
+            own = [one for one in switchings if one[1:] == step]
+            further = {
+                start: [one for one in own if any(at < one <= (at[0] + pause, 9) for at in ends)]
+                for start, ends in reached.items()
+            }
+            seconds = [ends[0][0] - start for start, ends in further.items() if ends]
+            if len(seconds) >= 3:
+                mean = statistics.fmean(seconds)
+                haste = -mean if 2 * len(seconds) >= len(reached) else -math.inf
+                options.append((haste, len(seconds), [*pattern, step], mean, further))
+        if not options:
+            return []
+        _, support, longer, mean, further = max(options)
+        steps = " ".join(f"{signal}={state}" for signal, state in longer)
+        return [(steps, support, mean), *grown(longer, further)]
+
+    expected = [
+        row
+        for step in {one[1:] for one in switchings}
+        for row in grown([step], {one[0]: [one] for one in switchings if one[1:] == step})
+    ]
+    readings = [(signal, MIDNIGHT - DAY, 0, 1) for signal in signals]
+    readings += [(signal, time, 0, state) for time, signal, state in switchings]
+    links = catalog(spark, *({"signal_indx": signal} for signal in signals))
+    rows = history(spark, readings, DISCRETE)
+    patterns = switching_sequences.find_patterns(rows, links, max_pause=pause).patterns
+    found = patterns.selectExpr("array_join(pattern, ' ') AS steps", "support", "mean_seconds")
+    assert_same_rows(found, expected)

@@ -5,8 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvault.functions.times import seconds_between
+from wattvault.functions.times import floor_to, seconds_between
 from wattvault.model.loads import HOUR
+from wattvault.operators.as_of import join_as_of
 from wattvault.operators.catalog import parameter_members
 from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER
@@ -18,6 +19,8 @@ from wattvault.sources.intermediate import Hold, workspace
 
 _OPENING = [PARAMETER, "num_sign", "new_state"]
 _OCCASION = [*_OPENING, "time", "mcs"]
+_ORDER = ["time", "mcs", "num_sign", "data"]
+_LAST_MCS = 2**63 - 1
 
 
 class Findings(NamedTuple):
@@ -42,7 +45,6 @@ def find_patterns(
     catalog: DataFrame,
     *,
     max_pause: int = HOUR,
-    max_between: int = 3,
     min_support: int = 3,
     min_confidence: float = 0.5,
 ) -> Findings:
@@ -52,13 +54,12 @@ def find_patterns(
     the steps, but none occurs twice and no signal has two in a row, which would be chatter.
 
     Args:
-        max_pause: The seconds that may pass between two steps.
-        max_between: How many other switchings of the parameter's signals may come between them.
+        max_pause: The seconds that may pass between two steps, whatever else switches meanwhile.
         min_support: How often a pattern must occur.
         min_confidence: The confidence from which it is a habit.
     """
     with workspace(history.sparkSession, "patterns") as hold:
-        sequels = hold(_sequels(history, catalog, max_pause, max_between, hold))
+        sequels = hold(_sequels(history, catalog, max_pause, hold))
         reached = sequels.select(
             PARAMETER,
             "at.num_sign",
@@ -74,30 +75,95 @@ def find_patterns(
             ahead = hold(salted_join(reached, sequels, [PARAMETER, "at"]))
             extended = _extended(ahead)
             chosen = hold(_best_steps(extended, openings, min_support, min_confidence))
-            reached = salted_join(extended, chosen, [*_OPENING, "pattern"], "left_semi").distinct()
+            taken = salted_join(extended, chosen, [*_OPENING, "pattern"], "left_semi")
+            reached = _outermost(taken, max_pause)
             levels.append(chosen)
             progress.append(ahead)
         patterns = materialize(union_all(levels), "patterns")
         return Findings(patterns, materialize(_checked(union_all(progress), patterns), "checked"))
 
 
-def _sequels(
-    history: DataFrame, catalog: DataFrame, max_pause: int, max_between: int, hold: Hold
-) -> DataFrame:
-    """Each switching, ``at``, under each of its parameters, with those that may be its sequel."""
+def _sequels(history: DataFrame, catalog: DataFrame, max_pause: int, hold: Hold) -> DataFrame:
+    """Each switching, ``at``, under each of its parameters, with those that may be its sequel.
+
+    ``then`` is the step right after it, if that comes within the pause.
+    """
     changes = hold(state_changes(sliced_readings(history)).select(*READING))
     switchings = salted_join(changes, parameter_members(catalog), ["num_sign"])
-    offsets = {f"later_{offset}": offset for offset in range(1, max_between + 2)}
+    at = F.struct(*_ORDER)
     followed = with_neighbours(
-        slice_timeline(switchings, PARAMETER),
-        F.struct(*READING),
-        offsets,
-        key=PARAMETER,
-        order=["time", "mcs", "num_sign", "data"],
+        slice_timeline(switchings, PARAMETER), at, {"next": 1}, key=PARAMETER, order=_ORDER
+    )
+    then = F.when(seconds_between("time", "next.time") <= max_pause, _step(F.col("next")))
+    followed = hold(followed.select(PARAMETER, at.alias("at"), then.alias("then")))
+    sequels = (
+        _ends_in_reach(hold(_spans_in_reach(followed.drop("then"), max_pause)), changes, max_pause)
+        .groupBy(PARAMETER, "at")
+        .agg(F.flatten(F.collect_list(F.array_distinct("ends"))).alias("sequels"))
+    )
+    return followed.join(sequels, [PARAMETER, "at"], "left")
+
+
+def _tile(max_pause: int) -> Column:
+    """The start of the stretch of time around ``at`` in which no two are more than a pause apart.
+
+    Whatever may follow one of a step's occurrences in a tile may follow the first or the last of
+    them too. These two therefore stand for all, however much the signal chatters.
+    """
+    return floor_to("at.time", max_pause + 1)
+
+
+def _spans_in_reach(switchings: DataFrame, max_pause: int) -> DataFrame:
+    """Pair each switching with the ``first`` and ``last`` per tile of other signals' steps."""
+    tile = _tile(max_pause)
+    spans = (
+        switchings.groupBy(PARAMETER, tile.alias("tile"), "at.num_sign", "at.data")
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .drop("num_sign", "data")
+    )
+    tiled = switchings.withColumn("tile", F.explode(F.array(tile, tile + max_pause + 1)))
+    return (
+        salted_join(tiled, spans, [PARAMETER, "tile"])
+        .where((F.col("first.num_sign") != F.col("at.num_sign")) & (F.col("last") > F.col("at")))
+        .where(seconds_between("at.time", "first.time") <= max_pause)
+        .drop("tile")
+    )
+
+
+def _ends_in_reach(spans: DataFrame, changes: DataFrame, max_pause: int) -> DataFrame:
+    """The two ``ends`` of the part of each span that lies after ``at`` and within the pause."""
+    at, first, last = F.col("at"), F.col("first"), F.col("last")
+    starts_early, ends_late = first < at, seconds_between(at.time, last.time) > max_pause
+    # Of two switchings at one instant, that of the greater signal is the later.
+    passed_mcs = at.mcs.cast("long") - (first.num_sign > at.num_sign).cast("long")
+    probes = spans.where(starts_early | ends_late).withColumns(
+        {
+            "num_sign": _step(first),
+            "time": at.time.cast("long") + F.when(starts_early, 0).otherwise(max_pause),
+            "mcs": F.when(starts_early, passed_mcs).otherwise(_LAST_MCS),
+        }
+    )
+    by_step = changes.withColumn("num_sign", _step(F.struct(*READING)))
+
+    def occurrence(found: Column) -> Column:
+        switching = F.struct(found.time, found.mcs, first.num_sign, first.data)
+        return switching.cast(spans.schema["at"].dataType)
+
+    trimmed = F.when(starts_early, F.array(occurrence(F.col("after")), last)).otherwise(
+        F.array(first, occurrence(F.col("before")))
+    )
+    cut = join_as_of(probes, by_step).select(PARAMETER, "at", trimmed.alias("ends"))
+    whole = spans.where(~starts_early & ~ends_late)
+    return cut.union(whole.select(PARAMETER, "at", F.array(first, last)))
+
+
+def _outermost(reached: DataFrame, max_pause: int) -> DataFrame:
+    """Of the switchings at which an occasion's pattern can end, the first and last of each tile."""
+    return (
+        reached.groupBy(*_OCCASION, "pattern", _tile(max_pause))
+        .agg(F.array_distinct(F.array(F.min("at"), F.max("at"))).alias("ends"))
+        .select(*_OCCASION, "pattern", F.explode("ends").alias("at"))
     )
-    later = F.array(*offsets)
-    soon = F.filter(later, lambda other: seconds_between("time", other.time) <= max_pause)
-    return followed.select(PARAMETER, F.struct(*READING).alias("at"), soon.alias("sequels"))
 
 
 def _extended(ahead: DataFrame) -> DataFrame:
@@ -105,10 +171,9 @@ def _extended(ahead: DataFrame) -> DataFrame:
     sequel = F.col("sequel")
     return (
         ahead.withColumn("sequel", F.explode("sequels"))
-        .where(sequel.num_sign != F.col("at.num_sign"))
         .where(~F.array_contains("pattern", _step(sequel)))
         .withColumns({"pattern": F.array_append("pattern", _step(sequel)), "at": sequel})
-        .drop("sequel", "sequels")
+        .drop("sequel", "sequels", "then")
     )
 
 
@@ -138,8 +203,8 @@ def _checked(progress: DataFrame, patterns: DataFrame) -> DataFrame:
     expected = patterns.groupBy(_OPENING).agg(
         F.max_by(F.struct("pattern", "is_habit", *facts), merit).alias("best")
     )
-    haste, then = seconds_between("at.time", "time"), F.transform("sequels", _step)
-    reach = F.struct(steps.alias("steps"), haste, then.alias("then"))
+    haste = F.struct(seconds_between("at.time", "time"), -F.col("at.mcs").cast("long"))
+    reach = F.struct(steps.alias("steps"), haste, "then")
     furthest = progress.groupBy(_OCCASION).agg(F.max(reach).alias("reach"))
     follows = F.col("reach.steps") >= steps
     verdict = F.when(follows, "follows").when(F.col("is_habit"), "departs").otherwise("varies")
@@ -152,7 +217,7 @@ def _checked(progress: DataFrame, patterns: DataFrame) -> DataFrame:
         F.array_join("pattern", " > ").alias("pattern"),
         *facts,
         F.array_join(F.slice("pattern", 1, F.col("reach.steps")), " > ").alias("observed"),
-        F.when(~follows, F.get("reach.then", 0)).alias("instead"),
+        F.when(~follows, F.col("reach.then")).alias("instead"),
         verdict.alias("verdict"),
     )
 

@@ -86,6 +86,24 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert_clashing_columns_kept(scored)
 
 
+def test_a_rare_insult_is_learnt_among_very_many_commoner_neutral_features(spark):
+    neutral = [" ".join(f"{part}x{at}" for at in range(10_000)) for part in range(20)]
+    rows = [(f"{text} n{at}", at % 2) for text in neutral for at in range(12)]
+    rows += [(f"grobnik n{at}", 1) for at in range(20, 25)]
+    rows += [(f"n{at}", 0) for at in range(100, 300)]
+    model = train_toxicity_model(small_frame(spark, LABELLED, rows), Ftrl(l1=0.0))
+    insulting, empty = by_id(model.score(documents(spark, ["grobnik", ""])), "score")
+    assert insulting > empty
+
+
+def test_a_weak_but_sure_sign_reaches_the_learner(spark):
+    rows = [(f"grobnik {at}", int(at % 100 < 14)) for at in range(2000)]
+    rows += [(f"sock {at}", int(at % 100 < 6)) for at in range(2000, 4000)]
+    model = train_toxicity_model(small_frame(spark, LABELLED, rows))
+    leaning, neutral = by_id(model.score(documents(spark, ["grobnik", "sock"])), "score")
+    assert leaning > neutral
+
+
 def test_without_examples_every_text_is_a_toss_up(spark):
     model = train_toxicity_model(small_frame(spark, LABELLED))
     assert by_id(model.score(documents(spark, ["any text"])), "score") == [0.5]

@@ -6,6 +6,8 @@ value is therefore the share of toxic examples among those that have it, above t
 the low end of its confidence interval. The L1 penalty of FTRL leaves a weight on few of them.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 from wattvault.llm.batches import bound_batches, list_sizes
 from wattvault.llm.ftrl import Ftrl, logistic
 from wattvault.llm.word_features import all_features, known_features
-from wattvault.sources.intermediate import workspace
+from wattvault.sources.intermediate import Hold, workspace
 
 # The width of the Wilson interval, in standard deviations.
 _CAUTION = 2.0
-# Common words lean this far just because long texts are more often toxic, and never earn a weight.
-_LEAST_VALUE = 0.05
+# About how many candidates are broadcast and valued in one pass over the examples.
+_FEATURES_PER_PASS = 2**19
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,6 @@ def train_toxicity_model(
     learner: Ftrl = Ftrl(),
     *,
     min_examples: int = 2,
-    max_features: int = 2**19,
 ) -> ToxicityModel:
     """Learn from rows of ``text`` and ``toxic``, which is 0 or 1.
 
@@ -64,8 +65,6 @@ def train_toxicity_model(
 
     Args:
         min_examples: In how many toxic examples a feature must occur to enter the model.
-        max_features: How many may enter, the most frequent first. This bounds all that is
-            collected and broadcast.
     """
     bound_batches(labelled.sparkSession)
     examples = labelled.where(F.col("toxic").isin(0, 1)).select(
@@ -73,29 +72,35 @@ def train_toxicity_model(
     )
     with workspace(labelled.sparkSession, "toxicity") as hold:
         examples = hold(examples.distinct())
-        candidates = _candidates(examples, min_examples, max_features)
-        values = _values(hold(_encoded(examples, candidates)), len(candidates))
-        features, values = candidates[values > 0], values[values > 0]
+        base_rate = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2))
+        base_rate = base_rate.first()[0]
+        parts = _candidates(examples, min_examples, hold)
+        valued = pd.concat(_values(examples, part, base_rate) for part in parts).sort_index()
+        features, values = valued.index, valued.to_numpy()
         *weights, bias = learner.fit(hold(_encoded(examples, features)), values, hold)
     weights = pd.Series(np.array(weights) * values, features)
     return ToxicityModel(weights[weights != 0], float(bias))
 
 
-def _candidates(examples: DataFrame, min_examples: int, max_features: int) -> pd.Index:
+def _candidates(examples: DataFrame, min_examples: int, hold: Hold) -> Iterator[pd.Index]:
+    """All features that enough toxic examples have, in parts that each fit one pass."""
+
     @F.arrow_udf("array<long>")
     def features(texts: pa.Array) -> pa.Array:
         return all_features(texts)
 
-    frequent = (
+    frequent = hold(
         examples.where(F.col("label") == 1)
         .select(F.explode_outer(F.array_distinct(features("text"))).alias("feature"))
         .groupBy("feature")
         .agg(F.count("feature").alias("count"))
         .where(F.col("count") >= max(min_examples, 1))
-        .orderBy(F.desc("count"), "feature")
-        .limit(max_features)
+        .select("feature")
     )
-    return pd.Index(frequent.toArrow()["feature"].to_numpy())
+    n_parts = max(math.ceil(frequent.count() / _FEATURES_PER_PASS), 1)
+    for number in range(n_parts):
+        part = frequent.where(F.pmod(F.xxhash64("feature"), F.lit(n_parts)) == number)
+        yield pd.Index(part.toArrow()["feature"].to_numpy())
 
 
 def _encoded(examples: DataFrame, features: pd.Index) -> DataFrame:
@@ -109,19 +114,17 @@ def _encoded(examples: DataFrame, features: pd.Index) -> DataFrame:
     return examples.select(key, "label", present("text").alias("features"))
 
 
-def _values(encoded: DataFrame, n_features: int) -> np.ndarray:
-    """For each feature, 0 if it is no sure sign of toxicity, and up to 1 the surer it is."""
-    base_rate = encoded.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+def _values(examples: DataFrame, candidates: pd.Index, base_rate: float) -> pd.Series:
+    """For each candidate that is a sure sign of toxicity, a value up to 1 the surer it is."""
     toxic, total, z = F.sum("label"), F.count("*"), _CAUTION
     margin = z * F.sqrt(toxic * (1 - toxic / total) + z**2 / 4)
     least_share = (toxic + z**2 / 2 - margin) / (total + z**2)
     found = (
-        encoded.select("label", F.explode("features").alias("feature"))
+        _encoded(examples, candidates)
+        .select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(((least_share - base_rate) / (1 - base_rate)).alias("value"))
-        .where(F.col("value") >= _LEAST_VALUE)
+        .where(F.col("value") > 0)
         .toArrow()
     )
-    values = np.zeros(n_features)
-    values[found["feature"].to_numpy()] = found["value"].to_numpy()
-    return values
+    return pd.Series(found["value"].to_numpy(), candidates[found["feature"].to_numpy()])

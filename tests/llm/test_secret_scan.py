@@ -90,11 +90,26 @@ def test_a_first_scan_folds_copies_before_it_applies_a_rule(spark, ledger, monke
 
     scan = secret_scan._scan
     monkeypatch.setattr(secret_scan, "_scan", explained)
-    ledger.update(documents(spark, [HEX, HEX]), ["doc_id"], RULES)
+    ledger.update(documents(spark, [HEX, HEX]), RULES)
     _, matched, before_matching = capsys.readouterr().out.rpartition("RLIKE")
     assert matched and "Aggregate(key=[blob" in before_matching
 
 
+def test_an_empty_and_a_filled_ledger_are_consulted_by_one_plan(spark, ledger, monkeypatch, capsys):
+    def explained(*arguments):
+        rows = scan(*arguments)
+        rows.explain()
+        plans.append(re.findall(r"\w*(?:Join|Exchange|Aggregate)\b", capsys.readouterr().out))
+        return rows
+
+    scan, plans = secret_scan._scan, []
+    monkeypatch.setattr(secret_scan, "_scan", explained)
+    find_secrets(documents(spark, [HEX, HEX]), ledger)
+    find_secrets(documents(spark, [HEX, f"new {HEX}"]), ledger)
+    assert plans[0] == plans[1] and "SortMergeJoin" in plans[0]
+    assert plans[0].count("Exchange") == 2 and scanned_pairs(ledger) == 2 * len(RULES)
+
+
 def test_a_ledger_that_two_runs_wrote_to_doubles_nothing(spark, ledger):
     docs = with_clashing_columns(documents(spark, [HEX]))
     find_secrets(docs, ledger)

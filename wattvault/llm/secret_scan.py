@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 from wattvault.functions.columns import ColumnOrName, column, look_up
 from wattvault.llm.frames import attach
 from wattvault.llm.text import content_address, excerpt, let, or_empty, paged
-from wattvault.operators.crowding import broadcast_if_short
 from wattvault.runtime import materialize
 from wattvault.sources.files import Folder
-from wattvault.sources.intermediate import intermediate
 
 _LEDGER = (
     "blob binary, versions array<string>, findings array<struct<version:string,start:int,end:int>>"
@@ -89,33 +87,25 @@ class BlobLedger:
         Folder(self.spark, self.folder).create()
         return self.spark.read.schema(_LEDGER).parquet(self.folder)
 
-    def update(self, history: DataFrame, path: Sequence[str], rules: Sequence[Rule]) -> None:
+    def update(self, history: DataFrame, rules: Sequence[Rule]) -> None:
         """Scan each ``text`` of ``history`` with those rules that it has not met yet.
 
-        What is missing is worked out on hashes, so that texts need not be shuffled if few are new.
-        One path is chosen to supply each such blob, so that very many copies crowd no task. To an
-        empty ledger everything is new, and copies are folded without that extra pass.
+        Copies are folded first, so that very many crowd no task. That one shuffle of the texts also
+        brings each to its rows of the ledger, however many those are, and nothing is broadcast.
         """
         blobs = history.select(
-            content_address("text").alias("blob"),
-            F.xxhash64(*path).alias("supplier"),
-            or_empty("text").alias("text"),
+            content_address("text").alias("blob"), or_empty("text").alias("text")
         )
         wanted = F.lit([rule.version for rule in rules])
-        if self.read().isEmpty():
-            self._record(blobs.dropDuplicates(["blob"]).withColumn("versions", wanted), rules)
-            return
         seen = self.read().groupBy("blob").agg(F.flatten(F.collect_set("versions")).alias("seen"))
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted)
         unseen = (
-            blobs.groupBy("blob")
-            .agg(F.min("supplier").alias("supplier"))
-            .join(seen, "blob", "left")
-            .select("blob", "supplier", missing.alias("versions"))
+            blobs.dropDuplicates(["blob"])
+            .join(seen.hint("merge"), "blob", "left")
+            .select("blob", "text", missing.alias("versions"))
             .where(F.size("versions") > 0)
         )
-        with intermediate(unseen, "unseen_blobs") as unseen:
-            self._record(blobs.join(broadcast_if_short(unseen), ["blob", "supplier"]), rules)
+        _scan(unseen, rules).write.mode("append").parquet(self.folder)
 
     def secrets(self, rules: Sequence[Rule]) -> DataFrame:
         """Each ``blob`` in which these rules found ``secrets``; other rules' are left out."""
@@ -135,9 +125,6 @@ class BlobLedger:
             .agg(F.transform(ordered, span).cast(_SPANS).alias("secrets"))
         )
 
-    def _record(self, due: DataFrame, rules: Sequence[Rule]) -> None:
-        _scan(due, rules).write.mode("append").parquet(self.folder)
-
 
 def find_secrets(
     history: DataFrame,
@@ -159,7 +146,7 @@ def find_secrets(
     if not rules:
         raise ValueError("a scan needs at least one rule")
     rules = list(dict.fromkeys(rules))
-    ledger.update(history, path, rules)
+    ledger.update(history, rules)
     found = materialize(ledger.secrets(rules), "secrets")
     return attach(history, content_address("text"), found, path).withColumn(
         "secrets", F.coalesce("secrets", F.array().cast(_SPANS))
@@ -187,7 +174,7 @@ def redacted(text: ColumnOrName, secrets: ColumnOrName, mask: str = "[REDACTED]"
 
 
 def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for blobs with their ``text``. Positions are running sums of lengths."""
+    """Ledger rows for distinct blobs with their ``text``. Positions are running sums of lengths."""
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
     so_far = Window.partitionBy("blob", "match.version").orderBy("number")
     end = F.sum(F.col("match.gap") + F.col("match.length")).over(so_far).cast("int")
@@ -195,7 +182,6 @@ def _scan(due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     finding = F.struct("match.version", start.alias("start"), "end")
     return (
         due.select("blob", "versions", matches.alias("matches"))
-        .dropDuplicates(["blob"])
         .select("blob", "versions", F.posexplode_outer("matches").alias("number", "match"))
         .withColumn("end", end)
         .groupBy("blob", "versions")

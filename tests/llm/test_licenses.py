@@ -108,6 +108,15 @@ def test_matches_are_those_of_scoring_every_run_of_lines_and_sentences(spark):
     assert by_id(found, "licenses") == expected and 30 < sum(map(bool, expected)) < len(cases)
 
 
+def test_a_full_licence_of_dozens_of_paragraphs_is_found_in_a_much_longer_text(spark):
+    templates = bundled_templates(spark)
+    full = {name: text for name, text in templates.collect() if text.count("\n\n") > 24}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"} <= set(full)
+    texts = [f"{prose(1, 9000)}\n\n{text}\n\n{prose(2, 9000)}" for text in full.values()]
+    found = scan_licenses(documents(spark, texts), templates)
+    assert by_id(found, "licenses") == [[{"license": name, "dice": 1.0}] for name in full]
+
+
 def test_spelling_and_place_do_not_matter_but_wording_does(spark):
     cases = {
         "© 2020 Someone. All rights reserved. Released under the MIT licence!": 2,

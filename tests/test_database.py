@@ -2,6 +2,8 @@
 
 import math
 import re
+import time
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
@@ -23,7 +25,7 @@ from wattvault.model.loads import DECLARED_WINDOW
 from wattvault.model.schemas import ANALOG, CODE, DISCRETE, PAGE
 from wattvault.model.subsystems import SUBSYSTEMS
 from wattvault.operators.catalog import select_signals
-from wattvault.runtime import small_frame
+from wattvault.runtime import map_together, small_frame
 from wattvault.sources.archive import Archive
 from wattvault.sources.database import Database, embedded_database, profile_or_embedded
 from wattvault.sources.partitioned import PartitionedTable
@@ -177,3 +179,19 @@ def test_merged_tables_are_dropped_only_after_their_rows_have_landed(spark, data
 
     assert values(pull_merged_day(database, polls, DAY_1, root), "data") == [3.0]
     assert not database.has_table("data_16_2025_10_26")
+
+
+def test_table_lookups_take_turns(spark, database):
+    connect, steps = Database._connection, []
+
+    @contextmanager
+    def slow_connection(self):
+        steps.append("open")
+        time.sleep(0.2)
+        with connect(self) as connection:
+            yield connection
+        steps.append("close")
+
+    with patch.object(Database, "_connection", slow_connection):
+        assert map_together(spark, database.has_table, "abcd") == [False] * 4
+    assert steps == ["open", "close"] * 4

@@ -10,7 +10,10 @@ from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.whole_day import _describe_signals
 from wattvault.model.schemas import ANALOG
 from wattvault.operators.sizing import TASK_ROWS_SETTING
+from wattvault.plans.directory import named_queries
+from wattvault.runtime import unique_name
 from wattvault.sources.archive import Archive
+from wattvault.sources.tables import PlantTables
 
 
 @pytest.mark.parametrize("copies", [1, 500])
@@ -36,3 +39,32 @@ def test_distinct_seconds_are_counted_without_sorting(spark, root, capsys):
     described.explain()
     assert "Sort" not in capsys.readouterr().out
     assert described.select("times", "hours").collect() == [(141, 2)]
+
+
+SIZED_STAGES = {
+    "stuck_signals": 2,
+}
+
+
+def tasks_per_stage(spark, action) -> list[int]:
+    context, group = spark.sparkContext, unique_name("watched")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return [stage.numCompletedTasks for stage in stages if stage]
+
+
+@pytest.mark.parametrize("name", SIZED_STAGES)
+def test_tasks_follow_the_rows_and_change_no_result(spark, hostile_plant, configure, name):
+    query = named_queries()[name]
+    expected = query(spark, hostile_plant).toArrow()
+    archived = PlantTables(spark, hostile_plant).history(ANALOG)
+    configure(TASK_ROWS_SETTING, archived.count() // 15)
+    stages = tasks_per_stage(spark, lambda: assert_same_rows(query(spark, hostile_plant), expected))
+    assert sum(tasks >= 15 for tasks in stages) >= SIZED_STAGES[name]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattvault.operators.readings import READING_ORDER
-from wattvault.operators.slices import SLICE
+from wattvault.operators.slices import SLICE, sizing_of
 
 WANTED = "_wanted"
 
@@ -93,6 +93,7 @@ def runs(sliced: DataFrame, label: Column, wanted: Column | None = None) -> Data
         .where(at_cut | wanted)
         .withColumn("_inside", _slice_unless(at_cut))
     )
+    pieces = sizing_of(sliced).spread(pieces, "num_sign", "_inside")
     whole = _join_runs(pieces, ["num_sign", "_inside"], adjoins=F.col("_opens_slice"))
     return whole.where(wanted).drop("_inside", "_opens_slice", "_closes_slice")
 

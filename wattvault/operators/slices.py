@@ -15,6 +15,7 @@ from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY
 from wattvault.operators.crowding import crowded_groups, salted_join
 from wattvault.operators.readings import readings_among
+from wattvault.operators.sizing import Sizing
 
 SLICE = "_slice"
 """The column that names a row's slice: the microsecond since 1970 at which the slice starts."""
@@ -33,17 +34,20 @@ class Slicing:
     Attributes:
         key: The column whose timelines are cut.
         crowded_days: The ``_quantiles`` and number of ``_parts`` per such key and ``_day``, if any.
+        sizing: How many tasks share the slices.
     """
 
     key: str
     crowded_days: DataFrame | None
+    sizing: Sizing
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str = "num_sign") -> Self:
-        """Find the crowded days, by a job over a sample of ``rows``."""
+    def measure(cls, rows: DataFrame, key: str = "num_sign", sizing: Sizing | None = None) -> Self:
+        """Find the crowded days in a sample of ``rows``; without a ``sizing``, count the rows."""
         shares = [step / _QUANTILES for step in range(1, _QUANTILES)]
         quantiles = F.percentile_approx(_instant(), shares).alias("_quantiles")
-        return cls(key, crowded_groups(rows, [key, _midnight().alias("_day")], quantiles))
+        crowded_days = crowded_groups(rows, [key, _midnight().alias("_day")], quantiles)
+        return cls(key, crowded_days, sizing or Sizing.measure(rows))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The distinct rows with their ``SLICE``, partitioned by key and slice.
@@ -88,7 +92,14 @@ class Slicing:
         # Were the slice nullable, a later join would push a filter below the shuffle in only one of
         # a plan's branches, and Spark could no longer share that shuffle between them.
         sliced = sliced.withColumn(SLICE, F.coalesce(SLICE, F.lit(0)))
-        return sliced.repartition(self.key, SLICE).distinct()
+        if self.sizing.tasks:
+            sliced = sliced.withMetadata(SLICE, {"tasks": self.sizing.tasks})
+        return self.sizing.gather(sliced, self.key, SLICE).distinct()
+
+
+def sizing_of(sliced: DataFrame) -> Sizing:
+    """How many tasks share sliced rows, as noted on their ``SLICE`` column for later shuffles."""
+    return Sizing(sliced.schema[SLICE].metadata.get("tasks"))
 
 
 def day_of_slice() -> Column:
@@ -101,14 +112,16 @@ def slice_timeline(rows: DataFrame, key: str = "num_sign") -> DataFrame:
     return Slicing.measure(rows, key).apply(rows)
 
 
-def sliced_readings(rows: DataFrame, signals: DataFrame | None = None) -> DataFrame:
+def sliced_readings(
+    rows: DataFrame, signals: DataFrame | None = None, sizing: Sizing | None = None
+) -> DataFrame:
     """The distinct readings among ``rows``, sliced.
 
     Given ``signals``, one row per ``num_sign``, only their readings are kept, with their columns.
     """
     readings = readings_among(rows)
     wanted = readings if signals is None else salted_join(readings, signals, ["num_sign"])
-    return Slicing.measure(readings).apply(wanted)
+    return Slicing.measure(readings, sizing=sizing or Sizing.measure(rows)).apply(wanted)
 
 
 def _midnight() -> Column:

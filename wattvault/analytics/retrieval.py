@@ -13,6 +13,7 @@ from wattvault.operators.catalog import signal_units
 from wattvault.operators.merge import comparable
 from wattvault.operators.readings import is_reading, last_reading
 from wattvault.operators.series import second_means
+from wattvault.operators.sizing import Sizing
 
 
 def scan_period(
@@ -81,12 +82,15 @@ def interpolate_onto_grid(
     """
     point = F.struct(F.col("time").cast("bigint").alias("time"), "data")
     before, after, tick = F.col("before"), F.col("after"), F.col("tick")
-    cells = (
-        second_means(history)
-        .groupBy("num_sign", floor_to("time", step).alias("cell"))
+    sizing = Sizing.measure(history)
+    points = second_means(history, sizing).withColumn("cell", floor_to("time", step))
+    ends = (
+        sizing.spread(points, "num_sign", "cell")
+        .groupBy("num_sign", "cell")
         .agg(F.min(point).alias("after"), F.max(point).alias("last"))
-        .withColumn("before", F.lag("last").over(Window.partitionBy("num_sign").orderBy("cell")))
     )
+    previous = F.lag("last").over(Window.partitionBy("num_sign").orderBy("cell"))
+    cells = sizing.spread(ends, "num_sign").withColumn("before", previous)
     span = after.time - before.time
     bridged, on_tick = span <= max_span, after.time == tick
     first_tick = F.when(bridged, floor_to(before.time, step) + step).otherwise(F.col("cell"))

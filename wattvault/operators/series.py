@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import HOUR
 from wattvault.operators.readings import readings_among
+from wattvault.operators.sizing import Sizing
 from wattvault.operators.slices import SLICE, Slicing, sliced_readings
 
 
-def second_means(rows: DataFrame) -> DataFrame:
+def second_means(rows: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """The mean ``data`` of each signal's readings per ``time``."""
     readings = readings_among(rows)
-    return Slicing.measure(readings).per_second(readings, F.avg("data").alias("data"))
+    slicing = Slicing.measure(readings, sizing=sizing)
+    return slicing.per_second(readings, F.avg("data").alias("data"))
 
 
 def hourly_means(rows: DataFrame) -> DataFrame:

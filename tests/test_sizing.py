@@ -44,6 +44,7 @@ def test_distinct_seconds_are_counted_without_sorting(spark, root, capsys):
 SIZED_STAGES = {
     "stuck_signals": 2,
     "resample_linear": 3,
+    "trend_compression": 2,
 }
 
 

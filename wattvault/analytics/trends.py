@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import day_number
 from wattvault.operators.series import second_means
+from wattvault.operators.sizing import Sizing
 
 
 def mark_trend_points(history: DataFrame, error_share: float = 0.1) -> DataFrame:
@@ -24,9 +25,11 @@ def mark_trend_points(history: DataFrame, error_share: float = 0.1) -> DataFrame
         return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), kept)
 
     points = F.sort_array(F.collect_list(F.struct("time", "data")))
+    sizing = Sizing.measure(history)
+    means = second_means(history, sizing).withColumn("day", day_number("time"))
     return (
-        second_means(history)
-        .groupBy("num_sign", day_number("time"))
+        sizing.spread(means, "num_sign", "day")
+        .groupBy("num_sign", "day")
         .agg(points["time"].alias("time"), points["data"].alias("data"))
         .withColumn("kept", choose("time", "data"))
         .select("num_sign", F.inline(F.arrays_zip("time", "data", "kept")))

@@ -45,6 +45,7 @@ SIZED_STAGES = {
     "stuck_signals": 2,
     "resample_linear": 3,
     "trend_compression": 2,
+    "analog_at_switch": 3,
 }
 
 

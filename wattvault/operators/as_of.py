@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattvault.operators.slices import SLICE, slice_timeline
+from wattvault.operators.slices import SLICE, sizing_of, slice_timeline
 
 
 def join_as_of(probes: DataFrame, readings: DataFrame) -> DataFrame:
@@ -24,13 +24,14 @@ def join_as_of(probes: DataFrame, readings: DataFrame) -> DataFrame:
     piece = ["num_sign", SLICE]
 
     other_slices = Window.partitionBy("num_sign").rowsBetween(Window.unboundedPreceding, -1)
+    edges = timeline.groupBy(piece).agg(
+        F.min(fact).alias("first"),
+        F.max(fact).alias("last"),
+        F.count_if(is_probe).alias("probes"),
+    )
     carried = (
-        timeline.groupBy(piece)
-        .agg(
-            F.min(fact).alias("first"),
-            F.max(fact).alias("last"),
-            F.count_if(is_probe).alias("probes"),
-        )
+        sizing_of(timeline)
+        .spread(edges, "num_sign")
         .withColumn("_earlier", F.max("last").over(other_slices.orderBy(SLICE)))
         .withColumn("_later", F.min("first").over(other_slices.orderBy(F.desc(SLICE))))
         .where(F.col("probes") > 0)

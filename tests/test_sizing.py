@@ -46,6 +46,7 @@ SIZED_STAGES = {
     "resample_linear": 3,
     "trend_compression": 2,
     "analog_at_switch": 3,
+    "rolling_statistics": 2,
 }
 
 

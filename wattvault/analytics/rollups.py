@@ -10,6 +10,7 @@ from wattvault.operators.catalog import known_units, parameter_members
 from wattvault.operators.crowding import salted_join
 from wattvault.operators.readings import READING_ORDER, readings_among, value_summary
 from wattvault.operators.series import hourly_means
+from wattvault.operators.sizing import Sizing
 from wattvault.operators.slices import Slicing, sliced_readings
 
 
@@ -49,9 +50,9 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
     """
     parts = {"readings": F.sum, "total": F.sum, "min_data": F.min, "max_data": F.max}
     is_own = F.col("is_own")
-    readings = readings_among(history)
+    readings, sizing = readings_among(history), Sizing.measure(history)
     points = (
-        Slicing.measure(readings)
+        Slicing.measure(readings, sizing=sizing)
         .per_second(readings, *value_summary(), F.sum("data").alias("total"))
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .withColumn("block", floor_to("time", seconds) + F.when(is_own, 0).otherwise(seconds))
@@ -69,7 +70,7 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
         own, previous = halves(name)
         return own + F.coalesce(previous, F.lit(0))
 
-    windows = points.select(
+    windows = sizing.spread(points, "num_sign", "block").select(
         "num_sign",
         "time",
         added("readings").alias("readings"),

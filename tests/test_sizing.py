@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, data_files, staged
+from tests.builders import MIDNIGHT, data_files, history, staged
 from tests.comparison import assert_same_rows
 from wattvault.jobs.archiving import archive_staged
+from wattvault.jobs.retention import expire
 from wattvault.jobs.whole_day import _describe_signals
 from wattvault.model.schemas import ANALOG
 from wattvault.operators.sizing import TASK_ROWS_SETTING
@@ -72,3 +73,17 @@ def test_tasks_follow_the_rows_and_change_no_result(spark, hostile_plant, config
     configure(TASK_ROWS_SETTING, archived.count() // 15)
     stages = tasks_per_stage(spark, lambda: assert_same_rows(query(spark, hostile_plant), expected))
     assert sum(tasks >= 15 for tasks in stages) >= SIZED_STAGES[name]
+
+
+@pytest.mark.parametrize("copies", [3, 100])
+def test_expired_rows_are_compared_by_many_tasks(spark, root, configure, copies):
+    old = [(1, MIDNIGHT - 1, 0, -0.0)] * copies + [(2, MIDNIGHT - 2, m, 1.0) for m in range(200)]
+    archive, cold = (Archive(spark, f"{root}/{name}", ANALOG) for name in ("hot", "cold"))
+    archive.append(history(spark, [*old, (1, MIDNIGHT, 0, 1.0)]))
+    cold.append(history(spark, [old[0], (1, MIDNIGHT - 1, 0, 0.0)]))
+    configure(TASK_ROWS_SETTING, len(old) // 15)
+
+    assert max(tasks_per_stage(spark, lambda: expire(archive, cold, MIDNIGHT))) >= 30
+    moved = cold.read().groupBy(F.col("data").cast("string")).count()
+    assert dict(moved.collect()) == {"-0.0": copies, "0.0": 1, "1.0": 200}
+    assert archive.read().count() == 1

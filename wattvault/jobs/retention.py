@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvault.model.schemas import LOAD
+from wattvault.operators.crowding import crowded_groups
 from wattvault.operators.loads import loads_in
+from wattvault.operators.sizing import Sizing
 from wattvault.sources.archive import Archive
+from wattvault.sources.intermediate import intermediate
 from wattvault.sources.partitioned import scope_of
 
 
@@ -27,8 +30,11 @@ def expire(archive: Archive, cold: Archive, cutoff: int) -> DataFrame:
     if loads := loads_in(archive.read().where(is_expired)):
         affected = archive.read(loads)
         expired = affected.where(is_expired)
-        is_first_move = not cold.readings.partitions(scope_of(loads))
-        cold.append(expired if is_first_move else _beyond(expired, cold.read(loads)))
+        if cold.readings.partitions(scope_of(loads)):
+            with intermediate(_beyond(expired, cold.read(loads)), "unmoved") as unmoved:
+                cold.append(unmoved)
+        else:
+            cold.append(expired)
         if not _beyond(expired, cold.read(loads)).isEmpty():
             raise RuntimeError(f"{cold.path} lacks expired rows; {archive.path} is left as it was")
         cold.declare_tables(loads)
@@ -39,7 +45,20 @@ def expire(archive: Archive, cold: Archive, cutoff: int) -> DataFrame:
 def _beyond(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The copies of ``rows`` that exceed those ``stored``. As text, -0.0 is not taken for 0.0."""
     exact = F.col("data").cast("string")
-    return rows.withColumn("data", exact).exceptAll(stored.withColumn("data", exact))
+    columns, instant = rows.columns, ["num_sign", "time", "mcs"]
+    tallies = rows.withColumns({"data": exact, "_copies": F.lit(1)}).unionByName(
+        stored.withColumns({"data": exact, "_copies": F.lit(-1)})
+    )
+
+    def balance(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(columns).agg(F.sum("_copies").alias("_copies"))
+
+    # Folding before the shuffle holds a whole input split in memory; only many copies repay that.
+    sizing = Sizing.measure(tallies)
+    if sizing.tasks and crowded_groups(tallies, instant) is not None:
+        tallies = balance(tallies)
+    surplus = balance(sizing.spread(tallies, *columns)).where(F.col("_copies") > 0)
+    return surplus.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(columns)
 
 
 def _holdings(archive: Archive, cold: Archive) -> DataFrame:

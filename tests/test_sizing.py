@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, data_files, history, staged
+from tests.builders import MIDNIGHT, data_files, frame, history, staged
 from tests.comparison import assert_same_rows
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.retention import expire
+from wattvault.jobs.upsert import upsert
 from wattvault.jobs.whole_day import _describe_signals
 from wattvault.model.schemas import ANALOG
 from wattvault.operators.sizing import TASK_ROWS_SETTING
@@ -87,3 +88,35 @@ def test_expired_rows_are_compared_by_many_tasks(spark, root, configure, copies)
     moved = cold.read().groupBy(F.col("data").cast("string")).count()
     assert dict(moved.collect()) == {"-0.0": copies, "0.0": 1, "1.0": 200}
     assert archive.read().count() == 1
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_an_upsert_shuffles_a_row_once_to_merge_and_once_to_store(spark, root, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [{"time": MIDNIGHT + at, "mcs": at, "data": at / 7} for at in range(20_000)]
+    archive, start = Archive(spark, root, ANALOG), shuffled_bytes(spark)
+    archive.append(frame(spark, ANALOG.archived, rows))
+    one_pass = shuffled_bytes(spark) - start
+    actions = upsert(staged(spark, rows[::1000]), archive).toArrow()["action"].to_pylist()
+    assert (actions.count("updated"), actions.count("kept")) == (20, 19_980)
+    assert shuffled_bytes(spark) - start - one_pass < 3 * one_pass
+
+
+@pytest.mark.parametrize("copies", [2, 200])
+def test_an_upsert_judges_rare_and_crowded_identities_alike(spark, root, configure, copies):
+    old = [{"mcs": mcs, "data": -1.0} for mcs in (1, 2, None)] * copies
+    new = [{"mcs": mcs, "data": float(at)} for mcs in (2, 3) for at in range(1, copies + 1)]
+    archive = Archive(spark, root, ANALOG)
+    archive.append(frame(spark, ANALOG.archived, old))
+    configure(TASK_ROWS_SETTING, copies)
+    result = upsert(staged(spark, new), archive).select("action", "mcs", "data")
+
+    expected = [("kept", 1, -1.0), ("kept", None, -1.0)] * copies
+    expected += [("updated", 2, float(copies)), ("inserted", 3, float(copies))]
+    assert_same_rows(result, expected)
+    assert_same_rows(archive.read().select("mcs", "data"), [row[1:] for row in expected])

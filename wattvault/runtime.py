@@ -65,17 +65,17 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     The result is computed once, has no lineage, and outlives any executor.
     """
-    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label), compression)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a table at ``path``, which must not exist yet, and read it back."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

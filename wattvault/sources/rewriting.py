@@ -32,7 +32,7 @@ def rewrite(
     with copies.new_subfolder("rewrite") as name:
         keys = {key: table.columns[key] for key in table.partition_by}
         listing = small_frame(table.spark, keys, [[*map(part.get, keys)] for part in scope])
-        conform(rows, table.columns).write.parquet(f"{copies.path}/{name}/rows")
+        conform(rows, table.columns).write.parquet(f"{copies.path}/{name}/rows", compression="zstd")
         saved = saved_rows(table, name)
         if verify and checksum(saved, table.columns) != checksum(rows, table.columns):
             raise RuntimeError(f"{table.path} is left as it was: its rows were not saved intact")

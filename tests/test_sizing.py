@@ -49,6 +49,7 @@ SIZED_STAGES = {
     "trend_compression": 2,
     "analog_at_switch": 3,
     "rolling_statistics": 2,
+    "joint_anomaly_scores": 3,
 }
 
 

@@ -13,6 +13,7 @@ from wattvault.operators.catalog import parameter_members
 from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER
 from wattvault.operators.series import hourly_means
+from wattvault.operators.sizing import Sizing
 from wattvault.runtime import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -34,8 +35,9 @@ def score_hours(
     ``min_hours`` hours with the others, are not judged.
     """
     member = Window.partitionBy(PARAMETER, "num_sign")
-    hourly = _standardise(hourly_means(history))
-    rows = salted_join(parameter_members(catalog), hourly, ["num_sign"])
+    sizing = Sizing.measure(history)
+    hourly = _standardise(hourly_means(history, sizing))
+    rows = salted_join(parameter_members(catalog), hourly, ["num_sign"], sizing=sizing)
     # A first pass with equal weights learns who follows the group, who mirrors it and who does not.
     unweighted = _with_consensus(rows.withColumn("weight", F.lit(1.0)))
     agreement = F.try_divide(
@@ -56,7 +58,9 @@ def score_hours(
         weighted.withColumns({"miss": F.least(*misses), "hours": F.count("*").over(member)})
         .where(F.col("hours") >= min_hours)
         .withColumn("departure", F.col("miss") / usual_miss)
-        .groupBy(PARAMETER, wall_clock("hour").alias("hour_start"))
+        .withColumn("hour_start", wall_clock("hour"))
+        .transform(sizing.spread, PARAMETER, "hour_start")
+        .groupBy(PARAMETER, "hour_start")
         .agg(
             F.count("*").alias("signals"),
             F.sqrt(F.avg(F.col("departure") ** 2)).alias("score"),
@@ -91,16 +95,17 @@ def _with_consensus(rows: DataFrame) -> DataFrame:
     rows = materialize(rows.select(PARAMETER, "num_sign", "hour", "z", "tame", "weight"), "members")
     weight = F.col("weight")
     terms = {"tame": weight * F.col("tame"), "z": weight * F.col("z"), "weight": weight**2}
-    totals = rows.groupBy(PARAMETER, "hour").agg(
-        *(F.sum(term).alias(f"all_{name}") for name, term in terms.items())
-    )
+    sizing = Sizing.measure(rows)
+    hours = sizing.spread(rows, PARAMETER, "hour").groupBy(PARAMETER, "hour")
+    totals = hours.agg(*(F.sum(term).alias(f"all_{name}") for name, term in terms.items()))
 
     def of_others(name: str) -> Column:
         return F.col(f"all_{name}") - terms[name]
 
     return (
-        salted_join(rows, totals, [PARAMETER, "hour"])
+        salted_join(rows, totals, [PARAMETER, "hour"], sizing=sizing)
         .where(of_others("weight") > 1e-9)
         .withColumn("consensus", of_others("tame") / of_others("weight"))
         .withColumn("raw_consensus", of_others("z") / of_others("weight"))
+        .transform(sizing.spread, PARAMETER, "num_sign")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvault.functions.columns import quoted, spare_name
+from wattvault.operators.sizing import Sizing
 from wattvault.runtime import materialize, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.wattvault.groupRows"
@@ -67,6 +68,7 @@ def salted_join(
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     *,
     spread_by: Sequence[str] | None = None,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
     """``rows.join(other, keys, how)`` in which a key that crowds ``rows`` is spread over tasks.
 
@@ -77,10 +79,15 @@ def salted_join(
     Args:
         spread_by: The columns whose hash deals out the rows of a key, by default all that can be
             hashed. Rows that agree in them are still dealt out by the partition they come from.
+        sizing: How many tasks share the join, if both sides are large.
     """
+
+    def join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        return sizing.spread(left, *on).join(sizing.spread(right, *on), list(on), how)
+
     crowded = crowded_groups(rows.select(*keys), keys)
     if crowded is None:
-        return rows.join(other, list(keys), how)
+        return join(rows, other, *keys)
     salt, needed = (spare_name(stem, rows, other) for stem in ("salt", "parts"))
     crowded_keys = [spare_name(f"crowded_{key}", rows, other) for key in keys]
     crowded = crowded.toDF(*crowded_keys, needed)
@@ -94,7 +101,7 @@ def salted_join(
     spread = map(quoted, _hashable_columns(rows) if spread_by is None else spread_by)
     dealt_out = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread), parts))
     replicated = salted(other, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt_out.join(replicated, [*keys, salt], how).drop(salt)
+    return join(dealt_out, replicated, *keys, salt).drop(salt)
 
 
 def _hashable_columns(rows: DataFrame) -> list[str]:

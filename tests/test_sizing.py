@@ -50,6 +50,7 @@ SIZED_STAGES = {
     "analog_at_switch": 3,
     "rolling_statistics": 2,
     "joint_anomaly_scores": 3,
+    "level_shift_segments": 2,
 }
 
 

@@ -51,6 +51,7 @@ SIZED_STAGES = {
     "rolling_statistics": 2,
     "joint_anomaly_scores": 3,
     "level_shift_segments": 2,
+    "parameter_wide_table": 3,
 }
 
 

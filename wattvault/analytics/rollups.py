@@ -84,14 +84,18 @@ def trailing_statistics(history: DataFrame, seconds: int = HOUR) -> DataFrame:
 
 def by_parameter(history: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per parameter and hour with a column per quantity, in which signals weigh alike."""
-    hourly = hourly_means(history).join(known_units(catalog), "num_sign")
+    sizing = Sizing.measure(history)
+    units = sizing.spread(known_units(catalog), "num_sign")
+    hourly = hourly_means(history, sizing).join(units, "num_sign")
     quantities = [
         F.avg(F.when(F.col("dimension") == unit.symbol, F.col("level"))).alias(unit.quantity)
         for unit in UNITS
     ]
     return (
-        salted_join(parameter_members(catalog), hourly, ["num_sign"])
-        .groupBy("kks_id_param", wall_clock("hour").alias("hour_start"))
+        salted_join(parameter_members(catalog), hourly, ["num_sign"], sizing=sizing)
+        .withColumn("hour_start", wall_clock("hour"))
+        .transform(sizing.spread, "kks_id_param", "hour_start")
+        .groupBy("kks_id_param", "hour_start")
         .agg(F.count("*").alias("signals"), *quantities)
     )
 

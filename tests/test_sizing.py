@@ -52,6 +52,7 @@ SIZED_STAGES = {
     "joint_anomaly_scores": 3,
     "level_shift_segments": 2,
     "parameter_wide_table": 3,
+    "peer_regression": 5,
 }
 
 

@@ -8,6 +8,7 @@ from wattvault.operators.components import least_connected
 from wattvault.operators.crowding import salted_join
 from wattvault.operators.peers import PARAMETER, best_peers, correlate_peers
 from wattvault.operators.series import as_series, hourly_means
+from wattvault.operators.sizing import Sizing
 from wattvault.runtime import materialize
 from wattvault.sources.intermediate import Hold, workspace
 
@@ -63,11 +64,13 @@ def fit_substitutes(history: DataFrame, catalog: DataFrame, test_from: int) -> D
 
     Hours before the Unix time ``test_from`` choose the peer and the line; later ones test it.
     """
-    hourly = materialize(hourly_means(history), "hourly")
+    sizing = Sizing.measure(history)
+    stored = materialize(hourly_means(history, sizing), "hourly")
+    hourly = sizing.spread(stored, "num_sign")
     trains = F.col("hour") < test_from
     series = as_series(hourly.where(trains)).where(F.size("hours") >= MIN_SHARED_HOURS)
     chosen = best_peers(series, parameter_members(catalog), MIN_SHARED_HOURS)
-    peer_hourly = hourly.withColumnsRenamed({"num_sign": "peer_sign", "level": "peer_level"})
+    peer_hourly = stored.withColumnsRenamed({"num_sign": "peer_sign", "level": "peer_level"})
 
     signal = Window.partitionBy("num_sign")
     known, predictor = F.when(trains, F.col("level")), F.col("peer_level")
@@ -77,8 +80,10 @@ def fit_substitutes(history: DataFrame, catalog: DataFrame, test_from: int) -> D
     }
     error = F.col("level") - (F.col("intercept") + F.col("slope") * predictor)
     return (
-        hourly.join(chosen, "num_sign")
-        .join(peer_hourly, ["peer_sign", "hour"])
+        hourly.join(sizing.spread(chosen, "num_sign"), "num_sign")
+        .transform(sizing.spread, "peer_sign", "hour")
+        .join(sizing.spread(peer_hourly, "peer_sign", "hour"), ["peer_sign", "hour"])
+        .transform(sizing.spread, "num_sign")
         .withColumns(line)
         .groupBy("num_sign", "peer_sign")
         .agg(

@@ -53,6 +53,7 @@ SIZED_STAGES = {
     "level_shift_segments": 2,
     "parameter_wide_table": 3,
     "peer_regression": 5,
+    "range_excursions": 2,
 }
 
 

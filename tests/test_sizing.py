@@ -54,6 +54,7 @@ SIZED_STAGES = {
     "parameter_wide_table": 3,
     "peer_regression": 5,
     "range_excursions": 2,
+    "analog_rollups": 1,
 }
 
 

@@ -106,8 +106,10 @@ def _coarsen(rollup: DataFrame, first_day: Column) -> DataFrame:
     period = Window.partitionBy("num_sign", "coarse_start")
     within = F.coalesce(F.col("stddev_data") ** 2 * (count - 1), F.lit(0.0))
     between = count * (mean - F.col("coarse_mean")) ** 2
+    parts = rollup.withColumn("coarse_start", first_day.cast("timestamp_ntz"))
     return (
-        rollup.withColumn("coarse_start", first_day.cast("timestamp_ntz"))
+        Sizing.measure(rollup)
+        .spread(parts, "num_sign", "coarse_start")
         .withColumn("coarse_mean", F.sum(count * mean).over(period) / F.sum(count).over(period))
         .groupBy("num_sign", "coarse_start")
         .agg(

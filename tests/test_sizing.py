@@ -55,6 +55,7 @@ SIZED_STAGES = {
     "peer_regression": 5,
     "range_excursions": 2,
     "analog_rollups": 1,
+    "spike_detection": 2,
 }
 
 

@@ -44,12 +44,14 @@ def with_neighbours(
         rows = assess(rows).where(F.col(WANTED) | F.col("_near_cut")).select(rows.columns)
 
     # The rows near a key's cuts include every neighbour that a slice could not supply.
-    across_cuts = Window.partitionBy(key, _slice_unless(F.col("_near_cut"))).orderBy(*order)
+    rows = rows.withColumn("_inside", _slice_unless(F.col("_near_cut")))
+    rows = sizing_of(sliced).spread(rows, key, "_inside")
+    across_cuts = Window.partitionBy(key, "_inside").orderBy(*order)
     stitched = {
         name: F.when(F.col("_settled"), F.col(name)).otherwise(F.lead(value, by).over(across_cuts))
         for name, by in offsets.items()
     }
-    rows = rows.withColumns(stitched).drop("_settled", "_near_cut")
+    rows = rows.withColumns(stitched).drop("_settled", "_near_cut", "_inside")
     return assess(rows).where(WANTED).drop(WANTED) if assess else rows
 
 

@@ -56,6 +56,7 @@ SIZED_STAGES = {
     "range_excursions": 2,
     "analog_rollups": 1,
     "spike_detection": 2,
+    "signal_correlation": 2,
 }
 
 

@@ -57,6 +57,7 @@ SIZED_STAGES = {
     "analog_rollups": 1,
     "spike_detection": 2,
     "signal_correlation": 2,
+    "hourly_forecast": 2,
 }
 
 

@@ -58,6 +58,7 @@ SIZED_STAGES = {
     "spike_detection": 2,
     "signal_correlation": 2,
     "hourly_forecast": 2,
+    "daily_profile_clusters": 1,
 }
 
 

@@ -1,16 +1,21 @@
 """Large tables get more tasks rather than larger ones, and give the same rows."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, data_files, frame, history, staged
+from tests.builders import MIDNIGHT, catalog, data_files, frame, history, staged
 from tests.comparison import assert_same_rows
+from wattvault.analytics.sensor_faults import excursions
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.retention import expire
 from wattvault.jobs.upsert import upsert
 from wattvault.jobs.whole_day import _describe_signals
+from wattvault.model.loads import HOUR
 from wattvault.model.schemas import ANALOG
+from wattvault.operators import crowding
 from wattvault.operators.sizing import TASK_ROWS_SETTING
 from wattvault.plans.directory import named_queries
 from wattvault.runtime import unique_name
@@ -62,7 +67,7 @@ SIZED_STAGES = {
 }
 
 
-def tasks_per_stage(spark, action) -> list[int]:
+def stages_of(spark, action) -> list:
     context, group = spark.sparkContext, unique_name("watched")
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -73,7 +78,20 @@ def tasks_per_stage(spark, action) -> list[int]:
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return [stage.numCompletedTasks for stage in stages if stage]
+    return [stage for stage in stages if stage]
+
+
+def tasks_per_stage(spark, action) -> list[int]:
+    return [stage.numCompletedTasks for stage in stages_of(spark, action)]
+
+
+def most_rows_shuffled_to_a_task(spark, action) -> int:
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in stages_of(spark, action):
+        tasks = store.taskList(stage.stageId, stage.currentAttemptId, stage.numTasks).iterator()
+        while tasks.hasNext():
+            most = max(most, tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return most
 
 
 @pytest.mark.parametrize("name", SIZED_STAGES)
@@ -130,3 +148,29 @@ def test_an_upsert_judges_rare_and_crowded_identities_alike(spark, root, configu
     expected += [("updated", 2, float(copies)), ("inserted", 3, float(copies))]
     assert_same_rows(result, expected)
     assert_same_rows(archive.read().select("mcs", "data"), [row[1:] for row in expected])
+
+
+def hourly_readings(signals: int, hours: int, level) -> list[tuple]:
+    return [
+        (sign, MIDNIGHT + hour * HOUR, 0, level(hour))
+        for sign in range(signals)
+        for hour in range(hours)
+    ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [20, 1000], ids=["long catalog", "short catalog"])
+def test_readings_get_their_units_in_bounded_tasks(spark, configure, broadcast_rows):
+    readings = hourly_readings(200, 30, lambda hour: 51.0 if 20 <= hour < 26 else 50.0)
+    readings += [(sign, MIDNIGHT + at, 0, 49.0) for sign in (-1, -2) for at in range(100)]
+    units = catalog(spark, *({"signal_indx": sign, "dimension": "Гц"} for sign in range(-1, 190)))
+    start, end = MIDNIGHT + 20 * HOUR, MIDNIGHT + 25 * HOUR
+    expected = [(sign, "high", start, 0, end, 6, 51.0) for sign in range(190)]
+    expected += [(-1, "low", MIDNIGHT, 0, MIDNIGHT + 99, 100, 49.0)]
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(TASK_ROWS_SETTING, 400)
+
+    def run() -> None:
+        assert_same_rows(excursions(history(spark, readings), units), expected)
+
+    with patch.object(crowding, "_BROADCAST_ROWS", broadcast_rows):
+        assert 0 < most_rows_shuffled_to_a_task(spark, run) <= 1200

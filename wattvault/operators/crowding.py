@@ -104,5 +104,15 @@ def salted_join(
     return join(dealt_out, replicated, *keys, salt).drop(salt)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], sizing: Sizing) -> DataFrame:
+    """An inner join that broadcasts ``table`` if it is short, and is salted and sized otherwise.
+
+    Both sides should be cheap to read twice, and the rows of ``table`` narrow.
+    """
+    if table.count() <= _BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_join(rows, table, keys, sizing=sizing)
+
+
 def _hashable_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY
-from wattvault.operators.crowding import crowded_groups, salted_join
+from wattvault.operators.crowding import crowded_groups, look_up
 from wattvault.operators.readings import readings_among
 from wattvault.operators.sizing import Sizing
 
@@ -49,16 +49,25 @@ class Slicing:
         crowded_days = crowded_groups(rows, [key, _midnight().alias("_day")], quantiles)
         return cls(key, crowded_days, sizing or Sizing.measure(rows))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(self, rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
         """The distinct rows with their ``SLICE``, partitioned by key and slice.
 
         One shuffle both removes copies and brings slices together. Only the rows of crowded days,
         which may be crowded by copies, are folded before it.
+
+        Given ``wanted``, one row per key, only the rows of those keys are kept, with its columns.
+        It is joined after whole and cut days have parted, or each kind would repeat the whole join.
         """
-        sliced = self._whole_days(rows)
-        if self.crowded_days is not None:
-            sliced = sliced.union(self._cut_days(rows).distinct())
-        return self._gather(sliced)
+        whole = self._whole_days(rows)
+        if wanted is not None:
+            whole = look_up(whole, wanted, [self.key], self.sizing)
+        if self.crowded_days is None:
+            return self._gather(whole)
+        cut = self._cut_days(rows)
+        if wanted is not None:
+            busy = wanted.join(self.crowded_days, self.key, "left_semi")
+            cut = look_up(cut, busy, [self.key], self.sizing)
+        return self._gather(whole.union(cut.distinct()))
 
     def per_second(self, rows: DataFrame, *figures: Column) -> DataFrame:
         """Aggregate the distinct rows by key and ``time``; only crowded days are shuffled twice."""
@@ -120,8 +129,7 @@ def sliced_readings(
     Given ``signals``, one row per ``num_sign``, only their readings are kept, with their columns.
     """
     readings = readings_among(rows)
-    wanted = readings if signals is None else salted_join(readings, signals, ["num_sign"])
-    return Slicing.measure(readings, sizing=sizing or Sizing.measure(rows)).apply(wanted)
+    return Slicing.measure(readings, sizing=sizing or Sizing.measure(rows)).apply(readings, signals)
 
 
 def _midnight() -> Column:

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MIDNIGHT, catalog, data_files, frame, history, staged
+from tests.builders import MIDNIGHT, catalog, data_files, frame, history, staged, utc
 from tests.comparison import assert_same_rows
+from wattvault.analytics.level_shifts import level_segments
 from wattvault.analytics.sensor_faults import excursions
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.retention import expire
@@ -174,3 +175,16 @@ def test_readings_get_their_units_in_bounded_tasks(spark, configure, broadcast_r
 
     with patch.object(crowding, "_BROADCAST_ROWS", broadcast_rows):
         assert 0 < most_rows_shuffled_to_a_task(spark, run) <= 1200
+
+
+@pytest.mark.parametrize("instants", [3, 6000], ids=["copies", "flood"])
+def test_a_crowded_day_is_folded_in_bounded_tasks(spark, configure, instants):
+    micros = [min(row, instants - 1) for row in range(6000)]
+    rows = history(spark, [(1, MIDNIGHT, mcs, float(mcs)) for mcs in micros]).repartition(40)
+    expected = [(1, utc(MIDNIGHT), utc(MIDNIGHT), 1, (instants - 1) / 2)]
+    configure(TASK_ROWS_SETTING, 400)
+
+    def run() -> None:
+        assert_same_rows(level_segments(rows), expected)
+
+    assert 0 < most_rows_shuffled_to_a_task(spark, run) <= 1200

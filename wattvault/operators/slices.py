@@ -67,7 +67,7 @@ class Slicing:
         if wanted is not None:
             busy = wanted.join(self.crowded_days, self.key, "left_semi")
             cut = look_up(cut, busy, [self.key], self.sizing)
-        return self._gather(whole.union(cut.distinct()))
+        return self._gather(whole.union(self._fold(cut)))
 
     def per_second(self, rows: DataFrame, *figures: Column) -> DataFrame:
         """Aggregate the distinct rows by key and ``time``; only crowded days are shuffled twice."""
@@ -97,6 +97,16 @@ class Slicing:
             .select(*rows.columns, (start + floor_to(instant - start, width)).alias(SLICE))
         )
 
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Leave at most one copy of a row for each partition that it comes from.
+
+        Rows are dealt out by that origin too, so that tasks share even a flood of one row.
+        """
+        if not self.sizing.tasks:
+            return rows.distinct()
+        traced = rows.withColumn("_origin", F.spark_partition_id())
+        return self.sizing.gather(traced, *traced.columns).distinct().drop("_origin")
+
     def _gather(self, sliced: DataFrame) -> DataFrame:
         # Were the slice nullable, a later join would push a filter below the shuffle in only one of
         # a plan's branches, and Spark could no longer share that shuffle between them.

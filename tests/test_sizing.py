@@ -17,6 +17,9 @@ from wattvault.jobs.whole_day import _describe_signals
 from wattvault.model.loads import HOUR
 from wattvault.model.schemas import ANALOG
 from wattvault.operators import crowding
+from wattvault.operators.catalog import parameter_members
+from wattvault.operators.peers import correlate_peers
+from wattvault.operators.series import as_series, hourly_means
 from wattvault.operators.sizing import TASK_ROWS_SETTING
 from wattvault.plans.directory import named_queries
 from wattvault.runtime import unique_name
@@ -188,3 +191,14 @@ def test_a_crowded_day_is_folded_in_bounded_tasks(spark, configure, instants):
         assert_same_rows(level_segments(rows), expected)
 
     assert 0 < most_rows_shuffled_to_a_task(spark, run) <= 1200
+
+
+def test_series_are_joined_and_tiled_by_as_many_tasks_as_their_points_need(spark, configure):
+    series = as_series(hourly_means(history(spark, hourly_readings(200, 30, float))))
+    links = ({"signal_indx": sign, "kks_id_param": f"P{sign // 2}"} for sign in range(200))
+    configure(TASK_ROWS_SETTING, 400)
+    pairs = correlate_peers(series, parameter_members(catalog(spark, *links)), 24)
+
+    expected = [(sign, sign + 1, 30, 1.0) for sign in range(0, 200, 2)]
+    stages = tasks_per_stage(spark, lambda: assert_same_rows(pairs, expected))
+    assert sum(tasks >= 15 for tasks in stages) >= 2

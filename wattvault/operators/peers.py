@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wattvault.operators.crowding import salted_join
+from wattvault.operators.sizing import Sizing
 from wattvault.runtime import materialize, shuffle_partitions
 
 PARAMETER = "kks_id_param"
@@ -101,18 +102,24 @@ def _each_block() -> Column:
 
 
 def _tiles(series: DataFrame, members: DataFrame, block_size: int) -> GroupedData:
-    """Group the series by tile; each goes to every tile that its block is a side of."""
-    series = materialize(series, "series")
+    """Group the series by tile; each goes to every tile that its block is a side of.
+
+    A row is a whole series, so the shuffles are sized by the points that they move.
+    """
+    spark, series = series.sparkSession, materialize(series, "series")
     blocked = _with_blocks(_members_among(members, series), block_size)
+    points, length = series.select(F.sum(F.size("hours")), F.avg(F.size("hours"))).first()
+    copies = blocked.select(F.sum("blocks")).first()[0]
+    tiling = Sizing.for_rows(spark, copies * length if copies else 0)
     tile = [PARAMETER, "low_block", "high_block"]
     sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
     return (
-        salted_join(blocked, series, ["num_sign"])
+        salted_join(blocked, series, ["num_sign"], sizing=Sizing.for_rows(spark, points or 0))
         .withColumn("other", _each_block())
         .withColumns(sides)
         .select(*tile, "block", "num_sign", "hours", "levels")
         # A tile is much work for few bytes, so Spark must not merge partitions by their size.
-        .repartition(shuffle_partitions(series.sparkSession), *tile)
+        .repartition(max(shuffle_partitions(spark), tiling.tasks or 1), *tile)
         .groupBy(tile)
     )
 

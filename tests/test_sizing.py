@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import MIDNIGHT, catalog, data_files, frame, history, staged, utc
 from tests.comparison import assert_same_rows
+from wattvault.analytics.forecast import forecast_day
 from wattvault.analytics.level_shifts import level_segments
 from wattvault.analytics.sensor_faults import excursions
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.retention import expire
 from wattvault.jobs.upsert import upsert
 from wattvault.jobs.whole_day import _describe_signals
-from wattvault.model.loads import HOUR
+from wattvault.model.loads import DAY, HOUR
 from wattvault.model.schemas import ANALOG
 from wattvault.operators import crowding
 from wattvault.operators.catalog import parameter_members
@@ -202,3 +203,14 @@ def test_series_are_joined_and_tiled_by_as_many_tasks_as_their_points_need(spark
     expected = [(sign, sign + 1, 30, 1.0) for sign in range(0, 200, 2)]
     stages = tasks_per_stage(spark, lambda: assert_same_rows(pairs, expected))
     assert sum(tasks >= 15 for tasks in stages) >= 2
+
+
+def test_a_forecast_sorts_its_hours_twice_and_follows_the_latest(spark, capsys):
+    levels = [100.0, 100.0, 1.0, 2.0, 9.0, 50.0]
+    readings = [(1, MIDNIGHT + (day - 5) * DAY, 0, level) for day, level in enumerate(levels)]
+    forecasts = forecast_day(history(spark, readings), MIDNIGHT, min_hours=3)
+    forecasts.explain()
+    assert capsys.readouterr().out.count("- Sort ") == 2
+
+    later = [(1, utc(MIDNIGHT + hour * HOUR), None, 42.4, 2.0) for hour in range(1, 24)]
+    assert_same_rows(forecasts, [(1, utc(MIDNIGHT), 50.0, 42.4, 2.0), *later])

@@ -18,14 +18,17 @@ def forecast_day(history: DataFrame, midnight: int, min_hours: int = 48) -> Data
     signal = Window.partitionBy("num_sign")
     trains = F.col("hour") < midnight
     past = F.when(trains, F.col("level"))
-    day_level = F.median(past).over(Window.partitionBy("num_sign", day_number("hour")))
+    # A task holds its rows once per sort; latest first by day and hour serves two of the windows.
+    is_recent = F.count(past).over(signal.orderBy("days_back", F.desc("hour"))) <= min_hours
+    day_level = F.median(past).over(Window.partitionBy("num_sign", "days_back"))
     shape = F.median("swing").over(Window.partitionBy("num_sign", "time_of_day"))
-    is_recent = F.count(past).over(signal.orderBy(F.desc("hour"))) <= min_hours
     models = (
         hourly_means(history.where(F.col("time") < midnight + DAY))
         .withColumn("time_of_day", F.pmod(F.col("hour") - midnight, F.lit(DAY)))
+        .withColumn("days_back", -day_number("hour"))
+        .withColumn("is_recent", is_recent)
         .withColumn("swing", past - day_level)
-        .withColumns({"shape": shape, "is_recent": is_recent})
+        .withColumn("shape", shape)
         .groupBy("num_sign")
         .agg(
             F.count(past).alias("train_hours"),

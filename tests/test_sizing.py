@@ -10,6 +10,7 @@ from tests.builders import MIDNIGHT, catalog, data_files, frame, history, staged
 from tests.comparison import assert_same_rows
 from wattvault.analytics.forecast import forecast_day
 from wattvault.analytics.level_shifts import level_segments
+from wattvault.analytics.profiles import daily_profiles
 from wattvault.analytics.sensor_faults import excursions
 from wattvault.jobs.archiving import archive_staged
 from wattvault.jobs.retention import expire
@@ -214,3 +215,15 @@ def test_a_forecast_sorts_its_hours_twice_and_follows_the_latest(spark, capsys):
 
     later = [(1, utc(MIDNIGHT + hour * HOUR), None, 42.4, 2.0) for hour in range(1, 24)]
     assert_same_rows(forecasts, [(1, utc(MIDNIGHT), 50.0, 42.4, 2.0), *later])
+
+
+def test_daily_profiles_are_built_in_bounded_tasks(spark, configure):
+    rows = history(spark, hourly_readings(200, 30, lambda hour: 5.0 + hour % 2))
+    expected = [(sign, 30, [-1.0, 1.0] * 12) for sign in range(200)]
+    rounded = F.transform("profile", lambda z: F.round(z, 9))
+    configure(TASK_ROWS_SETTING, 400)
+
+    def run() -> None:
+        assert_same_rows(daily_profiles(rows).withColumn("profile", rounded), expected)
+
+    assert 0 < most_rows_shuffled_to_a_task(spark, run) <= 1200

@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattvault.functions.times import floor_to
 from wattvault.model.loads import DAY, HOUR
-from wattvault.operators.slices import sliced_readings
+from wattvault.operators.series import hourly_totals
 from wattvault.runtime import materialize
 
 _HOURS = range(DAY // HOUR)
@@ -24,10 +23,11 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     """
     signal, level = Window.partitionBy("num_sign"), F.col("level")
     standardised = F.try_divide(level - F.avg(level).over(signal), F.stddev_pop(level).over(signal))
+    readings = F.sum("readings")
     return (
-        sliced_readings(history)
-        .groupBy("num_sign", F.pmod(floor_to("time", HOUR), F.lit(DAY)).alias("hour"))
-        .agg(F.avg("data").alias("level"), F.count("*").alias("readings"))
+        hourly_totals(history)
+        .groupBy("num_sign", F.pmod("hour", F.lit(DAY)).alias("hour"))
+        .agg((F.sum("total") / readings).alias("level"), readings.alias("readings"))
         .withColumn("z", standardised)
         .groupBy("num_sign")
         .agg(

@@ -17,14 +17,21 @@ def second_means(rows: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     return slicing.per_second(readings, F.avg("data").alias("data"))
 
 
-def hourly_means(rows: DataFrame, sizing: Sizing | None = None) -> DataFrame:
-    """The mean ``level`` of each signal's readings per ``hour``, partitioned by signal."""
+def hourly_totals(rows: DataFrame, sizing: Sizing | None = None) -> DataFrame:
+    """The ``total`` and number of each slice's ``readings`` per ``hour``, partitioned by signal."""
     sizing = sizing or Sizing.measure(rows)
     return (
         sliced_readings(rows, sizing=sizing)
         .groupBy("num_sign", SLICE, floor_to("time", HOUR).alias("hour"))
         .agg(F.sum("data").alias("total"), F.count("*").alias("readings"))
         .transform(sizing.gather, "num_sign")
+    )
+
+
+def hourly_means(rows: DataFrame, sizing: Sizing | None = None) -> DataFrame:
+    """The mean ``level`` of each signal's readings per ``hour``, partitioned by signal."""
+    return (
+        hourly_totals(rows, sizing)
         .groupBy("num_sign", "hour")
         .agg((F.sum("total") / F.sum("readings")).alias("level"))
     )
